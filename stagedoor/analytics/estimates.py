@@ -11,6 +11,7 @@ from stagedoor.functions.labels import era
 from stagedoor.functions.values import non_empty, or_zero
 from stagedoor.models.recordings import distinct_tracks, songs_by_date
 from stagedoor.models.visits import FAN, fan_dates, visits
+from stagedoor.operators.sizing import broadcast_if_small
 
 # 2^14 buckets: at most 16 KiB per sketch, and a standard error below one percent.
 SKETCH_BITS = 14
@@ -22,7 +23,7 @@ def song_listeners(attendance: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each song's exact hearings and estimated listeners. One sketch per date stands in for its audience."""
     visited = fan_dates(attendance).select(FAN, F.explode("dates").alias("show_date"))
     nights = visited.groupBy("show_date").agg(F.count("*").alias("fans"), F.hll_sketch_agg(FAN, SKETCH_BITS).alias("sketch"))
-    songs = nights.join(songs_by_date(metadata), "show_date").groupBy("track_slug")
+    songs = nights.join(broadcast_if_small(songs_by_date(metadata)), "show_date").groupBy("track_slug")
     return songs.agg(F.sum("fans").alias("hearings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listeners"))
 
 
@@ -48,7 +49,7 @@ def listening_percentiles(
 ) -> DataFrame:
     """Estimated percentiles of the fans' total listening time in each era."""
     nights = distinct_tracks(metadata).groupBy("show_date").agg(or_zero(F.sum("duration")).alias("duration"))
-    heard = visits(attendance).join(nights.withColumn("era", era("show_date")), "show_date")
+    heard = visits(attendance).join(broadcast_if_small(nights.withColumn("era", era("show_date"))), "show_date")
     totals = heard.groupBy(FAN, "era").agg(F.sum("duration").alias("total"))
     estimates = F.percentile_approx("total", [percent / 100 for percent in percentiles], PERCENTILE_ACCURACY)
     eras = totals.groupBy("era").agg(F.count("*").alias("fans"), estimates.alias("listening_ms"))

@@ -10,6 +10,7 @@ from stagedoor.functions.values import non_empty, or_zero
 from stagedoor.models.recordings import distinct_tracks, places_by_date, songs_by_date
 from stagedoor.models.visits import FAN, seats, visits
 from stagedoor.operators.ordering import with_total_before
+from stagedoor.operators.sizing import broadcast_if_small
 from stagedoor.operators.survivors import nulls_last, top_per_key
 from stagedoor.storage.scratch import materialize
 
@@ -47,7 +48,7 @@ def top_songs(attendance: DataFrame, metadata: DataFrame, limit: int = 3) -> Dat
     """The songs each fan has heard on most dates."""
     heard = (
         visits(attendance)
-        .join(songs_by_date(metadata), "show_date")
+        .join(broadcast_if_small(songs_by_date(metadata)), "show_date")
         .groupBy(FAN, "track_slug")
         .agg(
             F.count("*").alias("times_heard"),
@@ -75,13 +76,14 @@ def unheard_songs(attendance: DataFrame, metadata: DataFrame, limit: int = 3) ->
     lacking = F.array_except(F.sequence(F.lit(0).cast("bigint"), F.array_size("heard") + limit), "heard")
     wanted = heard.select(FAN, F.posexplode(F.slice(lacking, 1, limit)).alias("index", "rank"))
     place = (F.col("index") + 1).cast("bigint").alias("place")
-    return wanted.join(chart, "rank").select(FAN, place, "track_slug", "dates_played")
+    return wanted.join(broadcast_if_small(chart), "rank").select(FAN, place, "track_slug", "dates_played")
 
 
 def song_debuts(attendance: DataFrame, metadata: DataFrame) -> DataFrame:
     """For each visit, how many of its songs were new to the fan and how many they had collected by then."""
     visited, played = visits(attendance), songs_by_date(metadata)
-    firsts = visited.join(played, "show_date").groupBy(FAN, "track_slug").agg(F.min("show_date").alias("show_date"))
+    heard = visited.join(broadcast_if_small(played), "show_date")
+    firsts = heard.groupBy(FAN, "track_slug").agg(F.min("show_date").alias("show_date"))
     debuts = firsts.groupBy(FAN, "show_date").agg(F.count("*").alias("new_songs"))
     nights = played.groupBy("show_date").agg(F.count("*").alias("songs"))
 
@@ -118,14 +120,15 @@ def show_runs(attendance: DataFrame, shows: DataFrame) -> DataFrame:
     calendar = with_total_before(dates, "entry", F.lit(1), [], ["show_date"])
     # Within a run, the calendar and the fan's own count advance in step.
     missed = F.col("entry") - F.row_number().over(Window.partitionBy(FAN).orderBy("entry"))
-    runs = visits(attendance).join(calendar, "show_date").withColumn("missed", missed).groupBy(FAN, "missed")
+    entries = visits(attendance).join(broadcast_if_small(calendar), "show_date")
+    runs = entries.withColumn("missed", missed).groupBy(FAN, "missed")
     measured = runs.agg(F.min("show_date").alias("first_date"), F.max("show_date").alias("last_date"), F.count("*").alias("dates"))
     return measured.where("dates >= 2").drop("missed")
 
 
 def travel_distance(attendance: DataFrame, metadata: DataFrame) -> DataFrame:
     """How far each fan has gone between consecutive visits whose place is known."""
-    stops = visits(attendance).join(places_by_date(metadata), "show_date")
+    stops = visits(attendance).join(broadcast_if_small(places_by_date(metadata)), "show_date")
     legs = stops.withColumn("start", F.lag("place").over(Window.partitionBy(FAN).orderBy("show_date")))
     lengths = legs.where("start IS NOT NULL").select(FAN, great_circle_km(F.col("start"), F.col("place")).alias("km"))
     return lengths.groupBy(FAN).agg(F.count("*").alias("legs"), F.sum("km").alias("total_km"), F.max("km").alias("longest_km"))
@@ -149,7 +152,7 @@ def rarities(attendance: DataFrame, performances: DataFrame, notes: DataFrame) -
     )
     on_offer = materialize(bundles.withColumn("show_id", F.explode("shows")).drop("shows").join(rarest, "show_id"))
 
-    seen = seats(attendance).join(on_offer, "show_id").groupBy(FAN, "bundle", "witnessed", "noted")
+    seen = seats(attendance).join(broadcast_if_small(on_offer), "show_id").groupBy(FAN, "bundle", "witnessed", "noted")
     totals = (
         seen.agg(F.min("rarest").alias("rarest"))
         .groupBy(FAN)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from stagedoor.models.events import ATTENDED, HEARD, REVIEWED
+from stagedoor.models.event_names import ATTENDED, HEARD, REVIEWED
 
 EVENT, USER, GROUP = RECORD_TYPES = ("event", "user", "group")
 ANNOTATION = "annotation"

@@ -14,6 +14,7 @@ from stagedoor.functions.times import year_of
 from stagedoor.learning import SEED
 from stagedoor.models.visits import FAN, fan_dates
 from stagedoor.operators.ordering import with_total_before
+from stagedoor.session import side_by_side
 from stagedoor.storage.scratch import materialize
 
 _TRAITS = ["visits", "first_year", "last_year"]
@@ -70,7 +71,8 @@ def _cluster(points: DataFrame, count: int) -> DataFrame:
     size = points.count()
     if size > count:
         estimator = KMeans(k=count, weightCol="weight", predictionCol="segment", tol=0.01)
-        fitted = [estimator.fit(points, {estimator.seed: SEED + start}) for start in range(_CLUSTERING_STARTS)]
+        starts = [estimator.copy({estimator.seed: SEED + start}) for start in range(_CLUSTERING_STARTS)]
+        fitted = side_by_side(points.sparkSession, lambda start: start.fit(points), starts)
         complete = [model for model in fitted if all(model.summary.clusterSizes)]
         if complete:
             return min(complete, key=lambda model: model.summary.trainingCost).transform(points)

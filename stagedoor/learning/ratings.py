@@ -1,34 +1,25 @@
-"""What the text of a review says: how the fan rated the show, and what they wrote about."""
+"""Predicting a review's rating from its text."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.learning import SEED
+from stagedoor.functions.text import words
 from stagedoor.operators.sizing import use_all_cores
 from stagedoor.operators.survivors import last_per_key
 from stagedoor.storage.scratch import materialize
 
-_MARKUP = r"</?[a-z][^<>]*>|&#?\w+;"
-_WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
-_RIDGE_PENALTY = 0.1
-
-
-def words(text: str) -> Column:
-    """All words and emoji of a text in lower case, without markup; none for null."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _MARKUP, " ")
-    return F.regexp_extract_all(plain, F.lit(_WORD), 0)
+# The pull towards zero weighs as much as this many reviews, so it fades as the training set grows.
+_RIDGE_PENALTY = 1.5
 
 
 def predict_ratings(reviews: DataFrame, trained_before: date = date(2022, 1, 1)) -> DataFrame:
-    """Ridge regression of the rating on the shares of a review's words, applied to the later reviews."""
+    """Ridge regression of the rating on a review's word counts at unit length, applied to the later reviews."""
     rated = reviews.select("reviewid", "posted_at", "score", "review_text").dropna(subset=["posted_at", "score"])
     latest = use_all_cores(last_per_key(rated, ["reviewid"], ["posted_at", "score", "review_text"]))
     texts = materialize(
@@ -47,12 +38,9 @@ def predict_ratings(reviews: DataFrame, trained_before: date = date(2022, 1, 1))
         return scored.select("review_id", "rating", mean.alias("predicted"))
 
     def with_features(rows: DataFrame) -> DataFrame:
-        return Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(vocabulary.transform(rows))
+        return Normalizer(inputCol="counts", outputCol="features").transform(vocabulary.transform(rows))
 
-    regression = LinearRegression(labelCol="rating", predictionCol="predicted", regParam=_RIDGE_PENALTY)
+    penalty = _RIDGE_PENALTY / training.count()
+    regression = LinearRegression(labelCol="rating", predictionCol="predicted", regParam=penalty, standardization=False)
     model = regression.fit(with_features(training))
     return model.transform(with_features(scored)).select("review_id", "rating", "predicted")
-
-
-def tag_topics(reviews: DataFrame) -> DataFrame:
-    return reviews.select("reviewid")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stagedoor.models.visits import FAN, fan_dates
 from stagedoor.operators.cooccurrence import cooccurrence
-from stagedoor.operators.ordering import spread
+from stagedoor.operators.sizing import spread
 from stagedoor.operators.survivors import top_per_key
 from stagedoor.storage.scratch import materialize
 

@@ -48,11 +48,13 @@ BUNDLED_SQL_MODELS = str(Path(__file__).with_name("custom"))
 
 def sql_model(name: str, statement: str) -> Model:
     """A model written as one Spark SQL query, in which each feed is a table under its own name."""
+    query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
 
     def build(feeds: Mapping[str, DataFrame]) -> DataFrame:
-        for feed, rows in feeds.items():
-            rows.createOrReplaceTempView(quoted(feed))
-        return next(iter(feeds.values())).sparkSession.sql(statement)
+        # The names hold for this query alone, so runs in one session cannot see each other's feeds.
+        tables = {f"feed{index}": rows for index, rows in enumerate(feeds.values())}
+        names = ", ".join(f"{quoted(feed)} AS (SELECT * FROM {{{table}}})" for feed, table in zip(feeds, tables))
+        return tables["feed0"].sparkSession.sql(f"WITH {names} SELECT * FROM ({query}\n)", **tables)
 
     return Model(name, build)
 

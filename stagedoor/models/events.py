@@ -2,36 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.functions.labels import era, minutes, performance_id, stable_id
-from stagedoor.functions.times import seconds_into, start_of
-from stagedoor.models.recordings import tracks_of
+from stagedoor.functions.labels import era, minutes
+from stagedoor.functions.times import start_of
+from stagedoor.models.event_names import ATTENDED, REVIEWED, review_time, visit_id
+from stagedoor.models.hearings import CLAIM_FIELDS, FAN_AT_SHOW, SongFanOut, claim_versions, is_only_version
 from stagedoor.operators.combine import stack
-from stagedoor.operators.ordering import ascending, repeat_rows, spread, with_total_before
-from stagedoor.operators.sizing import by_group_size
+from stagedoor.operators.sizing import broadcast_if_small, by_group_size, spread
 
-ATTENDED, HEARD, REVIEWED = EVENT_NAMES = ("attended show", "heard song", "reviewed show")
-# The feeds that the three models read, in the order in which ``event_models`` takes them.
+# The feeds that the three models read, in the order in which functions of all three take them.
 EVENT_FEEDS = ("attendance", "reviews", "shows", "metadata")
 
-# The feeds give no time of day, so songs are spaced 4:20 apart and a review follows a day after the show.
-SECONDS_PER_SONG = 260
-SECONDS_TO_REVIEW = 24 * 60 * 60
-
-_FAN_AT_SHOW = ("distinct_id", "show_id")
-_CLAIM_DETAILS = ("venue_id", "username")
-_SLOT = ("position", "performance_id")
-_TRACK_DETAILS = ("latitude", "longitude", "track_slug", "song_name", "duration_mins", "url")
-
 
 def attend_events(attendance: DataFrame, shows: DataFrame, metadata: DataFrame) -> DataFrame:
     """One event per attendance at a known, recorded show."""
-    claims = attendance.join(shows.select("showid"), "showid").join(_recorded_shows(metadata), "showdate")
-    return claims.select(
+    known = attendance.join(broadcast_if_small(shows.select("showid")), "showid")
+    return known.join(_recorded_shows(metadata), "showdate").select(
         F.lit(ATTENDED).alias("event"),
         F.col("uid").alias("distinct_id"),
         start_of("showdate").alias("time"),
@@ -48,11 +36,11 @@ def attend_events(attendance: DataFrame, shows: DataFrame, metadata: DataFrame)
 
 def review_events(reviews: DataFrame, shows: DataFrame, metadata: DataFrame) -> DataFrame:
     """One event per review of a known show, recorded or not."""
-    known = reviews.join(shows.select("showid", "venueid"), "showid")
+    known = reviews.join(broadcast_if_small(shows.select("showid", "venueid")), "showid")
     return known.join(_recorded_shows(metadata), "showdate", "left").select(
         F.lit(REVIEWED).alias("event"),
         F.col("uid").alias("distinct_id"),
-        seconds_into("showdate", SECONDS_TO_REVIEW).alias("time"),
+        review_time("showdate").alias("time"),
         visit_id(REVIEWED, "uid", "showdate").alias("insert_id"),
         F.col("showid").alias("show_id"),
         F.col("venueid").alias("venue_id"),
@@ -68,32 +56,16 @@ def review_events(reviews: DataFrame, shows: DataFrame, metadata: DataFrame) ->
 
 
 def heard_song_events(attendance: DataFrame, shows: DataFrame, metadata: DataFrame) -> DataFrame:
-    """One event per attendance and recorded track, numbered and timed within each fan's show.
-
-    The result is some fifteen times the size of attendance, so it is neither shuffled nor sorted.
-    Tracks are numbered once per date, and where all of a fan's claims for a show agree, their song
-    numbers follow from the track's by arithmetic. Only claims that disagree with each other, or
-    flood one fan and show, are numbered after they have met the tracks.
-    """
-    claims = attendance.selectExpr(
-        "uid AS distinct_id", "showid AS show_id", "showdate AS date", "venueid AS venue_id", "username"
-    )
-    listings = shows.groupBy(F.col("showid").alias("show_id")).agg(F.count("*").alias("listings"))
-    numbered = partial(_number_songs, listings=listings, tracks=_heard_tracks(metadata))
-    return by_group_size(claims, _FAN_AT_SHOW, numbered).select(
-        F.lit(HEARD).alias("event"),
-        "distinct_id",
-        "show_date",
-        "show_id",
-        "venue_id",
-        "performance_id",
-        "username",
-        *_TRACK_DETAILS,
-        "era",
-        "song_number",
-        song_time("date", "song_number").alias("time"),
-        "insert_id",
-    )
+    """One event per attendance and recorded track, numbered and timed within each fan's show."""
+    songs = SongFanOut(shows, metadata)
+
+    def fan_out(claims: DataFrame, large: bool) -> DataFrame:
+        if large:
+            return songs.of_any_versions(claim_versions(claims), large)
+        versions = claim_versions(spread(claims, *FAN_AT_SHOW)).withColumn("alone", is_only_version(FAN_AT_SHOW))
+        return songs.of_only_versions(versions.where("alone")).union(songs.of_any_versions(versions.where("NOT alone")))
+
+    return by_group_size(attendance.select(*CLAIM_FIELDS), FAN_AT_SHOW, fan_out)
 
 
 def event_models(attendance: DataFrame, reviews: DataFrame, shows: DataFrame, metadata: DataFrame) -> list[DataFrame]:
@@ -110,70 +82,6 @@ def event_log(attendance: DataFrame, reviews: DataFrame, shows: DataFrame, metad
     return stack(event_models(attendance, reviews, shows, metadata))
 
 
-def visit_id(event: str, fan: str, day: str) -> Column:
-    """The id of an attendance or review event: one per fan and date."""
-    return stable_id(F.lit(event), fan, day)
-
-
-def hearing_id(performance: Column | str) -> Column:
-    """The id of a heard song. The whole audience shares it, so it identifies no event on its own."""
-    return stable_id(F.lit(HEARD), performance)
-
-
-def song_time(day: str, song_number: str) -> Column:
-    return seconds_into(day, F.col(song_number) * SECONDS_PER_SONG)
-
-
 def _recorded_shows(metadata: DataFrame) -> DataFrame:
-    return metadata.select(
-        F.col("date").alias("showdate"), "venue.latitude", "venue.longitude", minutes("duration").alias("duration_mins")
-    )
-
-
-def _heard_tracks(metadata: DataFrame) -> DataFrame:
-    """Everything about a heard song that does not depend on who heard it, worked out once per track."""
-    fields = ["set_name", "position", "slug", "title", "duration", "mp3_url"]
-    performance = performance_id("date", "set_name", "position", "slug")
-    return tracks_of(metadata, fields, beside=["date", "venue.latitude", "venue.longitude"]).select(
-        "date",
-        "position",
-        "latitude",
-        "longitude",
-        performance.alias("performance_id"),
-        F.col("slug").alias("track_slug"),
-        F.col("title").alias("song_name"),
-        minutes("duration").alias("duration_mins"),
-        F.col("mp3_url").alias("url"),
-        era("date").alias("era"),
-        seconds_into("date", SECONDS_PER_SONG).alias("show_date"),
-        hearing_id(performance).alias("insert_id"),
-    )
-
-
-def _number_songs(claims: DataFrame, large: bool, listings: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Claims joined to their tracks, with ``song_number``. ``large`` claims overfill a task for one fan and show."""
-    gathered = claims if large else spread(claims, *_FAN_AT_SHOW)
-    versions = gathered.groupBy(*claims.columns).agg(F.count("*").alias("claims"))
-    if large:
-        return _number_by_sorting(_with_copies(versions, listings), tracks, large)
-    marked = versions.withColumn("agree", F.count("*").over(Window.partitionBy(*_FAN_AT_SHOW)) == 1)
-    agreeing, differing = (_with_copies(marked.where(test).drop("agree"), listings) for test in ("agree", "NOT agree"))
-    return _number_by_track(agreeing, tracks).unionByName(_number_by_sorting(differing, tracks, large))
-
-
-def _with_copies(claims: DataFrame, listings: DataFrame) -> DataFrame:
-    """Keep claims for known shows. A show that is listed twice doubles its claims."""
-    return claims.join(listings, "show_id").withColumn("copies", F.col("claims") * F.col("listings"))
-
-
-def _number_by_track(claims: DataFrame, tracks: DataFrame) -> DataFrame:
-    running_order = Window.partitionBy("date").orderBy(*ascending(*_SLOT, *_TRACK_DETAILS))
-    numbered_tracks = tracks.withColumn("before", F.row_number().over(running_order) - 1)
-    songs = repeat_rows(claims, "copy", "copies").join(numbered_tracks, "date")
-    return songs.withColumn("song_number", F.expr("before * copies + copy"))
-
-
-def _number_by_sorting(claims: DataFrame, tracks: DataFrame, large: bool) -> DataFrame:
-    order = ascending(*_SLOT, *_CLAIM_DETAILS, *_TRACK_DETAILS)
-    counted = with_total_before(claims.join(tracks, "date"), "before", "copies", _FAN_AT_SHOW, order, large)
-    return repeat_rows(counted, "copy", "copies", large).withColumn("song_number", F.expr("before + copy"))
+    details = ["venue.latitude", "venue.longitude", minutes("duration").alias("duration_mins")]
+    return broadcast_if_small(metadata.select(F.col("date").alias("showdate"), *details))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagedoor.functions.values import non_empty
-from stagedoor.operators.ordering import spread
+from stagedoor.operators.sizing import broadcast_if_small, spread
 
 FAN = "distinct_id"
 
@@ -31,12 +31,12 @@ def fan_shows(attendance: DataFrame) -> DataFrame:
 
 def visits(attendance: DataFrame) -> DataFrame:
     """One row per fan and ``show_date``."""
-    return spread(fan_dates(attendance), FAN).select(FAN, F.explode("dates").alias("show_date"))
+    return spread(fan_dates(attendance), FAN, times=2).select(FAN, F.explode("dates").alias("show_date"))
 
 
 def seats(attendance: DataFrame) -> DataFrame:
     """One row per fan and ``show_id``."""
-    return spread(fan_shows(attendance), FAN).select(FAN, F.explode("shows").alias("show_id"))
+    return spread(fan_shows(attendance), FAN, times=2).select(FAN, F.explode("shows").alias("show_id"))
 
 
 def signups(users: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def exposure(present: DataFrame, occurrences: DataFrame, keys: Sequence[str]) ->
     ``present`` is visits or seats. ``occurrences`` says how many ``times`` each key occurred on a date or show.
     """
     occasion = [name for name in present.columns if name != FAN]
-    per_fan = present.join(occurrences, occasion).groupBy(FAN, *keys).agg(F.sum("times").alias("times"))
+    met = present.join(broadcast_if_small(occurrences), occasion)
+    per_fan = met.groupBy(FAN, *keys).agg(F.sum("times").alias("times"))
     return per_fan.groupBy(*keys).agg(F.sum("times").alias("encounters"), F.count("*").alias("fans"))
 
 

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagedoor.operators.ordering import spread
+from stagedoor.operators.sizing import broadcast_if_small, spread
 from stagedoor.storage.scratch import materialize
 
 
@@ -74,10 +74,10 @@ def bipartite_pagerank(edges: DataFrame, iterations: int = 20, damping: float =
     right_scores = [ranked(F.sum(F.col(name) / F.col("left_degree"))).alias(name) for name in carried]
     try:
         for _ in range(iterations // 2):
-            passed = held.join(rights, "right").select("right", "degree", "left_degree", *left_scores)
+            passed = held.join(broadcast_if_small(rights), "right").select("right", "degree", "left_degree", *left_scores)
             rights = materialize(passed.groupBy("right", "degree").agg(*right_scores))
         last_score = ranked(F.sum(F.col("earlier") / F.col("degree"))).alias("score")
-        lefts = materialize(held.join(rights, "right").groupBy("left", "left_degree").agg(last_score))
+        lefts = materialize(held.join(broadcast_if_small(rights), "right").groupBy("left", "left_degree").agg(last_score))
     finally:
         held.unpersist()
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stagedoor.functions import ColumnOrName
 from stagedoor.functions.values import or_zero
 from stagedoor.operators.combine import join_matching_nulls
-from stagedoor.operators.sizing import by_group_size, shuffle_tasks
+from stagedoor.operators.sizing import by_group_size, spread
 from stagedoor.storage.scratch import materialize, shared_folder
 
 COPIES_PER_PIECE = 20_000
@@ -104,11 +104,6 @@ def repeat_rows(rows: DataFrame, name: str, copies: str, large: bool = False) ->
     return spread(pieces).withColumn(name, F.explode(F.sequence("_first", last))).drop("_first")
 
 
-def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Shuffle rows that are few but about to multiply. Naming the task count keeps Spark from merging tasks."""
-    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
-
-
 def _window(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order)
 

@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.operators.ordering import spread
+from stagedoor.operators.sizing import spread
 from stagedoor.storage.scratch import materialize
 
 # One side of a join key is dealt out to further tasks whenever it has this many rows more.

@@ -12,7 +12,7 @@ from stagedoor.storage.scratch import materialize
 
 SMALL_INPUT_SETTING = "stagedoor.smallInputBytes"
 LARGE_GROUP_SETTING = "stagedoor.largeGroupRows"
-_DEFAULTS = {SMALL_INPUT_SETTING: 16 * 1024 * 1024, LARGE_GROUP_SETTING: 100_000}
+_DEFAULTS = {SMALL_INPUT_SETTING: 8 * 1024 * 1024, LARGE_GROUP_SETTING: 100_000}
 
 # How many rows a group right at the limit is expected to have in the probe.
 _PROBE_ROWS = 200
@@ -24,6 +24,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *keys: str, times: int = 1) -> DataFrame:
+    """Shuffle rows that are about to multiply, into ``times`` the usual number of tasks.
+
+    Spark merges tasks by the size of their input; naming their number keeps it from doing so. After
+    an aggregation by the same keys this takes ``times`` above one, or the shuffle is dropped as needless.
+    """
+    return rows.repartition(times * shuffle_tasks(rows.sparkSession), *keys)
+
+
 def has_small_input(rows: DataFrame) -> bool:
     """Whether every table the rows are read from is only a few megabytes. No job is run."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -31,6 +40,14 @@ def has_small_input(rows: DataFrame) -> bool:
     return max(sizes) <= _setting(rows, SMALL_INPUT_SETTING)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup drawn from one table for broadcast if that table is small; otherwise Spark chooses.
+
+    Spark's estimates overlook exploded arrays, so left to itself it may broadcast the growing side instead.
+    """
+    return F.broadcast(lookup) if has_small_input(lookup) else lookup
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work. A large one is split by its scan."""
     if rows.isStreaming or not has_small_input(rows):

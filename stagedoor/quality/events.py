@@ -1,7 +1,4 @@
-"""Where events get lost, multiplied, merged or left without a profile.
-
-How many events a row gives is a product of small counts, so these checks never build the events.
-"""
+"""Where events get lost, multiplied, merged or left without a profile. No check has to build the events."""
 
 from __future__ import annotations
 
@@ -13,7 +10,8 @@ from pyspark.sql import functions as F
 from stagedoor.functions.labels import performance_id
 from stagedoor.functions.times import days_between, year_of
 from stagedoor.functions.values import non_empty, or_zero
-from stagedoor.models.events import ATTENDED, EVENT_NAMES, HEARD, REVIEWED
+from stagedoor.models.event_names import ATTENDED, EVENT_NAMES, HEARD, REVIEWED
+from stagedoor.models.multiplicity import event_counts, with_partners
 from stagedoor.models.recordings import tracks_of
 from stagedoor.operators.combine import small_table, stack
 from stagedoor.operators.distribution import histogram, percentile
@@ -34,7 +32,7 @@ def join_loss(attendance: DataFrame, shows: DataFrame, metadata: DataFrame) -> D
         .otherwise("complete")
     )
     return (
-        _with_partners(claims, shows, metadata)
+        with_partners(claims, shows, metadata)
         .groupBy(F.col("showid").alias("show_id"), outcome.alias("outcome"))
         .agg(
             F.expr("sum(rows) AS attendance_rows"),
@@ -48,21 +46,14 @@ def profile_coverage(
     attendance: DataFrame, reviews: DataFrame, shows: DataFrame, metadata: DataFrame, profiles: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Per event and link, the events whose id has no profile. ``profiles`` gives each link's profile model."""
-    claims = _with_partners(attendance, shows, metadata)
-    weighted = stack(
-        [
-            claims.selectExpr("uid", "showid", "listings * recordings AS attended", "listings * tracks AS heard"),
-            _with_partners(reviews, shows, metadata).selectExpr("uid", "showid", "listings * greatest(recordings, 1) AS reviewed"),
-        ]
-    )
-    own_ids = weighted.selectExpr("stack(2, 'distinct_id', uid, 'show_id', showid) AS (link, id)", "attended", "heard", "reviewed")
-    audiences = claims.groupBy(F.col("showdate").alias("date")).agg(F.sum("listings").alias("heard"))
+    counts = event_counts(attendance, reviews, shows, metadata)
+    own_ids = counts.select(F.expr("stack(2, 'distinct_id', uid, 'show_id', showid) AS (link, id)"), *EVENT_NAMES)
     tracks = tracks_of(metadata, ["set_name", "position", "slug"])
+    audiences = attendance.join(shows.select("showid"), "showid").groupBy(F.col("showdate").alias("date")).count()
     track_ids = tracks.join(audiences, "date").select(
-        F.lit("performance_id").alias("link"), performance_id(*tracks.columns).alias("id"), "heard"
+        F.lit("performance_id").alias("link"), performance_id(*tracks.columns).alias("id"), F.col("count").alias(HEARD)
     )
-    sums = (F.sum(weight).alias(event) for weight, event in zip(("attended", "heard", "reviewed"), EVENT_NAMES))
-    used = stack([own_ids, track_ids]).groupBy("link", "id").agg(*sums)
+    used = stack([own_ids, track_ids]).groupBy("link", "id").agg(*(F.sum(name).alias(name) for name in EVENT_NAMES))
 
     known = stack(
         rows.where(non_empty("distinct_id")).select(F.lit(link).alias("link"), F.col("distinct_id").alias("id"))
@@ -119,13 +110,3 @@ def missed_reviews(reviews: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Da
             F.max("value").alias("max_delay"),
         )
     )
-
-
-def _with_partners(rows: DataFrame, shows: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Add how many ``listings`` a row's show has, and how many ``recordings`` and ``tracks`` its date."""
-    listings = shows.groupBy("showid").agg(F.count("*").alias("listings"))
-    recorded = metadata.groupBy(F.col("date").alias("showdate")).agg(
-        F.count("*").alias("recordings"), F.sum(F.array_size("tracks.position")).alias("tracks")
-    )
-    joined = rows.join(listings, "showid", "left").join(recorded, "showdate", "left")
-    return joined.fillna(0, ["listings", "recordings", "tracks"])

@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stagedoor.functions.values import or_zero
 from stagedoor.operators.combine import join_matching_nulls
+from stagedoor.operators.sizing import use_all_cores
 from stagedoor.sources.feeds import METADATA
 from stagedoor.sources.responses import NOT_FOUND, is_usable
 from stagedoor.sources.tables import RESPONSE_SCHEMA
@@ -26,6 +28,7 @@ Transport = Callable[[str, str | None], tuple[int | None, str | None]]
 MAX_IN_FLIGHT = 30
 PAUSE_SECONDS = 0.1
 
+_ANSWERS_PER_BATCH = 32
 _ANSWER_SCHEMA = "feed string, request_key string, fetched_at timestamp_ntz, status int, body string"
 _ANSWER_TYPES = pa.schema(
     {
@@ -45,7 +48,7 @@ def request_states(requests: DataFrame, responses: DataFrame) -> DataFrame:
     'retry' has only failed so far, and 'new' was never sent.
     """
     keys = ["feed", "request_key"]
-    history = responses.groupBy(*keys).agg(
+    history = use_all_cores(responses).groupBy(*keys).agg(
         F.count("*").alias("attempts"),
         F.bool_or(is_usable()).alias("landed"),
         F.bool_or((F.col("feed") == METADATA.name) & (F.col("status") == NOT_FOUND)).alias("absent"),
@@ -87,15 +90,18 @@ class Fetcher:
     def _answers(self, requests: DataFrame) -> DataFrame:
         transport, pause = self.transport, self.pause_seconds
 
+        def answered(request: dict) -> dict:
+            try:
+                status, body = transport(request["feed"], request["request_key"])
+            except OSError:
+                status, body = None, None
+            time.sleep(pause)
+            return request | {"fetched_at": datetime.now(UTC).replace(tzinfo=None), "status": status, "body": body}
+
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for request in (row for batch in batches for row in batch.to_pylist()):
-                try:
-                    status, body = transport(request["feed"], request["request_key"])
-                except OSError:
-                    status, body = None, None
-                answer = {"fetched_at": datetime.now(UTC).replace(tzinfo=None), "status": status, "body": body}
-                yield pa.RecordBatch.from_pylist([request | answer], _ANSWER_TYPES)
-                time.sleep(pause)
+            answers = (answered(request) for batch in batches for request in batch.to_pylist())
+            while some := list(islice(answers, _ANSWERS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, _ANSWER_TYPES)
 
         # A task sends one request at a time, so the number of tasks is the limit.
         tasks = min(self.max_in_flight, requests.sparkSession.sparkContext.defaultParallelism)

@@ -78,8 +78,8 @@ def landed_files(spark: SparkSession, folders: Sequence[str]) -> dict[str, list[
     return dict(found)
 
 
-def ingest(spark: SparkSession, folders: Sequence[str]) -> list[LandedTable]:
-    """Load each ``*.json`` and ``*.csv`` as a typed table named after the file, replacing any such view.
+def load_tables(spark: SparkSession, folders: Sequence[str]) -> list[LandedTable]:
+    """Each ``*.json`` and ``*.csv`` in these folders as a typed table named after the file.
 
     Known feeds are read with their schemas, so an empty one keeps its columns. Others are inferred.
     """
@@ -87,9 +87,15 @@ def ingest(spark: SparkSession, folders: Sequence[str]) -> list[LandedTable]:
     for file_name, paths in sorted(landed_files(spark, folders).items()):
         name, dot, file_format = file_name.rpartition(".")
         if dot and file_format in FORMATS:
-            table = LandedTable(name, file_format, paths, _scan(spark, paths, file_format, FEEDS.get(name)))
-            table.rows.createOrReplaceTempView(quoted(name))
-            tables.append(table)
+            tables.append(LandedTable(name, file_format, paths, _scan(spark, paths, file_format, FEEDS.get(name))))
+    return tables
+
+
+def ingest(spark: SparkSession, folders: Sequence[str]) -> list[LandedTable]:
+    """Load the folders' tables and make each a view under its name, replacing any earlier one."""
+    tables = load_tables(spark, folders)
+    for table in tables:
+        table.rows.createOrReplaceTempView(quoted(table.name))
     return tables
 
 

@@ -71,10 +71,10 @@ class CommitFolder:
         with self.replacing() as folder:
             rows.write.mode("append").parquet(folder)
 
-    def read_all(self, schema: str | None = None, file_format: str = "parquet") -> DataFrame:
+    def read_all(self, schema: str | None = None) -> DataFrame:
         """The rows of all commits, with the ``commit`` column. Only an unwritten table needs a schema."""
         folders = list(self.commits().values())
-        reader = self.spark.read.format(file_format)
+        reader = self.spark.read.format("parquet")
         if folders:
             reader = reader.option("basePath", self.root)
         elif schema is None:

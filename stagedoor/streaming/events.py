@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagedoor.functions.labels import performance_id
-from stagedoor.functions.times import seconds_into, start_of
+from stagedoor.functions.times import start_of
 from stagedoor.functions.values import non_empty
-from stagedoor.models.events import ATTENDED, HEARD, REVIEWED, SECONDS_TO_REVIEW, hearing_id, song_time, visit_id
+from stagedoor.models.event_names import ATTENDED, HEARD, REVIEWED, hearing_id, review_time, song_time, visit_id
 from stagedoor.models.recordings import TRACK_KEY, distinct_tracks
 from stagedoor.operators.combine import stack
 from stagedoor.operators.ordering import ascending
@@ -40,7 +40,7 @@ class EventStream:
         events = joined.where(is_review | F.col("event").isNotNull()).select(
             F.coalesce("event", "claim").alias("event"),
             "distinct_id",
-            F.coalesce("time", seconds_into("show_date", SECONDS_TO_REVIEW)).alias("time"),
+            F.coalesce("time", review_time("show_date")).alias("time"),
             F.coalesce("insert_id", own_id.otherwise(visit_id(ATTENDED, "distinct_id", "show_date"))).alias("insert_id"),
             "performance_id",
         )
