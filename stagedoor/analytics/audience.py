@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagedoor.functions.labels import era
@@ -18,12 +18,18 @@ ALL = "all"
 
 def cohort_retention(attendance: DataFrame) -> DataFrame:
     """The share of the fans who started in each year that came in each later year."""
-    years = fan_dates(attendance).select(F.array_distinct(F.transform("dates", lambda day: year_of(day))).alias("years"))
-    active = years.select(F.get("years", 0).alias("cohort_year"), F.explode("years").alias("year"))
-    counted = active.groupBy("cohort_year", F.expr("year - cohort_year AS years_since")).agg(F.count("*").alias("retained"))
+    years = fan_dates(attendance).select(F.array_distinct(F.transform("dates", year_of)).alias("years"))
+    active = years.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
+    counted = active.groupBy("cohort_year", "year").agg(F.count("*").alias("retained"))
     # Everyone is there in their first year, so that is the cohort's largest count.
-    sized = counted.selectExpr("cohort_year", "years_since", "max(retained) OVER (PARTITION BY cohort_year) AS cohort_size", "retained")
-    return sized.withColumn("retention", F.col("retained") / F.col("cohort_size"))
+    sized = counted.withColumn("cohort_size", F.max("retained").over(Window.partitionBy("cohort_year")))
+    return sized.selectExpr(
+        "cohort_year",
+        "year - cohort_year AS years_since",
+        "cohort_size",
+        "retained",
+        "retained / cohort_size AS retention",
+    )
 
 
 def signup_funnel(users: DataFrame, attendance: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -69,10 +75,10 @@ def rolling_active_fans(attendance: DataFrame, days: int = 365) -> DataFrame:
     never overlap, so a running sum of their starts and ends counts every fan once.
     """
     placed = fan_dates(attendance).select("dates", F.posexplode("dates").alias("index", "show_date"))
-    ends = F.least(F.date_add("show_date", days), F.get("dates", F.col("index") + 1))
+    spells = placed.withColumn("until", F.least(F.date_add("show_date", days), F.get("dates", F.col("index") + 1)))
     start = F.expr("struct(show_date, 1 AS fans, int(index = 0) AS new_fans, 1 AS change)")
-    end = F.struct(ends.alias("show_date"), F.lit(0).alias("fans"), F.lit(0).alias("new_fans"), F.lit(-1).alias("change"))
-    moves = placed.select(F.inline(F.array(start, end)))
+    end = F.expr("struct(until AS show_date, 0 AS fans, 0 AS new_fans, -1 AS change)")
+    moves = spells.select(F.inline(F.array(start, end)))
     daily = moves.groupBy("show_date").agg(*(F.sum(name).alias(name) for name in ("fans", "new_fans", "change")))
 
     for total, step in (("active_fans", "change"), ("total_fans", "new_fans")):
@@ -111,12 +117,13 @@ def annotation_impact(annotations: DataFrame, attendance: DataFrame, users: Data
     )
     period = ["annotation_date", "after"]
     attended = exposure(visits(attendance).withColumnRenamed("show_date", "day"), periods, period)
-    joined = signups(users).groupBy(F.col("joined").alias("day")).agg(F.count("*").alias("signups")).join(periods, "day")
+    joined = signups(users).groupBy(F.col("joined").alias("day")).agg(F.count("*").alias("signups"))
+    measures = stack([attended.withColumnRenamed("encounters", "visits"), joined.join(periods, "day")])
 
     figures = (
         F.sum(F.when(F.col("after") == (side == "after"), F.col(measure))).alias(f"{measure}_{side}")
         for measure in ("visits", "fans", "signups")
         for side in ("before", "after")
     )
-    impact = stack([attended.withColumnRenamed("encounters", "visits"), joined]).groupBy("annotation_date").agg(*figures)
+    impact = measures.groupBy("annotation_date").agg(*figures)
     return entries.join(impact, "annotation_date", "left").fillna(0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagedoor.functions.labels import era
@@ -22,16 +22,16 @@ PERCENTILE_ACCURACY = 10_000
 def song_listeners(attendance: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each song's exact hearings and estimated listeners. One sketch per date stands in for its audience."""
     visited = fan_dates(attendance).select(FAN, F.explode("dates").alias("show_date"))
-    nights = visited.groupBy("show_date").agg(F.count("*").alias("fans"), F.hll_sketch_agg(FAN, SKETCH_BITS).alias("sketch"))
+    nights = visited.groupBy("show_date").agg(F.count("*").alias("fans"), _sketch_of(FAN))
     songs = nights.join(broadcast_if_small(songs_by_date(metadata)), "show_date").groupBy("track_slug")
-    return songs.agg(F.sum("fans").alias("hearings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listeners"))
+    return songs.agg(F.sum("fans").alias("hearings"), _size_of_union().alias("listeners"))
 
 
 def monthly_reach(attendance: DataFrame) -> DataFrame:
     """One summary per ``month``: its attendance rows and a ``sketch`` of its fans."""
-    dated = attendance.where(non_empty("uid")).select("uid", F.substring(F.col("showdate").cast("string"), 1, 7).alias("month"))
-    months = dated.where("month IS NOT NULL").groupBy("month")
-    return months.agg(F.count("*").alias("attendance_rows"), F.hll_sketch_agg("uid", SKETCH_BITS).alias("sketch"))
+    month = F.substring(F.col("showdate").cast("string"), 1, len("yyyy-MM")).alias("month")
+    months = attendance.where(non_empty("uid") & F.col("showdate").isNotNull()).groupBy(month)
+    return months.agg(F.count("*").alias("attendance_rows"), _sketch_of("uid"))
 
 
 def reach_rollup(monthly: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def reach_rollup(monthly: DataFrame) -> DataFrame:
     return (
         monthly.selectExpr(periods, "attendance_rows", "sketch")
         .groupBy("level", "period")
-        .agg(F.sum("attendance_rows").alias("attendance_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("fans"))
+        .agg(F.sum("attendance_rows").alias("attendance_rows"), _size_of_union().alias("fans"))
     )
 
 
@@ -55,3 +55,11 @@ def listening_percentiles(
     eras = totals.groupBy("era").agg(F.count("*").alias("fans"), estimates.alias("listening_ms"))
     labelled = F.arrays_zip(F.lit(list(percentiles)).cast("array<bigint>").alias("percentile"), "listening_ms")
     return eras.select("era", "fans", F.inline(labelled)).select("era", "percentile", "fans", "listening_ms")
+
+
+def _sketch_of(name: str) -> Column:
+    return F.hll_sketch_agg(name, SKETCH_BITS).alias("sketch")
+
+
+def _size_of_union() -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg("sketch"))

@@ -66,10 +66,11 @@ def unheard_songs(attendance: DataFrame, metadata: DataFrame, limit: int = 3) ->
     Fans are never paired with the whole catalogue: someone who has heard n songs lacks at least
     ``limit`` of the chart's first n + ``limit``.
     """
-    played = songs_by_date(metadata)
-    counted = played.groupBy("track_slug").agg(F.count("*").alias("dates_played"), F.collect_list("show_date").alias("dates"))
+    played = songs_by_date(metadata).groupBy("track_slug")
+    counted = played.agg(F.count("*").alias("dates_played"), F.collect_list("show_date").alias("dates"))
     chart = with_total_before(counted, "rank", F.lit(1), [], [F.desc("dates_played"), "track_slug"])
-    nights = chart.select("rank", F.explode("dates").alias("show_date")).groupBy("show_date").agg(F.collect_list("rank").alias("ranks"))
+    plays = chart.select("rank", F.explode("dates").alias("show_date"))
+    nights = plays.groupBy("show_date").agg(F.collect_list("rank").alias("ranks"))
 
     fans = visits(attendance).join(nights, "show_date", "left").groupBy(FAN)
     heard = fans.agg(F.array_distinct(F.flatten(F.collect_list("ranks"))).alias("heard"))
@@ -122,7 +123,9 @@ def show_runs(attendance: DataFrame, shows: DataFrame) -> DataFrame:
     missed = F.col("entry") - F.row_number().over(Window.partitionBy(FAN).orderBy("entry"))
     entries = visits(attendance).join(broadcast_if_small(calendar), "show_date")
     runs = entries.withColumn("missed", missed).groupBy(FAN, "missed")
-    measured = runs.agg(F.min("show_date").alias("first_date"), F.max("show_date").alias("last_date"), F.count("*").alias("dates"))
+    measured = runs.agg(
+        F.min("show_date").alias("first_date"), F.max("show_date").alias("last_date"), F.count("*").alias("dates")
+    )
     return measured.where("dates >= 2").drop("missed")
 
 
@@ -131,7 +134,9 @@ def travel_distance(attendance: DataFrame, metadata: DataFrame) -> DataFrame:
     stops = visits(attendance).join(broadcast_if_small(places_by_date(metadata)), "show_date")
     legs = stops.withColumn("start", F.lag("place").over(Window.partitionBy(FAN).orderBy("show_date")))
     lengths = legs.where("start IS NOT NULL").select(FAN, great_circle_km(F.col("start"), F.col("place")).alias("km"))
-    return lengths.groupBy(FAN).agg(F.count("*").alias("legs"), F.sum("km").alias("total_km"), F.max("km").alias("longest_km"))
+    return lengths.groupBy(FAN).agg(
+        F.count("*").alias("legs"), F.sum("km").alias("total_km"), F.max("km").alias("longest_km")
+    )
 
 
 def rarities(attendance: DataFrame, performances: DataFrame, notes: DataFrame) -> DataFrame:
@@ -159,5 +164,10 @@ def rarities(attendance: DataFrame, performances: DataFrame, notes: DataFrame) -
         .agg(F.sum("witnessed").alias("witnessed"), F.sum("noted").alias("noted"), F.min("rarest").alias("rarest"))
     )
     return totals.selectExpr(
-        FAN, "witnessed", "noted", "rarest.gap AS rarest_gap", "rarest.uniqueid AS rarest_id", "rarest.song AS rarest_song"
+        FAN,
+        "witnessed",
+        "noted",
+        "rarest.gap AS rarest_gap",
+        "rarest.uniqueid AS rarest_id",
+        "rarest.song AS rarest_song",
     )

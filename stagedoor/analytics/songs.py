@@ -19,13 +19,18 @@ from stagedoor.storage.scratch import materialize
 
 
 def reach_by_era(
-    attendance: DataFrame, shows: DataFrame, metadata: DataFrame, performance_profiles: DataFrame, song_profiles: DataFrame
+    attendance: DataFrame,
+    shows: DataFrame,
+    metadata: DataFrame,
+    performance_profiles: DataFrame,
+    song_profiles: DataFrame,
 ) -> DataFrame:
     """Hearings and fans per song and era, linked through the profiles; unprofiled tracks share a null song."""
     links = performance_profiles.where(non_empty("song_id")).groupBy(F.col("distinct_id").alias("performance_id"))
-    tracks = distinct_tracks(metadata).select("show_date", performance_id(*TRACK_KEY).alias("performance_id")).distinct()
+    tracks = distinct_tracks(metadata).select("show_date", performance_id(*TRACK_KEY).alias("performance_id"))
     played = materialize(
-        tracks.join(links.agg(F.min("song_id").alias("song_id")), "performance_id", "left")
+        tracks.distinct()
+        .join(links.agg(F.min("song_id").alias("song_id")), "performance_id", "left")
         .groupBy("show_date", "song_id", era("show_date").alias("era"))
         .agg(F.count("*").alias("times"))
     )
@@ -59,7 +64,8 @@ def tag_exposure(metadata: DataFrame, attendance: DataFrame) -> DataFrame:
     """Per listener tag and year, the tracks that carry it and the fans who heard them."""
     tracks = tracks_of(metadata, ["set_name", "position", "slug", "tags"]).withColumnRenamed("date", "show_date")
     tagged = tracks.select(*TRACK_KEY, F.explode("tags.name").alias("tag")).where(non_empty("tag")).distinct()
-    nights = tagged.groupBy("show_date", "tag", year_of("show_date").alias("show_year")).agg(F.count("*").alias("times"))
+    counted = tagged.groupBy("show_date", "tag").agg(F.count("*").alias("times"))
+    nights = counted.withColumn("show_year", year_of("show_date"))
     keys = ["tag", "show_year"]
     heard = exposure(visits(attendance), nights, keys).withColumnRenamed("encounters", "hearings")
     return nights.groupBy(*keys).agg(F.sum("times").alias("tracks")).join(heard, keys, "left").fillna(0)

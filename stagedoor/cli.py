@@ -8,6 +8,7 @@ import json
 import logging
 import os
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -101,7 +102,7 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> dict:
     annotations = spark.read.parquet(given.annotations) if given.annotations else None
     origin = _origin(spark, given, f"{given.run_dir}/responses")
     run = Run(spark, origin, _destination(spark, given), given.run_dir, annotations, _models(given))
-    options = DeliveryOptions(given.events, given.profiles, max_senders=given.senders)
+    options = _switches(given)
     return (run.backfill(options) if given.backfill else run.incremental(given.since, options)).as_document()
 
 
@@ -120,7 +121,7 @@ def _transform(spark: SparkSession, given: argparse.Namespace) -> dict:
 
 def _deliver(spark: SparkSession, given: argparse.Namespace) -> list[dict]:
     """Send built models to the destination."""
-    options = DeliveryOptions(given.events, given.profiles, refresh_profiles=given.refresh_profiles, max_senders=given.senders)
+    options = replace(_switches(given), refresh_profiles=given.refresh_profiles)
     deliveries = deliver(spark, given.models_dir, _destination(spark, given), given.receipts_dir, options)
     return [delivery._asdict() for delivery in deliveries]
 
@@ -152,6 +153,10 @@ def _destination(spark: SparkSession, given: argparse.Namespace) -> Destination:
     return ServiceDestination(WebService(*_web_settings(given.to_web)))
 
 
+def _switches(given: argparse.Namespace) -> DeliveryOptions:
+    return DeliveryOptions(send_events=given.events, send_profiles=given.profiles, max_senders=given.senders)
+
+
 def _models(given: argparse.Namespace) -> list[Model]:
     optional = OPTIONAL_MODELS if given.optional_models else ()
     return [*STANDARD_MODELS, *optional, *(sql_models(given.sql_models) if given.sql_models else ())]
@@ -160,7 +165,8 @@ def _models(given: argparse.Namespace) -> list[Model]:
 def _web_settings(path: str) -> tuple[dict[str, str], WebClient]:
     """``$NAME`` in a url or header is taken from the environment, which keeps secrets out of the file."""
     settings = json.loads(Path(path).read_text(encoding="utf-8"))
-    urls, headers = (
-        {name: os.path.expandvars(text) for name, text in settings.get(part, {}).items()} for part in ("urls", "headers")
-    )
-    return urls, WebClient(headers)
+
+    def expanded(part: str) -> dict[str, str]:
+        return {name: os.path.expandvars(text) for name, text in settings.get(part, {}).items()}
+
+    return expanded("urls"), WebClient(expanded("headers"))

@@ -12,7 +12,7 @@ ANNOTATION = "annotation"
 
 @dataclass(frozen=True)
 class Route:
-    """``group_key`` is the event property that points to a group's profiles; ``event`` is an event model's name for its rows."""
+    """``group_key`` is the event property that points to a group; ``event`` names an event model's rows."""
 
     record_type: str
     group_key: str | None = None

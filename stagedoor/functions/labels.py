@@ -52,6 +52,11 @@ def place_label(venue: ColumnOrName, city: ColumnOrName, state: ColumnOrName) ->
     return F.concat(venue, F.lit(" - "), city, F.lit(", "), state)
 
 
+def day_first(day: ColumnOrName) -> Column:
+    """A date as dd/MM/yyyy."""
+    return F.array_join(F.reverse(F.split(column(day).cast("string"), "-")), "/")
+
+
 def member_since(joined: ColumnOrName) -> Column:
     """A fan's subtitle, such as 'since 2009'."""
     return F.concat(F.lit("since "), F.lpad(F.year(joined).cast("string"), 4, "0"))

@@ -25,10 +25,6 @@ def epoch_millis(time: ColumnOrName) -> Column:
     return ((column(time) - _epoch()) * 1000).cast("bigint")
 
 
-def from_epoch_millis(millis: ColumnOrName) -> Column:
-    return _epoch() + F.expr("INTERVAL 1 MILLISECOND") * column(millis)
-
-
 def utc_time(instant: ColumnOrName) -> Column:
     """What a clock in UTC shows at an instant."""
     return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)

@@ -52,7 +52,7 @@ def return_prediction(attendance: DataFrame, as_of: date = date(2021, 1, 1), yea
     """
     histories = materialize(fan_dates(attendance))
     training = _seen_from(histories, F.add_months(F.lit(as_of), -12 * years), years)
-    training = training.select(array_to_vector(F.col("features")).alias("features"), F.col("returned").cast("double").alias("label"))
+    training = training.withColumns({"features": array_to_vector(F.col("features")), "label": F.expr("int(returned)")})
     scored = _seen_from(histories, F.lit(as_of), years)
 
     fans, returners = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stagedoor.models.visits import FAN, fan_dates
 from stagedoor.operators.cooccurrence import cooccurrence
-from stagedoor.operators.sizing import spread
+from stagedoor.operators.sizing import shuffle_tasks
 from stagedoor.operators.survivors import top_per_key
 from stagedoor.storage.scratch import materialize
 
@@ -34,38 +34,35 @@ CELLS_PER_TILE = 8_000_000
 _EVERYONE = -(2**31)
 _FAINT = 1e-15
 
+_PICK_SCHEMA = f"{FAN} string, day int, score double"
+
 
 def recommend_with_holdout(attendance: DataFrame, limit: int = 10) -> DataFrame:
     """Suggestions made without each regular's middle visit, which is returned as ``hidden_date``."""
-    middle = F.expr("dates[int((size(dates) - 1) / 2)]")
-    marked = fan_dates(attendance).withColumn("hidden_date", F.when(F.array_size("dates") >= MIN_VISITS_FOR_HOLDOUT, middle))
+    middle = F.expr("dates[(size(dates) - 1) DIV 2]")
+    is_regular = F.array_size("dates") >= MIN_VISITS_FOR_HOLDOUT
+    marked = fan_dates(attendance).withColumn("hidden_date", F.when(is_regular, middle))
     histories = materialize(marked.withColumn("dates", F.array_except("dates", F.array("hidden_date"))))
     return recommend(histories, limit).join(histories.select(FAN, "hidden_date"), FAN)
 
 
 def recommend(histories: DataFrame, limit: int = 10, cells_per_tile: int = CELLS_PER_TILE) -> DataFrame:
     """The best dates for each fan among those that anyone has in ``dates`` and the fan has not."""
-    spark = histories.sparkSession
     fans = histories.select(FAN, F.transform("dates", lambda day: F.unix_date(day)).alias("days"))
     audiences = materialize(fans.select(F.explode("days").alias("day")).groupBy("day").count())
     tiles = max(1, math.ceil(audiences.count() ** 2 / cells_per_tile))
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(fans.count() / FANS_PER_BLOCK))
+    blocks = max(shuffle_tasks(fans), math.ceil(fans.count() / FANS_PER_BLOCK))
 
-    model = (
-        _affinities(fans, audiences)
-        .groupBy("item", F.pmod("other", F.lit(tiles)).alias("tile"))
-        .agg(F.collect_list(F.struct("other", "affinity")).alias("row"))
-        .select("item", "tile", "row.other", "row.affinity", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    )
-    askers = fans.select(
-        FAN,
-        F.array_append("days", _EVERYONE).alias("days"),
-        F.pmod(F.xxhash64(FAN), F.lit(blocks)).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile"),
+    # A cell is one block of fans with one tile of candidates, and gets a task of its own.
+    tiled = _affinities(fans, audiences).groupBy("item", F.pmod("other", F.lit(tiles)).alias("tile"))
+    model = tiled.agg(F.collect_list(F.struct("other", "affinity")).alias("row")).selectExpr(
+        "item", "row.other", "row.affinity", f"explode(sequence(tile, {blocks * tiles - 1}, {tiles})) AS cell"
     )
-    cells = ("block", "tile")
-    paired = spread(askers, *cells).groupBy(*cells).cogroup(spread(model, *cells).groupBy(*cells))
-    best = paired.applyInPandas(partial(_best_in_tile, limit=limit), f"{FAN} string, day int, score double")
+    first_cell = F.pmod(F.hash(FAN), F.lit(blocks)) * tiles
+    cells = F.explode(F.sequence(first_cell, first_cell + (tiles - 1))).alias("cell")
+    askers = fans.select(FAN, F.array_append("days", _EVERYONE).alias("days"), cells)
+    askers, model = (side.repartitionById(blocks * tiles, "cell").groupBy("cell") for side in (askers, model))
+    best = askers.cogroup(model).applyInPandas(partial(_best_in_tile, limit=limit), _PICK_SCHEMA)
     top = top_per_key(best, [FAN], [F.desc("score"), "day"], limit)
     return top.select(FAN, "place", F.date_from_unix_date("day").alias("show_date"), "score")
 

@@ -35,7 +35,8 @@ def predict_next_songs(performances: DataFrame, trained_before: date = date(2020
     )
 
     so_far = F.collect_set("song_id").over(Window.partitionBy("show_id").orderBy("position"))
-    asked = slots.where(F.col("show_date") >= trained_before).withColumn("played", so_far).where("next_song_id IS NOT NULL")
+    later = slots.where(F.col("show_date") >= trained_before)
+    asked = later.withColumn("played", so_far).where("next_song_id IS NOT NULL")
     guess = F.coalesce(F.get(F.array_except("successors", "played"), 0), favourite)
     return asked.join(successors, "song_id", "left").select(
         "show_id", "position", "song_id", "next_song_id", guess.alias("predicted_song_id")

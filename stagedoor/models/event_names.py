@@ -19,7 +19,7 @@ SECONDS_PER_SONG = 260
 SECONDS_TO_REVIEW = 24 * 60 * 60
 
 
-def visit_id(event: str, fan: str, day: str) -> Column:
+def visit_id(event: str | Column, fan: str, day: str) -> Column:
     """The insert_id of an attendance or a review: one per fan and date."""
     return stable_id(F.lit(event), fan, day)
 

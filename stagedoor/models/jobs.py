@@ -77,7 +77,9 @@ def join_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_tables(spark, data_dir, "attendance", "users", "uid", "attendees", scratch_folder(spark, "tables"))
 
 
-def join_tables(spark: SparkSession, data_dir: str, left: str, right: str, on: str, name: str, output_dir: str) -> DataFrame:
+def join_tables(
+    spark: SparkSession, data_dir: str, left: str, right: str, on: str, name: str, output_dir: str
+) -> DataFrame:
     """Join two stored tables on a shared column into the table and view ``name``, replacing any earlier one."""
     if not all((left, right, on, name)):
         raise ValueError("a join needs both tables, the shared column and a name for the result")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.functions.labels import era, member_since, minutes, performance_id, place_label, transition
+from stagedoor.functions.labels import day_first, era, member_since, minutes, performance_id, place_label, transition
 from stagedoor.models.recordings import tracks_of
 from stagedoor.operators.ordering import ascending
 from stagedoor.operators.survivors import top_per_key
@@ -69,7 +69,7 @@ def show_profiles(shows: DataFrame, metadata: DataFrame, notes: DataFrame) -> Da
         .select(
             F.col("showid").alias("distinct_id"),
             F.coalesce(place_label("venue", "city", "state"), F.lit(UNPLACED_SHOW)).alias("name"),
-            F.format_string("%02d/%02d/%04d", F.day("showdate"), F.month("showdate"), F.year("showdate")).alias("email"),
+            day_first("showdate").alias("email"),
             F.col("showdate").alias("show_date"),
             "city",
             "country",

@@ -60,24 +60,16 @@ def bipartite_pagerank(edges: DataFrame, iterations: int = 20, damping: float =
     """
     if iterations <= 0 or iterations % 2:
         raise ValueError("iterations must be a positive, even number")
-    same_left = Window.partitionBy("left")
-    held = spread(materialize(edges), "left").withColumn("left_degree", F.count("*").over(same_left)).persist()
-
-    def ranked(received: Column) -> Column:
-        return 1 - damping + damping * received
-
-    # Scores are scaled to start at 1. Before the first pass there is no earlier iteration.
-    start = [F.lit(None).cast("double").alias("earlier"), F.lit(1.0).alias("score")]
-    rights = materialize(held.groupBy("right").agg(F.count("*").alias("degree"), *start))
-    carried = ("earlier", "score")
-    left_scores = [F.coalesce(ranked(F.sum(F.col(name) / F.col("degree")).over(same_left)), F.lit(1.0)).alias(name) for name in carried]
-    right_scores = [ranked(F.sum(F.col(name) / F.col("left_degree"))).alias(name) for name in carried]
+    held = spread(materialize(edges), "left").withColumn("left_degree", F.count("*").over(Window.partitionBy("left")))
+    held.persist()
     try:
+        # Scores are scaled to start at 1. Before the first pass there is no earlier iteration.
+        degrees = held.groupBy("right").agg(F.count("*").alias("degree"))
+        rights = materialize(degrees.selectExpr("*", "double(null) AS earlier", "1D AS score"))
         for _ in range(iterations // 2):
-            passed = held.join(broadcast_if_small(rights), "right").select("right", "degree", "left_degree", *left_scores)
-            rights = materialize(passed.groupBy("right", "degree").agg(*right_scores))
-        last_score = ranked(F.sum(F.col("earlier") / F.col("degree"))).alias("score")
-        lefts = materialize(held.join(broadcast_if_small(rights), "right").groupBy("left", "left_degree").agg(last_score))
+            rights = materialize(_advance_two_iterations(held, rights, damping))
+        received = held.join(broadcast_if_small(rights), "right").groupBy("left", "left_degree")
+        lefts = materialize(received.agg(_damped(F.expr("sum(earlier / degree)"), damping).alias("score")))
     finally:
         held.unpersist()
 
@@ -87,6 +79,25 @@ def bipartite_pagerank(edges: DataFrame, iterations: int = 20, damping: float =
     return nodes.withColumn("score", F.col("score") / max(1, nodes.count()))
 
 
+def _advance_two_iterations(edges: DataFrame, rights: DataFrame, damping: float) -> DataFrame:
+    """Pass both of the right nodes' scores to the left nodes, and from there back again."""
+
+    def at_left(score: str) -> Column:
+        received = F.sum(F.col(score) / F.col("degree")).over(Window.partitionBy("left"))
+        return F.coalesce(_damped(received, damping), F.lit(1.0)).alias(score)
+
+    def at_right(score: str) -> Column:
+        return _damped(F.sum(F.col(score) / F.col("left_degree")), damping).alias(score)
+
+    joined = edges.join(broadcast_if_small(rights), "right")
+    passed = joined.select("right", "degree", "left_degree", at_left("earlier"), at_left("score"))
+    return passed.groupBy("right", "degree").agg(at_right("earlier"), at_right("score"))
+
+
+def _damped(received: Column, damping: float) -> Column:
+    return 1 - damping + damping * received
+
+
 def _merge_locally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each batch of edges by stars that connect the same nodes."""
     for frame in frames:
@@ -114,7 +125,8 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node it knows."""
     smallest = links.groupBy(F.col("node").alias("component")).agg(F.min("component").alias("smallest"))
-    return links.join(smallest, "component", "left").select("node", F.coalesce("smallest", "component").alias("component"))
+    target = F.coalesce("smallest", "component").alias("component")
+    return links.join(smallest, "component", "left").select("node", target)
 
 
 def _small_star(links: DataFrame) -> DataFrame:

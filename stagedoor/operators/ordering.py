@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stagedoor.functions import ColumnOrName
 from stagedoor.functions.values import or_zero
 from stagedoor.operators.combine import join_matching_nulls
-from stagedoor.operators.sizing import by_group_size, spread
+from stagedoor.operators.sizing import by_group_size, shuffle_tasks, spread
 from stagedoor.storage.scratch import materialize, shared_folder
 
 COPIES_PER_PIECE = 20_000
@@ -50,7 +50,8 @@ def with_total_before(
     piece = [_RANGE, *keys]
     totals = ranged.groupBy(*piece).agg(F.sum(weight).alias("_total"))
     carried = totals.select(*piece, _total_before("_total", keys, [_RANGE]).alias("_carried")).where("_carried != 0")
-    within = ranged.withColumn(name, _total_before(weight, piece, order))
+    regrouped = ranged.repartitionById(shuffle_tasks(rows), _RANGE)
+    within = regrouped.withColumn(name, _total_before(weight, piece, order))
     return _with_carried(within, carried, piece).withColumn(name, F.col(name) + or_zero("_carried")).drop("_carried")
 
 
@@ -70,7 +71,8 @@ def with_previous(
     ranged = _cut_into_ranges(rows, keys, order)
     piece = [_RANGE, *keys]
     in_piece = _window(piece, order)
-    within = ranged.withColumns({name: F.lag(value).over(in_piece), "_place": F.row_number().over(in_piece)})
+    regrouped = ranged.repartitionById(shuffle_tasks(rows), _RANGE)
+    within = regrouped.withColumns({name: F.lag(value).over(in_piece), "_place": F.row_number().over(in_piece)})
     ends = within.groupBy(*piece).agg(F.max_by(value, "_place").alias("_last"))
     carried = ends.select(*piece, F.lag("_last").over(_window(keys, [_RANGE])).alias("_carried"))
     joined = _with_carried(within, carried.where("_carried IS NOT NULL"), piece)
@@ -114,7 +116,8 @@ def _total_before(weight: ColumnOrName, keys: Sequence[str], order: Sequence[Col
 
 def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     # Range bounds come from a sample, so the cut is stored to keep it the same for every reader.
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(shuffle_tasks(rows), *keys, *order)
+    return materialize(ranges.withColumn(_RANGE, F.spark_partition_id()))
 
 
 def _with_carried(rows: DataFrame, carried: DataFrame, piece: Sequence[str]) -> DataFrame:

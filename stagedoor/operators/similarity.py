@@ -45,7 +45,8 @@ class SimilarSets:
 
     def owner_pairs(self) -> DataFrame:
         """Every two owners with similar or equal sets, ``left`` before ``right``."""
-        twins = self.groups.where("owners > 1").selectExpr("group AS left", "group AS right", "size AS shared", "size AS either")
+        crowded = self.groups.where("owners > 1")
+        twins = crowded.selectExpr("group AS left", "group AS right", "size AS shared", "size AS either")
         lanes = self.groups.select(F.col("group").alias("left"), _lanes("owners").alias("lanes"))
         owners = self.members.selectExpr("group AS left", "owner AS first").join(lanes, "left")
         firsts = owners.select("left", "first", _lane_of("first").alias("lane"))
@@ -83,7 +84,8 @@ def _signatures(groups: DataFrame, min_shared: int, min_jaccard: Fraction, width
     entries = groups.select("group", "size", F.explode("items").alias("item"))
     rarity = entries.groupBy("item").agg(F.count("*").alias("holders"))
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "item", F.xxhash64("item").alias("token"))))
-    ordered = spread(entries.join(rarity, "item"), "group").groupBy("group", "size").agg(rarest_first["token"].alias("tokens"))
+    weighed = spread(entries.join(rarity, "item"), "group")
+    ordered = weighed.groupBy("group", "size").agg(rarest_first["token"].alias("tokens"))
 
     # Both sets of a pair must use the same colours, so their overlap decides; a set signs for
     # each level that its overlaps can fall in.
@@ -115,8 +117,8 @@ def _candidates(signatures: DataFrame, min_jaccard: Fraction) -> DataFrame:
     smaller = common.select("signature", F.struct("size", "group").alias("smaller"), _lane_of("group").alias("lane"))
     larger = common.select("signature", F.struct("size", "group").alias("larger"), _every_lane().alias("lane"))
     met = spread(smaller, "signature", "lane").join(spread(larger, "signature", "lane"), ["signature", "lane"])
-    comparable = (F.col("smaller") < F.col("larger")) & _reaches(F.col("smaller.size"), F.col("larger.size"), min_jaccard)
-    return met.where(comparable).selectExpr("smaller.group AS left", "larger.group AS right").distinct()
+    comparable = met.where("smaller < larger").where(_reaches(F.col("smaller.size"), F.col("larger.size"), min_jaccard))
+    return comparable.selectExpr("smaller.group AS left", "larger.group AS right").distinct()
 
 
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagedoor.operators.combine import join_matching_nulls
@@ -18,10 +18,12 @@ _DEFAULTS = {SMALL_INPUT_SETTING: 8 * 1024 * 1024, LARGE_GROUP_SETTING: 100_000}
 _PROBE_ROWS = 200
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle before any are merged."""
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions; for a small input, no more than there are cores."""
+    spark = rows.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(tasks, spark.sparkContext.defaultParallelism) if has_small_input(rows) else tasks
 
 
 def spread(rows: DataFrame, *keys: str, times: int = 1) -> DataFrame:
@@ -30,7 +32,7 @@ def spread(rows: DataFrame, *keys: str, times: int = 1) -> DataFrame:
     Spark merges tasks by the size of their input; naming their number keeps it from doing so. After
     an aggregation by the same keys this takes ``times`` above one, or the shuffle is dropped as needless.
     """
-    return rows.repartition(times * shuffle_tasks(rows.sparkSession), *keys)
+    return rows.repartition(times * shuffle_tasks(rows), *keys)
 
 
 def has_small_input(rows: DataFrame) -> bool:
@@ -52,7 +54,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work. A large one is split by its scan."""
     if rows.isStreaming or not has_small_input(rows):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return spread(rows)
 
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:

@@ -19,7 +19,9 @@ def nulls_last(*names: str) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), count: str | None = None) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), count: str | None = None
+) -> DataFrame:
     """One whole row per key: the first by ``order`` and then by all other columns, nulls last.
 
     ``count`` names an added column with the number of rows that had the key.

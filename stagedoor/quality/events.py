@@ -15,10 +15,15 @@ from stagedoor.models.multiplicity import event_counts, with_partners
 from stagedoor.models.recordings import tracks_of
 from stagedoor.operators.combine import small_table, stack
 from stagedoor.operators.distribution import histogram, percentile
+from stagedoor.operators.sizing import broadcast_if_small
 from stagedoor.operators.survivors import first_per_key
 from stagedoor.sources.selection import LOOKBACK_DAYS
 
-PROFILE_LINKS = (*((event, link) for event in EVENT_NAMES for link in ("distinct_id", "show_id")), (HEARD, "performance_id"))
+# The event properties that point to a profile.
+PROFILE_LINKS = (
+    *((event, link) for event in EVENT_NAMES for link in ("distinct_id", "show_id")),
+    (HEARD, "performance_id"),
+)
 
 
 def join_loss(attendance: DataFrame, shows: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -42,6 +47,34 @@ def join_loss(attendance: DataFrame, shows: DataFrame, metadata: DataFrame) -> D
     )
 
 
+def date_repairs(attendance: DataFrame, shows: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The claims whose date is unreadable or not their show's, and the songs they hear now and would then.
+
+    Claims meet recordings by their own date, so such a fan hears nothing or another night's songs.
+    Only shows that are listed with a single date can repair one.
+    """
+    listed = shows.groupBy("showid").agg(F.min("showdate").alias("show_date"), F.max("showdate").alias("latest"))
+    dated = attendance.join(broadcast_if_small(listed.where("show_date = latest")), "showid")
+    wrong = dated.where("NOT showdate <=> show_date").groupBy("uid", "showid", "showdate", "show_date").count()
+    as_claimed = with_partners(wrong, shows, metadata).selectExpr(
+        "uid",
+        "showid",
+        "showdate AS claimed_date",
+        "show_date AS showdate",
+        "count AS claims",
+        "count * listings * tracks AS heard_now",
+    )
+    return with_partners(as_claimed, shows, metadata).selectExpr(
+        "uid AS distinct_id",
+        "showid AS show_id",
+        "claimed_date",
+        "showdate AS show_date",
+        "claims",
+        "heard_now",
+        "claims * listings * tracks AS heard_if_repaired",
+    )
+
+
 def profile_coverage(
     attendance: DataFrame, reviews: DataFrame, shows: DataFrame, metadata: DataFrame, profiles: Mapping[str, DataFrame]
 ) -> DataFrame:

@@ -26,6 +26,11 @@ def attendance_join_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.join_loss(*typed_feeds(spark, data_dir, "attendance", "shows", "metadata"))
 
 
+def attendance_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims whose date is not their show's, with the right date and the heard songs at stake."""
+    return events.date_repairs(*typed_feeds(spark, data_dir, "attendance", "shows", "metadata"))
+
+
 def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events point to a fan, show or performance that has no profile."""
     models = {"distinct_id": user_profiles, "show_id": show_profiles, "performance_id": performance_profiles}

@@ -33,7 +33,8 @@ def key_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
     Rows are compared by a 64-bit digest of their JSON, so only keys and digests are shuffled.
     """
     keyed = stack(_keys_and_digests(name, rows) for name, rows in feeds.items())
-    per_key = keyed.groupBy("feed", "key").agg(F.count("*").alias("rows"), F.expr("min(digest) != max(digest) AS differ"))
+    differ = (F.min("digest") != F.max("digest")).alias("differ")
+    per_key = keyed.groupBy("feed", "key").agg(F.count("*").alias("rows"), differ)
     has_key = F.col("key").isNotNull()
     audit = per_key.groupBy("feed").agg(
         F.sum("rows").alias("row_count"),
@@ -48,7 +49,7 @@ def key_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def broken_links(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per link: its rows, those with no value, and those whose value the target lacks."""
     values = stack(
-        feeds[feed].select(F.lit(f"{feed}.{name}").alias("link"), F.lit(target).alias("target"), F.col(name).alias("value"))
+        feeds[feed].selectExpr(f"'{feed}.{name}' AS link", f"'{target}' AS target", f"{name} AS value")
         for feed, name, target in LINKS
     )
     targets = stack(

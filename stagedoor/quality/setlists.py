@@ -33,7 +33,7 @@ def mismatches(performances: DataFrame, metadata: DataFrame, attendance: DataFra
 def slug_repairs(performances: DataFrame, metadata: DataFrame, max_edits: int = MAX_SLUG_EDITS) -> DataFrame:
     """For each track slug that its date's setlist lacks, the nearest slug that only the setlist has.
 
-    Only the leftovers of one night are compared with each other.
+    Only leftovers of the same night and of nearly the same length meet in the join.
     """
     song = ["show_date", "slug"]
     recorded = songs_by_date(metadata).toDF(*song)
@@ -41,9 +41,10 @@ def slug_repairs(performances: DataFrame, metadata: DataFrame, max_edits: int =
     lost = recorded.join(listed, song, "left_anti").toDF("show_date", "track_slug")
     spare = listed.join(recorded, song, "left_anti").toDF("show_date", "setlist_slug")
 
-    # Beyond the threshold the distance comes back as -1.
-    distance = F.levenshtein("track_slug", "setlist_slug", max_edits).cast("bigint")
-    candidate = F.when(F.col("distance") >= 0, F.struct("distance", "setlist_slug"))
-    compared = lost.join(spare, "show_date", "left").withColumn("distance", distance)
+    length = F.length("track_slug")
+    probes = lost.withColumn("length", F.explode(F.sequence(length - max_edits, length + max_edits)))
+    met = probes.join(spare.withColumn("length", F.length("setlist_slug")), ["show_date", "length"], "left")
+    compared = met.withColumn("distance", F.levenshtein("track_slug", "setlist_slug").cast("bigint"))
+    candidate = F.when(F.col("distance") <= max_edits, F.struct("distance", "setlist_slug"))
     nearest = compared.groupBy("show_date", "track_slug").agg(F.min(candidate).alias("nearest"))
     return nearest.select("show_date", "track_slug", "nearest.setlist_slug", "nearest.distance")

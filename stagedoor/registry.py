@@ -9,16 +9,19 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[[SparkSession, str], DataFrame]
+_ARGUMENTS = ["spark", "data_dir"]
 
-PACKAGES = ("models", "plans", "sources", "sinks", "delivery", "stores", "quality", "analytics", "streaming", "learning")
+PACKAGES = "models plans sources sinks delivery stores quality analytics streaming learning".split()
 
 
 def all_jobs() -> dict[str, Job]:
     """The jobs of every package's ``jobs`` module, by name."""
-    jobs = {}
-    for module in (import_module(f"stagedoor.{package}.jobs") for package in PACKAGES):
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
-            if function.__module__ == module.__name__ and not name.startswith("_") and required == ["spark", "data_dir"]:
-                jobs[name] = function
-    return jobs
+    modules = (import_module(f"stagedoor.{package}.jobs") for package in PACKAGES)
+    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters
+    return [name for name, parameter in parameters.items() if parameter.default is parameter.empty] == _ARGUMENTS

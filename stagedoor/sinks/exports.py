@@ -70,7 +70,9 @@ def _rows_that_fill(rows: DataFrame, file_format: str, size: float) -> int:
     return max(1, int(size * counted.get["rows"] / max(1, sum(entry.size for entry in written))))
 
 
-def _write(rows: DataFrame, folder: str, file_format: str, mode: str, rows_per_file: int | None = None) -> list[files.Entry]:
+def _write(
+    rows: DataFrame, folder: str, file_format: str, mode: str, rows_per_file: int | None = None
+) -> list[files.Entry]:
     options = {**_FORMAT_OPTIONS.get(file_format.lower(), {}), "maxRecordsPerFile": rows_per_file or 0}
     rows.write.format(file_format).mode(mode).options(**options).save(folder)
     return files.children(rows.sparkSession, folder)

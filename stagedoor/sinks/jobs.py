@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagedoor.functions.values import read_date
+from stagedoor.models.catalog import OPTIONAL_MODELS, STANDARD_MODELS
 from stagedoor.operators.ordering import ascending, sorted_and_numbered
 from stagedoor.sinks.exports import TARGET_FILE_MIB, export_sized, write_json_lines
 from stagedoor.sources.feeds import REVIEWS
+from stagedoor.sources.json_lines import read_json_lines
 from stagedoor.sources.tables import LAST_CUTOFF, raw_table, typed_feed
 from stagedoor.storage.scratch import scratch_folder
 
@@ -42,3 +44,11 @@ def export_ndjson_append(spark: SparkSession, data_dir: str, cutoff: date = LAST
     )
     shown = ["reviewid", "uid", "username", "review_text", "posted_at", "score", "showid", "showdate", "state"]
     return lines.select(*(f"review.{name}" for name in shown), "field_count")
+
+
+def export_model_json(spark: SparkSession, data_dir: str, model: str = "review_events") -> DataFrame:
+    """Export a model as JSON records for tools that cannot read Parquet; every typed value survives."""
+    chosen = {known.name: known for known in STANDARD_MODELS + OPTIONAL_MODELS}[model]
+    rows = chosen.build({name: typed_feed(spark, data_dir, name) for name in chosen.reads})
+    paths = export_sized(rows, f"{scratch_folder(spark, 'export')}/{model}", "json")
+    return read_json_lines(spark, paths, rows.schema)

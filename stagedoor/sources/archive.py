@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stagedoor.functions.json_text import is_json_object, json_kind
 from stagedoor.functions.values import is_blank
+from stagedoor.operators.combine import stack
 from stagedoor.operators.sizing import shuffle_tasks, use_all_cores
 from stagedoor.sources.csv_files import csv_fields
 from stagedoor.storage import files
@@ -28,7 +29,7 @@ def restore_files(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_
     A long file is written by many tasks, as parts; every part of a CSV file starts with its header.
     """
     spark = lines.sparkSession
-    tasks = shuffle_tasks(spark)
+    tasks = shuffle_tasks(lines)
     piece = F.floor(F.col("line_no") / lines_per_piece)
     placed = lines.select(*_FILE, F.pmod(F.hash(*_FILE, piece), F.lit(tasks)).alias("task"), "line_no", "line")
 
@@ -37,7 +38,7 @@ def restore_files(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_
     headers = placed.where(is_header & ~is_blank("line")).groupBy(*_FILE).agg(F.min("line").alias("line"))
     part_headers = placed.where(is_csv).select(*_FILE, "task").distinct().join(headers, list(_FILE), "left")
 
-    parts = placed.where(~is_header).unionByName(part_headers.fillna({"line": MISSING_HEADER}), allowMissingColumns=True)
+    parts = stack([placed.where(~is_header), part_headers.fillna({"line": MISSING_HEADER})])
     ordered = parts.repartitionById(tasks, "task").sortWithinPartitions(*_FILE, F.asc_nulls_first("line_no"))
     ordered.select(*_FILE, "line").write.mode("append").partitionBy(*_FILE).text(root)
     return [entry.path for entry in files.children(spark, root)]
@@ -48,7 +49,7 @@ def csv_lines_by_header(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
     Unlike reading the restored files, this keeps every record's folder and line number.
     """
-    headers = lines.where("line_no = 1").groupBy(*_FILE).agg(F.min("line").alias("header"))
+    headers = materialize(lines.where("line_no = 1").groupBy(*_FILE).agg(F.min("line").alias("header")))
     width = headers.agg(F.max(F.regexp_count("header", F.lit(",")) + 1)).first()[0] or 1
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in wanted))
     layouts = headers.select(*_FILE, csv_fields("header", width).alias("names")).select(*_FILE, places.alias("places"))
@@ -67,12 +68,13 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         F.from_json(F.when(is_json_object("line"), F.col("line")), "map<string, variant>").alias("values"),
     )
     # The added null entry stands for the record itself, so one pass counts fields and records.
-    kinds = F.map_entries(F.transform_values("values", lambda _, value: json_kind(value)))
-    entries = records.select("feed", "landed_at", F.explode(F.array_append(F.array_distinct(kinds), None)).alias("entry"))
-    seen = entries.groupBy("feed", F.col("entry.key").alias("field"), F.col("entry.value").alias("kind")).agg(
-        F.count("*").alias("records"), F.min("landed_at").alias("first_seen"), F.max("landed_at").alias("last_seen")
+    kinds = F.array_distinct(F.map_entries(F.transform_values("values", lambda _, value: json_kind(value))))
+    entries = records.select("feed", "landed_at", F.explode(F.array_append(kinds, None)).alias("entry"))
+    seen = materialize(
+        entries.groupBy("feed", F.col("entry.key").alias("field"), F.col("entry.value").alias("kind")).agg(
+            F.count("*").alias("records"), F.min("landed_at").alias("first_seen"), F.max("landed_at").alias("last_seen")
+        )
     )
-    seen = materialize(seen)
     sizes = seen.where("field IS NULL").select("feed", F.col("records").alias("feed_records"))
     fields = seen.where("field IS NOT NULL").join(sizes, "feed")
     return fields.select("feed", "field", "kind", "records", "feed_records", "first_seen", "last_seen")

@@ -17,7 +17,7 @@ BAD_LINE = "_bad_line"
 JSON_OPTIONS = {"timeZone": "UTC", "dateFormat": "yyyy-M-d", "enableDateTimeParsingFallback": "false"}
 
 
-def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """Files known to be well formed, such as those this library wrote. Damage raises an error."""
     return spark.read.schema(schema).options(**JSON_OPTIONS, mode="FAILFAST").json(list(paths))
 

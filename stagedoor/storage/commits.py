@@ -71,9 +71,9 @@ class CommitFolder:
         with self.replacing() as folder:
             rows.write.mode("append").parquet(folder)
 
-    def read_all(self, schema: str | None = None) -> DataFrame:
-        """The rows of all commits, with the ``commit`` column. Only an unwritten table needs a schema."""
-        folders = list(self.commits().values())
+    def read_all(self, schema: str | None = None, since: int = 0) -> DataFrame:
+        """The rows of all commits from a number on, with the ``commit`` column. An unwritten table needs a schema."""
+        folders = [folder for number, folder in self.commits().items() if number >= since]
         reader = self.spark.read.format("parquet")
         if folders:
             reader = reader.option("basePath", self.root)

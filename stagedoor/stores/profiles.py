@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagedoor.functions.labels import member_since
@@ -36,11 +36,13 @@ def _replace_all(stored: DataFrame, fetched: DataFrame) -> DataFrame:
 
 
 def _update_values(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    sources = {"name": F.col("username"), "created": F.col("date_joined")}
+    def last_given(field: str) -> Column:
+        return F.max_by(field, F.when(F.col(field).isNotNull(), F.struct(*FETCH_ORDER)))
+
     updates = fetched.groupBy(F.col("uid").alias("distinct_id")).agg(
-        *(F.max_by(value, F.when(value.isNotNull(), F.struct(*FETCH_ORDER))).alias(name) for name, value in sources.items())
+        last_given("username").alias("name"), last_given("date_joined").alias("created")
     )
-    values = [F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in sources]
+    values = [F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in ("name", "created")]
     merged = old_and_new(stored.drop("email"), updates, "distinct_id").withColumn("final", F.struct(*values))
     return merged.select(
         "distinct_id",

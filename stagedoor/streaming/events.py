@@ -13,7 +13,7 @@ from stagedoor.models.recordings import TRACK_KEY, distinct_tracks
 from stagedoor.operators.combine import stack
 from stagedoor.operators.ordering import ascending
 from stagedoor.storage.scratch import materialize
-from stagedoor.streaming.tables import StreamTable, catch_up
+from stagedoor.streaming.tables import StreamTable, catch_up, first_arrivals
 
 
 class EventStream:
@@ -34,14 +34,13 @@ class EventStream:
             _claims(rows, self._shows).withColumn("claim", F.lit(event))
             for event, rows in ((ATTENDED, attendance), (REVIEWED, reviews))
         )
-        is_review = F.col("claim") == REVIEWED
-        joined = claims.dropDuplicates().join(self._programme, ["claim", "show_date"], "left")
-        own_id = F.when(is_review, visit_id(REVIEWED, "distinct_id", "show_date"))
-        events = joined.where(is_review | F.col("event").isNotNull()).select(
+        joined = first_arrivals(claims).join(self._programme, ["claim", "show_date"], "left")
+        # A review needs no recording. It is not in the programme and stands for one event itself.
+        events = joined.where((F.col("claim") == REVIEWED) | F.col("event").isNotNull()).select(
             F.coalesce("event", "claim").alias("event"),
             "distinct_id",
             F.coalesce("time", review_time("show_date")).alias("time"),
-            F.coalesce("insert_id", own_id.otherwise(visit_id(ATTENDED, "distinct_id", "show_date"))).alias("insert_id"),
+            F.coalesce("insert_id", visit_id(F.col("claim"), "distinct_id", "show_date")).alias("insert_id"),
             "performance_id",
         )
         self._table.follow(events)
@@ -66,7 +65,7 @@ class LateRecordings:
 
     def catch_up(self, attendance: DataFrame, metadata: DataFrame) -> None:
         recordings = metadata.selectExpr("date AS show_date", "duration AS duration_ms")
-        catch_up(stack([_claims(attendance, self._shows).dropDuplicates(), recordings]), self._root, self._handle)
+        catch_up(stack([first_arrivals(_claims(attendance, self._shows)), recordings]), self._root, self._handle)
 
     def rows(self) -> DataFrame:
         """Every claim with its ``state`` and the longest duration that its date has been recorded with."""
@@ -93,8 +92,8 @@ class LateRecordings:
 
 def _claims(rows: DataFrame, shows: DataFrame) -> DataFrame:
     """The fan and date of each row that has both and names a known show."""
-    known = rows.where(non_empty("uid") & F.col("showdate").isNotNull()).join(shows.select("showid"), "showid", "left_semi")
-    return known.selectExpr("uid AS distinct_id", "showdate AS show_date")
+    complete = rows.where(non_empty("uid") & F.col("showdate").isNotNull())
+    return complete.join(shows, "showid", "left_semi").selectExpr("uid AS distinct_id", "showdate AS show_date")
 
 
 def _programme(metadata: DataFrame) -> DataFrame:

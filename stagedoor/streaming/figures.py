@@ -13,17 +13,21 @@ from stagedoor.sources.responses import NOT_FOUND, THROTTLED, feed_records, is_u
 
 NEW_CLAIM_KEY = (FAN, "show_id")
 FAN_TOTAL_KEY = (FAN,)
-REVIEW_WEEK_KEY = ("show_id", "week_start")
 FETCH_WINDOW_KEY = ("feed", "window_start")
 
 
 def new_claims(responses: DataFrame, attendance: DataFrame) -> DataFrame:
     """The claims in raw answers that the landed attendance lacks, with when and how often each was seen."""
     claims = feed_records(responses, ATTENDANCE).where(non_empty("uid") & non_empty("showid"))
-    unknown = claims.join(attendance.select("uid", "showid").distinct(), ["uid", "showid"], "left_anti")
-    return unknown.groupBy(F.col("uid").alias(FAN), F.col("showid").alias("show_id")).agg(
-        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("times_seen")
+    seen = claims.groupBy("uid", "showid").agg(
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.count("*").alias("times_seen"),
     )
+    # Spark would move an anti-join below the aggregation, where a flood of one claim is still unmerged.
+    landed = attendance.select("uid", "showid").distinct().withColumn("landed", F.lit(True))
+    unknown = seen.join(landed, ["uid", "showid"], "left").where("landed IS NULL").drop("landed")
+    return unknown.withColumnsRenamed({"uid": FAN, "showid": "show_id"})
 
 
 def fan_totals(attendance: DataFrame) -> DataFrame:
@@ -38,15 +42,6 @@ def fan_totals(attendance: DataFrame) -> DataFrame:
     )
 
 
-def review_weeks(reviews: DataFrame) -> DataFrame:
-    """Postings and their mean rating per show and week from Monday. A copy counts once, an edit again."""
-    postings = reviews.select("reviewid", "showid", "posted_at", "score").where("posted_at IS NOT NULL").dropDuplicates()
-    week = F.trunc(F.col("posted_at").cast("date"), "week")
-    return postings.groupBy(F.col("showid").alias("show_id"), week.alias("week_start")).agg(
-        F.count("*").alias("postings"), F.count("score").alias("rated"), F.avg("score").alias("mean_rating")
-    )
-
-
 def fetch_health(responses: DataFrame, length: str = "15 minutes", every: str = "5 minutes") -> DataFrame:
     """Responses by outcome, per feed and sliding window of the time they were fetched."""
     outcomes = ("good", "not_found", "throttled", "failed")

@@ -48,7 +48,8 @@ def name_versions(sightings: DataFrame) -> DataFrame:
 def _versions(sightings: DataFrame, large: bool) -> DataFrame:
     # In a struct, a null name differs from having no earlier sighting.
     name = F.struct("username")
-    changes = with_previous(sightings, "before", name, ["uid"], FETCH_ORDER, large).where(~name.eqNullSafe(F.col("before")))
+    compared = with_previous(sightings, "before", name, ["uid"], FETCH_ORDER, large)
+    changes = compared.where(~name.eqNullSafe(F.col("before")))
     numbered = with_total_before(changes, "earlier", F.lit(1), ["uid"], FETCH_ORDER, large)
     closed = with_previous(numbered, "valid_to", "fetched_at", ["uid"], [F.desc("earlier")], large)
     return closed.selectExpr(

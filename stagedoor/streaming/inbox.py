@@ -16,8 +16,8 @@ from stagedoor.storage.scratch import scratch_folder
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream of all files in and below the folder, with the table's schema; a feed comes typed."""
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    rows = reader.parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    rows = reader.schema(SCHEMAS[table]).parquet(folder)
     return FEEDS[table].typed(rows) if table in FEEDS else rows
 
 

@@ -14,6 +14,7 @@ from stagedoor.streaming import figures
 from stagedoor.streaming.events import EventStream, LateRecordings
 from stagedoor.streaming.history import ProfileHistory
 from stagedoor.streaming.inbox import replay
+from stagedoor.streaming.reviews import ReviewWeeks
 from stagedoor.streaming.tables import StreamTable
 
 
@@ -51,7 +52,9 @@ def stream_fan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_review_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the postings and mean rating of each show and week current as reviews arrive."""
-    return _running_figures(spark, data_dir, "reviews", figures.review_weeks, figures.REVIEW_WEEK_KEY)
+    stream = ReviewWeeks(spark, scratch_folder(spark, "stream"))
+    replay(_tables(spark, data_dir, "reviews"), stream.catch_up)
+    return stream.rows()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

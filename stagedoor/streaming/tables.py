@@ -6,22 +6,37 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stagedoor.operators.combine import join_matching_nulls
 from stagedoor.operators.survivors import last_per_key
 from stagedoor.storage.commits import COMMIT, CommitFolder
+from stagedoor.storage.scratch import materialize
 
 
-def catch_up(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Hand over everything that is new since the progress saved under ``root``, then stop."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/_progress")
+def catch_up(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Hand over the rows that are new or changed since the progress saved under ``root``, then stop."""
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_progress")
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each different row once, in the batch that first brings it.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of them
+    does not land on one task. All rows of a batch see the same clock, even when it is run again.
+    """
+    stamped = stream.withColumn("_arrived", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_arrived") == F.max("_arrived")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 @dataclass(frozen=True)
 class StreamTable:
     """A table with one commit per batch.
 
     With a ``key``, a batch writes only the rows it changes, and readers see the latest row of each key.
+    Every ``compact_every`` batches the whole table is written, so that readers need not look back further.
     """
 
     spark: SparkSession
@@ -29,21 +44,29 @@ class StreamTable:
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    compact_every: int = 32
 
     def follow(self, stream: DataFrame) -> None:
         """Catch up with a stream of new rows or, for a keyed table, of changed rows."""
-        catch_up(stream, self.root, self.write, "update" if self.key else "append")
+        catch_up(stream, self.root, self.write)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self._folder.commits():
             # Stored just before a crash. The batch must still run, for Spark to save the stream's state.
             batch.write.format("noop").mode("append").save()
-        else:
-            self._folder.append(batch, batch_id, self.partition_by)
+            return
+        if self.key and batch_id and batch_id % self.compact_every == 0:
+            changed, before = materialize(batch), self.rows()
+            unchanged = join_matching_nulls(before, changed.select(*self.key), self.key, "left_anti")
+            batch = changed.select(*before.columns).union(unchanged)
+        self._folder.append(batch, batch_id, self.partition_by)
 
     def rows(self) -> DataFrame:
-        written = self._folder.read_all(self.schema)
-        return (last_per_key(written, self.key, [COMMIT]) if self.key else written).drop(COMMIT)
+        if not self.key:
+            return self._folder.read_all(self.schema).drop(COMMIT)
+        latest = max(self._folder.commits(), default=0)
+        written = self._folder.read_all(self.schema, since=latest - latest % self.compact_every)
+        return last_per_key(written, self.key, [COMMIT]).drop(COMMIT)
 
     def rows_of(self, batch_id: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._folder.commits()[batch_id])

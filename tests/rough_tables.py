@@ -23,8 +23,9 @@ BAD_NUMBERS = [None, "", "n/a", " 7", "+7", "7.0", "9223372036854775808"]
 # The last two sort one way by code point and the other way in UTF-16.
 ODD_TEXTS = [None, "", " ", "Ann", "ann", 'say "hi", \\n', "e\u0301", "\u00e9", "\uff5e", "\U0001f600"]
 FANS = [*map(str, range(1, 25)), " ", "\uff5e", "\U0001f600"]
-SLUGS = ["blue-door", "Blue-Door", "blue-dor", "caf\u00e9", "cafe", "tide", "tides", "the-long-way-home", "moth", "", None]
+SLUGS = ["blue-door", "Blue-Door", "blue-dor", "caf\u00e9", "cafe", "tide", "tides", "long-way-home", "moth", "", None]
 MARKS = [", ", " > ", " -> ", "", None, "\t>", ">>"]
+JSON_VALUES = [1, 1.5, "1", None, [], {}, True]
 SHOWS = [*((f"s{index}", day) for index, day in enumerate(DAYS)), ("late", "2012-09-15"), ("1", "2024-12-28")]
 
 
@@ -45,7 +46,7 @@ class _Generator(random.Random):
             "metadata": [self.recording(day) for day in [*self.sample(DAYS, 20), *SPECIAL_DAYS[3:10], "2001-01-01"]],
             "reviews": [self.review() for _ in range(70)],
             "attendance": self.attendance(),
-            "annotations": [{"message": self.choice("abc"), "context": self.text(), "date": self.day()} for _ in range(15)],
+            "annotations": [self.annotation() for _ in range(15)],
         }
         repeated = {name: rows + self.sample(rows, len(rows) // 8) for name, rows in feeds.items()}
         return repeated | {"api_responses": self.responses(feeds), "landing_lines": self.landing_lines()}
@@ -104,6 +105,9 @@ class _Generator(random.Random):
             **{name: self.text() for name in ("song", "tourname", "setlistnotes", "soundcheck", "footnote")},
         }
 
+    def some(self, field: str, values: list) -> list[dict] | None:
+        return self.mostly([{field: self.choice(values)} for _ in range(self.randrange(3))], [None])
+
     def track(self, place: int) -> dict:
         return {
             "position": self.mostly(place, [None, 1, 10], 0.3),
@@ -114,12 +118,15 @@ class _Generator(random.Random):
             "duration": self.choice([None, 8_700, 90_000, 300_300]),
             "likes_count": self.choice([None, 3]),
             "updated_at": self.choice([None, datetime(2021, 3, 14, 7, 30, tzinfo=UTC)]),
-            "tags": self.mostly([{"name": self.choice(["Jam", "jam", "", None])} for _ in range(self.randrange(3))], [None]),
-            "songs": self.mostly([{"slug": self.choice(SLUGS)} for _ in range(self.randrange(3))], [None]),
+            "tags": self.some("name", ["Jam", "jam", "", None]),
+            "songs": self.some("slug", SLUGS),
         }
 
     def recording(self, day: str) -> dict:
-        place = {"latitude": self.choice([None, 0.0, 44.5, -33.25, 91.0]), "longitude": self.choice([0.0, -71.2, 151.0])}
+        place = {
+            "latitude": self.choice([None, 0.0, 44.5, -33.25, 91.0]),
+            "longitude": self.choice([0.0, -71.2, 151.0]),
+        }
         return {
             "id": self.randrange(100),
             "date": date.fromisoformat(day),
@@ -132,8 +139,13 @@ class _Generator(random.Random):
         }
 
     def claim(self, fan: str | None, show: tuple[str, str]) -> dict:
-        names = {"username": self.mostly(f"fan {fan}", ODD_TEXTS, 0.3), "venueid": self.mostly("3", [self.venue_id()], 0.5)}
-        return {"uid": fan, "showid": show[0], "showdate": self.day(show[1]), **names}
+        return {
+            "uid": fan,
+            "username": self.mostly(f"fan {fan}", ODD_TEXTS, 0.3),
+            "venueid": self.mostly("3", [self.venue_id()], 0.5),
+            "showid": show[0],
+            "showdate": self.day(show[1]),
+        }
 
     def attendance(self) -> list[dict]:
         shows = [*SHOWS, ("unknown", "2012-09-15"), ("", "2012-09-16")]
@@ -145,9 +157,17 @@ class _Generator(random.Random):
         return claims + [{"uid": "1", "showid": f"s{DAYS.index('2000-01-01')}", "showdate": "2000-01-01"}] * 20
 
     def review(self) -> dict:
-        body = {"review_text": self.mostly(self.text(), ["two\r\nlines", " C:\\tapes\\ ", "\u2028"], 0.4), "state": self.text()}
-        verdict = {"reviewid": self.mostly(str(self.randrange(45)), [""], 0.03), "posted_at": self.time(), "score": self.number()}
-        return self.claim(self.mostly(self.fan(), ["1"], 0.3), self.choice([*SHOWS[10:], ("unknown", DAYS[5])])) | body | verdict
+        return {
+            "review_text": self.mostly(self.text(), ["two\r\nlines", " C:\\tapes\\ ", "\u2028"], 0.4),
+            "state": self.text(),
+            "reviewid": self.mostly(str(self.randrange(45)), [""], 0.03),
+            "posted_at": self.time(),
+            "score": self.number(),
+            **self.claim(self.mostly(self.fan(), ["1"], 0.3), self.choice([*SHOWS[10:], ("unknown", DAYS[5])])),
+        }
+
+    def annotation(self) -> dict:
+        return {"message": self.choice("abc"), "context": self.text(), "date": self.day()}
 
     def broken(self, text: str) -> str:
         damaged = [text[: len(text) // 2], f"{text} x", text + text, f"[{text}]", "null", "[]", "", "  ", "Bad gateway"]
@@ -155,8 +175,12 @@ class _Generator(random.Random):
 
     def body(self, name: str, stored: list[dict]) -> str | None:
         if name == "metadata":
-            return json.dumps(self.choice(stored), default=lambda moment: moment.isoformat().replace("+00:00", "-05:00"))
-        fresh = {"users": self.user, "reviews": self.review, "attendance": lambda: self.claim(self.choice([7, "8"]), SHOWS[2])}
+            return json.dumps(self.choice(stored), default=lambda time: time.isoformat().replace("+00:00", "-05:00"))
+        fresh = {
+            "users": self.user,
+            "reviews": self.review,
+            "attendance": lambda: self.claim(self.choice([7, "8"]), SHOWS[2]),
+        }
         records = self.choices(stored, k=3) + ([fresh[name]()] * 2 if name in fresh else [])
         records.insert(1, self.mostly({"extra": [1]}, [None, 5, "{}", []], 0.5))
         return json.dumps(self.mostly({"data": records}, [{}, {"data": None}, {"data": []}, {"data": {"uid": "1"}}]))
@@ -186,15 +210,19 @@ class _Generator(random.Random):
             return buffer.getvalue().removesuffix("\r\n")
 
         rows = [[record().get(name) for name in header] for _ in range(12)]
-        return [line(header), *(self.mostly(line(self.mostly(row, [row[:2], [*row, "x", "y"]])), ["", "  "]) for row in rows)]
+        ragged = (line(self.mostly(row, [row[:2], [*row, "x", "y"]])) for row in rows)
+        return [line(header), *(self.mostly(text, ["", "  "]) for text in ragged)]
+
+    def json_file(self, lines: int, record) -> list[str]:
+        return [self.broken(json.dumps(record())) for _ in range(lines)]
 
     def landing_lines(self) -> list[dict]:
         layouts = [["uid", "username", "date_joined"], ["username", "UID", "uid", "username"], ["homepage", "uid"]]
         lines = []
         for number, layout in enumerate(layouts):
             folder = {
-                "attendance.json": [self.broken(json.dumps(self.claim(self.choice([5, self.fan()]), SHOWS[3]))) for _ in range(25)],
-                "gate scans:é.json": [self.broken(json.dumps({"a.b": self.choice([1, 1.5, "1", None, [], {}, True])})) for _ in range(12)],
+                "attendance.json": self.json_file(25, lambda: self.claim(self.choice([5, self.fan()]), SHOWS[3])),
+                "gate scans:é.json": self.json_file(12, lambda: {"a.b": self.choice(JSON_VALUES)}),
                 "notes.json": [""],
                 "reviews.csv": self.csv_file(list(REVIEWS.fields), self.review),
                 "users.csv": self.csv_file(layout, self.user),

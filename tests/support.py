@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -14,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stagedoor.models.event_names import EVENT_IDENTITY
 from stagedoor.sources.feeds import FEEDS
 from stagedoor.sources.tables import SCHEMAS
+from stagedoor.sql_specs import standalone
 
 
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
@@ -46,6 +49,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def event_identities(data_dir: str, cutoff: date | None = None) -> list[tuple]:
+    """By plain SQL, the identity of each event row with a fan and a time: of one run, or of all rows."""
+    narrowing = f"-- feeds after: {cutoff}" if cutoff else ""
+    events = run_sql(data_dir, standalone(f"{narrowing}\n-- uses: all_events\nFROM all_events"))
+    return [(name, fan, time, key) for name, fan, time, key in rows_of(events, *EVENT_IDENTITY) if fan and time]
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

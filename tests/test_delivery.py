@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,7 +15,9 @@ from stagedoor.delivery.destinations import FolderDestination, ServiceDestinatio
 from stagedoor.delivery.validation import hold_back_reason
 from stagedoor.operators.combine import small_table
 from stagedoor.plans.deliver import DeliveryFailed, DeliveryOptions, deliver
-from tests.support import raw, rows_of
+from stagedoor.plans.jobs import delivery_gaps
+from stagedoor.sources.tables import LAST_CUTOFF
+from tests.support import event_identities, raw, rows_of
 
 EVENT_SCHEMA = "event string, distinct_id string, time timestamp_ntz, insert_id string"
 FLOOR = datetime(2000, 1, 1, 5)
@@ -23,10 +26,12 @@ FLOOR = datetime(2000, 1, 1, 5)
 @pytest.fixture
 def models_dir(spark, tmp_path) -> str:
     """Events in three files of four, profiles in two files, an empty model and one without a route."""
+    attended = [("attended show", str(fan), FLOOR, "id") for fan in range(12)]
+    fans = [(fan, "Ann") for fan in ["", *"12345"]]
     models = {
-        "attend_events": small_table(spark, [("attended show", str(fan), FLOOR, "id") for fan in range(12)], EVENT_SCHEMA),
+        "attend_events": small_table(spark, attended, EVENT_SCHEMA),
         "review_events": small_table(spark, [], EVENT_SCHEMA),
-        "user_profiles": small_table(spark, [(fan, "Ann") for fan in ["", *"12345"]], "distinct_id string, name string"),
+        "user_profiles": small_table(spark, fans, "distinct_id string, name string"),
         "tours": spark.range(1),
     }
     for name, rows in models.items():
@@ -70,7 +75,8 @@ def test_an_event_record_has_no_nulls_and_reserves_real_coordinates(spark):
     event = small_table(spark, [("attended show", "1", FLOOR, "id", 44.5, 0.0, "", None)], schema)
     [(record,)] = rows_of(records.event_records(records.reserve_coordinates(event)), "record")
     properties = {"distinct_id": "1", "time": 946_702_800_000, "insert_id": "id", "username": ""}
-    assert json.loads(record) == {"event": "attended show", "properties": properties | {"$latitude": 44.5, "longitude": 0.0}}
+    place = {"$latitude": 44.5, "longitude": 0.0}
+    assert json.loads(record) == {"event": "attended show", "properties": properties | place}
 
 
 def test_profile_records_hold_exactly_the_filled_properties(spark, rough_dir):
@@ -114,7 +120,8 @@ def test_a_restart_sends_only_the_batch_that_was_refused(spark, tmp_path, models
     outage.unlink()
 
     assert deliver(*arguments)[0].sent == 12
-    resent = [[json.loads(text)["properties"]["distinct_id"] for text in texts] for _, texts in calls_in(log)[first_attempt:]]
+    requests = [texts for _, texts in calls_in(log)[first_attempt:]]
+    resent = [[json.loads(text)["properties"]["distinct_id"] for text in texts] for texts in requests]
     assert resent == [["4", "5"], ["6", "7"]]
 
 
@@ -129,14 +136,26 @@ def test_a_resumed_refresh_does_not_delete_what_it_has_delivered(spark, tmp_path
     assert rows_of(folder.received_profiles(), "distinct_id") == list(zip("12345"))
 
 
+def test_gaps_are_the_events_that_the_weekly_run_did_not_bring(spark, rough_dir):
+    expected, held = (
+        {event for event in event_identities(rough_dir, cutoff) if event[2] >= FLOOR} for cutoff in (None, LAST_CUTOFF)
+    )
+    sets = (expected, expected - held, held - expected)
+    counts = [Counter((name, time.year) for name, _, time, _ in events) for events in sets]
+    gaps = [(*cell, *(count[cell] for count in counts)) for cell in sorted(counts[0] | counts[2])]
+    assert rows_of(delivery_gaps(spark, rough_dir)) == gaps
+
+
 def test_annotations_are_replaced_and_impossible_days_set_aside(spark, tmp_path, folder):
     quarantine = str(tmp_path / "quarantine")
-    timeline = raw(spark, "annotations", {"message": "a", "context": "", "date": "2014-7-4"}, {"message": "b", "date": "2003-02-30"})
+    entries = [{"message": "a", "context": "", "date": "2014-7-4"}, {"message": "b", "date": "2003-02-30"}]
+    timeline = raw(spark, "annotations", *entries)
     replace_annotations(raw(spark, "annotations", {"message": "old", "date": "2001-01-01"}), folder, quarantine)
     report = replace_annotations(timeline, folder, quarantine)
     record = '{"date":"2014-07-04","message":"a","context":""}'
     assert rows_of(folder.annotations()) == [(record,)]
     assert rows_of(report, "message", "status", "reason") == [("a", "loaded", None), ("b", "rejected", "no_such_day")]
 
-    replace_annotations(timeline, ServiceDestination(logging_client(tmp_path / "calls", tmp_path / "outage")), quarantine)
+    service = ServiceDestination(logging_client(tmp_path / "calls", tmp_path / "outage"))
+    replace_annotations(timeline, service, quarantine)
     assert calls_in(tmp_path / "calls") == [["delete", ["annotation"]], ["annotation", [record]]]

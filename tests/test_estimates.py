@@ -23,7 +23,8 @@ def assert_close(estimated: dict, exact: dict) -> None:
 
 
 def test_listeners_are_close_and_hearings_exact(spark, data_dir):
-    estimated, exact = jobs.approx_song_listeners(spark, data_dir).toArrow(), run_sql(data_dir, spec_sql("exact_song_listeners"))
+    estimated = jobs.approx_song_listeners(spark, data_dir).toArrow()
+    exact = run_sql(data_dir, spec_sql("exact_song_listeners"))
     assert rows_of(estimated, "track_slug", "hearings") == rows_of(exact, "track_slug", "hearings")
     assert_close(*(dict(rows_of(table, "track_slug", "listeners")) for table in (estimated, exact)))
 
@@ -34,7 +35,8 @@ def test_a_fan_of_several_months_counts_once_in_their_year(spark, data_dir):
         for period in (f"{day:%Y-%m}", f"{day:%Y}", "all") if fan and day else ():
             periods[period][fan] += 1
     estimated = jobs.approx_reach_rollup(spark, data_dir).toArrow()
-    assert dict(rows_of(estimated, "period", "attendance_rows")) == {period: fans.total() for period, fans in periods.items()}
+    claims = {period: fans.total() for period, fans in periods.items()}
+    assert dict(rows_of(estimated, "period", "attendance_rows")) == claims
     assert_close(dict(rows_of(estimated, "period", "fans")), {period: len(fans) for period, fans in periods.items()})
 
 

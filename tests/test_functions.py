@@ -57,7 +57,8 @@ def test_times_ignore_the_hour_that_local_clocks_skip(spark):
     skipped = datetime(2021, 3, 14, 2, 30)
     assert evaluate(spark, lambda day: times.seconds_into(day, 9_000), [skipped.date()], "date") == [skipped]
     assert evaluate(spark, times.epoch_millis, [skipped], "timestamp_ntz") == [1_615_689_000_000]
-    assert evaluate(spark, lambda text: times.utc_time(F.to_timestamp(text)), ["2021-03-13T21:30:00-05:00"]) == [skipped]
+    with_offset = "2021-03-13T21:30:00-05:00"
+    assert evaluate(spark, lambda text: times.utc_time(F.to_timestamp(text)), [with_offset]) == [skipped]
 
 
 def test_distances_hold_from_zero_to_the_far_side_of_the_globe(spark):
@@ -65,7 +66,8 @@ def test_distances_hold_from_zero_to_the_far_side_of_the_globe(spark):
         return great_circle_km(F.expr("struct(10.0D AS latitude, 20.0D AS longitude)"), F.col(place))
 
     places = [{"latitude": 10.0, "longitude": 20.0}, {"latitude": -10.0, "longitude": -160.0}]
-    assert evaluate(spark, from_home, places, "struct<latitude double, longitude double>") == [0.0, pytest.approx(20015.087)]
+    distances = evaluate(spark, from_home, places, "struct<latitude double, longitude double>")
+    assert distances == [0.0, pytest.approx(20015.087)]
 
 
 def test_words_leave_out_markup_and_keep_other_scripts(spark):
@@ -80,7 +82,7 @@ def _parses_as_object(text: str) -> bool:
 
 
 # Made-up JSON, glued together from pieces so that most of it is damaged.
-_PIECES = ["{", "}", "[", "]", ",", ":", '"a"', '"a":', "'a'", "1", "01", "NaN", "null", " ", "\n", "x", "{}", '{"a":1}', '"\t"']
+_PIECES = [*"{}[],: \nx1", '"a"', '"a":', "'a'", "01", "NaN", "null", "{}", '{"a":1}', '"\t"']
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)

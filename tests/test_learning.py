@@ -53,10 +53,13 @@ def test_every_candidate_gets_the_score_that_brute_force_gives_it(spark, rough_d
         return (share / len(audience[other]) ** recommendations.POPULARITY_DAMPING) ** recommendations.SHARPNESS
 
     expected = {
-        (fan, other): sum(affinity(own, other) for own in days) for fan, days in known.items() for other in audience.keys() - days
+        (fan, other): sum(affinity(own, other) for own in days)
+        for fan, days in known.items()
+        for other in audience.keys() - days
     }
     suggested = recommendations.recommend(fan_dates(typed_feed(spark, rough_dir, "attendance")), 100, cells_per_tile)
-    assert {(fan, day): score for fan, _, day, score in rows_of(suggested)} == pytest.approx(expected, rel=1e-5, abs=1e-12)
+    scores = {(fan, day): score for fan, _, day, score in rows_of(suggested)}
+    assert scores == pytest.approx(expected, rel=1e-5, abs=1e-12)
 
 
 def test_six_segments_explain_most_of_the_spread(spark, data_dir):
@@ -82,10 +85,12 @@ def test_as_many_segments_are_used_as_the_points_allow(spark, points):
 def test_returning_fans_are_ranked_first_without_looking_ahead(spark, data_dir):
     attendance = typed_feed(spark, data_dir, "attendance")
     found = fans.return_prediction(attendance).toPandas().set_index("distinct_id").sort_index()
-    returned, stayed_away = (found.loc[found["returned"] == outcome, "probability"].to_numpy() for outcome in (True, False))
+    stayed_away, returned = (chances.to_numpy() for _, chances in found.groupby("returned")["probability"])
     assert (returned[:, None] > stayed_away).mean() >= 0.8
     assert set(found.index[found["returned"]]) == {
-        fan for fan, days in histories_in(data_dir).items() if days[0].year < 2021 and any(2021 <= d.year <= 2024 for d in days)
+        fan
+        for fan, days in histories_in(data_dir).items()
+        if days[0].year < 2021 and any(2021 <= day.year <= 2024 for day in days)
     }
     blind = fans.return_prediction(attendance.where("showdate < '2021-01-01'"))
     assert dict(rows_of(blind, "distinct_id", "probability")) == pytest.approx(found["probability"].to_dict(), abs=1e-9)
@@ -93,18 +98,21 @@ def test_returning_fans_are_ranked_first_without_looking_ahead(spark, data_dir):
 
 def test_the_text_predicts_ratings_better_than_any_constant(spark, data_dir):
     found = jobs.review_rating_model(spark, data_dir).toPandas()
-    assert (found["rating"] - found["predicted"]).abs().mean() <= 0.75 * (found["rating"] - found["rating"].median()).abs().mean()
+    error_of_best_constant = (found["rating"] - found["rating"].median()).abs().mean()
+    assert (found["rating"] - found["predicted"]).abs().mean() <= 0.75 * error_of_best_constant
 
 
 def test_a_predicted_rating_depends_on_the_words_alone(spark):
     # Made-up reviews.
-    old = [("2020", "great night", "9"), ("2020", "dull night", "1")] * 3
-    new = [("2023", "GREAT", "1"), ("2023", "great", "9"), ("2023", "dull", "9"), ("2023", None, "1"), ("2023", "unheard-of", "9")]
+    old = [("great night", "9"), ("dull night", "1")] * 3
+    new = [("GREAT", "1"), ("great", "9"), ("dull", "9"), (None, "1"), ("unheard-of", "9")]
     rows = (
-        {"reviewid": f"{number:02}", "posted_at": f"{year}-01-01 00:00:00", "review_text": text, "score": score}
-        for number, (year, text, score) in enumerate(old + new)
+        {"reviewid": f"{year}-{number}", "posted_at": f"{year}-01-01 00:00:00", "review_text": text, "score": score}
+        for year, reviews in ((2020, old), (2023, new))
+        for number, (text, score) in enumerate(reviews)
     )
-    loud, great, dull, missing, unknown = (row[2] for row in rows_of(ratings.predict_ratings(feed(spark, "reviews", *rows))))
+    predicted = rows_of(ratings.predict_ratings(feed(spark, "reviews", *rows)))
+    loud, great, dull, missing, unknown = (estimate for _, _, estimate in predicted)
     assert loud == great > missing == unknown > dull
 
 

@@ -26,7 +26,8 @@ def shows(spark):
 
 @pytest.fixture
 def metadata(spark):
-    return feed(spark, "metadata", {"date": date(2021, 3, 4), "tracks": [track(5, "tide"), track(1, "moth"), track(2, "tide")]})
+    tracks = [track(5, "tide"), track(1, "moth"), track(2, "tide")]
+    return feed(spark, "metadata", {"date": date(2021, 3, 4), "tracks": tracks})
 
 
 def test_songs_are_numbered_without_gaps_and_spaced_evenly(spark, shows, metadata):
@@ -47,7 +48,8 @@ def test_a_repeated_claim_hears_each_song_twice_in_a_row(spark, shows, metadata,
 
 
 def test_an_audience_shares_a_songs_id_but_stays_apart(spark, shows, metadata):
-    heard = events.heard_song_events(feed(spark, "attendance", NIGHT | {"uid": "1"}, NIGHT | {"uid": "2"}), shows, metadata)
+    audience = feed(spark, "attendance", NIGHT | {"uid": "1"}, NIGHT | {"uid": "2"})
+    heard = events.heard_song_events(audience, shows, metadata)
     assert (heard.select("insert_id").distinct().count(), deduplicate(heard).count()) == (3, 6)
 
 
@@ -61,7 +63,8 @@ def test_an_unrecorded_show_keeps_its_reviews_and_loses_its_attendance(spark, sh
     unrecorded = feed(spark, "metadata")
     review = feed(spark, "reviews", NIGHT | {"score": "7", "posted_at": "2021-04-09 10:00:00"})
     assert events.attend_events(feed(spark, "attendance", NIGHT), shows, unrecorded).isEmpty()
-    assert rows_of(events.review_events(review, shows, unrecorded), "time", "rating", "latitude") == [(datetime(2021, 3, 5), 7, None)]
+    reviewed = events.review_events(review, shows, unrecorded)
+    assert rows_of(reviewed, "time", "rating", "latitude") == [(datetime(2021, 3, 5), 7, None)]
 
 
 def test_a_song_played_twice_matches_both_of_its_slots(spark, shows, metadata):
@@ -71,7 +74,9 @@ def test_a_song_played_twice_matches_both_of_its_slots(spark, shows, metadata):
     assert found == [(2, None), (2, "long"), (5, None), (5, "long")]
 
 
-@pytest.mark.parametrize(("state", "notes", "names"), [("", 2, ["Hall - Town, "] * 2), (None, 1, ["upcoming"]), ("", 0, [])])
+@pytest.mark.parametrize(
+    ("state", "notes", "names"), [("", 2, ["Hall - Town, "] * 2), (None, 1, ["upcoming"]), ("", 0, [])]
+)
 def test_a_show_has_one_profile_per_note(spark, metadata, state, notes, names):
     show = feed(spark, "shows", NIGHT | HALL | {"state": state})
     found = profiles.show_profiles(show, metadata, feed(spark, "notes", *[NIGHT] * notes))

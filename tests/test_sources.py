@@ -68,7 +68,8 @@ def test_a_resumed_fetch_asks_only_for_what_is_missing(spark, tmp_path):
     answers = ({"feed": "metadata", "request_key": key, "status": s, "body": b} for key, (s, b) in history.items())
     log = CommitFolder(spark, str(tmp_path / "log"))
     fetcher = Fetcher(transport, log, raw(spark, "api_responses", *answers), pause_seconds=0)
-    wanted = small_table(spark, [("metadata", key) for key in [*history, "new", "new", "down"]], "feed string, request_key string")
+    keys = [*history, "new", "new", "down"]
+    wanted = small_table(spark, [("metadata", key) for key in keys], "feed string, request_key string")
 
     before = dict(rows_of(fetcher.fetch_missing(wanted), "request_key", "state"))
     assert before == {"landed": "landed", "absent": "absent", "cut-off": "retry", "new": "new", "down": "new"}
@@ -103,7 +104,8 @@ def test_plain_files_become_typed_views(spark, tmp_path):
         (tmp_path / name).write_bytes(text.encode())
     report = ingest_report(spark, ingest(spark, [str(tmp_path)]))
 
-    assert rows_of(report, "table_name", "row_count", "bad_lines") == [("gates", 1, 1), ("notes", 0, 0), ("prices", 2, 0), ("users", 1, 0)]
+    counts = rows_of(report, "table_name", "row_count", "bad_lines")
+    assert counts == [("gates", 1, 1), ("notes", 0, 0), ("prices", 2, 0), ("users", 1, 0)]
     assert rows_of(spark.table("users")) == [("1", "two\nlines", None)]
     assert spark.table("notes").columns == list(NOTES.fields)
     assert rows_of(spark.sql("SELECT gate.side, paid FROM gates")) == [("east", True)]
@@ -112,7 +114,8 @@ def test_plain_files_become_typed_views(spark, tmp_path):
 
 def test_a_long_csv_file_is_restored_in_parts_that_each_have_the_header(spark, tmp_path, as_if_large):
     texts = ["username,uid", *(f'"a\r\nb",{uid}' for uid in range(40))]
-    lines = ({"folder": "run", "file_name": "users.csv", "line_no": no, "line": text} for no, text in enumerate(texts, 1))
+    file = {"folder": "run", "file_name": "users.csv"}
+    lines = (file | {"line_no": number, "line": text} for number, text in enumerate(texts, start=1))
     [table] = load_tables(spark, restore_files(raw(spark, "landing_lines", *lines), str(tmp_path), lines_per_piece=5))
     assert len(list(tmp_path.rglob("part-*"))) > 1
     assert rows_of(table.rows, "uid", "username") == sorted((str(uid), "a\r\nb") for uid in range(40))

@@ -9,19 +9,13 @@ from stagedoor.models.events import EVENT_FEEDS, event_log
 from stagedoor.sources.feeds import REVIEWS, USERS
 from stagedoor.sources.responses import feed_records
 from stagedoor.sources.tables import raw_table, typed_feed, typed_feeds
-from stagedoor.sql_specs import standalone
 from stagedoor.storage import files
 from stagedoor.stores.events import EventStore
 from stagedoor.stores.jobs import OVERLAPPING_CUTOFFS, lookback_event_merge
 from stagedoor.stores.keyed import KeyedStore
 from stagedoor.stores.profiles import apply_user_list, starting_profiles
 from stagedoor.stores.reviews import latest_reviews, merge_reviews
-from tests.support import rows_of, run_sql
-
-
-def identities(data_dir: str, header: str = "") -> list[tuple]:
-    events = run_sql(data_dir, standalone(f"{header}\n-- uses: all_events\nFROM all_events"))
-    return [(name, fan, time, key) for name, fan, time, key in rows_of(events, *EVENT_IDENTITY) if fan and time]
+from tests.support import event_identities, rows_of
 
 
 def fetched(spark, data_dir, feed):
@@ -31,7 +25,7 @@ def fetched(spark, data_dir, feed):
 def test_overlapping_runs_add_each_event_once(spark, rough_dir):
     stored, expected = set(), []
     for run, cutoff in enumerate(OVERLAPPING_CUTOFFS, start=1):
-        offered = identities(rough_dir, f"-- feeds after: {cutoff}")
+        offered = event_identities(rough_dir, cutoff)
         added = set(offered) - stored
         stored |= added
         counts = [Counter(event[0] for event in events) for events in (offered, added, stored)]
@@ -50,7 +44,7 @@ def test_a_merge_that_stopped_before_its_commit_can_be_repeated(spark, tmp_path,
     assert store.identities().isEmpty()
 
     store.merge(*feeds)
-    assert rows_of(store.events(), *EVENT_IDENTITY) == sorted(set(identities(rough_dir)))
+    assert rows_of(store.events(), *EVENT_IDENTITY) == sorted(set(event_identities(rough_dir)))
     assert set(store.events().columns) >= set(event_log(*feeds).columns)
 
 
@@ -71,4 +65,5 @@ def test_merging_reviews_again_changes_no_version(spark, tmp_path, rough_dir):
     store = KeyedStore(spark, str(tmp_path))
     store.load(latest_reviews(typed_feed(spark, rough_dir, "reviews")))
     once = rows_of(merge_reviews(store, fetched(spark, rough_dir, REVIEWS)).drop("action"))
-    assert rows_of(merge_reviews(store, fetched(spark, rough_dir, REVIEWS))) == [(*review, "unchanged") for review in once]
+    twice = rows_of(merge_reviews(store, fetched(spark, rough_dir, REVIEWS)))
+    assert twice == [(*review, "unchanged") for review in once]

@@ -28,7 +28,12 @@ def scripted(*statuses: int | None) -> tuple[WebClient, list]:
 
 @pytest.mark.parametrize(
     ("statuses", "outcome"),
-    [((429, None, 200), (200, "{}")), ((404,), (404, "no")), ((503, 503, 503), (503, "no")), ((None,) * 3, (None, None))],
+    [
+        ((429, None, 200), (200, "{}")),
+        ((404,), (404, "no")),
+        ((503, 503, 503), (503, "no")),
+        ((None, None, None), (None, None)),
+    ],
 )
 def test_only_passing_trouble_is_tried_again(statuses, outcome):
     client, requests = scripted(*statuses)
