@@ -142,7 +142,7 @@ def approx_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one small summary per month, and estimate the fans per year and overall from those alone."""
     monthly = estimates.monthly_reach(typed_feed(spark, data_dir, "attendance"))
-    return estimates.reach_rollup(saved(monthly, f"{scratch_folder(spark, 'reach')}/monthly"))
+    return estimates.reach_rollup(saved(monthly, scratch_folder(spark, "monthly-reach")))
 
 
 def approx_listening_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

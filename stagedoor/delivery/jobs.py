@@ -44,7 +44,7 @@ def event_records(spark: SparkSession, data_dir: str, edit: records.Edit = recor
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the events that may not be delivered, whole and with their reason."""
     rejected = held_back(event_log(*typed_feeds(spark, data_dir, *EVENT_FEEDS)), EVENT)
-    quarantine = saved(rejected, f"{scratch_folder(spark, 'quarantine')}/events")
+    quarantine = saved(rejected, scratch_folder(spark, "quarantine"))
     return quarantine.select("event", "distinct_id", "time", "show_id", "performance_id", "review_id", "reason")
 
 

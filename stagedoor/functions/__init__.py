@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, evaluating ``costly`` a single time however often it is used."""
+    return F.transform(F.array(costly), use)[0]
+
+
 def quoted(name: str) -> str:
     """A column name as Spark must be given it when it may hold dots or other marks."""
     return "`" + name.replace("`", "``") + "`"

@@ -4,11 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-from stagedoor.functions import ColumnOrName
+from stagedoor.functions import ColumnOrName, once
+
+# Only standard JSON is read. A time without an offset is UTC, and a date must be a whole one.
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "timeZone": "UTC",
+    "dateFormat": "yyyy-M-d",
+    "enableDateTimeParsingFallback": "false",
+}
+
+# Writes every value, nulls and microseconds included.
+LOSSLESS_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "stagedoor_end_of_text"
+_FRAME = "stagedoor_frame"
 
 # What JSON calls the types that Spark reports for a parsed value; the others are numbers.
 _KINDS = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
@@ -20,10 +33,26 @@ def is_json_object(text: ColumnOrName) -> Column:
     Spark's parsers stop after the first value and overlook whatever follows it. So the text is
     parsed as the first of two array elements, and must be followed by exactly the end mark.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    parsed = F.from_json(framed, f"array<struct<{_END_MARK}:boolean>>", _STRICT)
-    whole = f"array(named_struct('{_END_MARK}', boolean(null)), named_struct('{_END_MARK}', true))"
-    return parsed.eqNullSafe(F.expr(whole))
+    return _is_one_object(F.from_json(_with_end_mark(text), f"array<struct<{_END_MARK}:boolean>>", JSON_OPTIONS))
+
+
+def read_json_object(text: Column, schema: StructType | str, misfit: Column | None = None) -> Column:
+    """The text as a struct if it is one valid JSON object, else null. A sound text is parsed only once.
+
+    An object with a value of the wrong type gives ``misfit``; by default, the fields that do fit.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    marked = StructType([*schema.fields, StructField(_END_MARK, BooleanType())])
+    frame = StructType().add(_FRAME, ArrayType(marked)).add("trouble", StringType())
+    framed = F.concat(F.lit(f'{{"{_FRAME}":'), _with_end_mark(text), F.lit("}"))
+    checked_apart = F.when(is_json_object(text), F.from_json(text, schema, JSON_OPTIONS) if misfit is None else misfit)
+
+    def unframed(parsed: Column) -> Column:
+        is_sound = parsed["trouble"].isNull() & _is_one_object(parsed[_FRAME])
+        fields = parsed[_FRAME][0].dropFields(_END_MARK) if schema.fields else F.struct()
+        return F.when(is_sound, fields).otherwise(checked_apart)
+
+    return once(F.from_json(framed, frame, JSON_OPTIONS | {"columnNameOfCorruptRecord": "trouble"}), unframed)
 
 
 def json_kind(value: ColumnOrName) -> Column:
@@ -36,3 +65,12 @@ def json_kind(value: ColumnOrName) -> Column:
 def json_without_nulls(*fields: ColumnOrName) -> Column:
     """A JSON object of these fields that leaves out nulls at every depth and keeps empty text."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true", "timeZone": "UTC"})
+
+
+def _with_end_mark(text: ColumnOrName) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+
+
+def _is_one_object(elements: Column) -> Column:
+    is_mark = F.transform(elements, lambda element: F.when(element.isNotNull(), element[_END_MARK].isNotNull()))
+    return is_mark.eqNullSafe(F.expr("array(false, true)"))

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from stagedoor.functions.labels import era, minutes
 from stagedoor.functions.times import start_of
 from stagedoor.models.event_names import ATTENDED, REVIEWED, review_time, visit_id
-from stagedoor.models.hearings import CLAIM_FIELDS, FAN_AT_SHOW, SongFanOut, claim_versions, is_only_version
+from stagedoor.models.hearings import (
+    CLAIM_FIELDS,
+    FAN_AT_SHOW,
+    USUAL_SONGS_PER_SHOW,
+    SongFanOut,
+    claim_versions,
+    is_only_version,
+)
 from stagedoor.operators.combine import stack
 from stagedoor.operators.sizing import broadcast_if_small, by_group_size, spread
 
@@ -65,7 +72,7 @@ def heard_song_events(attendance: DataFrame, shows: DataFrame, metadata: DataFra
         versions = claim_versions(spread(claims, *FAN_AT_SHOW)).withColumn("alone", is_only_version(FAN_AT_SHOW))
         return songs.of_only_versions(versions.where("alone")).union(songs.of_any_versions(versions.where("NOT alone")))
 
-    return by_group_size(attendance.select(*CLAIM_FIELDS), FAN_AT_SHOW, fan_out)
+    return by_group_size(attendance.select(*CLAIM_FIELDS), FAN_AT_SHOW, fan_out, USUAL_SONGS_PER_SHOW)
 
 
 def event_models(attendance: DataFrame, reviews: DataFrame, shows: DataFrame, metadata: DataFrame) -> list[DataFrame]:

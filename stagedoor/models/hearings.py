@@ -20,9 +20,13 @@ from stagedoor.models.recordings import tracks_of
 from stagedoor.operators.ordering import ascending, repeat_rows, with_total_before
 from stagedoor.operators.sizing import broadcast_if_small
 
-FAN_AT_SHOW = ("uid", "showid")
+# Sorting by the show first keeps each task's events together by show, and so they compress far better.
+FAN_AT_SHOW = ("showid", "uid")
+FAN_ON_DATE = ("showdate", "uid")
 CLAIM_FIELDS = (*FAN_AT_SHOW, "showdate", "venueid", "username")
 
+USUAL_SONGS_PER_SHOW = 15
+
 _SLOT = ("position", "performance_id")
 _TRACK_DETAILS = ("latitude", "longitude", "track_slug", "song_name", "duration_mins", "url")
 _SONG_ORDER = (*_SLOT, "venueid", "username", *_TRACK_DETAILS)

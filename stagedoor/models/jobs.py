@@ -32,7 +32,7 @@ def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three event models as one table, and return its main columns."""
     log = events.event_log(*typed_feeds(spark, data_dir, *events.EVENT_FEEDS))
     links = ["show_id", "venue_id", "performance_id", "song_number", "review_id"]
-    table = saved(log, f"{scratch_folder(spark, 'log')}/events")
+    table = saved(log, scratch_folder(spark, "event-log"))
     return table.select("event", "distinct_id", "time", *links, "rating", "duration_mins", "era")
 
 

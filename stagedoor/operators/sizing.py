@@ -12,10 +12,20 @@ from stagedoor.storage.scratch import materialize
 
 SMALL_INPUT_SETTING = "stagedoor.smallInputBytes"
 LARGE_GROUP_SETTING = "stagedoor.largeGroupRows"
-_DEFAULTS = {SMALL_INPUT_SETTING: 8 * 1024 * 1024, LARGE_GROUP_SETTING: 100_000}
+_DEFAULTS = {SMALL_INPUT_SETTING: 8 * 1024 * 1024, LARGE_GROUP_SETTING: 300_000}
 
 # How many rows a group right at the limit is expected to have in the probe.
-_PROBE_ROWS = 200
+_PROBE_ROWS = 100
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the largest table that the rows are read from. No job is run."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= _setting(rows, SMALL_INPUT_SETTING)
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -35,13 +45,6 @@ def spread(rows: DataFrame, *keys: str, times: int = 1) -> DataFrame:
     return rows.repartition(times * shuffle_tasks(rows), *keys)
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether every table the rows are read from is only a few megabytes. No job is run."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
-    return max(sizes) <= _setting(rows, SMALL_INPUT_SETTING)
-
-
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup drawn from one table for broadcast if that table is small; otherwise Spark chooses.
 
@@ -57,21 +60,26 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return spread(rows)
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-    """Apply ``work(rows, large)`` to the groups that one task can sort, and apart from them to the larger ones.
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, bool], DataFrame], growth: int = 1
+) -> DataFrame:
+    """Apply ``work(rows, large)`` to the groups that one task can handle, and apart from them to the larger ones.
 
-    A probe of the keys decides which way a group goes. Either way it goes whole.
+    ``growth`` is roughly how many rows the work makes of one. A probe of the keys decides which
+    way a group goes. Either way it goes whole.
     """
-    if has_small_input(rows):
+    if input_bytes(rows) * growth <= _setting(rows, SMALL_INPUT_SETTING):
         return work(rows, False)
-    limit = _setting(rows, LARGE_GROUP_SETTING)
+    limit = max(2, _setting(rows, LARGE_GROUP_SETTING) // growth)
     share = min(1.0, _PROBE_ROWS / limit)
     sizes = rows.select(*keys).sample(share, seed=1).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large_keys = materialize(sizes.where(F.col("_rows") > limit * share))
-    if large_keys.isEmpty():
+    found = sizes.where(F.col("_rows") > limit * share)
+    if found.isEmpty():
         return work(rows, False)
     if not keys:
         return work(rows, True)
+    # Stored, so that both halves are cut by the same keys.
+    large_keys = materialize(found)
     ordinary, large = (join_matching_nulls(rows, large_keys, keys, how) for how in ("left_anti", "left_semi"))
     return work(ordinary, False).unionByName(work(large, True))
 

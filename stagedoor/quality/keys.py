@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagedoor.functions.json_text import LOSSLESS_JSON
 from stagedoor.functions.values import non_empty
 from stagedoor.operators.combine import small_table, stack
 from stagedoor.sources.feeds import FEEDS
@@ -24,8 +25,6 @@ LINKS = (
     ("performances", "songid", "songs"),
 )
 
-_EXACT_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
 
 def key_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed: its rows, those without a key, and its keys that are different, repeated or in conflict.
@@ -76,5 +75,5 @@ def _keys_and_digests(feed: str, rows: DataFrame) -> DataFrame:
     parts = F.array(*(F.col(name).cast("string") for name in FEEDS[feed].key))
     # With a null among the parts the test is null, which also leaves the row without a key.
     key = F.when(~F.array_contains(parts, ""), parts)
-    digest = F.xxhash64(F.to_json(F.struct("*"), _EXACT_JSON))
+    digest = F.xxhash64(F.to_json(F.struct("*"), LOSSLESS_JSON))
     return rows.select(F.lit(feed).alias("feed"), key.alias("key"), digest.alias("digest"))

@@ -1,4 +1,4 @@
-"""File exports. None of them touches an existing folder unless the caller asks it to."""
+"""File exports. None of them removes a file that this run did not write."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stagedoor.operators.sizing import has_small_input
+from stagedoor.functions.json_text import LOSSLESS_JSON
+from stagedoor.operators.sizing import input_bytes
 from stagedoor.storage import files
+from stagedoor.storage.commits import CommitFolder
 from stagedoor.storage.scratch import scratch_folder
 
 MIB = 1024 * 1024
@@ -17,14 +19,14 @@ TARGET_FILE_MIB = 50
 _TRIAL_ROWS = 200_000
 _RECORDS_PER_GZIP_FILE = 1_000_000
 _FORMAT_OPTIONS = {
-    "json": {"ignoreNullFields": "false", "timeZone": "UTC"},
+    "json": LOSSLESS_JSON,
     "csv": {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
 
 
-def write_json_lines(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """One JSON object per row, with nulls written out. Appending leaves earlier files as they are."""
-    _write(rows, folder, "json", mode)
+def write_json_lines(rows: DataFrame, folder: str) -> None:
+    """Add one JSON object per row to a folder, with nulls written out. Earlier files stay as they are."""
+    _write(rows, folder, "json", "append")
 
 
 def write_records(records: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -36,20 +38,17 @@ def write_records(records: DataFrame, folder: str, partition_by: Sequence[str] =
 
 
 def export_sized(
-    rows: DataFrame,
-    folder: str,
-    file_format: str = "parquet",
-    target_mib: float = TARGET_FILE_MIB,
-    replace: bool = False,
+    rows: DataFrame, folder: str, file_format: str = "parquet", target_mib: float = TARGET_FILE_MIB
 ) -> list[str]:
-    """Write files of about the target size and return their paths. Rows keep their order.
+    """Write a new folder with files of about the target size, and return their paths. Rows keep their order.
 
-    Spark limits the rows of a file, not its bytes, so the limit comes from a trial write. If a file
-    of several rows still comes out at over twice the target, the export is redone with a lower limit.
+    Spark limits the rows of a file, not its bytes, so for a large input the limit comes from a trial
+    write. If a file of several rows comes out at over twice the target, the files just written are
+    redone with a lower limit.
     """
     target = target_mib * MIB
-    rows_per_file = None if has_small_input(rows) else _rows_that_fill(rows, file_format, target)
-    mode = "overwrite" if replace else "errorifexists"
+    rows_per_file = _rows_that_fill(rows, file_format, target) if input_bytes(rows) > target else None
+    mode = "errorifexists"
     while True:
         written = _write(rows, folder, file_format, mode, rows_per_file)
         largest = max((entry.size for entry in written), default=0)
@@ -62,6 +61,14 @@ def export_sized(
         mode = "overwrite"
 
 
+def replace_export(
+    rows: DataFrame, root: str, file_format: str = "parquet", target_mib: float = TARGET_FILE_MIB
+) -> list[str]:
+    """Like ``export_sized``, for a recurring export: the new files take the place of the last ones at once."""
+    with CommitFolder(rows.sparkSession, root).replacing() as folder:
+        return export_sized(rows, f"{folder}/{file_format}", file_format, target_mib)
+
+
 def _rows_that_fill(rows: DataFrame, file_format: str, size: float) -> int:
     counted = Observation()
     # One task reads on until it has enough; a plain limit would start every task.

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from stagedoor.functions.values import read_date
 from stagedoor.models.catalog import OPTIONAL_MODELS, STANDARD_MODELS
 from stagedoor.operators.ordering import ascending, sorted_and_numbered
-from stagedoor.sinks.exports import TARGET_FILE_MIB, export_sized, write_json_lines
+from stagedoor.sinks.exports import TARGET_FILE_MIB, export_sized, replace_export, write_json_lines
 from stagedoor.sources.feeds import REVIEWS
 from stagedoor.sources.json_lines import read_json_lines
 from stagedoor.sources.tables import LAST_CUTOFF, raw_table, typed_feed
+from stagedoor.storage.commits import CommitFolder
 from stagedoor.storage.scratch import scratch_folder
 
 
@@ -24,21 +25,22 @@ def export_sized_files(spark: SparkSession, data_dir: str, target_mib: float = T
     numbered = sorted_and_numbered(typed_feed(spark, data_dir, "attendance"), "row_no", newest_first)
     table = numbered.select("row_no", "showdate", *ties)
 
-    folder = f"{scratch_folder(spark, 'export')}/attendance"
-    export_sized(table, folder, "parquet", target_mib)
-    export_sized(table, folder, "parquet", target_mib, replace=True)
-    return spark.read.schema(table.schema).parquet(folder).select("*", "_metadata.file_name")
+    root = scratch_folder(spark, "export")
+    replace_export(table, root, "parquet", target_mib)
+    paths = replace_export(table, root, "parquet", target_mib)
+    return spark.read.schema(table.schema).parquet(*paths).select("*", "_metadata.file_name")
 
 
 def export_ndjson_append(spark: SparkSession, data_dir: str, cutoff: date = LAST_CUTOFF) -> DataFrame:
     """Export the reviews up to the cutoff as JSON lines, then append those of later shows."""
     reviews = raw_table(spark, data_dir, REVIEWS.name)
     is_new = (read_date("showdate") > cutoff).eqNullSafe(True)
-    folder = f"{scratch_folder(spark, 'export')}/reviews"
-    write_json_lines(reviews.where(~is_new), folder, mode="overwrite")
-    write_json_lines(reviews.where(is_new), folder, mode="append")
+    export = CommitFolder(spark, scratch_folder(spark, "export"))
+    with export.replacing() as folder:
+        write_json_lines(reviews.where(~is_new), folder)
+    write_json_lines(reviews.where(is_new), export.latest())
 
-    lines = spark.read.text(folder).select(
+    lines = spark.read.text(export.latest()).select(
         F.from_json("value", REVIEWS.schema).alias("review"),
         F.array_size(F.json_object_keys("value")).cast("bigint").alias("field_count"),
     )

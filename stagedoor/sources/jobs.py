@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagedoor.functions.times import utc_time
 from stagedoor.functions.values import or_zero
-from stagedoor.operators.combine import stack
 from stagedoor.sources import archive
 from stagedoor.sources.csv_files import read_csv
 from stagedoor.sources.feeds import ATTENDANCE, METADATA, PERFORMANCES, REVIEWS, SHOWS, USERS, Feed
-from stagedoor.sources.json_lines import bad_lines, good_rows, read_json_lines, scan_json_lines
+from stagedoor.sources.json_lines import BAD_LINE, read_json_lines, scan_json_lines
 from stagedoor.sources.landing import Landing, ingest, ingest_report, landed_files
 from stagedoor.sources.responses import feed_records, parse_responses, records_in, responses_of
 from stagedoor.sources.selection import BACKFILL_CUTOFF, after_cutoff, request_keys
 from stagedoor.sources.tables import LAST_CUTOFF, raw_table
+from stagedoor.storage.commits import CommitFolder
 from stagedoor.storage.scratch import saved, scratch_folder
 
 _RECORD_PLACE = ("response_id", "record_no")
@@ -72,16 +72,17 @@ def scan_ndjson_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split landed attendance files into a typed table and a quarantine of broken lines; return both."""
     work_dir = scratch_folder(spark, "scan")
     scanned = scan_json_lines(spark, _restored(spark, data_dir, "attendance.json", work_dir), ATTENDANCE.schema)
-    table = saved(ATTENDANCE.typed(good_rows(scanned)), f"{work_dir}/attendance")
-    return stack([table, saved(bad_lines(scanned), f"{work_dir}/quarantine")])
+    rows = ATTENDANCE.typed(scanned).withColumnRenamed(BAD_LINE, "bad_line")
+    return _saved_apart(rows, F.col("bad_line").isNull(), f"{work_dir}/attendance")
 
 
 def scan_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed review CSV files, with their quoted multi-line texts, into a typed table."""
     work_dir = scratch_folder(spark, "scan")
     text = read_csv(spark, _restored(spark, data_dir, "reviews.csv", work_dir), list(REVIEWS.fields))
-    table = saved(REVIEWS.typed(text), f"{work_dir}/reviews", mode="overwrite")
-    return table.drop("showyear", "permalink", "artistid", "artist_name", "venue", "state")
+    table = CommitFolder(spark, f"{work_dir}/reviews")
+    table.replace(REVIEWS.typed(text))
+    return table.read_latest().drop("showyear", "permalink", "artistid", "artist_name", "venue", "state")
 
 
 def scan_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +105,18 @@ def _extract_feed(spark: SparkSession, data_dir: str, feed: Feed, cutoff: date)
     work_dir = scratch_folder(spark, "extract")
     keys = _keys_after(spark, data_dir, feed, cutoff) if feed.requested_by else None
     parsed = parse_responses(responses_of(raw_table(spark, data_dir, "api_responses"), feed, keys), feed)
-    usable = saved(parsed, f"{work_dir}/responses", partition_by=["usable"]).where("usable")
-    records = after_cutoff(records_in(usable), feed, cutoff)
+    kept = _saved_apart(parsed, F.col("records").isNotNull(), f"{work_dir}/responses")
+    records = after_cutoff(records_in(kept), feed, cutoff)
     Landing(spark, f"{work_dir}/landing").land(feed, records)
     return records
 
 
+def _saved_apart(rows: DataFrame, is_good: Column, folder: str) -> DataFrame:
+    """In one pass, write the good rows to a 'table' subfolder and the others to a 'quarantine' one."""
+    routed = rows.withColumn("kept_in", F.when(is_good, "table").otherwise("quarantine"))
+    return saved(routed, folder, partition_by=["kept_in"]).drop("kept_in")
+
+
 def _lines_of(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:
     return raw_table(spark, data_dir, "landing_lines").where(F.col("file_name") == file_name)
 

@@ -4,42 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stagedoor.functions.json_text import is_json_object
+from stagedoor.functions.json_text import JSON_OPTIONS, read_json_object
 from stagedoor.functions.values import is_blank
 
 BAD_LINE = "_bad_line"
 
-# A time without an offset is UTC, and a date must be a whole one.
-JSON_OPTIONS = {"timeZone": "UTC", "dateFormat": "yyyy-M-d", "enableDateTimeParsingFallback": "false"}
-
 
 def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """Files known to be well formed, such as those this library wrote. Damage raises an error."""
-    return spark.read.schema(schema).options(**JSON_OPTIONS, mode="FAILFAST").json(list(paths))
+    options = JSON_OPTIONS | {"mode": "FAILFAST", "allowNonNumericNumbers": "true"}
+    return spark.read.schema(schema).options(**options).json(list(paths))
 
 
 def scan_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
     """Every line that is not blank, as the schema's fields plus ``BAD_LINE``.
 
     A line that is not one complete JSON object has its whole text in ``BAD_LINE`` and null in all
-    fields. Without a schema, one is inferred from all records.
+    fields. Without a schema, one is inferred from all records. Columns cannot differ in case
+    alone: the first spelling of a name is read, and if one record has two, all records are kept
+    whole in a single variant column.
     """
     reader = spark.read.options(lineSep="\n")
-    if schema is None:
-        schema = reader.json(list(paths), mode="DROPMALFORMED").schema
     lines = reader.text(list(paths)).where(~is_blank("value"))
-    judged = lines.withColumn(BAD_LINE, F.when(~is_json_object("value"), F.col("value")))
-    record = F.from_json(F.when(F.col(BAD_LINE).isNull(), F.col("value")), schema, JSON_OPTIONS)
-    return judged.select(record.alias("record"), BAD_LINE).select("record.*", BAD_LINE)
+    is_good, fields = F.col("parsed").isNotNull(), F.col("parsed.*")
+    if schema is None:
+        try:
+            schema = reader.json(list(paths), mode="DROPMALFORMED").schema
+        except AnalysisException as error:
+            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+                raise
+            schema, fields = StructType(), F.when(is_good, F.try_parse_json("value")).alias("record")
+    # Exploding keeps Spark from copying the parser into any filter on the result.
+    parsed = lines.withColumn("parsed", F.explode(F.array(read_json_object(F.col("value"), schema))))
+    return parsed.select(fields, F.when(~is_good, F.col("value")).alias(BAD_LINE))
 
 
 def good_rows(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col(BAD_LINE).isNull()).drop(BAD_LINE)
-
-
-def bad_lines(scanned: DataFrame) -> DataFrame:
-    return scanned.where(F.col(BAD_LINE).isNotNull()).select(F.col(BAD_LINE).alias("bad_line"))

@@ -41,7 +41,7 @@ class Landing:
         written = Observation()
         incoming = files.new_folder(self.spark, self.root, "_incoming")
         records = raw.select(*feed.fields, *beside).observe(written, F.count("*").alias("rows"))
-        write_json_lines(records, incoming, mode="append")
+        write_json_lines(records, incoming)
         files.write_note(self.spark, f"{incoming}/{_RECEIPT}", written.get)
         files.move(self.spark, incoming, self.folder(feed))
         return written.get["rows"]

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.functions.json_text import is_json_object
+from stagedoor.functions.json_text import is_json_object, read_json_object
 from stagedoor.operators.sizing import use_all_cores
 from stagedoor.sources.feeds import Feed
-from stagedoor.sources.json_lines import JSON_OPTIONS
 
 OK, NOT_FOUND, THROTTLED = 200, 404, 429
 
@@ -28,19 +27,19 @@ def responses_of(responses: DataFrame, feed: Feed, request_keys: DataFrame | Non
 
 
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
-    """One feed's responses with the body replaced by ``usable`` and the array of its ``records``."""
-    judged = use_all_cores(responses).withColumn("usable", is_usable())
-    body = F.when(F.col("usable"), F.col("body"))
-    if not feed.enveloped:
-        return judged.withColumn("records", F.array(F.from_json(body, feed.schema, JSON_OPTIONS))).drop("body")
-
-    record_array = f"array<struct<{feed.schema}>>"
-    envelope = F.from_json(body, f"data {record_array}, _misfit string", {"columnNameOfCorruptRecord": "_misfit"})
-    # One stray number among the records makes from_json give up the array. The slower variant
-    # reader turns just that element into null, so the others keep their places.
-    element_by_element = F.try_variant_get(F.try_parse_json("body"), "$.data", record_array)
-    records = F.when(F.col("envelope._misfit").isNull(), F.col("envelope.data")).otherwise(element_by_element)
-    return judged.withColumn("envelope", envelope).withColumn("records", records).drop("body", "envelope")
+    """One feed's responses with the body replaced by the array of its ``records``; null if it is of no use."""
+    body = F.when(F.col("status") == OK, F.col("body"))
+    if feed.enveloped:
+        record_array = f"array<struct<{feed.schema}>>"
+        # One stray number among the records spoils the whole array. The slower variant reader
+        # turns just that element into null, so the others keep their places.
+        element_by_element = F.try_variant_get(F.try_parse_json(body), "$.data", record_array)
+        parsed = read_json_object(body, f"data {record_array}", F.struct(element_by_element.alias("data")))
+        records = F.coalesce("parsed.data", F.array())
+    else:
+        parsed, records = read_json_object(body, feed.schema), F.array("parsed")
+    answers = use_all_cores(responses).withColumn("parsed", parsed)
+    return answers.withColumn("records", F.when(F.col("parsed").isNotNull(), records)).drop("body", "parsed")
 
 
 def records_in(parsed: DataFrame) -> DataFrame:

@@ -31,9 +31,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.new_folder(spark, shared_folder(spark), f"stagedoor-{purpose}", temporary=True)
 
 
-def saved(rows: DataFrame, folder: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows as Parquet and return them as read back."""
-    rows.write.mode(mode).partitionBy(*partition_by).parquet(folder)
+def saved(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows as Parquet into a new or empty folder, and return them as read back."""
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -42,4 +42,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts their lineage, and tells Spark their real size when it chooses how to join them.
     """
-    return saved(rows, scratch_folder(rows.sparkSession, "table"), mode="append")
+    return saved(rows, scratch_folder(rows.sparkSession, "table"))

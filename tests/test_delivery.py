@@ -36,6 +36,8 @@ def models_dir(spark, tmp_path) -> str:
     }
     for name, rows in models.items():
         rows.coalesce(1).write.option("maxRecordsPerFile", 4).parquet(str(tmp_path / "models" / name))
+    part = next((tmp_path / "models" / "user_profiles").glob("part-*"))
+    part.rename(part.with_name("more fans+1.parquet"))
     return str(tmp_path / "models")
 
 
@@ -91,7 +93,7 @@ def test_profile_records_hold_exactly_the_filled_properties(spark, rough_dir):
 
 
 def test_each_model_gets_a_status(spark, tmp_path, models_dir, folder):
-    report = deliver(spark, models_dir, folder, str(tmp_path / "receipts"), DeliveryOptions(send_profiles=False))
+    report = deliver(spark, models_dir, folder.root, str(tmp_path / "receipts"), DeliveryOptions(send_profiles=False))
     assert {line.model: (line.status, line.sent) for line in report} == {
         "attend_events": ("delivered", 12),
         "review_events": ("empty", 0),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stagedoor.functions import labels, times, values
 from stagedoor.functions.geo import great_circle_km
-from stagedoor.functions.json_text import is_json_object
+from stagedoor.functions.json_text import is_json_object, read_json_object
 from stagedoor.functions.text import words
 from stagedoor.operators.combine import small_table
 from tests.rough_tables import BAD_DAYS, BAD_NUMBERS, BAD_TIMES
@@ -82,12 +82,15 @@ def _parses_as_object(text: str) -> bool:
 
 
 # Made-up JSON, glued together from pieces so that most of it is damaged.
-_PIECES = [*"{}[],: \nx1", '"a"', '"a":', "'a'", "01", "NaN", "null", "{}", '{"a":1}', '"\t"']
+_PIECES = [*'{}[],: \nx1"\\', '"a"', '"a":', "'a'", "01", "NaN", "null", "{}", '{"a":1}', '"\t"']
 
 
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@pytest.mark.parametrize("schema", ["a string", "a bigint", "a array<struct<a string>>", "struct<>"])
+@settings(max_examples=2, deadline=None, database=None, derandomize=True)
 @given(st.randoms(use_true_random=True))
-def test_json_objects_are_told_apart_as_a_strict_parser_does(spark, chance):
+def test_json_objects_are_told_apart_as_a_strict_parser_does(spark, schema, chance):
     glued = ["".join(chance.choices(_PIECES, k=chance.randrange(5))) for _ in range(2_000)]
     texts = [*glued, *(f'{{"a":{text}}}' for text in glued), *("{}" + text for text in glued)]
-    assert evaluate(spark, is_json_object, [*texts, None]) == [*map(_parses_as_object, texts), False]
+    expected = [*map(_parses_as_object, texts), False]
+    assert evaluate(spark, is_json_object, [*texts, None]) == expected
+    assert evaluate(spark, lambda text: read_json_object(F.col(text), schema).isNotNull(), [*texts, None]) == expected

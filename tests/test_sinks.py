@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stagedoor.operators.combine import small_table
 from stagedoor.sinks import exports
-from stagedoor.sinks.exports import MIB, export_sized, write_json_lines
+from stagedoor.sinks.exports import MIB, export_sized, replace_export, write_json_lines
 from stagedoor.sinks.jobs import export_sized_files
 
 
@@ -27,7 +27,7 @@ def test_files_hold_unbroken_ranges_and_stay_near_the_target(spark, data_root):
     assert 0.5 * target_mib * MIB < max(path.stat().st_size for path in paths) <= 2 * target_mib * MIB
 
 
-def test_an_export_is_redone_when_later_rows_are_much_wider(spark, tmp_path, monkeypatch, as_if_large):
+def test_an_export_is_redone_when_later_rows_are_much_wider(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exports, "_TRIAL_ROWS", 500)
     rows = spark.range(0, 1_000, numPartitions=1).withColumn("text", F.when(F.col("id") >= 500, F.lit("x" * 400)))
     paths = [local(path) for path in export_sized(rows, str(tmp_path / "out"), "json", target_mib=0.02)]
@@ -35,21 +35,25 @@ def test_an_export_is_redone_when_later_rows_are_much_wider(spark, tmp_path, mon
     assert sum(len(path.read_text().splitlines()) for path in paths) == 1_000
 
 
-def test_an_existing_folder_is_replaced_only_on_request(spark, tmp_path):
-    folder = str(tmp_path / "out")
-    earlier = export_sized(spark.range(5), folder)
+def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
-        export_sized(spark.range(3), folder)
-    export_sized(spark.range(3), folder, replace=True)
-    assert spark.read.parquet(folder).count() == 3
-    assert not any(local(path).exists() for path in earlier)
+        export_sized(spark.range(3), str(tmp_path))
+
+
+def test_replacing_an_export_leaves_none_of_its_files_and_all_others(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    replace_export(spark.range(5), str(tmp_path))
+    paths = replace_export(spark.range(3), str(tmp_path), "csv")
+    assert sorted(tmp_path.rglob("part-*")) == list(map(local, paths))
+    assert spark.read.csv(paths, header=True).count() == 3
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_appending_keeps_earlier_files_and_writes_nulls_out(spark, tmp_path):
     folder = tmp_path / "out"
     write_json_lines(small_table(spark, [("a\nb",)], "text string"), str(folder))
     earlier = {path: path.stat().st_mtime_ns for path in folder.glob("part-*")}
-    write_json_lines(small_table(spark, [(None,)], "text string"), str(folder), mode="append")
+    write_json_lines(small_table(spark, [(None,)], "text string"), str(folder))
 
     assert {path: path.stat().st_mtime_ns for path in earlier} == earlier
     lines = sorted(line for path in folder.glob("part-*") for line in path.read_text().splitlines())

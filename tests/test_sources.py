@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import json
-from datetime import date
+import math
+from datetime import UTC, date, datetime
 
 import pytest
 
 from stagedoor.operators.combine import small_table
 from stagedoor.sources.archive import restore_files
-from stagedoor.sources.feeds import NOTES, SHOWS, USERS
+from stagedoor.sources.feeds import METADATA, NOTES, SHOWS, USERS
 from stagedoor.sources.fetching import Fetcher
-from stagedoor.sources.landing import ingest, ingest_report, load_tables
+from stagedoor.sources.landing import Landing, ingest, ingest_report, load_tables
 from stagedoor.sources.responses import feed_records
 from stagedoor.sources.selection import after_cutoff, choose_cutoff, past_shows, show_requests
 from stagedoor.storage.commits import CommitFolder
@@ -112,6 +113,20 @@ def test_plain_files_become_typed_views(spark, tmp_path):
     assert [kind for _, kind in spark.table("prices").dtypes] == ["bigint", "double", "boolean", "date", "string"]
 
 
+def test_fields_that_differ_only_in_case_do_not_stop_the_ingest(spark, tmp_path):
+    (tmp_path / "gates.json").write_text('{"gate": 1, "Gate": 2}\nnull\n')
+    [table] = load_tables(spark, [str(tmp_path)])
+    assert rows_of(table.rows.selectExpr("to_json(record)")) == [('{"Gate":2,"gate":1}',)]
+
+
+def test_a_landed_recording_comes_back_as_it_was(spark, tmp_path):
+    updated = datetime(2021, 3, 14, 7, 30, 0, 123456, tzinfo=UTC)
+    recording = {"date": date(2021, 3, 4), "venue": {"latitude": math.inf}, "tracks": [{"updated_at": updated}, None]}
+    stored, landing = raw(spark, "metadata", recording), Landing(spark, str(tmp_path))
+    assert landing.land(METADATA, stored) == 1
+    assert rows_of(landing.raw(METADATA)) == rows_of(stored)
+
+
 def test_a_long_csv_file_is_restored_in_parts_that_each_have_the_header(spark, tmp_path, as_if_large):
     texts = ["username,uid", *(f'"a\r\nb",{uid}' for uid in range(40))]
     file = {"folder": "run", "file_name": "users.csv"}
