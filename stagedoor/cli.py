@@ -13,7 +13,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from stagedoor.delivery.destinations import Destination, FolderDestination, ServiceDestination
+from stagedoor.delivery.destinations import Destination, FolderDestination
+from stagedoor.delivery.service import ServiceDestination
 from stagedoor.models.catalog import OPTIONAL_MODELS, STANDARD_MODELS, Model, sql_models
 from stagedoor.plans.deliver import MAX_SENDERS, DeliveryOptions, deliver
 from stagedoor.plans.extract import extract

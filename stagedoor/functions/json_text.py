@@ -36,21 +36,23 @@ def is_json_object(text: ColumnOrName) -> Column:
     return _is_one_object(F.from_json(_with_end_mark(text), f"array<struct<{_END_MARK}:boolean>>", JSON_OPTIONS))
 
 
-def read_json_object(text: Column, schema: StructType | str, misfit: Column | None = None) -> Column:
+def read_json_object(text: Column, schema: StructType | str) -> Column:
     """The text as a struct if it is one valid JSON object, else null. A sound text is parsed only once.
 
-    An object with a value of the wrong type gives ``misfit``; by default, the fields that do fit.
+    One value of the wrong type can derail Spark's fast parser for the rest of the text. Such an
+    object goes through the slower variant reader, which converts just that value or leaves it null.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     marked = StructType([*schema.fields, StructField(_END_MARK, BooleanType())])
     frame = StructType().add(_FRAME, ArrayType(marked)).add("trouble", StringType())
     framed = F.concat(F.lit(f'{{"{_FRAME}":'), _with_end_mark(text), F.lit("}"))
-    checked_apart = F.when(is_json_object(text), F.from_json(text, schema, JSON_OPTIONS) if misfit is None else misfit)
+    value_by_value = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{schema.toDDL()}>")
+    repaired = F.coalesce(value_by_value, F.from_json(text, schema, JSON_OPTIONS))
 
     def unframed(parsed: Column) -> Column:
         is_sound = parsed["trouble"].isNull() & _is_one_object(parsed[_FRAME])
         fields = parsed[_FRAME][0].dropFields(_END_MARK) if schema.fields else F.struct()
-        return F.when(is_sound, fields).otherwise(checked_apart)
+        return F.when(is_sound, fields).when(is_json_object(text), repaired)
 
     return once(F.from_json(framed, frame, JSON_OPTIONS | {"columnNameOfCorruptRecord": "trouble"}), unframed)
 

@@ -28,17 +28,12 @@ def responses_of(responses: DataFrame, feed: Feed, request_keys: DataFrame | Non
 
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """One feed's responses with the body replaced by the array of its ``records``; null if it is of no use."""
-    body = F.when(F.col("status") == OK, F.col("body"))
     if feed.enveloped:
-        record_array = f"array<struct<{feed.schema}>>"
-        # One stray number among the records spoils the whole array. The slower variant reader
-        # turns just that element into null, so the others keep their places.
-        element_by_element = F.try_variant_get(F.try_parse_json(body), "$.data", record_array)
-        parsed = read_json_object(body, f"data {record_array}", F.struct(element_by_element.alias("data")))
-        records = F.coalesce("parsed.data", F.array())
+        schema, records = f"data array<struct<{feed.schema}>>", F.coalesce("parsed.data", F.array())
     else:
-        parsed, records = read_json_object(body, feed.schema), F.array("parsed")
-    answers = use_all_cores(responses).withColumn("parsed", parsed)
+        schema, records = feed.schema, F.array("parsed")
+    body = F.when(F.col("status") == OK, F.col("body"))
+    answers = use_all_cores(responses).withColumn("parsed", read_json_object(body, schema))
     return answers.withColumn("records", F.when(F.col("parsed").isNotNull(), records)).drop("body", "parsed")
 
 

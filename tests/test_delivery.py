@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from stagedoor.delivery import jobs, records
 from stagedoor.delivery.annotations import replace_annotations
-from stagedoor.delivery.destinations import FolderDestination, ServiceDestination
+from stagedoor.delivery.destinations import FolderDestination
+from stagedoor.delivery.service import ServiceDestination
 from stagedoor.delivery.validation import hold_back_reason
 from stagedoor.operators.combine import small_table
 from stagedoor.plans.deliver import DeliveryFailed, DeliveryOptions, deliver
-from stagedoor.plans.jobs import delivery_gaps
+from stagedoor.plans.jobs import delivery_gaps, live_destination_import
 from stagedoor.sources.tables import LAST_CUTOFF
 from tests.support import event_identities, raw, rows_of
 
@@ -127,6 +128,24 @@ def test_a_restart_sends_only_the_batch_that_was_refused(spark, tmp_path, models
     assert resent == [["4", "5"], ["6", "7"]]
 
 
+def test_requests_stay_within_both_limits_and_lose_no_record(spark, tmp_path):
+    texts = ["a", "b", "c", "d", "é" * 4, "far too long on its own", "e"]
+    service = ServiceDestination(logging_client(tmp_path / "calls", tmp_path / "outage"), 3, bytes_per_request=10)
+    batch = small_table(spark, [("only", text) for text in texts], "batch string, record string").coalesce(1)
+    assert rows_of(service.send("event", batch)) == [("only", 7, None)]
+    assert [request for _, request in calls_in(tmp_path / "calls")] == [texts[:3], *([text] for text in texts[3:])]
+
+
+def test_a_full_import_deletes_first_and_reports_what_the_service_got(spark, tmp_path, rough_dir):
+    report = live_destination_import(spark, rough_dir, logging_client(tmp_path / "calls", tmp_path / "outage"))
+    calls = calls_in(tmp_path / "calls")
+    assert calls[:2] == [["delete", ["user"]], ["delete", ["group"]]]
+    received = Counter(record_type for record_type, texts in calls for _ in texts if record_type != "delete")
+    assert dict(rows_of(report.groupBy("record_type").sum("records"))) == received
+    assert len(received) == 4
+    assert set(rows_of(report, "dry_run")) == {(False,)}
+
+
 def test_a_resumed_refresh_does_not_delete_what_it_has_delivered(spark, tmp_path, models_dir, folder):
     closed = [("old", None, "closed account", "{}")]
     folder.send("user", small_table(spark, closed, "batch string, group_key string, distinct_id string, record string"))

@@ -55,6 +55,14 @@ def test_records_keep_their_places_among_stray_elements(spark):
     assert rows_of(feed_records(responses, USERS), "record_no", "uid") == [(1, "7"), (5, "")]
 
 
+def test_a_mistyped_value_costs_a_recording_nothing_else(spark):
+    body = json.dumps({"tracks": [5, {"tags": [1], "position": "x", "slug": "tide"}], "date": "2012-09-15"})
+    responses = raw(spark, "api_responses", {"feed": "metadata", "status": 200, "body": body})
+    [recording] = feed_records(responses, METADATA).collect()
+    assert (recording.date, recording.tracks[0]) == (date(2012, 9, 15), None)
+    assert (recording.tracks[1].position, recording.tracks[1].slug) == (None, "tide")
+
+
 def test_a_resumed_fetch_asks_only_for_what_is_missing(spark, tmp_path):
     calls = tmp_path / "calls"
 
