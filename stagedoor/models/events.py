@@ -68,7 +68,7 @@ def heard_song_events(attendance: DataFrame, shows: DataFrame, metadata: DataFra
 
     def fan_out(claims: DataFrame, large: bool) -> DataFrame:
         if large:
-            return songs.of_any_versions(claim_versions(claims), large)
+            return songs.of_floods(claim_versions(claims))
         versions = claim_versions(spread(claims, *FAN_AT_SHOW)).withColumn("alone", is_only_version(FAN_AT_SHOW))
         return songs.of_only_versions(versions.where("alone")).union(songs.of_any_versions(versions.where("NOT alone")))
 

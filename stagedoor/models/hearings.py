@@ -2,8 +2,8 @@
 
 The result is some fifteen times the size of attendance, so it must not be shuffled or sorted.
 Equal claims are first counted as one version. A fan nearly always has one version per show, and
-then the song numbers follow from the track's own number by arithmetic. Only the other versions
-are numbered after they have met the tracks.
+then the song numbers follow from the track's own number by arithmetic. The songs of a few
+differing versions are simply sorted. For a flood of them, only the versions are.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ from stagedoor.functions.labels import era, minutes, performance_id
 from stagedoor.models.event_names import HEARD, hearing_id, song_time
 from stagedoor.models.multiplicity import show_listings
 from stagedoor.models.recordings import tracks_of
+from stagedoor.operators.combine import join_matching_nulls
 from stagedoor.operators.ordering import ascending, repeat_rows, with_total_before
 from stagedoor.operators.sizing import broadcast_if_small
+from stagedoor.storage.scratch import materialize
 
 # Sorting by the show first keeps each task's events together by show, and so they compress far better.
 FAN_AT_SHOW = ("showid", "uid")
@@ -27,9 +29,10 @@ CLAIM_FIELDS = (*FAN_AT_SHOW, "showdate", "venueid", "username")
 
 USUAL_SONGS_PER_SHOW = 15
 
+# Together, in this order, these decide how a fan's songs at a show are numbered.
 _SLOT = ("position", "performance_id")
+_CLAIM_DETAILS = ("venueid", "username")
 _TRACK_DETAILS = ("latitude", "longitude", "track_slug", "song_name", "duration_mins", "url")
-_SONG_ORDER = (*_SLOT, "venueid", "username", *_TRACK_DETAILS)
 
 
 def claim_versions(attendance: DataFrame) -> DataFrame:
@@ -55,11 +58,37 @@ class SongFanOut:
         songs = repeat_rows(self._with_copies(versions), "copy", "copies").join(broadcast_if_small(tracks), "showdate")
         return _as_events(songs, F.expr("before * copies + copy"))
 
-    def of_any_versions(self, versions: DataFrame, large: bool = False) -> DataFrame:
-        """For all versions of their fans and shows; ``large`` if those of one would overfill a task."""
+    def of_any_versions(self, versions: DataFrame) -> DataFrame:
+        """For all versions of their fans and shows, if one task can sort the songs of each."""
         songs = self._with_copies(versions).join(broadcast_if_small(self._tracks), "showdate")
-        counted = with_total_before(songs, "before", "copies", FAN_AT_SHOW, ascending(*_SONG_ORDER), large)
-        return _as_events(repeat_rows(counted, "copy", "copies", large), F.expr("before + copy"))
+        order = ascending(*_SLOT, *_CLAIM_DETAILS, *_TRACK_DETAILS)
+        counted = with_total_before(songs, "before", "copies", FAN_AT_SHOW, order, large=False)
+        return _as_events(repeat_rows(counted, "copy", "copies"), F.expr("before + copy"))
+
+    def of_floods(self, versions: DataFrame) -> DataFrame:
+        """For all versions of fans and shows with any number of versions and copies.
+
+        A slot is the tracks that tie in position and id. Before a song come the songs of earlier
+        slots, then this slot as heard by earlier versions, then its earlier tracks for this version.
+        """
+        night = [*FAN_AT_SHOW, "showdate"]
+        order = ascending(*_CLAIM_DETAILS)
+        counted = with_total_before(self._with_copies(versions), "earlier", "copies", night, order, large=True)
+        claims = materialize(counted)
+
+        up_to_slot = Window.partitionBy(*FAN_AT_SHOW).orderBy(*ascending(*_SLOT))
+        in_slot = Window.partitionBy(*FAN_AT_SHOW, *_SLOT)
+        nights = claims.groupBy(*night).agg(F.sum("copies").alias("audience"))
+        programme = nights.join(broadcast_if_small(self._tracks), "showdate").withColumns(
+            {
+                "slot_start": F.sum("audience").over(up_to_slot) - F.sum("audience").over(in_slot),
+                "slot_size": F.count("*").over(in_slot),
+                "before": F.row_number().over(in_slot.orderBy(*ascending(*_TRACK_DETAILS))) - 1,
+            }
+        )
+        copies = repeat_rows(claims, "copy", "copies", large=True)
+        songs = join_matching_nulls(copies, broadcast_if_small(materialize(programme)), night)
+        return _as_events(songs, F.expr("slot_start + earlier * slot_size + before * copies + copy"))
 
     def _with_copies(self, versions: DataFrame) -> DataFrame:
         """Keep the claims for known shows. A show that is listed twice doubles them."""

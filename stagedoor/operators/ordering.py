@@ -18,7 +18,8 @@ from stagedoor.operators.combine import join_matching_nulls
 from stagedoor.operators.sizing import by_group_size, shuffle_tasks, spread
 from stagedoor.storage.scratch import materialize, shared_folder
 
-COPIES_PER_PIECE = 20_000
+MIN_COPIES_PER_PIECE = 1_000
+MAX_PIECES_PER_ROW = 100_000
 
 _RANGE = "_range"
 # A monotonically increasing id holds a row's place within its partition in this many low bits.
@@ -101,8 +102,9 @@ def repeat_rows(rows: DataFrame, name: str, copies: str, large: bool = False) ->
     """
     if not large:
         return rows.withColumn(name, F.explode(F.sequence(F.lit(1), copies)))
-    pieces = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_PIECE))))
-    last = F.least(F.col("_first") + (COPIES_PER_PIECE - 1), F.col(copies))
+    step = F.greatest(F.ceil(F.col(copies) / MAX_PIECES_PER_ROW), F.lit(MIN_COPIES_PER_PIECE))
+    pieces = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, step)))
+    last = F.least(F.col("_first") + step - 1, F.col(copies))
     return spread(pieces).withColumn(name, F.explode(F.sequence("_first", last))).drop("_first")
 
 

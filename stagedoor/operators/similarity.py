@@ -6,6 +6,9 @@ says little, so a signature is a combination of several. To keep the combination
 few, items get colours and only items of one colour combine: among ``colours * (width - 1) + 1``
 common items, ``width`` must have the same colour. So no similar pair can lack a common signature.
 (Partitioned k-wise prefix filtering; Wang et al., SIGMOD 2016.)
+
+Each set also carries a 64-bit fingerprint in which every item flips one bit. Two sets differ in at
+least as many items as their fingerprints do in bits, which rules out most chance meetings at once.
 """
 
 from __future__ import annotations
@@ -85,7 +88,8 @@ def _signatures(groups: DataFrame, min_shared: int, min_jaccard: Fraction, width
     rarity = entries.groupBy("item").agg(F.count("*").alias("holders"))
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "item", F.xxhash64("item").alias("token"))))
     weighed = spread(entries.join(rarity, "item"), "group")
-    ordered = weighed.groupBy("group", "size").agg(rarest_first["token"].alias("tokens"))
+    fingerprint = F.expr("bit_xor(shiftleft(1L, pmod(hash(item), 64)))").alias("fingerprint")
+    ordered = weighed.groupBy("group", "size").agg(rarest_first["token"].alias("tokens"), fingerprint)
 
     # Both sets of a pair must use the same colours, so their overlap decides; a set signs for
     # each level that its overlaps can fall in.
@@ -97,28 +101,30 @@ def _signatures(groups: DataFrame, min_shared: int, min_jaccard: Fraction, width
     prefix = F.slice("tokens", 1, (F.col("size") - overlap + colours * (width - 1) + 1).cast("int"))
 
     partial = levelled.withColumn("colour", F.explode(F.sequence(F.lit(0), colours - 1))).select(
-        "group",
-        "size",
+        F.struct("size", "group", "fingerprint").alias("signer"),
         F.col("level").cast("bigint").alias("signature"),
         F.filter(prefix, lambda token: F.pmod(token, colours) == F.col("colour")).alias("rest"),
     )
     for _ in range(width):
         partial = partial.select("*", F.posexplode("rest").alias("index", "token")).selectExpr(
-            "group", "size", "xxhash64(signature, token) AS signature", "slice(rest, index + 2, size(rest)) AS rest"
+            "signer", "xxhash64(signature, token) AS signature", "slice(rest, index + 2, size(rest)) AS rest"
         )
     return partial.drop("rest")
 
 
 def _candidates(signatures: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """Groups of comparable size with a common signature. A popular signature is split into lanes."""
+    """Groups with a common signature that may be similar. A popular signature is split into lanes."""
     signatures = materialize(signatures)
     usage = signatures.groupBy("signature").agg(F.count("*").alias("signers")).where("signers > 1")
-    common = signatures.join(usage.select("signature", _lanes("signers").alias("lanes")), "signature")
-    smaller = common.select("signature", F.struct("size", "group").alias("smaller"), _lane_of("group").alias("lane"))
-    larger = common.select("signature", F.struct("size", "group").alias("larger"), _every_lane().alias("lane"))
+    common = materialize(signatures.join(usage.select("signature", _lanes("signers").alias("lanes")), "signature"))
+    smaller = common.select("signature", F.col("signer").alias("smaller"), _lane_of("signer").alias("lane"))
+    larger = common.select("signature", F.col("signer").alias("larger"), _every_lane().alias("lane"))
     met = spread(smaller, "signature", "lane").join(spread(larger, "signature", "lane"), ["signature", "lane"])
-    comparable = met.where("smaller < larger").where(_reaches(F.col("smaller.size"), F.col("larger.size"), min_jaccard))
-    return comparable.selectExpr("smaller.group AS left", "larger.group AS right").distinct()
+
+    sizes = F.expr("smaller.size + larger.size")
+    unshared = F.expr("greatest(larger.size - smaller.size, bit_count(smaller.fingerprint ^ larger.fingerprint))")
+    plausible = met.where("smaller < larger").where(_reaches(sizes - unshared, sizes + unshared, min_jaccard))
+    return plausible.selectExpr("smaller.group AS left", "larger.group AS right").distinct()
 
 
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:

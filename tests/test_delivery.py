@@ -104,6 +104,13 @@ def test_each_model_gets_a_status(spark, tmp_path, models_dir, folder):
     assert (folder.events().count(), folder.profiles().count()) == (12, 0)
 
 
+def test_receipts_add_up_when_a_large_model_goes_out_in_waves(spark, tmp_path, models_dir, folder, monkeypatch):
+    monkeypatch.setattr("stagedoor.plans.deliver.TARGET_FILE_MIB", 0)
+    report = deliver(spark, models_dir, folder, str(tmp_path / "receipts"), DeliveryOptions(batches_per_wave=2))
+    assert [(line.built, line.rejected, line.sent) for line in report if line.built] == [(12, 0, 12), (6, 1, 5)]
+    assert (folder.received_events().count(), folder.received_profiles().count()) == (12, 5)
+
+
 def test_the_caller_can_replace_the_edit_and_limit_the_senders(spark, tmp_path, models_dir, folder):
     options = DeliveryOptions(edit=lambda rows: rows.withColumn("source", F.lit("box office")), max_senders=1)
     deliver(spark, models_dir, folder, str(tmp_path / "receipts"), options)
