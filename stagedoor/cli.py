@@ -1,4 +1,4 @@
-"""The command line: whole runs, single stages and single jobs. Each prints its report as JSON."""
+"""The command line: whole runs, single stages, streams and jobs. Each prints its report as JSON."""
 
 from __future__ import annotations
 
@@ -27,6 +27,7 @@ from stagedoor.sources.fetching import Fetcher
 from stagedoor.sources.origins import CapturedAnswers, LiveSources, Origin, StoredFeeds
 from stagedoor.sources.selection import choose_cutoff
 from stagedoor.storage.commits import CommitFolder
+from stagedoor.streaming.catalog import STREAMS
 from stagedoor.web import WebClient, WebService, WebTransport
 
 
@@ -66,6 +67,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("receipts_dir")
     load.add_argument("--refresh-profiles", action="store_true", help="delete all stored profiles first")
 
+    stream = command("stream", _stream)
+    stream.add_argument("name", choices=list(STREAMS))
+    stream.add_argument("tables_dir", help="the stored feeds that stand still")
+    stream.add_argument("inbox_dir", help="has a folder of Parquet files for each arriving table")
+    stream.add_argument("stream_dir", help="keeps the stream's table and progress between runs")
+
     job = command("job", _job)
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name")
     job.add_argument("tables_dir")
@@ -127,6 +134,12 @@ def _deliver(spark: SparkSession, given: argparse.Namespace) -> list[dict]:
     return [delivery._asdict() for delivery in deliveries]
 
 
+def _stream(spark: SparkSession, given: argparse.Namespace) -> dict:
+    """Bring one stream's table up to date with its inbox."""
+    table = STREAMS[given.name].follow(spark, given.tables_dir, given.inbox_dir, given.stream_dir)
+    return {"rows": table.count()}
+
+
 def _job(spark: SparkSession, given: argparse.Namespace) -> list:
     """Run one job over a folder of tables."""
     result = all_jobs()[given.name](spark, given.tables_dir)

@@ -12,20 +12,26 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Results depend on none of these, not even on the time zone.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.checkpoint.compress": "true",
+    "spark.ui.enabled": "false",
+    # Split the hot side of a join even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A fan's set of dates is small, so many fit in memory before a task has to sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # The streams never forget, so their state belongs on disk and is saved by its changes.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A run builds hundreds of plans, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.checkpoint.compress": "true",
-    "spark.ui.enabled": "false",
 }
 
 MAX_PARALLEL_JOBS = 8

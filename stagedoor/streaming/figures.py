@@ -1,8 +1,8 @@
-"""Running figures. Each function works on a stream or a plain table, and its key names the rows it updates."""
+"""Figures that Spark's own streaming aggregation keeps; each batch stores the rows that it changes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagedoor.functions.times import days_between
@@ -10,49 +10,78 @@ from stagedoor.functions.values import non_empty
 from stagedoor.models.visits import FAN, fan_dates
 from stagedoor.sources.feeds import ATTENDANCE
 from stagedoor.sources.responses import NOT_FOUND, THROTTLED, feed_records, is_usable
+from stagedoor.streaming.tables import StreamTable
 
-NEW_CLAIM_KEY = (FAN, "show_id")
-FAN_TOTAL_KEY = (FAN,)
-FETCH_WINDOW_KEY = ("feed", "window_start")
 
-
-def new_claims(responses: DataFrame, attendance: DataFrame) -> DataFrame:
+class NewClaims:
     """The claims in raw answers that the landed attendance lacks, with when and how often each was seen."""
-    claims = feed_records(responses, ATTENDANCE).where(non_empty("uid") & non_empty("showid"))
-    seen = claims.groupBy("uid", "showid").agg(
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-        F.count("*").alias("times_seen"),
-    )
-    # Spark would move an anti-join below the aggregation, where a flood of one claim is still unmerged.
-    landed = attendance.select("uid", "showid").distinct().withColumn("landed", F.lit(True))
-    unknown = seen.join(landed, ["uid", "showid"], "left").where("landed IS NULL").drop("landed")
-    return unknown.withColumnsRenamed({"uid": FAN, "showid": "show_id"})
-
-
-def fan_totals(attendance: DataFrame) -> DataFrame:
+
+    SCHEMA = f"{FAN} string, show_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, times_seen bigint"
+
+    def __init__(self, spark: SparkSession, root: str, attendance: DataFrame):
+        self._table = StreamTable(spark, root, self.SCHEMA, key=[FAN, "show_id"])
+        self._landed = attendance.select("uid", "showid").distinct().withColumn("landed", F.lit(True))
+
+    def catch_up(self, responses: DataFrame) -> None:
+        claims = feed_records(responses, ATTENDANCE).where(non_empty("uid") & non_empty("showid"))
+        seen = claims.groupBy("uid", "showid").agg(
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.count("*").alias("times_seen"),
+        )
+        # Spark would move an anti-join below the aggregation, where a flood of one claim is still unmerged.
+        unknown = seen.join(self._landed, ["uid", "showid"], "left").where("landed IS NULL").drop("landed")
+        self._table.follow(unknown.withColumnsRenamed({"uid": FAN, "showid": "show_id"}))
+
+    def rows(self) -> DataFrame:
+        return self._table.rows()
+
+
+class FanTotals:
     """Each fan's visits and longest break. The state is the set of their dates, so a late claim can split a break."""
-    following = F.slice("dates", 2, F.array_size("dates"))
-    return fan_dates(attendance).select(
-        FAN,
-        F.array_size("dates").cast("bigint").alias("visits"),
-        F.array_min("dates").alias("first_visit"),
-        F.array_max("dates").alias("last_visit"),
-        F.array_max(F.zip_with("dates", following, days_between)).alias("longest_break_days"),
-    )
 
+    SCHEMA = f"{FAN} string, visits bigint, first_visit date, last_visit date, longest_break_days bigint"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._table = StreamTable(spark, root, self.SCHEMA, key=[FAN])
 
-def fetch_health(responses: DataFrame, length: str = "15 minutes", every: str = "5 minutes") -> DataFrame:
+    def catch_up(self, attendance: DataFrame) -> None:
+        following = F.slice("dates", 2, F.array_size("dates"))
+        totals = fan_dates(attendance).select(
+            FAN,
+            F.array_size("dates").cast("bigint").alias("visits"),
+            F.array_min("dates").alias("first_visit"),
+            F.array_max("dates").alias("last_visit"),
+            F.array_max(F.zip_with("dates", following, days_between)).alias("longest_break_days"),
+        )
+        self._table.follow(totals)
+
+    def rows(self) -> DataFrame:
+        return self._table.rows()
+
+
+class FetchHealth:
     """Responses by outcome, per feed and sliding window of the time they were fetched."""
-    outcomes = ("good", "not_found", "throttled", "failed")
-    outcome = (
-        F.when(is_usable(), "good")
-        .when(F.col("status") == NOT_FOUND, "not_found")
-        .when(F.col("status") == THROTTLED, "throttled")
-        .otherwise("failed")
-    )
-    judged = responses.select("feed", "fetched_at", outcome.alias("outcome"))
-    windows = judged.groupBy("feed", F.window("fetched_at", length, every)).agg(
-        F.count("*").alias("responses"), *(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes)
-    )
-    return windows.select("feed", F.col("window.start").alias("window_start"), "responses", *outcomes)
+
+    OUTCOMES = ("good", "not_found", "throttled", "failed")
+
+    def __init__(self, spark: SparkSession, root: str, length: str = "15 minutes", every: str = "5 minutes"):
+        counts = ", ".join(f"{name} bigint" for name in ("responses", *self.OUTCOMES))
+        schema = f"feed string, window_start timestamp_ntz, {counts}"
+        self._table = StreamTable(spark, root, schema, key=["feed", "window_start"])
+        self._window = F.window("fetched_at", length, every)
+
+    def catch_up(self, responses: DataFrame) -> None:
+        outcome = (
+            F.when(is_usable(), "good")
+            .when(F.col("status") == NOT_FOUND, "not_found")
+            .when(F.col("status") == THROTTLED, "throttled")
+            .otherwise("failed")
+        )
+        counts = (F.count_if(F.col("outcome") == name).alias(name) for name in self.OUTCOMES)
+        judged = responses.select("feed", "fetched_at", outcome.alias("outcome"))
+        windows = judged.groupBy("feed", self._window).agg(F.count("*").alias("responses"), *counts)
+        self._table.follow(windows.withColumn("window_start", F.col("window.start")).drop("window"))
+
+    def rows(self) -> DataFrame:
+        return self._table.rows()

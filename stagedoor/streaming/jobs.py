@@ -2,75 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stagedoor.sources.feeds import FEEDS
-from stagedoor.sources.tables import raw_table, typed_feed, typed_feeds
-from stagedoor.storage.scratch import scratch_folder
-from stagedoor.streaming import figures
-from stagedoor.streaming.events import EventStream, LateRecordings
-from stagedoor.streaming.history import ProfileHistory
-from stagedoor.streaming.inbox import replay
-from stagedoor.streaming.reviews import ReviewWeeks
-from stagedoor.streaming.tables import StreamTable
+from stagedoor.streaming.catalog import STREAMS
 
 
 def stream_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn attendance and reviews into events as they land, storing each event once."""
-    stream = EventStream(spark, scratch_folder(spark, "stream"), *typed_feeds(spark, data_dir, "shows", "metadata"))
-    replay(_tables(spark, data_dir, "attendance", "reviews"), stream.catch_up)
-    return stream.rows().drop("insert_id")
+    return STREAMS["events"].replay(spark, data_dir).drop("insert_id")
 
 
 def stream_late_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold attendance that lands before its show's recording, and release it once the recording is there."""
-    stream = LateRecordings(spark, scratch_folder(spark, "stream"), typed_feed(spark, data_dir, "shows"))
-    replay(_tables(spark, data_dir, "attendance", "metadata"), stream.catch_up)
-    return stream.rows()
+    return STREAMS["late_recordings"].replay(spark, data_dir)
 
 
 def stream_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history of each fan's username from user lists that arrive out of order."""
-    stream = ProfileHistory(spark, scratch_folder(spark, "stream"))
-    replay(_tables(spark, data_dir, "api_responses"), stream.catch_up)
-    return stream.rows()
+    return STREAMS["profile_history"].replay(spark, data_dir)
 
 
 def stream_new_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick out the claims in incoming raw answers that the landed attendance does not have yet."""
-    new_claims = partial(figures.new_claims, attendance=raw_table(spark, data_dir, "attendance"))
-    return _running_figures(spark, data_dir, "api_responses", new_claims, figures.NEW_CLAIM_KEY)
+    return STREAMS["new_attendance"].replay(spark, data_dir)
 
 
 def stream_fan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each fan's visits and longest break current as claims arrive."""
-    return _running_figures(spark, data_dir, "attendance", figures.fan_totals, figures.FAN_TOTAL_KEY)
+    return STREAMS["fan_totals"].replay(spark, data_dir)
 
 
 def stream_review_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the postings and mean rating of each show and week current as reviews arrive."""
-    stream = ReviewWeeks(spark, scratch_folder(spark, "stream"))
-    replay(_tables(spark, data_dir, "reviews"), stream.catch_up)
-    return stream.rows()
+    return STREAMS["review_weeks"].replay(spark, data_dir)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch an extract as it runs: requests and failures per feed in sliding windows."""
-    return _running_figures(spark, data_dir, "api_responses", figures.fetch_health, figures.FETCH_WINDOW_KEY)
-
-
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: raw_table(spark, data_dir, name) for name in names}
-
-
-def _running_figures(
-    spark: SparkSession, data_dir: str, source: str, aggregate: Callable[[DataFrame], DataFrame], key: Sequence[str]
-) -> DataFrame:
-    stored = (typed_feed if source in FEEDS else raw_table)(spark, data_dir, source)
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in aggregate(stored).dtypes)
-    table = StreamTable(spark, scratch_folder(spark, "stream"), schema, key)
-    replay(_tables(spark, data_dir, source), lambda stream: table.follow(aggregate(stream)))
-    return table.rows()
+    return STREAMS["fetch_health"].replay(spark, data_dir)

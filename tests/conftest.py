@@ -18,8 +18,6 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # The tests run many small plans once each, which the optimising compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
             "spark.ui.showConsoleProgress": "false",
