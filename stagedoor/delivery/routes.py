@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from stagedoor.models.event_names import ATTENDED, HEARD, REVIEWED
 
-EVENT, USER, GROUP = RECORD_TYPES = ("event", "user", "group")
+# In the order of delivery: after a refresh, profiles should not have to wait for the many events.
+USER, GROUP, EVENT = RECORD_TYPES = ("user", "group", "event")
 ANNOTATION = "annotation"
 
 

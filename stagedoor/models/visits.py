@@ -1,9 +1,8 @@
 """Who was where, free of repeats.
 
-A visit is a fan (a non-empty uid) on a readable date; a seat is a fan at a show id. Both are
-gathered into one set per fan. Each task drops its repeats before the shuffle, and a set cannot
-outgrow the calendar or the list of shows, however many rows the fan has. What is unpacked from
-the sets stays partitioned by fan, so further work per fan needs no shuffle.
+A visit is a fan (a non-empty uid) on a readable date; a seat is a fan at a show id. Each task drops
+its repeats before the shuffle. However many rows a fan has, they then have no more visits than
+the calendar has days, and no more seats than there are shows, so one task can hold them.
 """
 
 from __future__ import annotations
@@ -30,13 +29,13 @@ def fan_shows(attendance: DataFrame) -> DataFrame:
 
 
 def visits(attendance: DataFrame) -> DataFrame:
-    """One row per fan and ``show_date``."""
-    return spread(fan_dates(attendance), FAN, times=2).select(FAN, F.explode("dates").alias("show_date"))
+    """One row per fan and ``show_date``, partitioned by fan so that further work per fan needs no shuffle."""
+    return _different(attendance, "showdate", "show_date")
 
 
 def seats(attendance: DataFrame) -> DataFrame:
-    """One row per fan and ``show_id``."""
-    return spread(fan_shows(attendance), FAN, times=2).select(FAN, F.explode("shows").alias("show_id"))
+    """One row per fan and ``show_id``, partitioned by fan."""
+    return _different(attendance, "showid", "show_id")
 
 
 def signups(users: DataFrame) -> DataFrame:
@@ -56,6 +55,11 @@ def exposure(present: DataFrame, occurrences: DataFrame, keys: Sequence[str]) ->
     return per_fan.groupBy(*keys).agg(F.sum("times").alias("encounters"), F.count("*").alias("fans"))
 
 
+def _different(attendance: DataFrame, value: str, name: str) -> DataFrame:
+    claims = attendance.where(non_empty("uid") & F.col(value).isNotNull()).select("uid", value)
+    return spread(claims.toDF(FAN, name).distinct(), FAN)
+
+
 def _per_fan(attendance: DataFrame, value: str, name: str) -> DataFrame:
     fans = attendance.where(non_empty("uid")).groupBy(F.col("uid").alias(FAN))
     return fans.agg(F.sort_array(F.collect_set(value)).alias(name))

@@ -60,7 +60,7 @@ def bipartite_pagerank(edges: DataFrame, iterations: int = 20, damping: float =
     """
     if iterations <= 0 or iterations % 2:
         raise ValueError("iterations must be a positive, even number")
-    held = spread(materialize(edges), "left").withColumn("left_degree", F.count("*").over(Window.partitionBy("left")))
+    held = spread(edges, "left").withColumn("left_degree", F.count("*").over(Window.partitionBy("left")))
     held.persist()
     try:
         # Scores are scaled to start at 1. Before the first pass there is no earlier iteration.

@@ -36,13 +36,12 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return min(tasks, spark.sparkContext.defaultParallelism) if has_small_input(rows) else tasks
 
 
-def spread(rows: DataFrame, *keys: str, times: int = 1) -> DataFrame:
-    """Shuffle rows that are about to multiply, into ``times`` the usual number of tasks.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply, by these keys or else evenly.
 
-    Spark merges tasks by the size of their input; naming their number keeps it from doing so. After
-    an aggregation by the same keys this takes ``times`` above one, or the shuffle is dropped as needless.
+    Spark merges tasks by the size of their input; naming their number keeps it from doing so.
     """
-    return rows.repartition(times * shuffle_tasks(rows), *keys)
+    return rows.repartition(shuffle_tasks(rows), *keys)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

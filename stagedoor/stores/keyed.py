@@ -24,7 +24,10 @@ class KeyedStore:
         self.publish(rows.withColumn("action", F.lit("loaded")))
 
     def publish(self, changes: DataFrame) -> DataFrame:
-        """Write the next version, given as all keys with their ``action``, and return it as written."""
+        """Write the next version, given as all keys with their ``action``, and return it as written.
+
+        DataFrames over the version before it should not be used afterwards.
+        """
         self._table.replace(changes)
         return self._table.read_latest()
 
