@@ -1,6 +1,7 @@
 -- uses: fan_seats
 WITH witnessed AS (
-    SELECT distinct_id, uniqueid, song, read_number(performances.gap) AS gap, uniqueid IN (SELECT uniqueid FROM notes) AS is_noted
+    SELECT distinct_id, uniqueid, song, read_number(performances.gap) AS gap,
+        uniqueid IN (SELECT uniqueid FROM notes) AS is_noted
     FROM fan_seats JOIN performances ON showid = show_id
 )
 SELECT distinct_id, count(DISTINCT uniqueid) AS witnessed, count(DISTINCT uniqueid) FILTER (is_noted) AS noted,

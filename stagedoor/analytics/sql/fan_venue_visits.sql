@@ -5,5 +5,6 @@ WITH visited AS (
     WHERE uid <> '' AND venueid <> ''
     GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY distinct_id ORDER BY shows DESC, last_visit DESC NULLS LAST, venue_id) = 1 AS favourite
+SELECT *, row_number() OVER (PARTITION BY distinct_id
+    ORDER BY shows DESC, last_visit DESC NULLS LAST, venue_id) = 1 AS favourite
 FROM visited

@@ -9,6 +9,7 @@ paths AS (
     GROUP BY ALL
 )
 SELECT year(joined_on) AS join_year, count(*) AS joined, count(first_show) AS attended,
-    count(*) FILTER (has_reviewed) AS reviewed, sum(first_show - joined_on)::DOUBLE / count(first_show) AS mean_days_to_show
+    count(*) FILTER (has_reviewed) AS reviewed,
+        sum(first_show - joined_on)::DOUBLE / count(first_show) AS mean_days_to_show
 FROM paths
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT venueid, min(alias) FILTER (alias NOT IN ('', '0', venueid) AND alias IN (SELECT venueid FROM venues)) AS onward
+    SELECT venueid, min(alias)
+        FILTER (alias NOT IN ('', '0', venueid) AND alias IN (SELECT venueid FROM venues)) AS onward
     FROM venues GROUP BY venueid
 ),
 walks(venue_id, path, onward) AS (

@@ -1,5 +1,6 @@
 -- uses: all_events
-SELECT event, distinct_id, epoch_ms(time) AS time_ms, nullif(latitude, 0) AS geo_latitude, nullif(longitude, 0) AS geo_longitude,
+SELECT event, distinct_id, epoch_ms(time) AS time_ms, nullif(latitude, 0) AS geo_latitude,
+    nullif(longitude, 0) AS geo_longitude,
     concat_ws(',',
         if(latitude <> 0, '$latitude', NULL), if(longitude <> 0, '$longitude', NULL), 'distinct_id',
         if(duration_mins IS NULL, NULL, 'duration_mins'), 'era', 'insert_id',

@@ -13,7 +13,8 @@ audiences AS (
     GROUP BY tourid
 ),
 schedules AS (
-    SELECT tourid, min(tour_name) AS tour_name, count(*) AS shows, min(first_date) AS first_date, max(last_date) AS last_date
+    SELECT tourid, min(tour_name) AS tour_name, count(*) AS shows, min(first_date) AS first_date,
+        max(last_date) AS last_date
     FROM tour_shows LEFT SEMI JOIN (SELECT DISTINCT showid FROM attendance WHERE uid <> '') USING (showid)
     GROUP BY tourid
 )

@@ -15,6 +15,7 @@ kept AS (
 SELECT names.feed, count(response_id) AS responses,
     count(response_id) FILTER (status IS DISTINCT FROM 200 OR json_object_in(body) IS NULL) AS failed,
     (SELECT count(*) FROM kept WHERE kept.feed = names.feed) AS landed
-FROM unnest(['users', 'shows', 'venues', 'songs', 'notes', 'performances', 'metadata', 'reviews', 'attendance']) names(feed)
+FROM unnest(['users', 'shows', 'venues', 'songs', 'notes', 'performances', 'metadata', 'reviews',
+    'attendance']) names(feed)
 LEFT JOIN api_responses USING (feed)
 GROUP BY names.feed

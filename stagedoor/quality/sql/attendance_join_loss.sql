@@ -6,8 +6,10 @@ WITH partners AS (
     FROM (SELECT showid, read_date(showdate) AS night FROM attendance) claim
 )
 SELECT showid AS show_id,
-    CASE WHEN listings = 0 THEN 'unknown_show' WHEN night IS NULL THEN 'bad_date' WHEN recordings = 0 THEN 'no_recording'
+    CASE WHEN listings = 0 THEN 'unknown_show' WHEN night IS NULL THEN 'bad_date'
+        WHEN recordings = 0 THEN 'no_recording'
         WHEN tracks = 0 THEN 'no_tracks' ELSE 'complete' END AS outcome,
-    count(*) AS attendance_rows, sum(listings * recordings)::BIGINT AS attend_events, sum(listings * tracks)::BIGINT AS heard_events
+    count(*) AS attendance_rows, sum(listings * recordings)::BIGINT AS attend_events,
+        sum(listings * tracks)::BIGINT AS heard_events
 FROM partners
 GROUP BY ALL

@@ -10,7 +10,8 @@ WITH uses AS (
     UNION ALL SELECT 'performances.songid', songid, songid IN (SELECT songid FROM songs) FROM performances
 )
 SELECT names.link, count(uses.link) AS row_count, count(uses.link) FILTER (coalesce(id, '') = '') AS missing,
-    count(*) FILTER (id <> '' AND NOT known) AS orphans, count(DISTINCT id) FILTER (id <> '' AND NOT known) AS orphan_values
+    count(*) FILTER (id <> '' AND NOT known) AS orphans,
+        count(DISTINCT id) FILTER (id <> '' AND NOT known) AS orphan_values
 FROM unnest([
     'attendance.uid', 'reviews.uid', 'attendance.showid', 'reviews.showid', 'notes.showid', 'attendance.venueid',
     'shows.venueid', 'performances.showid', 'performances.songid'

@@ -8,7 +8,8 @@ compared AS (
     FROM listed FULL JOIN recorded USING (show_date, slug)
 )
 SELECT *,
-    CASE WHEN recorded_tracks = 0 THEN 'not_recorded' WHEN setlist_slots = 0 THEN 'not_in_setlist' ELSE 'count_differs' END AS problem,
+    CASE WHEN recorded_tracks = 0 THEN 'not_recorded' WHEN setlist_slots = 0 THEN 'not_in_setlist'
+        ELSE 'count_differs' END AS problem,
     (SELECT count(*) FROM fan_visits WHERE fan_visits.show_date = compared.show_date) AS fans
 FROM compared
 WHERE slug <> '' AND setlist_slots <> recorded_tracks

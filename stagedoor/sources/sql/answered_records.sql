@@ -7,7 +7,8 @@ listed AS (
     FROM usable
 )
 SELECT * FROM (
-    SELECT feed, request_key, fetched_at, response_id, generate_subscripts(records, 1) AS record_no, unnest(records) AS record
+    SELECT feed, request_key, fetched_at, response_id, generate_subscripts(records, 1) AS record_no,
+        unnest(records) AS record
     FROM listed
 )
 WHERE json_type(record) = 'OBJECT'

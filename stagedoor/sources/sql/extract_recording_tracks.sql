@@ -8,7 +8,8 @@ WITH tracks AS (
 SELECT response_id, track_no, try_cast(record ->> 'date' AS DATE) AS show_date,
     (record ->> '$.venue.latitude')::DOUBLE AS latitude, (record ->> '$.venue.longitude')::DOUBLE AS longitude,
     (track ->> 'position')::BIGINT AS position, track ->> 'set_name' AS set_name, track ->> 'slug' AS slug,
-    track ->> 'title' AS title, (track ->> 'duration')::BIGINT AS duration, (track ->> 'likes_count')::BIGINT AS likes_count,
+    track ->> 'title' AS title, (track ->> 'duration')::BIGINT AS duration,
+        (track ->> 'likes_count')::BIGINT AS likes_count,
     make_timestamp(epoch_us((track ->> 'updated_at')::TIMESTAMPTZ)) AS updated_at,
     coalesce(json_array_length(track, '$.tags'), 0)::BIGINT AS tag_count,
     coalesce(array_to_string(json_extract_string(track, '$.songs[*].slug'), ','), '') AS song_slugs

@@ -7,7 +7,8 @@ WITH fetched_text AS (
     QUALIFY row_number() OVER (PARTITION BY reviewid ORDER BY fetched_at DESC, response_id DESC, record_no DESC) = 1
 ),
 fetched AS (
-    SELECT reviewid, uid, showid, read_time(posted) AS posted_at, read_number(scored) AS score, review_text FROM fetched_text
+    SELECT reviewid, uid, showid, read_time(posted) AS posted_at, read_number(scored) AS score, review_text
+    FROM fetched_text
 ),
 merged AS (SELECT * FROM fetched UNION ALL SELECT * FROM latest_reviews ANTI JOIN fetched USING (reviewid))
 SELECT merged.*, CASE WHEN stored.reviewid IS NULL THEN 'inserted' WHEN merged IS DISTINCT FROM stored THEN 'updated'

@@ -1,4 +1,5 @@
-SELECT feed, window_start, count(*) AS responses, count(*) FILTER (is_good) AS good, count(*) FILTER (status = 404) AS not_found,
+SELECT feed, window_start, count(*) AS responses, count(*) FILTER (is_good) AS good,
+    count(*) FILTER (status = 404) AS not_found,
     count(*) FILTER (status = 429) AS throttled, responses - good - not_found - throttled AS failed
 FROM (
     SELECT feed, status, status = 200 AND json_object_in(body) IS NOT NULL AS is_good,
