@@ -83,42 +83,64 @@ def similar_sets(sets: DataFrame, min_shared: int, min_jaccard: Fraction, width:
     return SimilarSets(members, groups, materialize(links))
 
 
-def _signatures(groups: DataFrame, min_shared: int, min_jaccard: Fraction, width: int) -> DataFrame:
+def _rarest_first(groups: DataFrame) -> DataFrame:
+    """Each group with its items as ``tokens`` in order of rarity, and its ``fingerprint``."""
     entries = groups.select("group", "size", F.explode("items").alias("item"))
     rarity = entries.groupBy("item").agg(F.count("*").alias("holders"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "item", F.xxhash64("item").alias("token"))))
-    weighed = spread(entries.join(rarity, "item"), "group")
-    fingerprint = F.expr("bit_xor(shiftleft(1L, pmod(hash(item), 64)))").alias("fingerprint")
-    ordered = weighed.groupBy("group", "size").agg(rarest_first["token"].alias("tokens"), fingerprint)
+    ordered = F.sort_array(F.collect_list(F.struct("holders", "item", F.xxhash64("item").alias("token"))))
+    fingerprint = F.expr("bit_xor(shiftleft(1L, pmod(hash(item), 64)))")
+    sets = spread(entries.join(rarity, "item"), "group").groupBy("group", "size")
+    return sets.agg(ordered["token"].alias("tokens"), fingerprint.alias("fingerprint"))
+
+
+def _signatures(groups: DataFrame, min_shared: int, min_jaccard: Fraction, width: int) -> DataFrame:
+    """Each ``signer`` and ``signature``, and whether it also holds ``as_smaller`` set of a pair.
+
+    The smaller set must share more of its items, so a shorter prefix will do for it. That keeps a
+    crowd with a common core, but too many items of their own, from meeting at all.
+    """
+    least_overlap = F.greatest(_share_of_size(min_jaccard), F.lit(min_shared))
+    overlap_as_smaller = F.greatest(_share_of_size(2 * min_jaccard / (1 + min_jaccard)), F.lit(min_shared))
 
     # Both sets of a pair must use the same colours, so their overlap decides; a set signs for
     # each level that its overlaps can fall in.
-    share = F.expr(f"(size * {min_jaccard.numerator} + {min_jaccard.denominator - 1}) DIV {min_jaccard.denominator}")
-    least_overlap = F.greatest(share, F.lit(min_shared))
-    levelled = ordered.withColumn("level", F.explode(F.sequence(_level(least_overlap), _level(F.col("size")))))
+    levels = F.explode(F.sequence(_level(least_overlap), _level(F.col("size"))))
     colours = F.expr("shiftleft(1, level)")
-    overlap = F.greatest(least_overlap, F.when(F.col("level") > 0, colours * 2 ** (_ONE_COLOUR_BITS - 1)))
-    prefix = F.slice("tokens", 1, (F.col("size") - overlap + colours * (width - 1) + 1).cast("int"))
-
-    partial = levelled.withColumn("colour", F.explode(F.sequence(F.lit(0), colours - 1))).select(
-        F.struct("size", "group", "fingerprint").alias("signer"),
-        F.col("level").cast("bigint").alias("signature"),
-        F.filter(prefix, lambda token: F.pmod(token, colours) == F.col("colour")).alias("rest"),
+    level_start = F.when(F.col("level") > 0, colours * 2 ** (_ONE_COLOUR_BITS - 1))
+
+    def coloured_prefix(overlap: Column) -> Column:
+        length = F.col("size") - F.greatest(overlap, level_start) + colours * (width - 1) + 1
+        prefix = F.slice("tokens", 1, length.cast("int"))
+        return F.filter(prefix, lambda token: F.pmod(token, colours) == F.col("colour"))
+
+    partial = (
+        _rarest_first(groups)
+        .withColumn("level", levels)
+        .withColumn("colour", F.explode(F.sequence(F.lit(0), colours - 1)))
+        .withColumn("rest", coloured_prefix(least_overlap))
+        .select(
+            F.struct("size", "group", "fingerprint").alias("signer"),
+            (F.array_size("rest") - F.array_size(coloured_prefix(overlap_as_smaller))).alias("tail"),
+            F.col("level").cast("bigint").alias("signature"),
+            "rest",
+        )
     )
     for _ in range(width):
         partial = partial.select("*", F.posexplode("rest").alias("index", "token")).selectExpr(
-            "signer", "xxhash64(signature, token) AS signature", "slice(rest, index + 2, size(rest)) AS rest"
+            "signer", "tail", "xxhash64(signature, token) AS signature", "slice(rest, index + 2, size(rest)) AS rest"
         )
-    return partial.drop("rest")
+    return partial.selectExpr("signer", "signature", "size(rest) >= tail AS as_smaller")
 
 
 def _candidates(signatures: DataFrame, min_jaccard: Fraction) -> DataFrame:
     """Groups with a common signature that may be similar. A popular signature is split into lanes."""
     signatures = materialize(signatures)
-    usage = signatures.groupBy("signature").agg(F.count("*").alias("signers")).where("signers > 1")
-    common = materialize(signatures.join(usage.select("signature", _lanes("signers").alias("lanes")), "signature"))
-    smaller = common.select("signature", F.col("signer").alias("smaller"), _lane_of("signer").alias("lane"))
-    larger = common.select("signature", F.col("signer").alias("larger"), _every_lane().alias("lane"))
+    usage = signatures.groupBy("signature").agg(F.count("*").alias("signers"), F.max("as_smaller").alias("usable"))
+    useful = usage.where("signers > 1 AND usable").select("signature", _lanes("signers").alias("lanes"))
+    common = materialize(signatures.join(useful, "signature"))
+    larger = common.withColumn("lane", _lane_of("signer")).selectExpr("signature", "lane", "signer AS larger")
+    smaller = common.where("as_smaller").withColumn("lane", _every_lane())
+    smaller = smaller.selectExpr("signature", "lane", "signer AS smaller")
     met = spread(smaller, "signature", "lane").join(spread(larger, "signature", "lane"), ["signature", "lane"])
 
     sizes = F.expr("smaller.size + larger.size")
@@ -127,6 +149,11 @@ def _candidates(signatures: DataFrame, min_jaccard: Fraction) -> DataFrame:
     return plausible.selectExpr("smaller.group AS left", "larger.group AS right").distinct()
 
 
+def _share_of_size(share: Fraction) -> Column:
+    """That share of a set's size, rounded up in whole numbers."""
+    return F.expr(f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}")
+
+
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
     return part * share.denominator >= whole * share.numerator
 
