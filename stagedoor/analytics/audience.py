@@ -50,22 +50,20 @@ def signup_funnel(users: DataFrame, attendance: DataFrame, reviews: DataFrame) -
     )
 
 
-def event_segmentation(events: DataFrame) -> DataFrame:
-    """Deduplicated events and their different fans by event name and era, with 'all' for each subtotal.
+def event_segmentation(spans: DataFrame) -> DataFrame:
+    """From ``event_spans``, the events and different fans by event name and era, with 'all' for each subtotal.
 
-    Events are reduced to one row per fan and cell first, so only those rows are multiplied for the subtotals.
+    Spans are reduced to one row per fan and cell first, so only those rows are multiplied for the subtotals.
     """
-    span = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
-    per_fan = (
-        events.where(non_empty(FAN) & F.col("time").isNotNull())
-        .groupBy(FAN, "event", "era")
-        .agg(F.count("*").alias("events"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
-    )
+    events = F.sum("events").alias("events")
+    ends = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
+    valid = spans.where(non_empty(FAN) & F.col("first_time").isNotNull())
+    per_fan = valid.groupBy(FAN, "event", "era").agg(events, *ends)
     for name in ("event", "era"):
         per_fan = per_fan.withColumn(name, F.explode(F.array(name, F.lit(ALL))))
-    grand_total = small_table(events.sparkSession, [(ALL, ALL, 0)], "event string, era string, events bigint")
+    grand_total = small_table(spans.sparkSession, [(ALL, ALL, 0)], "event string, era string, events bigint")
     cells = stack([per_fan, grand_total]).groupBy("event", "era")
-    return cells.agg(F.sum("events").alias("events"), F.count_distinct(FAN).alias("fans"), *span)
+    return cells.agg(events, F.count_distinct(FAN).alias("fans"), *ends)
 
 
 def rolling_active_fans(attendance: DataFrame, days: int = 365) -> DataFrame:

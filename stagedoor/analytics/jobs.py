@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagedoor.analytics import audience, estimates, fans, network, shows, songs
 from stagedoor.models.events import EVENT_FEEDS
-from stagedoor.models.identity import distinct_events
+from stagedoor.models.identity import event_spans
 from stagedoor.models.jobs import performance_profiles, song_profiles
 from stagedoor.sources.tables import raw_table, typed_feed, typed_feeds
 from stagedoor.storage.scratch import saved, scratch_folder
@@ -64,7 +64,7 @@ def signup_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and different fans by event name and era, with all subtotals."""
-    return audience.event_segmentation(distinct_events(*typed_feeds(spark, data_dir, *EVENT_FEEDS), ["era"]))
+    return audience.event_segmentation(event_spans(*typed_feeds(spark, data_dir, *EVENT_FEEDS)))
 
 
 def rolling_active_fans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,6 @@
 """Models learned from the feeds, to enrich profiles and events with segments, scores and suggestions."""
 
 SEED = 7
+
+# Tasks finish in any order, which changes the last bits of a fit. Rounding makes reruns agree exactly.
+STABLE_DECIMALS = 5

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagedoor.functions.times import year_of
-from stagedoor.learning import SEED
+from stagedoor.learning import SEED, STABLE_DECIMALS
 from stagedoor.models.visits import FAN, fan_dates
 from stagedoor.operators.ordering import with_total_before
 from stagedoor.session import side_by_side
@@ -58,8 +58,9 @@ def return_prediction(attendance: DataFrame, as_of: date = date(2021, 1, 1), yea
     fans, returners = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < returners < fans:
         model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
-        terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
-        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+        weights = model.coefficients.toArray().round(STABLE_DECIMALS).tolist()
+        terms = (F.col("features")[index] * weight for index, weight in enumerate(weights))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, STABLE_DECIMALS)))))
     else:
         # With one outcome or none there is only a base rate to learn.
         probability = F.lit((returners + 1) / (fans + 2))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagedoor.functions.text import words
+from stagedoor.learning import STABLE_DECIMALS
 from stagedoor.operators.sizing import use_all_cores
 from stagedoor.operators.survivors import last_per_key
 from stagedoor.storage.scratch import materialize
@@ -43,4 +44,5 @@ def predict_ratings(reviews: DataFrame, trained_before: date = date(2022, 1, 1))
     penalty = _RIDGE_PENALTY / training.count()
     regression = LinearRegression(labelCol="rating", predictionCol="predicted", regParam=penalty, standardization=False)
     model = regression.fit(with_features(training))
-    return model.transform(with_features(scored)).select("review_id", "rating", "predicted")
+    predicted = F.round("predicted", STABLE_DECIMALS).alias("predicted")
+    return model.transform(with_features(scored)).select("review_id", "rating", predicted)

@@ -81,6 +81,8 @@ def _best_in_tile(fans: pd.DataFrame, model: pd.DataFrame, *, limit: int) -> pd.
     """Each fan's best unvisited candidates among those of one tile."""
     if fans.empty or model.empty:
         return pd.DataFrame()
+    # A fixed order of summing gives the same scores in every run.
+    fans, model = fans.sort_values(FAN), model.sort_values("item")
     sources, candidates = pd.Index(model["item"]), pd.Index(np.unique(np.concatenate(model["other"].to_list())))
     affinity = np.zeros((len(sources), len(candidates)), np.float32)
     for row, others, values in zip(affinity, model["other"], model["affinity"]):

@@ -58,6 +58,23 @@ class SongFanOut:
         songs = repeat_rows(self._with_copies(versions), "copy", "copies").join(broadcast_if_small(tracks), "showdate")
         return _as_events(songs, F.expr("before * copies + copy"))
 
+    def spans_of_only_versions(self, versions: DataFrame) -> DataFrame:
+        """What ``of_only_versions`` would give, as the number of ``events`` from a first to a last time."""
+        nights = self._tracks.groupBy("showdate", "era").agg(F.count("*").alias("tracks"))
+        events = F.expr("copies * tracks")
+        return (
+            self._with_copies(versions)
+            .join(broadcast_if_small(nights), "showdate")
+            .select(
+                F.lit(HEARD).alias("event"),
+                F.col("uid").alias("distinct_id"),
+                "era",
+                events.alias("events"),
+                song_time("showdate", F.lit(1)).alias("first_time"),
+                song_time("showdate", events).alias("last_time"),
+            )
+        )
+
     def of_any_versions(self, versions: DataFrame) -> DataFrame:
         """For all versions of their fans and shows, if one task can sort the songs of each."""
         songs = self._with_copies(versions).join(broadcast_if_small(self._tracks), "showdate")

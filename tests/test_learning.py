@@ -93,7 +93,7 @@ def test_returning_fans_are_ranked_first_without_looking_ahead(spark, data_dir):
         if days[0].year < 2021 and any(2021 <= day.year <= 2024 for day in days)
     }
     blind = fans.return_prediction(attendance.where("showdate < '2021-01-01'"))
-    assert dict(rows_of(blind, "distinct_id", "probability")) == pytest.approx(found["probability"].to_dict(), abs=1e-9)
+    assert dict(rows_of(blind, "distinct_id", "probability")) == found["probability"].to_dict()
 
 
 def test_the_text_predicts_ratings_better_than_any_constant(spark, data_dir):
