@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stagedoor.operators.combine import join_matching_nulls
 from stagedoor.storage.scratch import materialize
 
-SMALL_INPUT_SETTING = "stagedoor.smallInputBytes"
-LARGE_GROUP_SETTING = "stagedoor.largeGroupRows"
+SMALL_INPUT_SETTING = "spark.stagedoor.smallInputBytes"
+LARGE_GROUP_SETTING = "spark.stagedoor.largeGroupRows"
 _DEFAULTS = {SMALL_INPUT_SETTING: 8 * 1024 * 1024, LARGE_GROUP_SETTING: 300_000}
 
 # How many rows a group right at the limit is expected to have in the probe.
