@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +21,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of steps, however long the chains (Kiveris et al., SoCC 2014).
     """
     links = edges.toDF("node", "component").where("node != component")
-    links = materialize(links.mapInPandas(_merge_locally, links.schema))
+    links = materialize(links.mapInArrow(_merge_locally, links.schema))
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links.union(links.select("component", "component").distinct())
 
 
+def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Within one task, replace edges between integers by one from each node to the smallest that it is connected to."""
+    nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
+    root = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    leaves = root != np.arange(len(nodes))
+    return nodes[leaves], nodes[root[leaves]]
+
+
 def follow_links(links: DataFrame) -> DataFrame:
     """Where each ``node`` ends up by following ``next`` (another node, or null), and in how many ``hops``.
 
@@ -98,21 +113,12 @@ def _damped(received: Column, damping: float) -> Column:
     return 1 - damping + damping * received
 
 
-def _merge_locally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of edges by stars that connect the same nodes."""
-    for frame in frames:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for ends in frame.itertuples(index=False):
-            low, high = sorted(map(root, ends))
-            parent[high] = low
-        yield pd.DataFrame([(node, root(node)) for node in parent if root(node) != node], columns=frame.columns)
+    for batch in batches:
+        nodes = pa.concat_arrays(batch.columns).unique().sort()
+        stars = local_stars(*(pc.index_in(ends, nodes).to_numpy() for ends in batch.columns))
+        yield pa.record_batch([nodes.take(ends) for ends in stars], schema=batch.schema)
 
 
 def _are_stars(links: DataFrame) -> bool:
