@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from stagedoor.llm.arrays import lists, numbers, runs, whole
 from stagedoor.llm.corpus import column
+from stagedoor.storage.scratch import materialize
 
 BLOCK_BYTES = 6 << 20
 # What a row costs in memory beside its text.
@@ -32,7 +33,7 @@ def parcel_schema(**contents: str) -> str:
 
 def pack(recipients: np.ndarray, sender: int, **contents: np.ndarray | pa.Array) -> pa.Table:
     """One parcel for each recipient, with its values in their present order."""
-    order = np.argsort(recipients.astype(np.min_scalar_type(recipients.max(initial=0))), kind="stable")
+    order = _by_recipient(recipients)
     recipients = recipients[order].astype(np.int64)
     starts, _ = runs(recipients)
     offsets = np.append(starts, len(order))
@@ -50,6 +51,23 @@ def senders(parcels: pa.Table, name: str) -> np.ndarray:
     return np.repeat(numbers(parcels["sender"]), numbers(pc.list_value_length(parcels[name]).fill_null(0)))
 
 
+def in_order_asked(recipients: np.ndarray, replies: np.ndarray) -> np.ndarray:
+    """Line up one reply for each value that went to these recipients, given the replies ordered by their sender."""
+    lined_up = np.empty_like(replies)
+    lined_up[_by_recipient(recipients)] = replies
+    return lined_up
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Store the outcome of one phase of a long job, and free the shuffle files that led to it.
+
+    Spark removes those when the JVM collects their plan, which it may otherwise not do for half an hour.
+    """
+    stored = materialize(rows)
+    rows.sparkSession._jvm.System.gc()
+    return stored
+
+
 def answer(parcels: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``work`` to each recipient's number and parcels."""
     return parcels.groupBy("recipient").applyInArrow(lambda key, received: work(key[0].as_py(), received), schema)
@@ -68,10 +86,11 @@ class Blocks:
     names: Mapping[str, str]
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        size = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES)).first()[0]
+    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES, text: str = "text") -> Blocks:
+        """Blocks of about so many bytes of the named column, which tasks then see as ``text``."""
+        size = docs.select(F.sum(F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + _ROW_BYTES)).first()[0]
         count = max(-(-(size or 0) // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        names = {name: name if name in ("doc_id", "text") else f"_{at}" for at, name in enumerate(docs.columns)}
+        names = {name: f"_{at}" for at, name in enumerate(docs.columns)} | {"doc_id": "doc_id", text: "text"}
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
         return cls(docs.toDF(*names.values()).withColumn("block", block), count, names)
 
@@ -106,6 +125,10 @@ class Blocks:
         return self.rows.toDF(*self.rows.columns).groupBy("block")
 
 
+def _by_recipient(recipients: np.ndarray) -> np.ndarray:
+    return np.argsort(recipients.astype(np.min_scalar_type(recipients.max(initial=0))), kind="stable")
+
+
 def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 

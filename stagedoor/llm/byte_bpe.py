@@ -11,6 +11,7 @@ import base64
 import heapq
 import os
 from collections.abc import Sequence
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -19,10 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stagedoor.llm.arrays import GOLDEN, byte_strings, factorize, lists, numbers, offsets_of, portions, ranges
-from stagedoor.llm.texts import Bytes, by_slices
+from stagedoor.llm.texts import Bytes, broadcast_udf, by_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -170,9 +170,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Every row
     is encoded on its own, whatever its id. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    encode = F.arrow_udf(lambda texts: by_slices(texts, shared.value.encode, _BATCH_BYTES), "array<int>")
-    return docs.withColumn("token_ids", encode("text"))
+    encode = partial(by_slices, work=vocabulary.encode, limit=_BATCH_BYTES)
+    return docs.withColumn("token_ids", broadcast_udf(docs.sparkSession, encode, "array<int>")("text"))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -180,10 +179,9 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null list or a null id gives no bytes. An id that the vocabulary lacks is an error.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(token_ids: pa.Array) -> pa.Array:
         parts = portions(numbers(token_ids.value_lengths().fill_null(0)), _BATCH_BYTES)
-        return pa.concat_arrays([shared.value.decode(token_ids[part]) for part in parts])
+        return pa.concat_arrays([vocabulary.decode(token_ids[part]) for part in parts])
 
-    return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
+    return rows.withColumn("decoded", broadcast_udf(rows.sparkSession, decode, "binary")("token_ids"))

@@ -40,3 +40,16 @@ def column(name: str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once even where the body reads it for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def row_key(*contents: Column | str) -> Column:
+    """A join key that only rows with equal ids and contents share, even where ids repeat or are missing."""
+    return F.struct(F.col("doc_id"), F.xxhash64(*contents).alias("content"))
+
+
+def with_matched(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
+    """Add the columns of ``results`` by its ``key``, in place of any of the same names; null where it has no row."""
+    added = [name for name in results.columns if name != "key"]
+    kept = [column(name) for name in rows.columns if name.lower() not in added]
+    packed = rows.select(key.alias("key"), F.struct(*kept).alias("row"))
+    return packed.join(results, "key", "left").select("row.*", *added)

@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagedoor.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
-from stagedoor.llm.corpus import corpus_table, words_of
+from stagedoor.llm.chat_format import format_conversations
+from stagedoor.llm.corpus import corpus_table, in_fold, words_of
+from stagedoor.llm.decontamination import benchmark_matches
+from stagedoor.llm.lm_scoring import TrigramModel
+from stagedoor.llm.quality_classifier import QualityModel
+from stagedoor.llm.quality_rules import apply_quality_rules
 from stagedoor.llm.simhash_dedup import near_duplicate_groups
 from stagedoor.llm.substring_dedup import remove_repeated_passages
 from stagedoor.llm.suffix_dedup import remove_repeated_bytes
+from stagedoor.llm.toxicity import ToxicityModel
+from stagedoor.llm.word_ids import WordIds
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +50,64 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the one that it comes closest to."""
+    docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    closest = F.array_max(F.transform("matches", lambda match: F.struct(match["similarity"], match["item_id"])))
+    found = benchmark_matches(docs, benchmark).withColumn("closest", closest.cast("struct<value: double, id: bigint>"))
+    return found.selectExpr(
+        "doc_id", "contaminated", "bigint(size(matches)) n_items", "closest.id item_id", "closest.value similarity"
+    )
+
+
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation that is not a snapshot of a longer one, as training text with the assistant's spans."""
+    return format_conversations(corpus_table(spark, data_dir, "conversations"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text figures, the boilerplate of its source that it loses, and whether it is kept."""
+    judged = apply_quality_rules(corpus_table(spark, data_dir, "documents"), host="source")
+    figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    lines = F.size("removed_lines").cast("bigint").alias("n_removed_lines")
+    return judged.select("doc_id", *figures, "base_failed", "kept", lines, "n_removed_words")
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of four fifths of the corpus."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text", in_fold(1, 5).alias("held_out"))
+    vocabulary = WordIds.fit(docs.where("NOT held_out"))
+    encoded = vocabulary.encode(docs)
+    scored = TrigramModel.fit(encoded.where("NOT held_out"), vocabulary.frequencies).score(encoded)
+    trained_on = F.lit(vocabulary.frequencies.tokens).cast("bigint").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", trained_on, "base_score", "score")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned from the labels of two thirds of the corpus."""
+    return _classified(spark, data_dir, QualityModel, held_out=in_fold(1, 3), threshold=0.5)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from the labels of three quarters of the corpus."""
+    return _classified(spark, data_dir, ToxicityModel, held_out=in_fold(2, 4), threshold=0.3)
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near copies, linked at up to three differing bits."""
     groups = near_duplicate_groups(corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _classified(
+    spark: SparkSession, data_dir: str, kind: type[QualityModel | ToxicityModel], held_out: Column, threshold: float
+) -> DataFrame:
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = kind.fit(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def _id_digests(token_ids: pa.Array) -> pa.Array:
     """The SHA-256 of each list of ids as little-endian 32-bit integers."""
     ids = token_ids.values.to_numpy().astype("<i4", copy=False)

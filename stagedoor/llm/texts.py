@@ -8,6 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from stagedoor.llm.arrays import GOLDEN, byte_strings, cut, mix, numbers, offsets_of, portions, ranges, whole
 
@@ -27,6 +30,17 @@ def by_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array], limit: int
     return pa.concat_arrays([work(texts[part]) for part in text_slices(texts, limit)])
 
 
+def broadcast_udf(spark: SparkSession, work: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
+    """An Arrow UDF whose function, with the model that it holds, goes to each executor once and not with every task."""
+    # Pickled here by value, so that executors need no copy of this package.
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(work))
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(cloudpickle.loads(shared.value), batches)
+
+    return F.arrow_udf(apply, result)
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return (data == SPACE) | ((data >= ord("\t")) & (data <= ord("\r")))
 
