@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from stagedoor.llm.arrays import GOLDEN, byte_strings, factorize, lists, numbers, offsets_of, portions, ranges
-from stagedoor.llm.texts import Bytes, broadcast_udf, by_slices
+from stagedoor.llm.texts import SPACE, Bytes, broadcast_udf, by_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -30,15 +30,14 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # A row costs the square of its width. Longer pieces make the same merges in the same order with a heap.
 WIDEST_ROW = 2048
 _NO_MERGE = np.iinfo(np.int32).max
-_BATCH_BYTES = 1 << 20
+_BATCH_BYTES = 1 << 21
 
 
 class Vocabulary:
     """Tokens by rank, and an open-addressing table from each pair of tokens to the token that they make."""
 
-    def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, tokens: Sequence[bytes]) -> None:
         ranks = {token: rank for rank, token in enumerate(tokens)}
-        self._pattern = regex.compile(pattern)
         self._tokens = pa.array(tokens, pa.large_binary())
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         merges = {
@@ -56,22 +55,27 @@ class Vocabulary:
             self._pairs[slot], self._merged[slot] = pair, rank
 
     @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def load(cls, path: str | None = None) -> Vocabulary:
         """Read lines of a base64 token and its rank; by default ``RANK_FILE`` in the folder ``TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], RANK_FILE)
         entries = (line.split() for line in file.read_bytes().splitlines() if line)
         tokens = {int(rank): base64.b64decode(token) for token, rank in entries}
-        return cls([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], pattern)
+        return cls([tokens.get(rank, b"") for rank in range(max(tokens) + 1)])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The token ids of each text."""
-        decoded = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
-        split = [self._pattern.findall(text) for text in decoded]
+        """The token ids of each text. Equal phrases are split once, and equal pieces are merged once."""
+        phrases, text_offsets = _phrases(texts)
+        phrases, phrase_of = factorize(phrases)
+        pieces_in = regex.compile(SPLIT_PATTERN).findall
+        split = [pieces_in(phrase.decode(errors="replace")) for phrase in phrases.to_numpy(zero_copy_only=False)]
         pieces, piece_of = factorize(pa.array(list(chain.from_iterable(split)), pa.large_string()))
+
         ids, starts, counts = self._encode_pieces(pieces.cast(pa.large_binary()))
-        starts, counts = starts[piece_of], counts[piece_of]
-        offsets = offsets_of(counts)[offsets_of(np.fromiter(map(len, split), np.int64))]
-        return lists(offsets, ids[ranges(starts, counts)])
+        phrase_offsets = offsets_of(np.fromiter(map(len, split), np.int64))
+        for parts, part_offsets in ((piece_of, phrase_offsets), (phrase_of, text_offsets)):
+            ids, offsets = ids[ranges(starts[parts], counts[parts])], offsets_of(counts[parts])[part_offsets]
+            starts, counts = offsets[:-1], np.diff(offsets)
+        return lists(offsets, ids)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
@@ -164,6 +168,19 @@ class Vocabulary:
         return self._merged[slots]
 
 
+def _phrases(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before every space that follows a printable ASCII character, and each text's offset among the cuts.
+
+    No match of the split pattern crosses such a place or looks across it.
+    """
+    raw = Bytes.of(texts)
+    cuts = np.zeros(len(raw.data) + 1, bool)
+    cuts[1:-1] = (raw.data[1:] == SPACE) & (raw.data[:-1] > SPACE) & (raw.data[:-1] <= ord("~"))
+    cuts[raw.offsets] = True
+    bounds = np.flatnonzero(cuts)
+    return byte_strings(bounds, raw.data), np.searchsorted(bounds, raw.offsets)
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``. There are no special tokens.
 
