@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagedoor.functions import quoted
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -34,12 +34,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once even where the body reads it for each element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.col(quoted(name))
 
 
 def row_key(*contents: Column | str) -> Column:

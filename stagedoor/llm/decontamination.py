@@ -20,7 +20,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.llm.corpus import column, let, row_key, with_matched
+from stagedoor.functions import once
+from stagedoor.llm.corpus import column, row_key, with_matched
+from stagedoor.operators.combine import stack
 from stagedoor.operators.sizing import broadcast_if_small
 from stagedoor.storage.scratch import materialize
 
@@ -32,6 +34,8 @@ _TERM = r"[\p{L}\p{M}\p{N}]+"
 _EACH_NIBBLE, _EACH_BYTE = 0x1111111111111111, 0x0101010101010101
 # More words than this would carry a four-bit counter into the sign bit.
 _TILE_WORDS = 7
+# With more sizes in one pass, the generated method gets too large for the JVM to compile.
+_SIZES_PER_PASS = 5
 _REPEAT_DIGITS = 10
 
 
@@ -67,12 +71,14 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     hashed = texts.select("key", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
     # An inner explode would make Spark hash every text a second time, just to drop the empty ones early.
     starts = hashed.select("key", "hashes", F.posexplode_outer("hashes").alias("at", "hash"))
-    names = [f"window_{size}" for size in sizes]
-    prints = starts.selectExpr(
-        "key", "at", "size(hashes) - at AS room", *(f"{_simhash(size, sizes)} AS window_{size}" for size in sizes)
-    )
-    each = prints.select("key", "at", "room", F.posexplode(F.array(*names)).alias("step", "fingerprint"))
-    return each.withColumn("size", F.lit(list(sizes))[F.col("step")]).where("size <= room").drop("step", "room")
+
+    def of_sizes(some: list[int]) -> DataFrame:
+        windows = (f"{_simhash(size, some)} AS window_{size}" for size in some)
+        prints = starts.selectExpr("key", "at", "size(hashes) - at AS room", *windows)
+        each = prints.select("key", "at", "room", F.posexplode(F.array(*prints.columns[3:])).alias("step", "fingerprint"))
+        return each.withColumn("size", F.lit(some)[F.col("step")]).where("size <= room").drop("step", "room")
+
+    return stack(of_sizes(list(sizes[at : at + _SIZES_PER_PASS])) for at in range(0, len(sizes), _SIZES_PER_PASS))
 
 
 def near_fingerprints(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
@@ -95,7 +101,7 @@ def weighted_similarity(left: Column, right: Column, shingle_words: int) -> Colu
     def weight(shingles: Column) -> Column:
         return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + F.length(shingle) - _REPEAT_DIGITS)
 
-    return let(
+    return once(
         F.array(_numbered_shingles(left, shingle_words), _numbered_shingles(right, shingle_words)),
         lambda both: F.try_divide(weight(F.array_intersect(both[0], both[1])), weight(F.array_union(both[0], both[1]))),
     )
@@ -175,4 +181,4 @@ def _numbered_shingles(words: Column, shingle_words: int) -> Column:
         earlier = F.when(F.get(ordered, at - 1) == shingle, at + 1 - F.array_position(ordered, shingle)).otherwise(0)
         return F.concat(F.lpad(earlier.cast("string"), _REPEAT_DIGITS, " "), shingle)
 
-    return let(shingles, lambda ordered: F.transform(ordered, lambda shingle, at: numbered(ordered, shingle, at)))
+    return once(shingles, lambda ordered: F.transform(ordered, lambda shingle, at: numbered(ordered, shingle, at)))

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.llm.corpus import WORD, column, let, row_key, with_matched, words_of
+from stagedoor.functions import once
+from stagedoor.llm.corpus import WORD, column, row_key, with_matched, words_of
 from stagedoor.operators.sizing import broadcast_if_small
 from stagedoor.storage.scratch import materialize
 
@@ -39,12 +40,12 @@ def with_text_figures(docs: DataFrame) -> DataFrame:
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+            "n_dup_lines": once(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": _repeated_words(words),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in values.items()))
 
-    measured = docs.withColumn("n_words", let(words_of(text), figures))
+    measured = docs.withColumn("n_words", once(words_of(text), figures))
     names = measured.schema["n_words"].dataType.names
     return measured.withColumns({name: F.col("n_words")[name] for name in names})
 
@@ -73,7 +74,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits =
             "base_failed": failed,
             "removed_lines": numbers,
             "n_removed_words": lost,
-            "kept_text": let(F.split("text", "\n"), lambda lines: _without_lines(lines, numbers)),
+            "kept_text": once(F.split("text", "\n"), lambda lines: _without_lines(lines, numbers)),
             "kept": ~failed & ~depleted,
         }
     )
@@ -113,5 +114,5 @@ def _repeated_words(words: Column) -> Column:
         )
 
     runs = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WORDS), run_at))
-    covered = F.transform(let(runs, repeated), lambda run: F.sequence(run["at"], run["at"] + _REPEAT_WORDS - 1))
+    covered = F.transform(once(runs, repeated), lambda run: F.sequence(run["at"], run["at"] + _REPEAT_WORDS - 1))
     return F.when(F.size(words) > _REPEAT_WORDS, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
