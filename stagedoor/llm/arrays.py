@@ -107,6 +107,12 @@ def numbers(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole(values).to_numpy(zero_copy_only=False)
 
 
+def for_spark(values: np.ndarray | pa.Array) -> pa.Array:
+    """As the Arrow type that Spark expects."""
+    values = pa.array(values) if isinstance(values, np.ndarray) else values
+    return values.cast(pa.binary()) if values.type == pa.large_binary() else values
+
+
 def factorize(values: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The different values in order of first appearance, and each row's position among them."""
     encoded = whole(values).dictionary_encode()

@@ -1,8 +1,7 @@
-"""Documents dealt into blocks of a bounded size, and the parcels that tasks address to each other.
+"""Documents dealt into blocks of a bounded size, which can send and receive parcels.
 
 An operator that needs corpus-wide facts about billions of small keys first reduces them within
-each block, so a key that a third of all documents hold still travels once per block. All values
-that one task has for one recipient are shuffled as a single row of arrays: a parcel.
+each block, so a key that a third of all documents hold still travels only once for each block.
 """
 
 from __future__ import annotations
@@ -10,67 +9,31 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stagedoor.llm.arrays import lists, numbers, runs, whole
+from stagedoor.llm.arrays import for_spark
 from stagedoor.llm.corpus import column
 from stagedoor.storage.scratch import materialize
 
 BLOCK_BYTES = 6 << 20
 # What a row costs in memory beside its text.
 _ROW_BYTES = 64
-
-
-def parcel_schema(**contents: str) -> str:
-    """The schema of parcels that hold arrays of these names and element types."""
-    return ", ".join(["recipient bigint, sender bigint", *(f"{name} array<{kind}>" for name, kind in contents.items())])
-
-
-def pack(recipients: np.ndarray, sender: int, **contents: np.ndarray | pa.Array) -> pa.Table:
-    """One parcel for each recipient, with its values in their present order."""
-    order = _by_recipient(recipients)
-    recipients = recipients[order].astype(np.int64)
-    starts, _ = runs(recipients)
-    offsets = np.append(starts, len(order))
-    arrays = {name: lists(offsets, _narrow(values.take(order))) for name, values in contents.items()}
-    return pa.table({"recipient": recipients[starts], "sender": np.full(len(starts), sender, np.int64), **arrays})
-
-
-def unpack(parcels: pa.Table, name: str) -> pa.Array:
-    """The values of this name from all parcels, end to end."""
-    return whole(pc.list_flatten(parcels[name]))
-
-
-def senders(parcels: pa.Table, name: str) -> np.ndarray:
-    """Who sent each of the values that ``unpack`` returns."""
-    return np.repeat(numbers(parcels["sender"]), numbers(pc.list_value_length(parcels[name]).fill_null(0)))
-
-
-def in_order_asked(recipients: np.ndarray, replies: np.ndarray) -> np.ndarray:
-    """Line up one reply for each value that went to these recipients, given the replies ordered by their sender."""
-    lined_up = np.empty_like(replies)
-    lined_up[_by_recipient(recipients)] = replies
-    return lined_up
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Store the outcome of one phase of a long job, and free the shuffle files that led to it.
-
-    Spark removes those when the JVM collects their plan, which it may otherwise not do for half an hour.
-    """
-    stored = materialize(rows)
-    rows.sparkSession._jvm.System.gc()
-    return stored
-
-
-def answer(parcels: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``work`` to each recipient's number and parcels."""
-    return parcels.groupBy("recipient").applyInArrow(lambda key, received: work(key[0].as_py(), received), schema)
+    """Store the outcome of one phase of a long job, and have Spark free the shuffle files that led to it."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        if before != "true":
+            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 @dataclass(frozen=True)
@@ -112,7 +75,7 @@ class Blocks:
 
         def extended(_: int, rows: pa.Table, received: pa.Table) -> pa.Table:
             for name, values in work(rows, received).items():
-                rows = rows.append_column(name, _narrow(values))
+                rows = rows.append_column(name, for_spark(values))
             return rows
 
         added = StructType.fromDDL(schema)
@@ -125,15 +88,5 @@ class Blocks:
         return self.rows.toDF(*self.rows.columns).groupBy("block")
 
 
-def _by_recipient(recipients: np.ndarray) -> np.ndarray:
-    return np.argsort(recipients.astype(np.min_scalar_type(recipients.max(initial=0))), kind="stable")
-
-
 def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-
-
-def _narrow(values: np.ndarray | pa.Array) -> pa.Array:
-    """As the Arrow type that Spark expects."""
-    values = pa.array(values) if isinstance(values, np.ndarray) else values
-    return values.cast(pa.binary()) if values.type == pa.large_binary() else values

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from stagedoor.llm import arrays
 from stagedoor.llm.arrays import byte_strings, changes, numbers, offsets_of, owners, portions, ranges, runs, sums
-from stagedoor.llm.blocks import Blocks, answer, in_order_asked, pack, parcel_schema, senders, settle, unpack
+from stagedoor.llm.blocks import Blocks, settle
 from stagedoor.llm.ngram_trie import NgramTrie
+from stagedoor.llm.parcels import answer, in_order_asked, pack, parcel_schema, senders, unpack
 from stagedoor.llm.texts import Bytes, text_slices
 from stagedoor.llm.varints import from_varints, to_varints
 from stagedoor.llm.word_ids import END, UNKNOWN, Frequencies

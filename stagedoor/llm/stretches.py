@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame
 
 from stagedoor.llm import arrays
 from stagedoor.llm.arrays import factorize, group_minimum, mix, numbers, offsets_of, owners, ranges, runs
-from stagedoor.llm.blocks import Blocks, answer, pack, parcel_schema, senders, unpack
+from stagedoor.llm.blocks import Blocks, settle
+from stagedoor.llm.parcels import answer, pack, parcel_schema, senders, unpack
 from stagedoor.llm.texts import Bytes, Words, text_slices
 
+# Shorter grams recur by chance; longer ones make shorter stretches, which overlap more.
+GRAM_SHARE = 0.56
 # An anchor is crowded once its stretches show more than this many of the 256 possible one-byte tags.
-CROWDED_TAGS = 24
+CROWDED_TAGS = 48
 # A row without an id counts as later than every row that has one.
 MISSING_ID = np.iinfo(np.int64).max
 SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -59,7 +62,7 @@ class Windows:
     def census(self, blocks: Blocks) -> DataFrame:
         """Parcels that tell each block which of its anchors recur in the corpus, and which are crowded."""
         anchors = blocks.send(self._report_anchors, parcel_schema(anchor="int", tag="tinyint"))
-        return answer(anchors, _recurring_anchors, parcel_schema(anchor="int", crowded="boolean"))
+        return settle(answer(anchors, _recurring_anchors, parcel_schema(anchor="int", crowded="boolean")))
 
     def candidates(self, rows: pa.Table, census: pa.Table) -> tuple[pa.Table, pa.Table]:
         """A block's stretches that may hold a repeat: those to be sent, and their copies in its later documents.
@@ -109,7 +112,7 @@ class Windows:
 
     def _stretches(self, units: Bytes | Words) -> tuple[np.ndarray, ...]:
         """Each stretch's text number, start, end, key, and a hash of its content."""
-        gram = max(1, (self.length - 1) // 2)
+        gram = round(GRAM_SHARE * self.length)
         choices = self.length - gram + 1
         hashes = units.gram_hashes(gram)
         anchors = _sliding_minimum(hashes, choices)

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stagedoor.llm.arrays import factorize, group_minimum, merge_spans, numbers, portions, whole
-from stagedoor.llm.blocks import BLOCK_BYTES, Blocks, answer, pack, parcel_schema, senders, unpack
+from stagedoor.llm.blocks import BLOCK_BYTES, Blocks
+from stagedoor.llm.parcels import TEXTS, answer, pack_texts, parcel_schema, senders, unpack, unpack_texts
 from stagedoor.llm.stretches import SPANS, Windows, ordered_ids, spans_by_text
 from stagedoor.llm.texts import Bytes, Words
 
@@ -46,17 +47,17 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, block_byte
     proposals = blocks.receive(
         windows.census(blocks),
         partial(_propose, windows),
-        parcel_schema(text="binary", doc_id="bigint", last_id="bigint"),
+        parcel_schema(**TEXTS, doc_id="bigint", last_id="bigint"),
     )
-    passages = answer(proposals, partial(_confirm, windows), parcel_schema(text="binary", first_id="bigint"))
+    passages = answer(proposals, partial(_confirm, windows), parcel_schema(**TEXTS, first_id="bigint"))
     schema = f"n_words bigint, n_removed bigint, removed_spans {SPANS}, kept_text string"
     return blocks.annotate(passages, _remove_occurrences, schema)
 
 
 def _propose(windows: Windows, block: int, rows: pa.Table, census: pa.Table) -> pa.Table:
     stretches, _ = windows.candidates(rows, census)
-    contents = {name: whole(stretches[name]) for name in ("text", "doc_id", "last_id")}
-    return pack(windows.shard_of(numbers(stretches["key"])), block, **contents)
+    texts, doc_ids, last_ids = (whole(stretches[name]) for name in ("text", "doc_id", "last_id"))
+    return pack_texts(windows.shard_of(numbers(stretches["key"])), block, texts, doc_id=doc_ids, last_id=last_ids)
 
 
 def _confirm(windows: Windows, shard: int, proposals: pa.Table) -> pa.Table:
@@ -65,18 +66,18 @@ def _confirm(windows: Windows, shard: int, proposals: pa.Table) -> pa.Table:
     def number_phrases(words: Words, _: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return factorize(words.cut(starts, starts + windows.length))[1]
 
-    texts = unpack(proposals, "text")
+    texts = unpack_texts(proposals)
     doc_ids, last_ids = (numbers(unpack(proposals, name)) for name in ("doc_id", "last_id"))
     found = windows.passages(texts, doc_ids, last_ids, number_phrases)
     words = Words.of(texts)
     starts = words.offsets[found.stretch] + found.offset
-    blocks = senders(proposals, "text")[found.stretch]
-    return pack(blocks, shard, text=words.cut(starts, starts + found.length), first_id=found.first_id)
+    blocks = senders(proposals, "doc_id")[found.stretch]
+    return pack_texts(blocks, shard, words.cut(starts, starts + found.length), first_id=found.first_id)
 
 
 def _remove_occurrences(rows: pa.Table, confirmed: pa.Table) -> dict[str, pa.Array | np.ndarray]:
     words = Words.of(rows["text"])
-    passages, kinds = factorize(unpack(confirmed, "text"))
+    passages, kinds = factorize(unpack_texts(confirmed))
     first_ids = group_minimum(kinds, numbers(unpack(confirmed, "first_id")))
     found = [np.zeros((2, 0), np.int64), *_later_occurrences(words, ordered_ids(rows), Words.of(passages), first_ids)]
     starts, ends = merge_spans(*np.concatenate(found, axis=1), words.offsets)

@@ -14,15 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stagedoor.llm.arrays import merge_spans, numbers, offsets_of, portions, ranges, runs, whole
-from stagedoor.llm.blocks import BLOCK_BYTES, Blocks, answer, pack, parcel_schema, senders, unpack
+from stagedoor.llm.blocks import BLOCK_BYTES, Blocks
+from stagedoor.llm.parcels import TEXTS, answer, pack, pack_texts, parcel_schema, senders, unpack, unpack_texts
 from stagedoor.llm.stretches import SPANS, Windows, spans_by_text
 from stagedoor.llm.suffix_sort import suffix_arrays
 from stagedoor.llm.texts import Bytes
 
 # About this many bytes are suffix-sorted side by side.
-_SORT_BYTES = 1 << 17
+_SORT_BYTES = 1 << 19
 
-_STRETCHES = parcel_schema(text="binary", key="int", doc_id="bigint", start="int", copy_start="int", copy_end="int")
+_STRETCHES = parcel_schema(**TEXTS, key="int", doc_id="bigint", start="int", copy_start="int", copy_end="int")
 _REPEATS = parcel_schema(start="int", end="int")
 
 
@@ -48,10 +49,10 @@ def _send_stretches(windows: Windows, block: int, rows: pa.Table, census: pa.Tab
     """Send out a block's stretches. Their later copies within the block need no search, so only their spans travel."""
     stretches, copies = windows.candidates(rows, census)
     keys = numbers(stretches["key"])
-    searched = pack(
+    searched = pack_texts(
         windows.shard_of(keys),
         block,
-        text=whole(stretches["text"]),
+        whole(stretches["text"]),
         key=keys.astype(np.int32),
         doc_id=numbers(stretches["doc_id"]),
         start=numbers(stretches["start"]).astype(np.int32),
@@ -68,44 +69,45 @@ def _find_repeats(windows: Windows, shard: int, stretches: pa.Table) -> pa.Table
         numbers(unpack(stretches, name)) for name in ("key", "doc_id", "start", "copy_start", "copy_end")
     )
     found = windows.passages(
-        unpack(stretches, "text"),
+        unpack_texts(stretches),
         doc_ids,
         doc_ids,
-        lambda texts, received, starts: _rank_strings(texts, keys[received], starts, windows.length),
+        lambda texts, received, starts: _leading_suffixes(texts, keys[received], starts, windows.length),
     )
     starts = origins[found.stretch] + found.offset
     return pack(
-        np.concatenate([senders(stretches, "text")[found.stretch], senders(stretches, "copy_start")]),
+        np.concatenate([senders(stretches, "key")[found.stretch], senders(stretches, "copy_start")]),
         shard,
         start=np.concatenate([starts, copy_starts]).astype(np.int32),
         end=np.concatenate([starts + found.length, copy_ends]).astype(np.int32),
     )
 
 
-def _rank_strings(texts: Bytes, keys: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Number the strings of ``length`` bytes at these starts by their place in their key's suffix array."""
-    ranks = np.full(len(texts.data), -1)
-    if not len(starts):
-        return ranks
-    ranks[starts] = 0
-    strings = np.ndarray(len(texts.data) - length + 1, f"S{length}", texts.data, strides=(1,))
-
-    # Keys with about as much text are sorted together, so that they finish after about as many steps.
+def _leading_suffixes(texts: Bytes, keys: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For the string of ``length`` bytes at each start, the first suffix in its key's array that begins with it."""
     sizes = np.diff(texts.offsets)
-    _, key = np.unique(keys, return_inverse=True)
+    _, key, texts_of_key = np.unique(keys, return_inverse=True, return_counts=True)
+    # Keys with about as much text are sorted together, so that they finish after about as many steps.
     order = np.lexsort([key, np.bincount(key, sizes)[key]])
+    # Where all of a key's stretches are copies of one text, there is no other text to compare it with.
+    order = order[texts_of_key[key[order]] > 1]
+    if not len(order):
+        return starts
     first_text = offsets_of(runs(key[order])[1])
     bounds = offsets_of(sizes[order])[first_text]
 
+    strings = np.ndarray(len(texts.data) - length + 1, f"S{length}", texts.data, strides=(1,))
+    leader = np.full(len(texts.data), -1)
+    leader[starts] = starts
     for part in portions(np.diff(bounds), _SORT_BYTES):
         chosen = order[first_text[part.start] : first_text[part.stop]]
         positions = ranges(texts.offsets[chosen], sizes[chosen])
-        base = bounds[part.start]
-        suffixes = positions[suffix_arrays(texts.data[positions], bounds[part.start : part.stop + 1] - base)]
-        suffixes = suffixes[ranks[suffixes] >= 0]
-        prefixes = strings[suffixes]
-        ranks[suffixes] = base + offsets_of(prefixes[1:] != prefixes[:-1])
-    return ranks[starts]
+        own_bounds = bounds[part.start : part.stop + 1] - bounds[part.start]
+        suffixes = positions[suffix_arrays(texts.data[positions], own_bounds)]
+        suffixes = suffixes[leader[suffixes] >= 0]
+        first, count = runs(strings[suffixes])
+        leader[suffixes] = np.repeat(suffixes[first], count)
+    return leader[starts]
 
 
 def _remove_repeats(rows: pa.Table, repeats: pa.Table) -> dict[str, pa.Array | np.ndarray]:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagedoor.llm.arrays import factorize, numbers, whole
-from stagedoor.llm.blocks import BLOCK_BYTES, Blocks, in_order_asked, pack, parcel_schema, senders, settle, unpack
+from stagedoor.llm.blocks import BLOCK_BYTES, Blocks, settle
+from stagedoor.llm.parcels import in_order_asked, pack, parcel_schema, senders, unpack
 from stagedoor.llm.texts import Bytes, Words, lower_ascii, span_hashes, text_slices
 from stagedoor.llm.varints import to_varints
 from stagedoor.operators.ordering import with_total_before
