@@ -37,7 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     others = F.struct(*(column(name) for name in docs.columns if name != "text"))
     cut = remove_repeated_passages(docs.select("doc_id", "text", others.alias("row")), window_words=13)
     changed = F.col("n_removed") > 0
-    updated = {"text": F.col("kept_text"), "n_chars": F.when(changed, F.length("kept_text")).otherwise(F.col("row.n_chars"))}
+    length = F.when(changed, F.length("kept_text")).otherwise(F.col("row.n_chars"))
+    updated = {"text": F.col("kept_text"), "n_chars": length}
     remaining = cut.where(~changed | (F.col("n_removed") < F.col("n_words")))
     return remaining.select(*(updated.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
@@ -55,7 +56,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     vocabulary = Vocabulary.load()
     decoded = decode_tokens(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
     return decoded.selectExpr(
-        "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "decoded = binary(coalesce(text, '')) AS round_trip"
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "token_ids",
+        "decoded = binary(coalesce(text, '')) AS round_trip",
     )
 
 

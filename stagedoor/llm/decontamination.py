@@ -75,7 +75,8 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     def of_sizes(some: list[int]) -> DataFrame:
         windows = (f"{_simhash(size, some)} AS window_{size}" for size in some)
         prints = starts.selectExpr("key", "at", "size(hashes) - at AS room", *windows)
-        each = prints.select("key", "at", "room", F.posexplode(F.array(*prints.columns[3:])).alias("step", "fingerprint"))
+        ladder = F.posexplode(F.array(*prints.columns[3:])).alias("step", "fingerprint")
+        each = prints.select("key", "at", "room", ladder)
         return each.withColumn("size", F.lit(some)[F.col("step")]).where("size <= room").drop("step", "room")
 
     return stack(of_sizes(list(sizes[at : at + _SIZES_PER_PASS])) for at in range(0, len(sizes), _SIZES_PER_PASS))
@@ -126,7 +127,8 @@ def _verified(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
         "slice(words, greatest(start, 0) + 1, length + least(start, 0)) AS window",
     )
     compared = windows.join(broadcast_if_small(items.selectExpr("key AS item", "words")), "item")
-    scored = compared.withColumn("similarity", weighted_similarity(F.col("window"), F.col("words"), matching.shingle_words))
+    similarity = weighted_similarity(F.col("window"), F.col("words"), matching.shingle_words)
+    scored = compared.withColumn("similarity", similarity)
     best = scored.groupBy("key", "item.item_id").agg(
         F.max("similarity").alias("similarity"),
         F.expr("max_by(first_word, struct(similarity, -first_word))").alias("first_word"),

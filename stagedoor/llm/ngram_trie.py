@@ -110,7 +110,7 @@ class NgramTrie:
         return cls({name: np.frombuffer(row[name].buffers()[2], np.uint8) for name in row.schema.names})
 
     def save(self, path: str) -> None:
-        row = pa.record_batch({name: byte_strings(np.array([0, len(data)]), data) for name, data in self.arrays.items()})
+        row = pa.record_batch({name: byte_strings(offsets_of([len(data)]), data) for name, data in self.arrays.items()})
         system, location = fs.FileSystem.from_uri(path)
         with system.open_output_stream(location) as file, pa.ipc.new_file(file, row.schema) as writer:
             writer.write(row)

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stagedoor.llm.arrays import GOLDEN, changes, mix, numbers, owners, sums
 from stagedoor.llm.labelled import LETTERS, MARKS, SampleBounds, hashed_terms, labelled_sample, sigmoid, text_score

@@ -106,11 +106,13 @@ def _repeated_words(words: Column) -> Column:
     """How many words lie in a run that occurs twice. Sorting the runs makes equal ones neighbours."""
 
     def run_at(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *(words[at + step] for step in range(_REPEAT_WORDS))).alias("text"), at.alias("at"))
+        text = F.concat_ws(" ", *(words[at + step] for step in range(_REPEAT_WORDS)))
+        return F.struct(text.alias("text"), at.alias("at"))
 
     def repeated(runs: Column) -> Column:
         return F.filter(
-            runs, lambda run, at: (run["text"] == F.get(runs, at - 1)["text"]) | (run["text"] == F.get(runs, at + 1)["text"])
+            runs,
+            lambda run, at: (run["text"] == F.get(runs, at - 1)["text"]) | (run["text"] == F.get(runs, at + 1)["text"]),
         )
 
     runs = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WORDS), run_at))

@@ -60,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs of the different ``fingerprint`` values that connect the same groups as all pairs within the distance do."""
+    """Pairs of the different ``fingerprint`` values that connect the same groups as all pairs within the distance."""
     flips = _ball((max_distance + 1) // 2)
     buckets = fingerprints.count() * len(flips) / BUCKET_VARIANTS
     bits = math.ceil(math.log2(max(buckets, fingerprints.sparkSession.sparkContext.defaultParallelism, 2)))
@@ -84,7 +84,8 @@ def _identity() -> Column:
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``doc_id`` and ``fingerprint``, with the identity of its group's ``first`` row."""
-    rows = materialize(docs.select(_identity().alias("identity"), fingerprint("text", shingle_words).alias("fingerprint")))
+    prints = fingerprint("text", shingle_words).alias("fingerprint")
+    rows = materialize(docs.select(_identity().alias("identity"), prints))
     # Equal fingerprints are one node, however many documents have them.
     nodes = materialize(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")))
     components = connected_components(fingerprint_links(nodes, max_distance)).toDF("fingerprint", "component")

@@ -177,7 +177,7 @@ def ordered_ids(rows: pa.Table) -> np.ndarray:
 
 
 def spans_by_text(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Ordered spans of a block as a list for each text, counted from that text's start, and each list's total length."""
+    """A block's ordered spans as a list for each text, counted from that text's start, and each list's total length."""
     bounds = np.searchsorted(starts, offsets)
     base = np.repeat(offsets[:-1], np.diff(bounds))
     spans = pa.StructArray.from_arrays([starts - base, ends - base], ["start", "end"])

@@ -23,7 +23,8 @@ def test_only_conversations_that_nothing_continues_stay(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
     rng = random.Random(4)
-    logs = [[(rng.choice(["user", "assistant"]), rng.choice("ab")) for _ in range(rng.randint(1, 4))] for _ in range(150)]
+    possible = [(role, text) for role in ("user", "assistant") for text in "ab"]
+    logs = [rng.choices(possible, k=rng.randint(1, 4)) for _ in range(150)]
     logs += [[("user", str(turn)) for turn in range(length)] for length in (30, 31, 31)]
     rows = [(key, key + 3 * at, *turn) for key, log in enumerate(logs) for at, turn in enumerate(log)]
     rng.shuffle(rows)
@@ -40,7 +41,8 @@ def test_only_conversations_that_nothing_continues_stay(spark, request, large):
 
 
 def test_spans_mark_what_the_assistant_writes(spark):
-    rows = [(1, 0, "user", "Hé \U0001f3b8"), (1, 1, "assistant", "Hi"), (1, 2, "user", "x" * 10**6), (1, 3, "assistant", "")]
+    rows = [(1, 0, "user", "Hé \U0001f3b8"), (1, 1, "assistant", "Hi")]
+    rows += [(1, 2, "user", "x" * 10**6), (1, 3, "assistant", "")]
     row = format_conversations(turns(spark, rows)).first()
     assert row.text.startswith("<|im_start|>user\nHé \U0001f3b8<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n")
     assert [row.text[start:end] for start, end in row.trained_spans] == ["Hi<|im_end|>\n", "<|im_end|>\n"]

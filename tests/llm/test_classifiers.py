@@ -65,17 +65,20 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, data_root, job
     data_dir = f"{data_root}/sf0.1"
     rows = job(spark, data_dir).join(corpus_table(spark, data_dir, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in rows)
-    recalls = [np.mean([row.predicted == value for row in rows if row.held_out and row[label] == value]) for value in (0, 1)]
+    unseen = [row for row in rows if row.held_out]
+    recalls = [np.mean([row.predicted == value for row in unseen if row[label] == value]) for value in (0, 1)]
     assert min(recalls) > 0.85 and np.mean(recalls) > 0.93
 
 
 def test_the_sample_settles_conflicts_and_keeps_its_bounds(spark):
-    docs = documents(spark, [(1, "same"), (2, "same"), (3, "same"), (4, None), (5, "tie"), (5, "tie"), (6, "odd"), (None, "x")])
+    texts = [(1, "same"), (2, "same"), (3, "same"), (4, None), (5, "tie"), (5, "tie"), (6, "odd"), (None, "x")]
+    docs = documents(spark, texts)
     given = labels(spark, [(1, 0), (2, 0), (3, 1), (4, 0), (5, 0), (5, 1), (6, 7), (6, None), (None, 1), (99, 1)])
     sample = labelled_sample(docs, given, "label", SampleBounds(10, 100))
     assert rows_of(sample, "text", "label") == [("", 0), ("same", 0), ("tie", 1)]
 
-    many, given = documents(spark, ((n, f"{n:04}") for n in range(100))), labels(spark, ((n, n % 2) for n in range(100)))
+    many = documents(spark, ((doc_id, f"{doc_id:04}") for doc_id in range(100)))
+    given = labels(spark, ((doc_id, doc_id % 2) for doc_id in range(100)))
     for bounds, each in ((SampleBounds(7, 1000), 7), (SampleBounds(50, 21), 5)):
         assert rows_of(labelled_sample(many, given, "label", bounds).groupBy("label").count()) == [(0, each), (1, each)]
 

@@ -32,7 +32,8 @@ def plain_scores(training, texts):
         tokens = ["<start> ", *split_words(lower_ascii(text)), "<end> "]
         return [(tuple(tokens[max(at - 2, 0) : at]), tokens[at]) for at in range(1, len(tokens))]
 
-    seen = [(before[cut:], token) for text in training for before, token in predictions(text) for cut in range(len(before) + 1)]
+    trained = [step for text in training for step in predictions(text)]
+    seen = [(before[cut:], token) for before, token in trained for cut in range(len(before) + 1)]
     grams, contexts = Counter(seen), Counter(context for context, _ in seen)
     types = sum(not context for context, _ in grams)
 

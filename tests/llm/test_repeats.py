@@ -88,6 +88,8 @@ def test_an_empty_table_gives_no_rows(spark, remove):
 def test_grouping_sorts_suffixes(texts):
     flat = Bytes.of(pa.array(texts, pa.binary()))
     expected = [
-        start + at for text, start in zip(texts, flat.offsets) for at in sorted(range(len(text)), key=lambda a: text[a:])
+        start + at
+        for text, start in zip(texts, flat.offsets)
+        for at in sorted(range(len(text)), key=lambda first: text[first:])
     ]
     assert suffix_arrays(flat.data, flat.offsets).tolist() == expected
