@@ -4,3 +4,6 @@ SEED = 7
 
 # Tasks finish in any order, which changes the last bits of a fit. Rounding makes reruns agree exactly.
 STABLE_DECIMALS = 5
+
+# Words are hashed to this many features, so a model's size is fixed and yet no word is left out.
+WORD_BUCKETS = 2**16

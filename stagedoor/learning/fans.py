@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from stagedoor.functions.times import year_of
 from stagedoor.learning import SEED, STABLE_DECIMALS
 from stagedoor.models.visits import FAN, fan_dates
-from stagedoor.operators.ordering import with_total_before
 from stagedoor.session import side_by_side
 from stagedoor.storage.scratch import materialize
 
@@ -39,8 +38,9 @@ def segments(attendance: DataFrame, count: int = 6) -> DataFrame:
     axes = [F.log("visits"), F.col("first_year"), F.col("last_year")]
     scales = fans.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     position = F.array(*((axis - (mean or 0.0)) / (spread or 1.0) for axis, (mean, spread) in zip(axes, scales)))
-    points = fans.groupBy(*_TRAITS).agg(F.count("*").alias("weight")).withColumn("features", array_to_vector(position))
-    assigned = _cluster(materialize(points.orderBy(*_TRAITS)), count)
+    points = fans.groupBy(*_TRAITS).agg(F.count("*").alias("weight")).withColumn("position", position)
+    points = materialize(points.orderBy(*_TRAITS))
+    assigned = assign_segments(points, _best_centres(points, count), count)
     return fans.join(assigned, _TRAITS).select(FAN, *_TRAITS, F.col("segment").cast("bigint"))
 
 
@@ -67,18 +67,34 @@ def return_prediction(attendance: DataFrame, as_of: date = date(2021, 1, 1), yea
     return scored.select(FAN, "past_visits", "last_visit", "returned", probability.alias("probability"))
 
 
-def _cluster(points: DataFrame, count: int) -> DataFrame:
-    """The points with a ``segment``: the best of a few starts that leaves no segment unused."""
-    size = points.count()
-    if size > count:
-        estimator = KMeans(k=count, weightCol="weight", predictionCol="segment", tol=0.01)
-        starts = [estimator.copy({estimator.seed: SEED + start}) for start in range(_CLUSTERING_STARTS)]
-        fitted = side_by_side(points.sparkSession, lambda start: start.fit(points), starts)
-        complete = [model for model in fitted if all(model.summary.clusterSizes)]
-        if complete:
-            return min(complete, key=lambda model: model.summary.trainingCost).transform(points)
-    numbered = with_total_before(points, "place", F.lit(1), [], _TRAITS)
-    return numbered.withColumn("segment", F.floor(F.col("place") * count / max(size, count)))
+def assign_segments(points: DataFrame, centres: list[list[float]], count: int) -> DataFrame:
+    """The different points, each with the number of the centre nearest to its ``position`` as its ``segment``.
+
+    While fewer than ``count`` centres have a point, the point farthest from its own becomes a new centre.
+    """
+
+    def distance_to(centre: list[float]) -> Column:
+        return sum((F.col("position")[axis] - value) ** 2 for axis, value in enumerate(centre)).alias("distance")
+
+    while True:
+        choices = (F.struct(distance_to(centre), F.lit(at).alias("segment")) for at, centre in enumerate(centres))
+        assigned = points.select("*", F.inline(F.array(F.array_min(F.array(*choices)))))
+        used, farthest = assigned.agg(F.collect_set("segment"), F.max(F.struct("distance", "position"))).first()
+        if len(used) >= count or not farthest or not farthest.distance:
+            return assigned
+        centres = [*(centres[number] for number in sorted(used)), farthest.position]
+
+
+def _best_centres(points: DataFrame, count: int) -> list[list[float]]:
+    """The centres of the best of a few starts of k-means; for too few points to cluster, just their mean."""
+    if points.count() <= count:
+        return [[0.0] * len(_TRAITS)]
+    vectors = points.withColumn("features", array_to_vector(F.col("position")))
+    estimator = KMeans(k=count, weightCol="weight", tol=0.01)
+    starts = [estimator.copy({estimator.seed: SEED + start}) for start in range(_CLUSTERING_STARTS)]
+    fitted = side_by_side(points.sparkSession, lambda start: start.fit(vectors), starts)
+    best = min(fitted, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _seen_from(histories: DataFrame, day: Column, years: int) -> DataFrame:

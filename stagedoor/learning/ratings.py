@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagedoor.functions.text import words
-from stagedoor.learning import STABLE_DECIMALS
+from stagedoor.learning import STABLE_DECIMALS, WORD_BUCKETS
 from stagedoor.operators.sizing import use_all_cores
 from stagedoor.operators.survivors import last_per_key
 from stagedoor.storage.scratch import materialize
@@ -20,7 +20,7 @@ _RIDGE_PENALTY = 1.5
 
 
 def predict_ratings(reviews: DataFrame, trained_before: date = date(2022, 1, 1)) -> DataFrame:
-    """Ridge regression of the rating on a review's word counts at unit length, applied to the later reviews."""
+    """Ridge regression of the rating on a review's hashed word counts at unit length, applied to later reviews."""
     rated = reviews.select("reviewid", "posted_at", "score", "review_text").dropna(subset=["posted_at", "score"])
     latest = use_all_cores(last_per_key(rated, ["reviewid"], ["posted_at", "score", "review_text"]))
     texts = materialize(
@@ -33,16 +33,21 @@ def predict_ratings(reviews: DataFrame, trained_before: date = date(2022, 1, 1))
     )
     training, scored = texts.where("trains"), texts.where("NOT trains")
 
-    vocabulary = CountVectorizer(inputCol="words", outputCol="counts", minDF=2).fit(training)
-    if not vocabulary.vocabulary:
-        mean = training.agg(F.coalesce(F.avg("rating"), F.lit(0.0))).scalar()
-        return scored.select("review_id", "rating", mean.alias("predicted"))
+    examples = training.count()
+    if not examples:
+        return scored.select("review_id", "rating", F.lit(0.0).alias("predicted"))
 
     def with_features(rows: DataFrame) -> DataFrame:
-        return Normalizer(inputCol="counts", outputCol="features").transform(vocabulary.transform(rows))
-
-    penalty = _RIDGE_PENALTY / training.count()
-    regression = LinearRegression(labelCol="rating", predictionCol="predicted", regParam=penalty, standardization=False)
+        counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS).transform(rows)
+        return Normalizer(inputCol="counts", outputCol="features").transform(counted)
+
+    regression = LinearRegression(
+        labelCol="rating",
+        predictionCol="predicted",
+        solver="l-bfgs",
+        regParam=_RIDGE_PENALTY / examples,
+        standardization=False,
+    )
     model = regression.fit(with_features(training))
     predicted = F.round("predicted", STABLE_DECIMALS).alias("predicted")
     return model.transform(with_features(scored)).select("review_id", "rating", predicted)

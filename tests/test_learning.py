@@ -147,3 +147,28 @@ def test_topics_follow_the_subject_and_not_the_verdict(spark):
 
     assert tagged.loc["blank", ["topic", "topic_words", "topic_share"]].isna().all()
     assert np.mean([row.topic_words.startswith(row.show_id) for row in tagged.drop("blank").itertuples()]) > 0.9
+
+
+@pytest.mark.parametrize("others", [100, 20_000])
+def test_rare_and_unscored_words_reach_the_topic_model_at_any_table_size(spark, others):
+    special = "CASE WHEN id = 0 THEN 'lone' WHEN id < 10 THEN 'rare' WHEN id < 34 THEN 'unscored' ELSE 'usual' END"
+    score = "CASE WHEN id < 10 THEN 9 WHEN id >= 34 THEN id % 10 END"
+    texts = spark.range(others).selectExpr("id AS review_id", f"{score} AS score", f"array('the', {special}) AS words")
+    assert Counter(rows_of(topics.subject_words(texts), "word")) == {("lone",): 1, ("rare",): 9, ("unscored",): 24}
+
+
+def test_a_word_of_a_single_review_counts_towards_a_rating(spark):
+    # Made-up reviews.
+    texts = [*((2020, "fine", "5"),) * 200, (2020, "sublime", "10"), (2023, "sublime", "1"), (2023, "unknown", "1")]
+    rows = (
+        {"reviewid": str(number), "posted_at": f"{year}-01-01 00:00:00", "review_text": text, "score": score}
+        for number, (year, text, score) in enumerate(texts)
+    )
+    (_, _, sublime), (_, _, unknown) = rows_of(ratings.predict_ratings(feed(spark, "reviews", *rows)))
+    assert sublime > unknown + 0.5
+
+
+def test_an_empty_segment_is_reseeded_with_the_farthest_point(spark):
+    points = spark.createDataFrame([([value],) for value in (0.0, 1.0, 10.0, 11.0, 40.0)], "position array<double>")
+    assigned = fans.assign_segments(points, [[0.5], [-99.0], [12.0]], count=3)
+    assert [segment for _, segment in rows_of(assigned, "position", "segment")] == [0, 0, 1, 1, 2]
