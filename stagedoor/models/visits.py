@@ -30,12 +30,13 @@ def fan_shows(attendance: DataFrame) -> DataFrame:
 
 def visits(attendance: DataFrame) -> DataFrame:
     """One row per fan and ``show_date``, partitioned by fan so that further work per fan needs no shuffle."""
-    return _different(attendance, "showdate", "show_date")
+    return fan_dates(attendance).select(FAN, F.explode("dates").alias("show_date"))
 
 
 def seats(attendance: DataFrame) -> DataFrame:
     """One row per fan and ``show_id``, partitioned by fan."""
-    return _different(attendance, "showid", "show_id")
+    claims = attendance.where(non_empty("uid") & F.col("showid").isNotNull()).select("uid", "showid")
+    return spread(claims.toDF(FAN, "show_id").distinct(), FAN)
 
 
 def signups(users: DataFrame) -> DataFrame:
@@ -55,11 +56,6 @@ def exposure(present: DataFrame, occurrences: DataFrame, keys: Sequence[str]) ->
     return per_fan.groupBy(*keys).agg(F.sum("times").alias("encounters"), F.count("*").alias("fans"))
 
 
-def _different(attendance: DataFrame, value: str, name: str) -> DataFrame:
-    claims = attendance.where(non_empty("uid") & F.col(value).isNotNull()).select("uid", value)
-    return spread(claims.toDF(FAN, name).distinct(), FAN)
-
-
 def _per_fan(attendance: DataFrame, value: str, name: str) -> DataFrame:
     fans = attendance.where(non_empty("uid")).groupBy(F.col("uid").alias(FAN))
     return fans.agg(F.sort_array(F.collect_set(value)).alias(name))

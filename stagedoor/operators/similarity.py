@@ -1,6 +1,6 @@
-"""An exact self-join of sets on Jaccard similarity that never compares every pair.
+"""Self-joins of sets on Jaccard similarity that never compare every pair: an exact one, and one by MinHash.
 
-Put all items in order of rarity. If two sets overlap enough, their first few common items lie
+For the exact join, put all items in order of rarity. If two sets overlap enough, their first few common items lie
 within a short prefix of each. With few different items, as with shows, sharing one prefix item
 says little, so a signature is a combination of several. To keep the combinations of a large set
 few, items get colours and only items of one colour combine: among ``colours * (width - 1) + 1``
@@ -14,6 +14,7 @@ least as many items as their fingerprints do in bits, which rules out most chanc
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -28,9 +29,11 @@ ROWS_PER_LANE = 500
 
 # Each further item in a signature is taken to make a chance match this many times rarer.
 _RARITY_PER_ITEM = 30
-_MAX_WIDTH = 5
+# The same for each further minimum in a MinHash band.
+_RARITY_PER_MINIMUM = 6
 # Overlaps of up to this many bits use one colour; each further bit doubles the colours.
 _ONE_COLOUR_BITS = 4
+_ITEM_BIT = "shiftleft(1L, pmod(hash(item), 64))"
 
 
 @dataclass(frozen=True)
@@ -67,13 +70,47 @@ def similar_sets(sets: DataFrame, min_shared: int, min_jaccard: Fraction, width:
     ``sets`` has one row per ``owner``, with ``items`` as a sorted array without repeats. ``width``,
     the items per signature, only affects speed; by default it grows with the number of sets.
     """
+
+    def signatures(groups: DataFrame) -> DataFrame:
+        by_count = math.ceil(math.log(groups.count() + 2, _RARITY_PER_ITEM))
+        return _signatures(groups, min_shared, min_jaccard, min(min_shared, width or by_count))
+
+    return _linked(sets, min_shared, min_jaccard, signatures)
+
+
+def most_similar_sets(sets: DataFrame, min_shared: int, min_jaccard: Fraction, miss_rate: float = 0.01) -> SimilarSets:
+    """Like ``similar_sets``, by banded MinHash: a pair right at the threshold is missed at the given rate.
+
+    Closer pairs are missed less often, equal sets never, and every link is checked exactly. Bands
+    lengthen with the number of sets, so that a set meets about one other by chance in each.
+    """
+
+    def signatures(groups: DataFrame) -> DataFrame:
+        length = math.ceil(math.log(groups.count() + 2, _RARITY_PER_MINIMUM))
+        bands = math.ceil(-math.log(miss_rate) / min_jaccard**length)
+        minimum = "array_min(transform(hashes, value -> xxhash64(band, place, value)))"
+        hashed = groups.selectExpr(
+            f"struct(size, group, aggregate(items, 0L, (bits, item) -> bits ^ {_ITEM_BIT}) AS fingerprint) AS signer",
+            "transform(items, item -> xxhash64(item)) AS hashes",
+        )
+        return spread(hashed).withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).selectExpr(
+            "signer",
+            f"xxhash64(transform(sequence(1, {length}), place -> {minimum})) AS signature",
+            "true AS as_smaller",
+        )
+
+    return _linked(sets, min_shared, min_jaccard, signatures)
+
+
+def _linked(
+    sets: DataFrame, min_shared: int, min_jaccard: Fraction, signatures: Callable[[DataFrame], DataFrame]
+) -> SimilarSets:
     eligible = materialize(sets.where(F.array_size("items") >= min_shared))
     grouped = eligible.groupBy("items").agg(F.min("owner").alias("group"), F.count("*").alias("owners"))
     groups = materialize(grouped.withColumn("size", F.array_size("items").cast("bigint")))
     members = eligible.join(groups, "items").select("owner", "group")
 
-    width = min(min_shared, width or min(_MAX_WIDTH, math.ceil(math.log(groups.count() + 2, _RARITY_PER_ITEM))))
-    candidates = _candidates(_signatures(groups, min_shared, min_jaccard, width), min_jaccard)
+    candidates = _candidates(signatures(groups), min_jaccard)
     left, right = (groups.selectExpr(f"group AS {side}", f"items AS {side}_items") for side in ("left", "right"))
     compared = candidates.join(left, "left").join(right, "right")
     shared = F.array_size(F.array_intersect("left_items", "right_items")).cast("bigint")
@@ -88,7 +125,7 @@ def _rarest_first(groups: DataFrame) -> DataFrame:
     entries = groups.select("group", "size", F.explode("items").alias("item"))
     rarity = entries.groupBy("item").agg(F.count("*").alias("holders"))
     ordered = F.sort_array(F.collect_list(F.struct("holders", "item", F.xxhash64("item").alias("token"))))
-    fingerprint = F.expr("bit_xor(shiftleft(1L, pmod(hash(item), 64)))")
+    fingerprint = F.expr(f"bit_xor({_ITEM_BIT})")
     sets = spread(entries.join(rarity, "item"), "group").groupBy("group", "size")
     return sets.agg(ordered["token"].alias("tokens"), fingerprint.alias("fingerprint"))
 
@@ -133,15 +170,21 @@ def _signatures(groups: DataFrame, min_shared: int, min_jaccard: Fraction, width
 
 
 def _candidates(signatures: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """Groups with a common signature that may be similar. A popular signature is split into lanes."""
+    """Groups with a common signature that may be similar.
+
+    A popular signature is split into lanes, and a set only meets those whose band of sizes is within its reach.
+    """
     signatures = materialize(signatures)
     usage = signatures.groupBy("signature").agg(F.count("*").alias("signers"), F.max("as_smaller").alias("usable"))
     useful = usage.where("signers > 1 AND usable").select("signature", _lanes("signers").alias("lanes"))
     common = materialize(signatures.join(useful, "signature"))
-    larger = common.withColumn("lane", _lane_of("signer")).selectExpr("signature", "lane", "signer AS larger")
+    keys, size = ["signature", "lane", "band"], F.col("signer.size")
+    larger = common.withColumns({"lane": _lane_of("signer"), "band": _size_band(size)})
+    reach = F.floor(size * min_jaccard.denominator / min_jaccard.numerator)
     smaller = common.where("as_smaller").withColumn("lane", _every_lane())
-    smaller = smaller.selectExpr("signature", "lane", "signer AS smaller")
-    met = spread(smaller, "signature", "lane").join(spread(larger, "signature", "lane"), ["signature", "lane"])
+    smaller = smaller.withColumn("band", F.explode(F.sequence(_size_band(size), _size_band(reach))))
+    smaller, larger = smaller.selectExpr(*keys, "signer AS smaller"), larger.selectExpr(*keys, "signer AS larger")
+    met = spread(smaller, *keys).join(spread(larger, *keys), keys)
 
     sizes = F.expr("smaller.size + larger.size")
     unshared = F.expr("greatest(larger.size - smaller.size, bit_count(smaller.fingerprint ^ larger.fingerprint))")
@@ -149,6 +192,10 @@ def _candidates(signatures: DataFrame, min_jaccard: Fraction) -> DataFrame:
     return plausible.selectExpr("smaller.group AS left", "larger.group AS right").distinct()
 
 
+def _size_band(size: Column) -> Column:
+    return F.floor(4 * F.log2(size))
+
+
 def _share_of_size(share: Fraction) -> Column:
     """That share of a set's size, rounded up in whole numbers."""
     return F.expr(f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}")

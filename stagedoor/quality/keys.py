@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.functions.json_text import LOSSLESS_JSON
 from stagedoor.functions.values import non_empty
 from stagedoor.operators.combine import small_table, stack
+from stagedoor.operators.sizing import broadcast_if_small
 from stagedoor.sources.feeds import FEEDS
+from stagedoor.storage.scratch import materialize
 
 # The links that the models rely on: a feed, its column, and the feed that has the same column as its key.
 LINKS = (
@@ -29,11 +30,14 @@ LINKS = (
 def key_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed: its rows, those without a key, and its keys that are different, repeated or in conflict.
 
-    Rows are compared by a 64-bit digest of their JSON, so only keys and digests are shuffled.
+    Only keys are shuffled at first. The rows of repeated keys are then compared value by value.
     """
-    keyed = stack(_keys_and_digests(name, rows) for name, rows in feeds.items())
-    differ = (F.min("digest") != F.max("digest")).alias("differ")
-    per_key = keyed.groupBy("feed", "key").agg(F.count("*").alias("rows"), differ)
+    keyed = stack(_keyed_rows(name, rows) for name, rows in feeds.items())
+    counts = keyed.groupBy("feed", "key").agg(F.count("*").alias("rows"))
+    repeated = broadcast_if_small(materialize(counts.where("rows > 1 AND key IS NOT NULL")))
+    versions = keyed.join(repeated, ["feed", "key"], "left_semi").distinct()
+    compared = versions.groupBy("feed", "key").agg((F.count("*") > 1).alias("differ"))
+    per_key = counts.join(compared, ["feed", "key"], "left")
     has_key = F.col("key").isNotNull()
     audit = per_key.groupBy("feed").agg(
         F.sum("rows").alias("row_count"),
@@ -71,9 +75,8 @@ def broken_links(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return links.join(audit, "link", "left").fillna(0)
 
 
-def _keys_and_digests(feed: str, rows: DataFrame) -> DataFrame:
+def _keyed_rows(feed: str, rows: DataFrame) -> DataFrame:
     parts = F.array(*(F.col(name).cast("string") for name in FEEDS[feed].key))
     # With a null among the parts the test is null, which also leaves the row without a key.
     key = F.when(~F.array_contains(parts, ""), parts)
-    digest = F.xxhash64(F.to_json(F.struct("*"), LOSSLESS_JSON))
-    return rows.select(F.lit(feed).alias("feed"), key.alias("key"), digest.alias("digest"))
+    return rows.select(F.lit(feed).alias("feed"), key.alias("key"), F.struct("*").alias(f"{feed}_row"))
