@@ -26,7 +26,7 @@ EVENT_FEEDS = ("attendance", "reviews", "shows", "metadata")
 def attend_events(attendance: DataFrame, shows: DataFrame, metadata: DataFrame) -> DataFrame:
     """One event per attendance at a known, recorded show."""
     known = attendance.join(broadcast_if_small(shows.select("showid")), "showid")
-    return known.join(_recorded_shows(metadata), "showdate").select(
+    return known.join(broadcast_if_small(recorded_shows(metadata)), "showdate").select(
         F.lit(ATTENDED).alias("event"),
         F.col("uid").alias("distinct_id"),
         start_of("showdate").alias("time"),
@@ -44,7 +44,7 @@ def attend_events(attendance: DataFrame, shows: DataFrame, metadata: DataFrame)
 def review_events(reviews: DataFrame, shows: DataFrame, metadata: DataFrame) -> DataFrame:
     """One event per review of a known show, recorded or not."""
     known = reviews.join(broadcast_if_small(shows.select("showid", "venueid")), "showid")
-    return known.join(_recorded_shows(metadata), "showdate", "left").select(
+    return known.join(broadcast_if_small(recorded_shows(metadata)), "showdate", "left").select(
         F.lit(REVIEWED).alias("event"),
         F.col("uid").alias("distinct_id"),
         review_time("showdate").alias("time"),
@@ -89,6 +89,7 @@ def event_log(attendance: DataFrame, reviews: DataFrame, shows: DataFrame, metad
     return stack(event_models(attendance, reviews, shows, metadata))
 
 
-def _recorded_shows(metadata: DataFrame) -> DataFrame:
+def recorded_shows(metadata: DataFrame) -> DataFrame:
+    """The place and length of each recording, by its ``showdate``."""
     details = ["venue.latitude", "venue.longitude", minutes("duration").alias("duration_mins")]
-    return broadcast_if_small(metadata.select(F.col("date").alias("showdate"), *details))
+    return metadata.select(F.col("date").alias("showdate"), *details)

@@ -49,7 +49,7 @@ class SongFanOut:
 
     def __init__(self, shows: DataFrame, metadata: DataFrame):
         self._listings = broadcast_if_small(show_listings(shows))
-        self._tracks = _heard_tracks(metadata)
+        self._tracks = heard_tracks(metadata)
 
     def of_only_versions(self, versions: DataFrame) -> DataFrame:
         """For versions that are the only one of their fan and show."""
@@ -112,12 +112,13 @@ class SongFanOut:
         return versions.join(self._listings, "showid").withColumn("copies", F.expr("claims * listings"))
 
 
-def _heard_tracks(metadata: DataFrame) -> DataFrame:
+def heard_tracks(metadata: DataFrame) -> DataFrame:
     """Everything about a heard song that does not depend on who heard it, worked out once per track."""
     fields = ["set_name", "position", "slug", "title", "duration", "mp3_url"]
     performance = performance_id("date", "set_name", "position", "slug")
     return tracks_of(metadata, fields, beside=["date", "venue.latitude", "venue.longitude"]).select(
         F.col("date").alias("showdate"),
+        "set_name",
         "position",
         "latitude",
         "longitude",

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stagedoor.functions.labels import performance_id
+from stagedoor.functions.labels import era
 from stagedoor.functions.times import start_of
 from stagedoor.functions.values import non_empty
-from stagedoor.models.event_names import ATTENDED, HEARD, REVIEWED, hearing_id, review_time, song_time, visit_id
-from stagedoor.models.recordings import TRACK_KEY, distinct_tracks
+from stagedoor.models.event_names import ATTENDED, HEARD, REVIEWED, review_time, song_time, visit_id
+from stagedoor.models.events import recorded_shows
+from stagedoor.models.hearings import heard_tracks
 from stagedoor.operators.combine import stack
 from stagedoor.operators.ordering import ascending
+from stagedoor.operators.sizing import broadcast_if_small
+from stagedoor.operators.survivors import first_per_key
 from stagedoor.storage.scratch import materialize
 from stagedoor.streaming.tables import StreamTable, catch_up, first_arrivals
 
@@ -19,31 +23,40 @@ from stagedoor.streaming.tables import StreamTable, catch_up, first_arrivals
 class EventStream:
     """Stores the events of each fan and date once, however late or often they are claimed.
 
-    Repeats are dropped before the claims fan out to songs, so the stream's state holds visits, not events.
+    Repeats are dropped before the claims fan out to songs, so the stream's state holds visits, not
+    events. The table has the columns of the batch event log, filled from the claim that came first.
     """
 
-    SCHEMA = "event string, distinct_id string, time timestamp_ntz, insert_id string, performance_id string"
+    SCHEMA = """event string, distinct_id string, time timestamp_ntz, insert_id string, show_id string,
+        venue_id string, username string, latitude double, longitude double, duration_mins double, era string,
+        show_date timestamp_ntz, performance_id string, track_slug string, song_name string, url string,
+        song_number bigint, review_id string, rating bigint, review string"""
 
     def __init__(self, spark: SparkSession, root: str, shows: DataFrame, metadata: DataFrame):
         self._table = StreamTable(spark, root, self.SCHEMA)
-        self._shows = shows
-        self._programme = materialize(_programme(metadata))
+        self._venues = shows.groupBy("showid").agg(F.min("venueid").alias("show_venue"))
+        self._programme = broadcast_if_small(materialize(_programme(metadata)))
 
     def catch_up(self, attendance: DataFrame, reviews: DataFrame) -> None:
-        claims = stack(
-            _claims(rows, self._shows).withColumn("claim", F.lit(event))
-            for event, rows in ((ATTENDED, attendance), (REVIEWED, reviews))
+        def claims(rows: DataFrame, event: str, *details: str) -> DataFrame:
+            known = rows.where(non_empty("uid") & F.col("showdate").isNotNull()).join(self._venues, "showid")
+            return known.selectExpr(f"'{event}' AS claim", "uid", "showdate", "showid AS show_id", *details)
+
+        opinion = ["reviewid AS review_id", "username", "score AS rating", "review_text AS review"]
+        visits = claims(attendance, ATTENDED, "venueid AS venue_id", "username")
+        both = stack([claims(reviews, REVIEWED, "show_venue AS venue_id", *opinion), visits])
+        joined = first_arrivals(both, ["claim", "uid", "showdate"]).join(self._programme, ["claim", "showdate"], "left")
+        # A review needs no recording.
+        events = joined.where((F.col("claim") == REVIEWED) | F.col("event").isNotNull()).withColumns(
+            {
+                "event": F.coalesce("event", "claim"),
+                "distinct_id": F.col("uid"),
+                "time": F.coalesce("time", review_time("showdate")),
+                "insert_id": F.coalesce("insert_id", visit_id(F.col("claim"), "uid", "showdate")),
+                "era": era("showdate"),
+            }
         )
-        joined = first_arrivals(claims).join(self._programme, ["claim", "show_date"], "left")
-        # A review needs no recording. It is not in the programme and stands for one event itself.
-        events = joined.where((F.col("claim") == REVIEWED) | F.col("event").isNotNull()).select(
-            F.coalesce("event", "claim").alias("event"),
-            "distinct_id",
-            F.coalesce("time", review_time("show_date")).alias("time"),
-            F.coalesce("insert_id", visit_id(F.col("claim"), "distinct_id", "show_date")).alias("insert_id"),
-            "performance_id",
-        )
-        self._table.follow(events)
+        self._table.follow(events.select(*StructType.fromDDL(self.SCHEMA).names))
 
     def rows(self) -> DataFrame:
         return self._table.rows()
@@ -56,11 +69,12 @@ class LateRecordings:
     lie in a table, which is only searched for the dates that a batch records for the first time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, shows: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, shows: DataFrame, buckets: int = 8):
         self._root, self._shows = root, shows
         self._recordings = StreamTable(spark, f"{root}/recordings", "show_date date, duration_ms bigint, batch bigint")
+        claims = "distinct_id string, show_date date, state string"
         self._claims = StreamTable(
-            spark, f"{root}/claims", "distinct_id string, show_date date, state string", partition_by=["state"]
+            spark, f"{root}/claims", claims, partition_by=["state"], bucket_by="show_date", buckets=buckets
         )
 
     def catch_up(self, attendance: DataFrame, metadata: DataFrame) -> None:
@@ -79,8 +93,8 @@ class LateRecordings:
         self._recordings.write(recordings.withColumn("batch", F.lit(batch_id).cast("bigint")).distinct(), batch_id)
 
         recorded = self._recorded_dates()
-        waiting = self._claims.rows().where("state = 'waiting'")
-        due = waiting.join(recorded.where(F.col("first_batch") == batch_id), "show_date", "left_semi")
+        new_dates = recorded.where(F.col("first_batch") == batch_id).select("show_date")
+        due = self._claims.rows_matching(new_dates).where("state = 'waiting'")
         claims = stack([arrived.where("distinct_id IS NOT NULL"), due]).select("distinct_id", "show_date")
         state = F.when(F.col("first_batch").isNull(), "waiting").otherwise("released").alias("state")
         self._claims.write(claims.join(recorded, "show_date", "left").select(*claims.columns, state), batch_id)
@@ -97,16 +111,19 @@ def _claims(rows: DataFrame, shows: DataFrame) -> DataFrame:
 
 
 def _programme(metadata: DataFrame) -> DataFrame:
-    """The events that attending a recorded date gives, apart from the fan."""
-    tracks = distinct_tracks(metadata).withColumn("performance_id", performance_id(*TRACK_KEY))
-    running_order = Window.partitionBy("show_date").orderBy(*ascending("position", "performance_id"))
-    songs = tracks.withColumn("song_number", F.row_number().over(running_order)).select(
-        "show_date",
-        F.lit(HEARD).alias("event"),
-        song_time("show_date", "song_number").alias("time"),
-        hearing_id("performance_id").alias("insert_id"),
-        "performance_id",
+    """The events that each kind of ``claim`` on a recorded date gives, apart from what depends on the fan."""
+    tracks = first_per_key(heard_tracks(metadata), ["showdate", "set_name", "position", "track_slug"]).drop("era")
+    running_order = Window.partitionBy("showdate").orderBy(*ascending("position", "performance_id"))
+    numbered = tracks.withColumn("song_number", F.row_number().over(running_order).cast("bigint"))
+    nights = first_per_key(recorded_shows(metadata), ["showdate"])
+
+    def events(rows: DataFrame, claim: str, event: str, time: Column) -> DataFrame:
+        return rows.withColumns({"claim": F.lit(claim), "event": F.lit(event), "time": time})
+
+    return stack(
+        [
+            events(nights, ATTENDED, ATTENDED, start_of("showdate")),
+            events(numbered, ATTENDED, HEARD, song_time("showdate", "song_number")),
+            events(nights, REVIEWED, REVIEWED, review_time("showdate")),
+        ]
     )
-    dates = metadata.select(F.col("date").alias("show_date")).distinct()
-    doors = dates.select("show_date", F.lit(ATTENDED).alias("event"), start_of("show_date").alias("time"))
-    return stack([doors, songs]).withColumn("claim", F.lit(ATTENDED))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from stagedoor.functions.times import days_between
 from stagedoor.functions.values import non_empty
 from stagedoor.models.visits import FAN, fan_dates
+from stagedoor.operators.sizing import broadcast_if_small
 from stagedoor.sources.feeds import ATTENDANCE
 from stagedoor.sources.responses import NOT_FOUND, THROTTLED, feed_records, is_usable
-from stagedoor.streaming.tables import StreamTable
+from stagedoor.storage.scratch import materialize
+from stagedoor.streaming.tables import StreamTable, catch_up
 
 
 class NewClaims:
@@ -20,7 +22,7 @@ class NewClaims:
 
     def __init__(self, spark: SparkSession, root: str, attendance: DataFrame):
         self._table = StreamTable(spark, root, self.SCHEMA, key=[FAN, "show_id"])
-        self._landed = attendance.select("uid", "showid").distinct().withColumn("landed", F.lit(True))
+        self._landed = attendance.select(*ATTENDANCE.key)
 
     def catch_up(self, responses: DataFrame) -> None:
         claims = feed_records(responses, ATTENDANCE).where(non_empty("uid") & non_empty("showid"))
@@ -29,13 +31,18 @@ class NewClaims:
             F.max("fetched_at").alias("last_seen"),
             F.count("*").alias("times_seen"),
         )
-        # Spark would move an anti-join below the aggregation, where a flood of one claim is still unmerged.
-        unknown = seen.join(self._landed, ["uid", "showid"], "left").where("landed IS NULL").drop("landed")
-        self._table.follow(unknown.withColumnsRenamed({"uid": FAN, "showid": "show_id"}))
+        catch_up(seen, self._table.root, self._handle)
 
     def rows(self) -> DataFrame:
         return self._table.rows()
 
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        """The landed attendance is cut down to the batch's claims as it is read, and only those are shuffled."""
+        seen, key = materialize(batch), list(ATTENDANCE.key)
+        known = self._landed.join(broadcast_if_small(seen.select(*key)), key, "left_semi").distinct()
+        unknown = seen.join(known, key, "left_anti")
+        self._table.write(unknown.withColumnsRenamed({"uid": FAN, "showid": "show_id"}), batch_id)
+
 
 class FanTotals:
     """Each fan's visits and longest break. The state is the set of their dates, so a late claim can split a break."""

@@ -16,8 +16,8 @@ _SCHEMA = "show_id string, week_start date, postings bigint, rated bigint, ratin
 class ReviewWeeks:
     """Postings and their mean rating per show and week from Monday. A copy counts once, an edit again."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._weeks = StreamTable(spark, root, _SCHEMA, key=_WEEK)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
+        self._weeks = StreamTable(spark, root, _SCHEMA, key=_WEEK, bucket_by="week_start", buckets=buckets)
 
     def catch_up(self, reviews: DataFrame) -> None:
         postings = reviews.select("reviewid", "showid", "posted_at", "score").where("posted_at IS NOT NULL")
@@ -35,5 +35,5 @@ class ReviewWeeks:
                 F.sum(F.col("score").cast("double")).alias("rating_sum"),
             )
         )
-        touched = self._weeks.rows().join(added, _WEEK, "left_semi").unionByName(added)
+        touched = self._weeks.rows_matching(added.select(*_WEEK)).unionByName(added)
         self._weeks.write(touched.groupBy(*_WEEK).agg(*(F.sum(name).alias(name) for name in _SUMS)), batch_id)

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagedoor.operators.combine import join_matching_nulls
-from stagedoor.operators.survivors import last_per_key
+from stagedoor.operators.sizing import broadcast_if_small
+from stagedoor.operators.survivors import last_per_key, nulls_last
 from stagedoor.storage.commits import COMMIT, CommitFolder
 from stagedoor.storage.scratch import materialize
 
+_BUCKET = "bucket"
+
 
 def catch_up(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand over the rows that are new or changed since the progress saved under ``root``, then stop."""
@@ -20,15 +23,19 @@ def catch_up(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], No
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each different row once, in the batch that first brings it.
+def first_arrivals(stream: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """One row for each key, by default each different row, in the batch that first brings it.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of them
     does not land on one task. All rows of a batch see the same clock, even when it is run again.
+    Of a key's rows in that batch, the first by the other columns is taken.
     """
-    stamped = stream.withColumn("_arrived", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_arrived") == F.max("_arrived")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    key = key or stream.columns
+    others = [name for name in stream.columns if name not in key]
+    is_new = (F.min("_arrived") == F.max("_arrived")).alias("_is_new")
+    first = [F.min(nulls_last(*others)).alias("_row")] if others else []
+    seen = stream.withColumn("_arrived", F.current_timestamp()).groupBy(*key).agg(is_new, *first)
+    return seen.where("_is_new").select(*key, *(f"_row.{name}" for name in others))
 
 
 @dataclass(frozen=True)
@@ -36,7 +43,8 @@ class StreamTable:
     """A table with one commit per batch.
 
     With a ``key``, a batch writes only the rows it changes, and readers see the latest row of each key.
-    Every ``compact_every`` batches the whole table is written, so that readers need not look back further.
+    With ``bucket_by``, rows are filed by a hash of that column, so that a lookup reads only some of the files.
+    In both cases the whole table is written every ``compact_every`` batches, and readers look back no further.
     """
 
     spark: SparkSession
@@ -45,6 +53,8 @@ class StreamTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     compact_every: int = 32
+    bucket_by: str | None = None
+    buckets: int = 32
 
     def follow(self, stream: DataFrame) -> None:
         """Catch up with a stream of new rows or, for a keyed table, of changed rows."""
@@ -55,22 +65,43 @@ class StreamTable:
             # Stored just before a crash. The batch must still run, for Spark to save the stream's state.
             batch.write.format("noop").mode("append").save()
             return
-        if self.key and batch_id and batch_id % self.compact_every == 0:
+        if self._is_compacted and batch_id and batch_id % self.compact_every == 0:
             changed, before = materialize(batch), self.rows()
-            unchanged = join_matching_nulls(before, changed.select(*self.key), self.key, "left_anti")
-            batch = changed.select(*before.columns).union(unchanged)
-        self._folder.append(batch, batch_id, self.partition_by)
+            if self.key:
+                before = join_matching_nulls(before, changed.select(*self.key), self.key, "left_anti")
+            batch = changed.select(*before.columns).union(before)
+        if self.bucket_by:
+            batch = batch.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
+        self._folder.append(batch, batch_id, [*self.partition_by, _BUCKET] if self.bucket_by else self.partition_by)
 
     def rows(self) -> DataFrame:
-        if not self.key:
-            return self._folder.read_all(self.schema).drop(COMMIT)
-        latest = max(self._folder.commits(), default=0)
-        written = self._folder.read_all(self.schema, since=latest - latest % self.compact_every)
-        return last_per_key(written, self.key, [COMMIT]).drop(COMMIT)
+        return self._current(self._written())
+
+    def rows_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows of a bucketed table that equal a row of ``wanted`` in its columns, which include ``bucket_by``."""
+        buckets = [bucket for (bucket,) in wanted.select(self._bucket).distinct().collect()]
+        near = self._written().where(F.col(_BUCKET).isin(buckets))
+        return self._current(near.join(broadcast_if_small(wanted), wanted.columns, "left_semi"))
 
     def rows_of(self, batch_id: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._folder.commits()[batch_id])
 
+    def _written(self) -> DataFrame:
+        latest = max(self._folder.commits(), default=0) if self._is_compacted else 0
+        schema = f"{self.schema}, {_BUCKET} int" if self.bucket_by else self.schema
+        return self._folder.read_all(schema, since=latest - latest % self.compact_every)
+
+    def _current(self, written: DataFrame) -> DataFrame:
+        return (last_per_key(written, self.key, [COMMIT]) if self.key else written).drop(COMMIT, _BUCKET)
+
+    @property
+    def _is_compacted(self) -> bool:
+        return bool(self.key or self.bucket_by)
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets)).cast("int")
+
     @property
     def _folder(self) -> CommitFolder:
         return CommitFolder(self.spark, self.root)
