@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagedoor.analytics import audience, estimates, fans, network, shows, songs
+from stagedoor.analytics.enrichment import enrich_events
 from stagedoor.models.events import EVENT_FEEDS
-from stagedoor.models.identity import event_spans
-from stagedoor.models.jobs import performance_profiles, song_profiles
+from stagedoor.models.identity import distinct_events, event_spans
+from stagedoor.models.jobs import performance_profiles, show_profiles, song_profiles, user_profiles
 from stagedoor.sources.tables import raw_table, typed_feed, typed_feeds
+from stagedoor.storage.commits import CommitFolder
 from stagedoor.storage.scratch import saved, scratch_folder
 
 
+def enriched_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one wide table of each event once, with the properties of its fan, show, performance and song."""
+    events = distinct_events(*typed_feeds(spark, data_dir, *EVENT_FEEDS), ["performance_id", "show_id"])
+    profiles = (model(spark, data_dir) for model in (user_profiles, show_profiles, performance_profiles, song_profiles))
+    table = CommitFolder(spark, output_dir or scratch_folder(spark, "enriched-events"))
+    table.replace(enrich_events(events, *profiles))
+    return table.read_latest()
+
+
 def fan_lifetime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fan's shows, songs, listening time and reviews, to enrich their profile."""
     return fans.lifetime_stats(*typed_feeds(spark, data_dir, "users", "attendance", "metadata", "reviews"))

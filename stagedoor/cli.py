@@ -7,16 +7,18 @@ import inspect
 import json
 import logging
 import os
+import pkgutil
 from collections.abc import Sequence
 from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from stagedoor.delivery.destinations import Destination, FolderDestination
+from stagedoor.delivery.destinations import MAX_SENDERS, Destination, FolderDestination
 from stagedoor.delivery.service import ServiceDestination
-from stagedoor.models.catalog import OPTIONAL_MODELS, STANDARD_MODELS, Model, sql_models
-from stagedoor.plans.deliver import MAX_SENDERS, DeliveryOptions, deliver
+from stagedoor.models.catalog import OPTIONAL_MODELS, STANDARD_MODELS, Model
+from stagedoor.models.sql_files import sql_models
+from stagedoor.plans.deliver import DeliveryOptions, deliver
 from stagedoor.plans.extract import extract
 from stagedoor.plans.runs import Run
 from stagedoor.plans.transform import PREVIEW_ROWS, transform
@@ -24,7 +26,8 @@ from stagedoor.registry import all_jobs
 from stagedoor.session import start_session
 from stagedoor.sinks.exports import export_sized
 from stagedoor.sources.fetching import Fetcher
-from stagedoor.sources.origins import CapturedAnswers, LiveSources, Origin, StoredFeeds
+from stagedoor.sources.hooks import FeedHooks
+from stagedoor.sources.origins import REQUIRED_LISTS, CapturedAnswers, LiveSources, Origin, StoredFeeds
 from stagedoor.sources.selection import choose_cutoff
 from stagedoor.storage.commits import CommitFolder
 from stagedoor.streaming.catalog import STREAMS
@@ -61,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("landing_dir")
     build.add_argument("models_dir")
     build.add_argument("--only", default="", metavar="TEXT", help="build the models whose name contains this")
+    build.add_argument("--keep-going", action="store_true", help="report models that fail, and build the others")
 
     load = command("deliver", _deliver, _delivery_options)
     load.add_argument("models_dir")
@@ -88,7 +92,8 @@ def _origin_options(parser: argparse.ArgumentParser) -> None:
     origin.add_argument("--from-tables", metavar="DIR", help="folder with one Parquet table per feed")
     origin.add_argument("--from-responses", metavar="PATH", help="Parquet table of captured answers")
     origin.add_argument("--from-web", metavar="FILE", help="JSON file with the sources' urls and headers")
-    parser.add_argument("--since", metavar="DAY", help="take what is dated after this day (default: a week ago)")
+    parser.add_argument("--since", metavar="DAY", help="take what follows this day or timestamp (default: a week ago)")
+    parser.add_argument("--hooks", metavar="MODULE:NAME", help="a dictionary of FeedHooks by feed name")
 
 
 def _model_options(parser: argparse.ArgumentParser) -> None:
@@ -109,7 +114,7 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> dict:
     """Extract, transform and deliver in turn."""
     annotations = spark.read.parquet(given.annotations) if given.annotations else None
     origin = _origin(spark, given, f"{given.run_dir}/responses")
-    run = Run(spark, origin, _destination(spark, given), given.run_dir, annotations, _models(given))
+    run = Run(spark, origin, _destination(spark, given), given.run_dir, annotations, _models(given), _hooks(given))
     options = _switches(given)
     return (run.backfill(options) if given.backfill else run.incremental(given.since, options)).as_document()
 
@@ -117,14 +122,17 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> dict:
 def _extract(spark: SparkSession, given: argparse.Namespace) -> dict:
     """Land the nine feeds as JSON lines."""
     origin = _origin(spark, given, f"{given.landing_dir}/_responses")
-    return extract(spark, origin, given.landing_dir, choose_cutoff(given.since))
+    landed = extract(spark, origin, given.landing_dir, choose_cutoff(given.since), _hooks(given))
+    return {name: feed._asdict() for name, feed in landed.items()}
 
 
 def _transform(spark: SparkSession, given: argparse.Namespace) -> dict:
     """Build the models from a landing folder."""
-    result = transform(spark, given.landing_dir, given.models_dir, given.only, _models(given))
-    models = {model.name: {"files": model.files, "preview": model.preview} for model in result.models}
-    return {"feeds": result.feed_schemas, "models": models}
+    failed = {}
+    on_failure = failed.setdefault if given.keep_going else None
+    result = transform(spark, given.landing_dir, given.models_dir, given.only, _models(given), on_failure)
+    models = {model.name: model.as_document() for model in result.models}
+    return {"feeds": result.feed_schemas, "models": models, "failed": failed, "superseded": result.superseded}
 
 
 def _deliver(spark: SparkSession, given: argparse.Namespace) -> list[dict]:
@@ -157,10 +165,14 @@ def _origin(spark: SparkSession, given: argparse.Namespace, log_dir: str) -> Ori
     if given.from_tables:
         return StoredFeeds.in_folder(spark, given.from_tables)
     if given.from_responses:
-        return CapturedAnswers(spark.read.parquet(given.from_responses))
+        return CapturedAnswers(spark.read.parquet(given.from_responses), REQUIRED_LISTS)
     return LiveSources(Fetcher(WebTransport(*_web_settings(given.from_web)), CommitFolder(spark, log_dir)))
 
 
+def _hooks(given: argparse.Namespace) -> dict[str, FeedHooks] | None:
+    return pkgutil.resolve_name(given.hooks) if given.hooks else None
+
+
 def _destination(spark: SparkSession, given: argparse.Namespace) -> Destination:
     if given.to_folder:
         return FolderDestination(spark, given.to_folder)

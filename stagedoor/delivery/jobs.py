@@ -19,10 +19,12 @@ from stagedoor.sources.tables import raw_table, typed_feed, typed_feeds
 from stagedoor.storage.scratch import materialize, saved, scratch_folder
 
 
-def event_records(spark: SparkSession, data_dir: str, edit: records.Edit = records.reserve_coordinates) -> DataFrame:
+def event_records(
+    spark: SparkSession, data_dir: str, edit: records.Edit = records.reserve_coordinates, output_dir: str | None = None
+) -> DataFrame:
     """Write every deliverable event as an import record, and describe each record as read back."""
     models = event_models(*typed_feeds(spark, data_dir, *EVENT_FEEDS))
-    folder = scratch_folder(spark, "event-records")
+    folder = output_dir or scratch_folder(spark, "event-records")
     encoded = (records.event_records(edit(deliverable(model, EVENT))).select("record") for model in models)
     write_records(stack(encoded), folder)
 
@@ -41,22 +43,22 @@ def event_records(spark: SparkSession, data_dir: str, edit: records.Edit = recor
     )
 
 
-def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the events that may not be delivered, whole and with their reason."""
     rejected = held_back(event_log(*typed_feeds(spark, data_dir, *EVENT_FEEDS)), EVENT)
-    quarantine = saved(rejected, scratch_folder(spark, "quarantine"))
+    quarantine = saved(rejected, output_dir or scratch_folder(spark, "quarantine"))
     return quarantine.select("event", "distinct_id", "time", "show_id", "performance_id", "review_id", "reason")
 
 
-def user_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one profile update per fan."""
     fans = records.one_profile_per_id(user_profiles(typed_feed(spark, data_dir, "users")))
     updates = materialize(records.profile_records(fans))
-    write_records(updates, scratch_folder(spark, "user-records"))
+    write_records(updates, output_dir or scratch_folder(spark, "user-records"))
     return updates.withColumnRenamed("_source_rows", "source_rows")
 
 
-def group_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one profile update per performance, show and song, apart by the key that events link them with."""
     groups = []
     for model in PROFILE_MODELS:
@@ -75,13 +77,13 @@ def group_records(spark: SparkSession, data_dir: str) -> DataFrame:
                 )
             )
     updates = materialize(stack(groups))
-    write_records(updates, scratch_folder(spark, "group-records"), partition_by=["group_key"])
+    write_records(updates, output_dir or scratch_folder(spark, "group-records"), partition_by=["group_key"])
     return updates
 
 
-def annotation_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotation_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the timeline into a destination that already holds it, and report on each entry."""
-    work_dir = scratch_folder(spark, "annotations")
+    work_dir = output_dir or scratch_folder(spark, "annotations")
     destination = FolderDestination(spark, f"{work_dir}/destination")
     timeline = raw_table(spark, data_dir, "annotations")
     replace_annotations(timeline, destination, f"{work_dir}/quarantine")

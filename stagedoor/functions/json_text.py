@@ -23,6 +23,12 @@ LOSSLESS_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampForma
 _END_MARK = "stagedoor_end_of_text"
 _FRAME = "stagedoor_frame"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_ANY_FRACTION = r":\s*+-?\d++[.eE]"
+# Integers, and short decimals that do not end in a zero, come back from the parser as they were written.
+_FRAGILE_NUMBER = r"(?!-?(?:\d++|[1-9]\d{0,6}\.\d{0,7}[1-9])[\s,}])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+_NEXT_FRAGILE_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_FRAGILE_NUMBER}))*+:\s*+)({_FRAGILE_NUMBER})'
+
 # What JSON calls the types that Spark reports for a parsed value; the others are numbers.
 _KINDS = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
 
@@ -41,20 +47,38 @@ def read_json_object(text: Column, schema: StructType | str) -> Column:
 
     One value of the wrong type can derail Spark's fast parser for the rest of the text. Such an
     object goes through the slower variant reader, which converts just that value or leaves it null.
+    Where all fields are text no value has the wrong type, and a number is read exactly as written.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    marked = StructType([*schema.fields, StructField(_END_MARK, BooleanType())])
-    frame = StructType().add(_FRAME, ArrayType(marked)).add("trouble", StringType())
-    framed = F.concat(F.lit(f'{{"{_FRAME}":'), _with_end_mark(text), F.lit("}"))
+    if schema.fields and all(field.dataType == StringType() for field in schema.fields):
+        exact = _with_exact_numbers(text)
+        return once(exact, lambda value: _read(value, schema, F.from_json(value, schema, JSON_OPTIONS)))
     value_by_value = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{schema.toDDL()}>")
-    repaired = F.coalesce(value_by_value, F.from_json(text, schema, JSON_OPTIONS))
+    return _read(text, schema, F.coalesce(value_by_value, F.from_json(text, schema, JSON_OPTIONS)))
 
-    def unframed(parsed: Column) -> Column:
-        is_sound = parsed["trouble"].isNull() & _is_one_object(parsed[_FRAME])
-        fields = parsed[_FRAME][0].dropFields(_END_MARK) if schema.fields else F.struct()
-        return F.when(is_sound, fields).when(is_json_object(text), repaired)
 
-    return once(F.from_json(framed, frame, JSON_OPTIONS | {"columnNameOfCorruptRecord": "trouble"}), unframed)
+def read_json_list(text: Column, name: str, fields: str) -> Column:
+    """Like ``read_json_object``, for an object whose field ``name`` lists records with these text fields.
+
+    An element that is not an object reads as null and keeps its place. To that end, a list with
+    such strays is split into the texts of its elements, and each is parsed alone.
+    """
+    schema = StructType.fromDDL(f"{name} array<struct<{fields}>>")
+
+    def elements(of: Column) -> Column:
+        listed = F.from_json(of, f"{name} string", JSON_OPTIONS)[name]
+        return F.from_json(listed, "array<string>", JSON_OPTIONS)
+
+    def record(element: Column, outline: Column) -> Column:
+        return F.when(outline.startswith("{"), F.from_json(element, fields, JSON_OPTIONS))
+
+    def read(exact: Column) -> Column:
+        # With its strings blanked, the text shows which elements are objects, and not strings that look like one.
+        outline = F.regexp_replace(exact, f'"({name})"|{_STRING}', '"$1"')
+        one_by_one = F.zip_with(elements(exact), elements(outline), record)
+        return _read(exact, schema, F.struct(one_by_one.alias(name)))
+
+    return once(_with_exact_numbers(text), read)
 
 
 def json_kind(value: ColumnOrName) -> Column:
@@ -69,6 +93,24 @@ def json_without_nulls(*fields: ColumnOrName) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true", "timeZone": "UTC"})
 
 
+def _read(text: Column, schema: StructType, repaired: Column) -> Column:
+    marked = StructType([*schema.fields, StructField(_END_MARK, BooleanType())])
+    frame = StructType().add(_FRAME, ArrayType(marked)).add("trouble", StringType())
+    framed = F.concat(F.lit(f'{{"{_FRAME}":'), _with_end_mark(text), F.lit("}"))
+
+    def unframed(parsed: Column) -> Column:
+        is_sound = parsed["trouble"].isNull() & _is_one_object(parsed[_FRAME])
+        fields = parsed[_FRAME][0].dropFields(_END_MARK) if schema.fields else F.struct()
+        return F.when(is_sound, fields).when(is_json_object(text), repaired)
+
+    return once(F.from_json(framed, frame, JSON_OPTIONS | {"columnNameOfCorruptRecord": "trouble"}), unframed)
+
+
+def _with_exact_numbers(text: Column) -> Column:
+    """The text with quotes around those values that would be spelled differently after a trip through a double."""
+    return F.when(text.rlike(_ANY_FRACTION), F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def _with_end_mark(text: ColumnOrName) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
 

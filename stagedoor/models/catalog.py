@@ -1,14 +1,12 @@
-"""The models by name: the built-in ones, and those that users add as SQL files."""
+"""What a model is, and the built-in ones."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from stagedoor.functions import quoted
 from stagedoor.models import events, profiles
 
 
@@ -16,12 +14,14 @@ from stagedoor.models import events, profiles
 class Model:
     """A named table computed from the typed feeds, which it is given by name.
 
-    ``reads`` lists the feeds it is known to need.
+    ``reads`` lists the feeds it is known to need. ``preview`` picks the rows to show, given the
+    feeds and the model as written; without it any will do.
     """
 
     name: str
     build: Callable[[Mapping[str, DataFrame]], DataFrame]
     reads: tuple[str, ...] = ()
+    preview: Callable[[Mapping[str, DataFrame], DataFrame], DataFrame] | None = None
 
 
 def _built_in(function: Callable[..., DataFrame], *reads: str) -> Model:
@@ -41,26 +41,3 @@ PROFILE_MODELS = (
 )
 STANDARD_MODELS = EVENT_MODELS + PROFILE_MODELS
 OPTIONAL_MODELS = (_built_in(profiles.venue_profiles, "venues"),)
-
-# The SQL models that ship with the library.
-BUNDLED_SQL_MODELS = str(Path(__file__).with_name("custom"))
-
-
-def sql_model(name: str, statement: str) -> Model:
-    """A model written as one Spark SQL query, in which each feed is a table under its own name."""
-    query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-
-    def build(feeds: Mapping[str, DataFrame]) -> DataFrame:
-        # The names hold for this query alone, so runs in one session cannot see each other's feeds.
-        tables = {f"feed{index}": rows for index, rows in enumerate(feeds.values())}
-        names = ", ".join(f"{quoted(feed)} AS (SELECT * FROM {{{table}}})" for feed, table in zip(feeds, tables))
-        return tables["feed0"].sparkSession.sql(f"WITH {names} SELECT * FROM ({query}\n)", **tables)
-
-    return Model(name, build)
-
-
-def sql_models(folder: str) -> list[Model]:
-    """One model for each ``*.sql`` file in a local folder, named after the file."""
-    if not Path(folder).is_dir():
-        raise FileNotFoundError(f"no models folder at {folder}")
-    return [sql_model(file.stem, file.read_text(encoding="utf-8")) for file in sorted(Path(folder).glob("*.sql"))]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stagedoor.functions import quoted
 from stagedoor.models import events, profiles
 from stagedoor.models.identity import distinct_events
-from stagedoor.operators.combine import join_all_columns
+from stagedoor.operators.joins import join_all_columns
 from stagedoor.sources.tables import raw_table, typed_feed, typed_feeds
 from stagedoor.storage.commits import CommitFolder
 from stagedoor.storage.scratch import saved, scratch_folder
@@ -28,11 +28,11 @@ def review_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.review_events(*typed_feeds(spark, data_dir, "reviews", "shows", "metadata"))
 
 
-def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the three event models as one table, and return its main columns."""
     log = events.event_log(*typed_feeds(spark, data_dir, *events.EVENT_FEEDS))
     links = ["show_id", "venue_id", "performance_id", "song_number", "review_id"]
-    table = saved(log, scratch_folder(spark, "event-log"))
+    table = saved(log, output_dir or scratch_folder(spark, "event-log"))
     return table.select("event", "distinct_id", "time", *links, "rating", "duration_mins", "era")
 
 
@@ -72,9 +72,10 @@ def latest_jam_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.latest_jam_notes(performance_profiles(spark, data_dir))
 
 
-def join_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attendance with the account of each attendee, as a new table."""
-    return join_tables(spark, data_dir, "attendance", "users", "uid", "attendees", scratch_folder(spark, "tables"))
+    output_dir = output_dir or scratch_folder(spark, "tables")
+    return join_tables(spark, data_dir, "attendance", "users", "uid", "attendees", output_dir)
 
 
 def join_tables(

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stagedoor.functions import quoted
-
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, with columns matched by name and null where a table lacks one."""
@@ -33,17 +31,13 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def join_all_columns(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """An inner join that keeps every column of both sides; taken names get '_1', '_2' and so on."""
-    if on not in left.columns or on not in right.columns:
-        raise ValueError(f"both tables need a column named {on!r}")
-    taken = {name.lower() for name in left.columns}
-    free_names = {}
-    for name in right.columns:
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names, with '_1', '_2' and so on added to each that is already taken in any case."""
+    chosen = {}
+    for name in names:
         candidate, suffix = name, 0
-        while candidate.lower() in taken:
+        while candidate.lower() in chosen:
             suffix += 1
             candidate = f"{name}_{suffix}"
-        taken.add(candidate.lower())
-        free_names[name] = candidate
-    return left.join(right.toDF(*free_names.values()), F.col(quoted(on)) == F.col(quoted(free_names[on])))
+        chosen[candidate.lower()] = candidate
+    return list(chosen.values())

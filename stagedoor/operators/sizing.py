@@ -28,6 +28,11 @@ def has_small_input(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _setting(rows, SMALL_INPUT_SETTING)
 
 
+def large_group_rows(rows: DataFrame) -> int:
+    """The most rows of one key that a single task should handle."""
+    return _setting(rows, LARGE_GROUP_SETTING)
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The session's number of shuffle partitions; for a small input, no more than there are cores."""
     spark = rows.sparkSession
@@ -69,7 +74,7 @@ def by_group_size(
     """
     if input_bytes(rows) * growth <= _setting(rows, SMALL_INPUT_SETTING):
         return work(rows, False)
-    limit = max(2, _setting(rows, LARGE_GROUP_SETTING) // growth)
+    limit = max(2, large_group_rows(rows) // growth)
     share = min(1.0, _PROBE_ROWS / limit)
     sizes = rows.select(*keys).sample(share, seed=1).groupBy(*keys).agg(F.count("*").alias("_rows"))
     found = sizes.where(F.col("_rows") > limit * share)

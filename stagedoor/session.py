@@ -43,11 +43,13 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_PARALLEL_JOBS
+) -> list[Result]:
     """Run ``job`` for every item at once, so that small writes fill the cores a large one leaves idle.
 
     Results keep the items' order. The first failure is raised once all jobs have ended.
     """
-    with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]

@@ -3,30 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stagedoor.functions.json_text import LOSSLESS_JSON
-from stagedoor.operators.sizing import input_bytes
+from stagedoor.session import side_by_side
 from stagedoor.storage import files
 from stagedoor.storage.commits import CommitFolder
-from stagedoor.storage.scratch import scratch_folder
 
 MIB = 1024 * 1024
 TARGET_FILE_MIB = 50
 
-_TRIAL_ROWS = 200_000
 _RECORDS_PER_GZIP_FILE = 1_000_000
 _FORMAT_OPTIONS = {
     "json": LOSSLESS_JSON,
     "csv": {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
+# With a mark for null that no export holds, Spark's reader tells an empty text from a missing value.
+_CSV_AS_WRITTEN = _FORMAT_OPTIONS["csv"] | {"multiLine": "true", "lineSep": "\n", "nullValue": "\x00null\x00"}
+
+
+class Export(NamedTuple):
+    """The files written, and the folders of earlier runs that they supersede, which their owner may remove."""
+
+    paths: list[str]
+    superseded: list[str]
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Add one JSON object per row to a folder, with nulls written out. Earlier files stay as they are."""
-    _write(rows, folder, "json", "append")
+    _write(rows, folder, "json")
 
 
 def write_records(records: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -40,46 +48,58 @@ def write_records(records: DataFrame, folder: str, partition_by: Sequence[str] =
 def export_sized(
     rows: DataFrame, folder: str, file_format: str = "parquet", target_mib: float = TARGET_FILE_MIB
 ) -> list[str]:
-    """Write a new folder with files of about the target size, and return their paths. Rows keep their order.
+    """Write a new folder whose files are at most twice the target size, and return their paths.
 
-    Spark limits the rows of a file, not its bytes, so for a large input the limit comes from a trial
-    write. If a file of several rows comes out at over twice the target, the files just written are
-    redone with a lower limit.
+    The rows are computed once, by all tasks. Only the files that come out too large are then cut
+    into pieces of about the target size, each an unbroken run of the file's rows.
     """
-    target = target_mib * MIB
-    rows_per_file = _rows_that_fill(rows, file_format, target) if input_bytes(rows) > target else None
-    mode = "errorifexists"
-    while True:
-        written = _write(rows, folder, file_format, mode, rows_per_file)
-        largest = max((entry.size for entry in written), default=0)
-        if largest <= 2 * target or rows_per_file == 1:
-            return [entry.path for entry in written]
-        if rows_per_file is None:
-            rows_per_file = _rows_that_fill(rows, file_format, target)
-        else:
-            rows_per_file = max(1, int(rows_per_file * target / largest))
-        mode = "overwrite"
+    spark, target, file_format = rows.sparkSession, target_mib * MIB, file_format.lower()
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} already exists")
+    draft = files.new_folder(spark, files.parent_of(spark, folder), "_export")
+    _write(rows, draft, file_format)
+
+    def cut_up(file: files.Entry) -> bool:
+        content, content_format = _read_back(rows, file.path, file_format)
+        count = content.count()
+        if count > 1:
+            pieces = files.new_folder(spark, draft, "_pieces")
+            _write(content, pieces, content_format, max(1, int(count * target / file.size)))
+            for piece in files.children(spark, pieces):
+                files.move(spark, piece.path, f"{draft}/{piece.name.replace('.txt', '.json')}")
+            files.discard_own(spark, pieces)
+            files.discard_own(spark, f"{draft}/{file.name}")
+        return count > 1
+
+    single_rows = set()
+    while large := [file for file in {*files.children(spark, draft)} - single_rows if file.size > 2 * target]:
+        was_cut = side_by_side(spark, cut_up, large, at_once=spark.sparkContext.defaultParallelism)
+        single_rows |= {file for file, cut in zip(large, was_cut) if not cut}
+    files.move(spark, draft, folder)
+    return [file.path for file in files.children(spark, folder)]
 
 
 def replace_export(
     rows: DataFrame, root: str, file_format: str = "parquet", target_mib: float = TARGET_FILE_MIB
-) -> list[str]:
+) -> Export:
     """Like ``export_sized``, for a recurring export: the new files take the place of the last ones at once."""
-    with CommitFolder(rows.sparkSession, root).replacing() as folder:
-        return export_sized(rows, f"{folder}/{file_format}", file_format, target_mib)
-
-
-def _rows_that_fill(rows: DataFrame, file_format: str, size: float) -> int:
-    counted = Observation()
-    # One task reads on until it has enough; a plain limit would start every task.
-    trial = rows.coalesce(1).limit(_TRIAL_ROWS).observe(counted, F.count("*").alias("rows"))
-    written = _write(trial, scratch_folder(rows.sparkSession, "trial"), file_format, "append")
-    return max(1, int(size * counted.get["rows"] / max(1, sum(entry.size for entry in written))))
-
-
-def _write(
-    rows: DataFrame, folder: str, file_format: str, mode: str, rows_per_file: int | None = None
-) -> list[files.Entry]:
-    options = {**_FORMAT_OPTIONS.get(file_format.lower(), {}), "maxRecordsPerFile": rows_per_file or 0}
-    rows.write.format(file_format).mode(mode).options(**options).save(folder)
-    return files.children(rows.sparkSession, folder)
+    versions = CommitFolder(rows.sparkSession, root)
+    with versions.replacing() as folder:
+        paths = export_sized(rows, f"{folder}/{file_format}", file_format, target_mib)
+    return Export(paths, versions.superseded())
+
+
+def _read_back(like: DataFrame, path: str, file_format: str) -> tuple[DataFrame, str]:
+    """A written file's rows and the format to write them in again. Text is never converted on the way."""
+    reader = like.sparkSession.read
+    if file_format == "json":
+        return reader.text(path, lineSep="\n"), "text"
+    if file_format == "csv":
+        as_text = StructType([StructField(name, StringType()) for name in like.columns])
+        return reader.options(**_CSV_AS_WRITTEN).csv(path, as_text), file_format
+    return reader.load(path, file_format, like.schema), file_format
+
+
+def _write(rows: DataFrame, folder: str, file_format: str, rows_per_file: int = 0) -> None:
+    options = {**_FORMAT_OPTIONS.get(file_format, {}), "maxRecordsPerFile": rows_per_file}
+    rows.write.format(file_format).mode("append").options(**options).save(folder)

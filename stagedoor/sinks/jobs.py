@@ -27,7 +27,7 @@ def export_sized_files(spark: SparkSession, data_dir: str, target_mib: float = T
 
     root = scratch_folder(spark, "export")
     replace_export(table, root, "parquet", target_mib)
-    paths = replace_export(table, root, "parquet", target_mib)
+    paths = replace_export(table, root, "parquet", target_mib).paths
     return spark.read.schema(table.schema).parquet(*paths).select("*", "_metadata.file_name")
 
 

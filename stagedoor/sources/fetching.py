@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from datetime import UTC, datetime
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stagedoor.functions.values import or_zero
@@ -29,7 +30,7 @@ MAX_IN_FLIGHT = 30
 PAUSE_SECONDS = 0.1
 
 _ANSWERS_PER_BATCH = 32
-_ANSWER_SCHEMA = "feed string, request_key string, fetched_at timestamp_ntz, status int, body string"
+_ANSWER_SCHEMA = "feed string, request_key string, fetched_at timestamp_ntz, status int, body string, crash string"
 _ANSWER_TYPES = pa.schema(
     {
         "feed": pa.string(),
@@ -37,20 +38,25 @@ _ANSWER_TYPES = pa.schema(
         "fetched_at": pa.timestamp("us"),
         "status": pa.int32(),
         "body": pa.string(),
+        "crash": pa.string(),
     }
 )
 
 
-def request_states(requests: DataFrame, responses: DataFrame) -> DataFrame:
+class TransportCrashed(RuntimeError):
+    """The transport raised something other than a network error. All answers up to then are in the log."""
+
+
+def request_states(requests: DataFrame, responses: DataFrame, accepted: Column | None = None) -> DataFrame:
     """Each request with its ``attempts`` so far and its ``state``.
 
-    'landed' has a usable answer. 'absent' is a recording that the source says it does not have.
-    'retry' has only failed so far, and 'new' was never sent.
+    'landed' has an ``accepted`` answer, by default any usable one. 'absent' is a recording that the
+    source says it does not have. 'retry' has only failed so far, and 'new' was never sent.
     """
     keys = ["feed", "request_key"]
     history = use_all_cores(responses).groupBy(*keys).agg(
         F.count("*").alias("attempts"),
-        F.bool_or(is_usable()).alias("landed"),
+        F.bool_or(is_usable() if accepted is None else accepted).alias("landed"),
         F.bool_or((F.col("feed") == METADATA.name) & (F.col("status") == NOT_FOUND)).alias("absent"),
     )
     state = (
@@ -68,7 +74,8 @@ def request_states(requests: DataFrame, responses: DataFrame) -> DataFrame:
 class Fetcher:
     """Sends requests through a transport and keeps every answer, failures included, in a log.
 
-    ``earlier`` are answers kept elsewhere that count as part of the log.
+    ``earlier`` are answers kept elsewhere that count as part of the log. Answers are logged after
+    about every ``requests_per_wave`` requests, so even a killed application repeats no more than those.
     """
 
     transport: Transport
@@ -76,30 +83,42 @@ class Fetcher:
     earlier: DataFrame | None = None
     max_in_flight: int = MAX_IN_FLIGHT
     pause_seconds: float = PAUSE_SECONDS
+    requests_per_wave: int = 2000
 
     def responses(self) -> DataFrame:
         logged = self.log.read_all(RESPONSE_SCHEMA).drop(COMMIT)
         return logged if self.earlier is None else self.earlier.unionByName(logged)
 
-    def fetch_missing(self, requests: DataFrame) -> DataFrame:
+    def fetch_missing(self, requests: DataFrame, accepted: Column | None = None) -> DataFrame:
         """Send each request that has no final answer yet, once. Returns the states they had before."""
-        states = materialize(request_states(requests.distinct(), self.responses()))
-        self.log.append(self._answers(states.where(F.col("state").isin("retry", "new"))))
+        states = materialize(request_states(requests.distinct(), self.responses(), accepted))
+        missing = states.where(F.col("state").isin("retry", "new"))
+        waves = math.ceil(missing.count() / self.requests_per_wave)
+        for wave in range(waves):
+            trouble = Observation()
+            answers = self._answers(missing.where(F.pmod(F.xxhash64("feed", "request_key"), F.lit(waves)) == wave))
+            self.log.append(answers.observe(trouble, F.max("crash").alias("crash")).drop("crash"))
+            if trouble.get["crash"]:
+                raise TransportCrashed(trouble.get["crash"])
         return states
 
     def _answers(self, requests: DataFrame) -> DataFrame:
         transport, pause = self.transport, self.pause_seconds
 
-        def answered(request: dict) -> dict:
-            try:
-                status, body = transport(request["feed"], request["request_key"])
-            except OSError:
-                status, body = None, None
-            time.sleep(pause)
-            return request | {"fetched_at": datetime.now(UTC).replace(tzinfo=None), "status": status, "body": body}
+        def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            """A crash ends the task's requests but not the task, which would take its answers with it."""
+            for request in (request for batch in batches for request in batch.to_pylist()):
+                try:
+                    request["status"], request["body"] = transport(request["feed"], request["request_key"])
+                except Exception as error:
+                    request["crash"] = None if isinstance(error, OSError) else repr(error)
+                yield request | {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+                if request.get("crash"):
+                    return
+                time.sleep(pause)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            answers = (answered(request) for batch in batches for request in batch.to_pylist())
+            answers = answered(batches)
             while some := list(islice(answers, _ANSWERS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(some, _ANSWER_TYPES)
 

@@ -23,20 +23,26 @@ from stagedoor.storage.scratch import saved, scratch_folder
 _RECORD_PLACE = ("response_id", "record_no")
 
 
-def extract_new_users(spark: SparkSession, data_dir: str, cutoff: date = LAST_CUTOFF) -> DataFrame:
+def extract_new_users(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_CUTOFF, work_dir: str | None = None
+) -> DataFrame:
     """Unwrap the user list from its raw answers, and land the accounts created since the cutoff."""
-    records = _extract_feed(spark, data_dir, USERS, cutoff)
+    records = _extract_feed(spark, data_dir, USERS, cutoff, work_dir)
     return USERS.typed(records).select(*_RECORD_PLACE, *USERS.fields)
 
 
-def extract_attendance(spark: SparkSession, data_dir: str, cutoff: date = BACKFILL_CUTOFF) -> DataFrame:
+def extract_attendance(
+    spark: SparkSession, data_dir: str, cutoff: date = BACKFILL_CUTOFF, work_dir: str | None = None
+) -> DataFrame:
     """Land the attendees of every show after the cutoff, keeping the feed's seven fields."""
-    return _extract_feed(spark, data_dir, ATTENDANCE, cutoff).select(*_RECORD_PLACE, *ATTENDANCE.fields)
+    return _extract_feed(spark, data_dir, ATTENDANCE, cutoff, work_dir).select(*_RECORD_PLACE, *ATTENDANCE.fields)
 
 
-def extract_setlists(spark: SparkSession, data_dir: str, cutoff: date = BACKFILL_CUTOFF) -> DataFrame:
+def extract_setlists(
+    spark: SparkSession, data_dir: str, cutoff: date = BACKFILL_CUTOFF, work_dir: str | None = None
+) -> DataFrame:
     """Land the setlist of every show date after the cutoff, and return its slots typed."""
-    slots = PERFORMANCES.typed(_extract_feed(spark, data_dir, PERFORMANCES, cutoff))
+    slots = PERFORMANCES.typed(_extract_feed(spark, data_dir, PERFORMANCES, cutoff, work_dir))
     shown = ["uniqueid", "showid", "showdate", "set_code", "position", "songid", "slug", "trans_mark", "gap", "reviews"]
     return slots.withColumnRenamed("set", "set_code").select(*_RECORD_PLACE, *shown)
 
@@ -68,9 +74,9 @@ def ingest_landing_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_report(spark, ingest(spark, folders))
 
 
-def scan_ndjson_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_ndjson_tolerant(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Split landed attendance files into a typed table and a quarantine of broken lines; return both."""
-    work_dir = scratch_folder(spark, "scan")
+    work_dir = work_dir or scratch_folder(spark, "scan")
     scanned = scan_json_lines(spark, _restored(spark, data_dir, "attendance.json", work_dir), ATTENDANCE.schema)
     rows = ATTENDANCE.typed(scanned).withColumnRenamed(BAD_LINE, "bad_line")
     return _saved_apart(rows, F.col("bad_line").isNull(), f"{work_dir}/attendance")
@@ -100,9 +106,9 @@ def _keys_after(spark: SparkSession, data_dir: str, feed: Feed, cutoff: date) ->
     return request_keys(after_cutoff(raw_table(spark, data_dir, SHOWS.name), SHOWS, cutoff), feed)
 
 
-def _extract_feed(spark: SparkSession, data_dir: str, feed: Feed, cutoff: date) -> DataFrame:
+def _extract_feed(spark: SparkSession, data_dir: str, feed: Feed, cutoff: date, work_dir: str | None) -> DataFrame:
     """Land one feed's records and return them. The parsed responses are kept, the failed ones apart."""
-    work_dir = scratch_folder(spark, "extract")
+    work_dir = work_dir or scratch_folder(spark, "extract")
     keys = _keys_after(spark, data_dir, feed, cutoff) if feed.requested_by else None
     parsed = parse_responses(responses_of(raw_table(spark, data_dir, "api_responses"), feed, keys), feed)
     kept = _saved_apart(parsed, F.col("records").isNotNull(), f"{work_dir}/responses")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from stagedoor.functions.json_text import JSON_OPTIONS, read_json_object
 from stagedoor.functions.values import is_blank
+from stagedoor.operators.combine import distinct_names
 
 BAD_LINE = "_bad_line"
 
@@ -26,23 +26,29 @@ def scan_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructTyp
 
     A line that is not one complete JSON object has its whole text in ``BAD_LINE`` and null in all
     fields. Without a schema, one is inferred from all records. Columns cannot differ in case
-    alone: the first spelling of a name is read, and if one record has two, all records are kept
-    whole in a single variant column.
+    alone, so further spellings of a name get '_1', '_2' and so on.
     """
-    reader = spark.read.options(lineSep="\n")
-    lines = reader.text(list(paths)).where(~is_blank("value"))
-    is_good, fields = F.col("parsed").isNotNull(), F.col("parsed.*")
+    lines = spark.read.text(list(paths), lineSep="\n").where(~is_blank("value"))
     if schema is None:
-        try:
-            schema = reader.json(list(paths), mode="DROPMALFORMED").schema
-        except AnalysisException as error:
-            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-                raise
-            schema, fields = StructType(), F.when(is_good, F.try_parse_json("value")).alias("record")
+        exact = spark.newSession()
+        exact.conf.set("spark.sql.caseSensitive", "true")
+        schema = exact.read.json(list(paths), lineSep="\n", mode="DROPMALFORMED").schema
+        record = read_json_object(F.col("value"), schema).cast(_with_distinct_names(schema))
+    else:
+        record = read_json_object(F.col("value"), schema)
     # Exploding keeps Spark from copying the parser into any filter on the result.
-    parsed = lines.withColumn("parsed", F.explode(F.array(read_json_object(F.col("value"), schema))))
-    return parsed.select(fields, F.when(~is_good, F.col("value")).alias(BAD_LINE))
+    parsed = lines.withColumn("parsed", F.explode(F.array(record)))
+    return parsed.select("parsed.*", F.when(F.col("parsed").isNull(), F.col("value")).alias(BAD_LINE))
 
 
 def good_rows(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col(BAD_LINE).isNull()).drop(BAD_LINE)
+
+
+def _with_distinct_names(data_type: DataType) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_distinct_names(data_type.elementType))
+    if isinstance(data_type, StructType):
+        types = (_with_distinct_names(field.dataType) for field in data_type.fields)
+        return StructType(list(map(StructField, distinct_names(data_type.names), types)))
+    return data_type

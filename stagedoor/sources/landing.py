@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -36,20 +37,27 @@ class Landing:
     def folder(self, feed: Feed) -> str:
         return f"{self.root}/{feed.name}.json"
 
-    def land(self, feed: Feed, raw: DataFrame, beside: Sequence[str] = ()) -> int:
-        """Write the feed's own fields, and any columns ``beside`` them, as JSON lines. Returns the rows."""
+    def land(
+        self, feed: Feed, raw: DataFrame, beside: Sequence[str] = (), facts: Callable[[], dict[str, int]] = dict
+    ) -> int:
+        """Write the feed's own fields, and any columns ``beside`` them, as JSON lines. Returns the rows.
+
+        ``facts`` is asked afterwards for further figures of the receipt. An earlier landing of the
+        feed is set aside under a hidden name.
+        """
         written = Observation()
         incoming = files.new_folder(self.spark, self.root, "_incoming")
         records = raw.select(*feed.fields, *beside).observe(written, F.count("*").alias("rows"))
         write_json_lines(records, incoming)
-        files.write_note(self.spark, f"{incoming}/{_RECEIPT}", written.get)
+        files.write_note(self.spark, f"{incoming}/{_RECEIPT}", written.get | facts())
+        if self.receipt(feed):
+            files.move(self.spark, self.folder(feed), f"{self.root}/_earlier-{uuid.uuid4().hex}")
         files.move(self.spark, incoming, self.folder(feed))
         return written.get["rows"]
 
-    def landed_rows(self, feed: Feed) -> int | None:
-        """How many rows the feed was landed with, or None if it has not been."""
-        receipt = files.read_note(self.spark, f"{self.folder(feed)}/{_RECEIPT}")
-        return receipt and receipt["rows"]
+    def receipt(self, feed: Feed) -> dict[str, int] | None:
+        """The ``rows`` and other figures that the feed was landed with, or None if it has not been."""
+        return files.read_note(self.spark, f"{self.folder(feed)}/{_RECEIPT}")
 
     def raw(self, feed: Feed) -> DataFrame:
         return read_json_lines(self.spark, [self.folder(feed)], feed.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.functions.json_text import is_json_object, read_json_object
+from stagedoor.functions.json_text import is_json_object, read_json_list, read_json_object
 from stagedoor.operators.sizing import use_all_cores
 from stagedoor.sources.feeds import Feed
 
@@ -20,6 +20,11 @@ def is_usable() -> Column:
     return F.col("status").eqNullSafe(OK) & is_json_object("body")
 
 
+def is_refusal() -> Column:
+    """Whether a body's envelope reports an error, as the setlist source does for a bad key. Never null."""
+    return F.get_json_object("body", "$.error").eqNullSafe("true")
+
+
 def responses_of(responses: DataFrame, feed: Feed, request_keys: DataFrame | None = None) -> DataFrame:
     """A feed's responses; with ``request_keys``, only the answers to those requests, each once."""
     own = responses.where(F.col("feed") == feed.name)
@@ -28,12 +33,12 @@ def responses_of(responses: DataFrame, feed: Feed, request_keys: DataFrame | Non
 
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """One feed's responses with the body replaced by the array of its ``records``; null if it is of no use."""
+    body = F.when(F.col("status") == OK, F.col("body"))
     if feed.enveloped:
-        schema, records = f"data array<struct<{feed.schema}>>", F.coalesce("parsed.data", F.array())
+        parsed, records = read_json_list(body, "data", feed.schema), F.coalesce("parsed.data", F.array())
     else:
-        schema, records = feed.schema, F.array("parsed")
-    body = F.when(F.col("status") == OK, F.col("body"))
-    answers = use_all_cores(responses).withColumn("parsed", read_json_object(body, schema))
+        parsed, records = read_json_object(body, feed.schema), F.array("parsed")
+    answers = use_all_cores(responses).withColumn("parsed", parsed)
     return answers.withColumn("records", F.when(F.col("parsed").isNotNull(), records)).drop("body", "parsed")
 
 
@@ -48,9 +53,3 @@ def records_in(parsed: DataFrame) -> DataFrame:
 def feed_records(responses: DataFrame, feed: Feed, request_keys: DataFrame | None = None) -> DataFrame:
     """The records of one feed in a table or stream of responses."""
     return records_in(parse_responses(responses_of(responses, feed, request_keys), feed))
-
-
-def response_tally(responses: DataFrame) -> DataFrame:
-    """Per feed, how many responses there are and how many of them are of no use."""
-    judged = use_all_cores(responses).select("feed", is_usable().alias("usable"))
-    return judged.groupBy("feed").agg(F.count("*").alias("responses"), F.count_if(~F.col("usable")).alias("failed"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import re
+from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,19 +14,28 @@ from stagedoor.functions.times import start_of
 from stagedoor.functions.values import DATE_PATTERN, read_date
 from stagedoor.sources.feeds import PER_SHOW_FEEDS, Feed
 
+log = logging.getLogger(__name__)
+
 LOOKBACK_DAYS = 7
 BACKFILL_CUTOFF = date(1980, 1, 1)
 
 
 def choose_cutoff(requested: str | None = None, today: date | None = None) -> date:
-    """The requested day, or the usual lookback from today (UTC) if none is given or it is unreadable."""
+    """The requested day, or the UTC day of a requested ISO timestamp.
+
+    If none is given or it is unreadable, this is the usual lookback from today (UTC).
+    """
     fallback = (today or datetime.now(UTC).date()) - timedelta(days=LOOKBACK_DAYS)
-    if not requested or not re.fullmatch(DATE_PATTERN, requested):
-        return fallback
-    try:
-        return date(*map(int, requested.split("-")))
-    except ValueError:
+    if not requested:
         return fallback
+    with suppress(ValueError, OverflowError):
+        if re.fullmatch(DATE_PATTERN, requested):
+            return date(*map(int, requested.split("-")))
+        if re.match(f"{DATE_PATTERN}[T ]", requested):
+            moment = datetime.fromisoformat(requested)
+            return (moment.astimezone(UTC) if moment.tzinfo else moment).date()
+    log.warning("%r is neither a day nor a timestamp, so the cutoff is %s", requested, fallback)
+    return fallback
 
 
 def after_cutoff(raw: DataFrame, feed: Feed, cutoff: date) -> DataFrame:

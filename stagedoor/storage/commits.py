@@ -12,6 +12,7 @@ from stagedoor.storage import files
 
 # Readers see this partition column; its values sort in the order of the commits.
 COMMIT = "commit"
+CURRENT = "_current.json"
 
 
 @dataclass(frozen=True)
@@ -47,19 +48,19 @@ class CommitFolder:
     def replacing(self) -> Iterator[str]:
         """Like ``adding``, for a commit that takes the place of the latest one.
 
-        The old commit's files are removed if this run wrote them. Those of earlier runs are no
-        longer read, and are left to the storage's retention rules.
+        For readers outside the library, the note ``CURRENT`` names the new commit's folder. The old
+        commit's files are removed if this run wrote them; otherwise ``superseded`` reports them.
         """
         superseded = self.latest()
         with self.adding() as folder:
             yield folder
+        files.write_note(self.spark, f"{self.root}/{CURRENT}", {"folder": folder})
         if superseded:
-            files.discard_own_folder(self.spark, superseded)
+            files.discard_own(self.spark, superseded)
 
-    def clear(self) -> str:
-        """Replace the latest commit by an empty one, and return its folder."""
-        with self.replacing() as folder:
-            return folder
+    def superseded(self) -> list[str]:
+        """Of a table that is replaced as a whole, the folders that are no longer read. Their owner may remove them."""
+        return [folder for folder in list(self.commits().values())[:-1] if files.exists(self.spark, folder)]
 
     def append(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Add rows as Parquet, under the given commit number or the next one."""

@@ -40,6 +40,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def parent_of(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).getParent().toString()
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The path as a whole, escaped URI, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def has_children(spark: SparkSession, folder: str) -> bool:
+    """Whether ``children`` would find anything in an existing folder, without going through all of it."""
+    system, location = _locate(spark, folder)
+    return any(not status.getPath().getName().startswith(("_", ".")) for status in system.listStatus(location))
+
+
 def children(spark: SparkSession, folder: str) -> list[Entry]:
     """A folder's entries by name, without those Spark hides ('_' and '.'); none if it is missing."""
     system, location = _locate(spark, folder)
@@ -91,9 +113,9 @@ def new_folder(spark: SparkSession, parent: str, prefix: str, temporary: bool =
     return path
 
 
-def discard_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder if ``new_folder`` made it in this process. Any other path is left alone."""
-    if path in _folders_made_here:
+def discard_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_folder`` made in this process, or a file right in one. Other paths are left alone."""
+    if _folders_made_here & {path, path.rpartition("/")[0]}:
         _folders_made_here.discard(path)
         system, location = _locate(spark, path)
         system.delete(location, True)

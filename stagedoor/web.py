@@ -58,7 +58,10 @@ class WebTransport:
 
 @dataclass(frozen=True)
 class WebService:
-    """A service with one URL per record type: POST imports JSON lines there, DELETE clears the type."""
+    """A service with one URL per record type: POST imports JSON lines there, DELETE clears the type.
+
+    Groups are cleared one key at a time, which the parameter ``group_key`` names.
+    """
 
     urls: Mapping[str, str] = field(repr=False)
     client: WebClient = field(default_factory=WebClient)
@@ -66,10 +69,12 @@ class WebService:
     def import_records(self, record_type: str, records: list[str]) -> None:
         self._call("POST", record_type, "\n".join(records).encode())
 
-    def delete_all(self, record_type: str) -> None:
-        self._call("DELETE", record_type)
+    def delete_all(self, record_type: str, group_key: str | None = None) -> None:
+        separator = "&" if "?" in self.urls[record_type] else "?"
+        query = f"{separator}group_key={quote(group_key, safe='')}" if group_key else ""
+        self._call("DELETE", record_type, query=query)
 
-    def _call(self, method: str, record_type: str, body: bytes | None = None) -> None:
-        status, text = self.client.send(method, self.urls[record_type], body)
+    def _call(self, method: str, record_type: str, body: bytes | None = None, query: str = "") -> None:
+        status, text = self.client.send(method, self.urls[record_type] + query, body)
         if status is None or not 200 <= status < 300:
             raise ConnectionError(f"{method} of {record_type} records ended with status {status}: {text}")

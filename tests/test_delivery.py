@@ -7,18 +7,23 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from stagedoor.delivery import jobs, records
 from stagedoor.delivery.annotations import replace_annotations
 from stagedoor.delivery.destinations import FolderDestination
+from stagedoor.delivery.receipts import DeliveryFailed
 from stagedoor.delivery.service import ServiceDestination
 from stagedoor.delivery.validation import hold_back_reason
 from stagedoor.operators.combine import small_table
-from stagedoor.plans.deliver import DeliveryFailed, DeliveryOptions, deliver
-from stagedoor.plans.jobs import delivery_gaps, live_destination_import
+from stagedoor.plans.deliver import DeliveryOptions, deliver
+from stagedoor.plans.jobs import delivery_gaps, full_backfill, live_destination_import
+from stagedoor.sources.feeds import FEEDS
+from stagedoor.sources.landing import Landing
 from stagedoor.sources.tables import LAST_CUTOFF
-from tests.support import event_identities, raw, rows_of
+from stagedoor.storage.commits import CommitFolder
+from tests.support import event_identities, raw, rows_of, write_tables
 
 EVENT_SCHEMA = "event string, distinct_id string, time timestamp_ntz, insert_id string"
 FLOOR = datetime(2000, 1, 1, 5)
@@ -59,7 +64,10 @@ def logging_client(log: Path, outage: Path):
             raise ConnectionError("out of service")
         note(record_type, texts)
 
-    return SimpleNamespace(import_records=import_records, delete_all=lambda record_type: note("delete", [record_type]))
+    def delete_all(record_type, group_key=None):
+        note("delete", [group_key or record_type])
+
+    return SimpleNamespace(import_records=import_records, delete_all=delete_all)
 
 
 def calls_in(log: Path) -> list:
@@ -104,8 +112,7 @@ def test_each_model_gets_a_status(spark, tmp_path, models_dir, folder):
     assert (folder.events().count(), folder.profiles().count()) == (12, 0)
 
 
-def test_receipts_add_up_when_a_large_model_goes_out_in_waves(spark, tmp_path, models_dir, folder, monkeypatch):
-    monkeypatch.setattr("stagedoor.plans.deliver.TARGET_FILE_MIB", 0)
+def test_receipts_add_up_when_a_large_model_goes_out_in_waves(spark, tmp_path, models_dir, folder):
     report = deliver(spark, models_dir, folder, str(tmp_path / "receipts"), DeliveryOptions(batches_per_wave=2))
     assert [(line.built, line.rejected, line.sent) for line in report if line.built] == [(12, 0, 12), (6, 1, 5)]
     assert (folder.received_events().count(), folder.received_profiles().count()) == (12, 5)
@@ -135,6 +142,63 @@ def test_a_restart_sends_only_the_batch_that_was_refused(spark, tmp_path, models
     assert resent == [["4", "5"], ["6", "7"]]
 
 
+def test_a_sender_that_dies_keeps_the_receipts_of_its_acknowledged_batches(spark, tmp_path, models_dir):
+    log, fault = tmp_path / "calls", tmp_path / "fault"
+    client = logging_client(log, tmp_path / "outage")
+    accept = client.import_records
+
+    def accept_two(record_type, texts):
+        if fault.exists() and log.exists() and len(log.read_text().splitlines()) == 2:
+            raise MemoryError("the sender died")
+        accept(record_type, texts)
+
+    client.import_records = accept_two
+    options = DeliveryOptions(send_profiles=False, max_senders=1)
+    arguments = (spark, models_dir, ServiceDestination(client), str(tmp_path / "the receipts"), options)
+    fault.touch()
+    with pytest.raises(PythonException, match="the sender died"):
+        deliver(*arguments)
+    fault.unlink()
+
+    assert deliver(*arguments)[0].sent == 12
+    assert [len(texts) for _, texts in calls_in(log)] == [4, 4, 4]
+
+
+def test_deleting_by_group_key_spares_other_groups(spark, folder):
+    kinds = [None, "show_id", "venue_id"]
+    schema = "batch string, group_key string, distinct_id string, record string"
+    folder.send("group", small_table(spark, [("old", kind, "1", "{}") for kind in kinds], schema))
+    folder.delete_profiles(kinds[:2])
+    folder.send("group", small_table(spark, [("new", "show_id", "2", "{}")], schema))
+    assert rows_of(folder.profiles(), "group_key", "distinct_id") == [("show_id", "2"), ("venue_id", "1")]
+
+
+def test_a_backfill_stores_the_agreed_profiles_and_quarantines_the_rest(spark, tmp_path, rough_dir):
+    report = full_backfill(spark, rough_dir, str(tmp_path)).collect()
+    landing = Landing(spark, str(tmp_path / "run" / "landing"))
+    landed = {name: landing.raw(feed).toArrow().to_pylist() for name, feed in FEEDS.items()}
+    taken = write_tables(tmp_path / "taken", landed)
+    agreed = rows_of(jobs.user_records(spark, taken), "record") + rows_of(jobs.group_records(spark, taken), "record")
+    assert rows_of(FolderDestination(spark, str(tmp_path / "destination")).profiles(), "record") == sorted(agreed)
+    for line in report:
+        held = CommitFolder(spark, str(tmp_path / "run" / "quarantine" / line.model)).read_latest()
+        reasons = Counter(reason for (reason,) in rows_of(held, "reason"))
+        assert (reasons["no_id"] + reasons["no_time"], reasons["too_early"]) == (line.rejected, line.too_early)
+
+
+def test_records_and_quarantine_are_written_to_the_folder_given(spark, tmp_path, rough_dir):
+    groups = jobs.group_records(spark, rough_dir, str(tmp_path / "groups"))
+    lines = spark.read.text(str(tmp_path / "groups"))
+    assert rows_of(lines, "group_key", "value") == rows_of(groups, "group_key", "record")
+    users = jobs.user_records(spark, rough_dir, str(tmp_path / "users"))
+    assert rows_of(spark.read.text(str(tmp_path / "users"))) == rows_of(users, "record")
+
+    rejected = jobs.rejected_events(spark, rough_dir, str(tmp_path / "held"))
+    held = spark.read.parquet(str(tmp_path / "held"))
+    assert rows_of(held, *rejected.columns) == rows_of(rejected) != []
+    assert {"insert_id", "era", "review"} <= set(held.columns)
+
+
 def test_requests_stay_within_both_limits_and_lose_no_record(spark, tmp_path):
     texts = ["a", "b", "c", "d", "é" * 4, "far too long on its own", "e"]
     service = ServiceDestination(logging_client(tmp_path / "calls", tmp_path / "outage"), 3, bytes_per_request=10)
@@ -146,7 +210,7 @@ def test_requests_stay_within_both_limits_and_lose_no_record(spark, tmp_path):
 def test_a_full_import_deletes_first_and_reports_what_the_service_got(spark, tmp_path, rough_dir):
     report = live_destination_import(spark, rough_dir, logging_client(tmp_path / "calls", tmp_path / "outage"))
     calls = calls_in(tmp_path / "calls")
-    assert calls[:2] == [["delete", ["user"]], ["delete", ["group"]]]
+    assert calls[:4] == [["delete", [kind]] for kind in ("user", "performance_id", "show_id", "song_id")]
     received = Counter(record_type for record_type, texts in calls for _ in texts if record_type != "delete")
     assert dict(rows_of(report.groupBy("record_type").sum("records"))) == received
     assert len(received) == 4

@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stagedoor.operators.combine import small_table
-from stagedoor.sinks import exports
 from stagedoor.sinks.exports import MIB, export_sized, replace_export, write_json_lines
 from stagedoor.sinks.jobs import export_sized_files
+from stagedoor.storage import files
+from stagedoor.storage.commits import CURRENT
+from tests.support import rows_of
 
 
 def local(path: str) -> Path:
@@ -27,23 +28,48 @@ def test_files_hold_unbroken_ranges_and_stay_near_the_target(spark, data_root):
     assert 0.5 * target_mib * MIB < max(path.stat().st_size for path in paths) <= 2 * target_mib * MIB
 
 
-def test_an_export_is_redone_when_later_rows_are_much_wider(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "_TRIAL_ROWS", 500)
-    rows = spark.range(0, 1_000, numPartitions=1).withColumn("text", F.when(F.col("id") >= 500, F.lit("x" * 400)))
-    paths = [local(path) for path in export_sized(rows, str(tmp_path / "out"), "json", target_mib=0.02)]
-    assert max(path.stat().st_size for path in paths) <= 0.04 * MIB
-    assert sum(len(path.read_text().splitlines()) for path in paths) == 1_000
+@pytest.mark.parametrize("file_format", ["json", "csv", "orc"])
+def test_files_are_cut_up_until_none_is_too_large_and_no_value_changes(spark, tmp_path, file_format):
+    wide = """concat_ws('"\n', transform(sequence(1, 8), n -> sha2(string(id * 9 + n), 256)))"""
+    text = F.expr(f"CASE WHEN id >= 500 THEN {wide} WHEN id % 2 = 0 THEN '' END")
+    rows = spark.range(0, 1_000, numPartitions=1).withColumn("text", text)
+    pieces = export_sized(rows, str(tmp_path / "cut"), file_format, target_mib=0.02)
+    whole = export_sized(rows, str(tmp_path / "whole"), file_format)
+
+    assert max(local(path).stat().st_size for path in pieces) <= 0.04 * MIB
+    assert all(path.endswith(file_format) for path in pieces)
+    options = {"header": True, "escape": '"', "nullValue": "?", "multiLine": file_format == "csv"}
+    reader = spark.read.format(file_format).options(**options)
+    assert rows_of(reader.load(pieces)) == rows_of(reader.load(whole))
+    assert reader.load(pieces).count() == 1_000
+
+
+def test_a_selective_export_is_computed_once_by_all_tasks(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+    wanted = F.udf(lambda value: seen.add(1) or value % 10 == 0, "boolean")
+    rows = spark.range(0, 7_000, numPartitions=7).where(wanted("id")).withColumn("task", F.spark_partition_id())
+    paths = export_sized(rows, str(tmp_path / "out"), "json", target_mib=0.0005)
+    assert len(paths) > 7
+    assert seen.value == 7_000
+    assert rows_of(spark.read.json(paths).groupBy("task").count()) == [(task, 100) for task in range(7)]
 
 
 def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         export_sized(spark.range(3), str(tmp_path))
 
 
+def test_the_export_of_an_earlier_run_is_reported_and_the_new_one_pointed_to(spark, tmp_path, monkeypatch):
+    earlier = local(replace_export(spark.range(5), str(tmp_path)).paths[0]).parents[1]
+    monkeypatch.setattr(files, "_folders_made_here", set())
+    assert replace_export(spark.range(3), str(tmp_path)).superseded == [str(earlier)]
+    assert spark.read.parquet(json.loads((tmp_path / CURRENT).read_text())["folder"] + "/parquet").count() == 3
+
+
 def test_replacing_an_export_leaves_none_of_its_files_and_all_others(spark, tmp_path):
     (tmp_path / "notes.txt").touch()
     replace_export(spark.range(5), str(tmp_path))
-    paths = replace_export(spark.range(3), str(tmp_path), "csv")
+    paths = replace_export(spark.range(3), str(tmp_path), "csv").paths
     assert sorted(tmp_path.rglob("part-*")) == list(map(local, paths))
     assert spark.read.csv(paths, header=True).count() == 3
     assert (tmp_path / "notes.txt").exists()

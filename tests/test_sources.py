@@ -9,14 +9,17 @@ from datetime import UTC, date, datetime
 import pytest
 
 from stagedoor.operators.combine import small_table
+from stagedoor.sources import jobs
 from stagedoor.sources.archive import restore_files
 from stagedoor.sources.feeds import METADATA, NOTES, SHOWS, USERS
 from stagedoor.sources.fetching import Fetcher
 from stagedoor.sources.landing import Landing, ingest, ingest_report, load_tables
+from stagedoor.sources.origins import StoredFeeds
 from stagedoor.sources.responses import feed_records
 from stagedoor.sources.selection import after_cutoff, choose_cutoff, past_shows, show_requests
+from stagedoor.sql_specs import standalone
 from stagedoor.storage.commits import CommitFolder
-from tests.support import raw, rows_of
+from tests.support import raw, rows_of, run_sql
 
 
 @pytest.mark.parametrize(
@@ -27,6 +30,12 @@ def test_an_unreadable_date_means_the_last_seven_days(requested, cutoff):
     assert choose_cutoff(requested, today=date(2025, 1, 2)) == cutoff
 
 
+def test_a_timestamp_stands_for_its_day_in_utc(caplog):
+    assert choose_cutoff("2000-01-01T02:00:00+05:00") == choose_cutoff("1999-12-31 23:59:59") == date(1999, 12, 31)
+    assert choose_cutoff("2000-01-01T25:00", today=date(2025, 1, 2)) == date(2024, 12, 26)
+    assert "neither a day nor a timestamp" in caplog.text
+
+
 def test_the_cutoff_day_excludes_its_shows_but_not_its_new_fans(spark):
     cutoff = date(2024, 12, 26)
     shows = raw(spark, "shows", {"showdate": "2024-12-26"}, {"showdate": "2099-1-1"}, {"showdate": "later"})
@@ -55,6 +64,41 @@ def test_records_keep_their_places_among_stray_elements(spark):
     assert rows_of(feed_records(responses, USERS), "record_no", "uid") == [(1, "7"), (5, "")]
 
 
+def test_a_repeated_field_beside_a_stray_element_costs_no_record(spark):
+    body = '{"data":[{"uid":"1"},5,{"uid":"2","x":1,"x":2},[{"uid":"nested"}],{"uid":"3"}]}'
+    responses = raw(spark, "api_responses", {"feed": "users", "status": 200, "body": body})
+    assert rows_of(feed_records(responses, USERS), "record_no", "uid") == [(1, "1"), (3, "2"), (5, "3")]
+
+
+@pytest.mark.parametrize("stray", ["", "5,"])
+def test_an_unquoted_number_is_read_as_it_was_written(spark, stray):
+    numbers, name = ["1.50", "1.5", "-0.0001", "1e3", "12345678.25", "1234567890" * 4 + "12"], 'says ": 1.50\\' * 5000
+    records = ",".join(f'{{"username": {json.dumps(name)}, "uid": {number}}}' for number in numbers)
+    bodies = [f'{{"data":[{stray}{records}]}}', '{"data":[{"uid":01.50}]}', '{"data":[{"uid":1.50.2}]}']
+    responses = raw(spark, "api_responses", *({"feed": "users", "status": 200, "body": body} for body in bodies))
+    assert rows_of(feed_records(responses, USERS), "uid", "username") == [(number, name) for number in sorted(numbers)]
+
+
+def test_the_few_shows_of_a_weekly_run_reach_the_scan_of_attendance(spark, rough_dir, capsys):
+    shows = raw(spark, "shows", {"showid": "a"}, {"showid": "b"})
+    StoredFeeds.in_folder(spark, rough_dir).per_show_feeds(shows)["attendance"].records.explain()
+    assert "PushedFilters: [In(showid, [a,b])]" in capsys.readouterr().out
+
+
+def test_failed_responses_and_broken_lines_are_kept_apart(spark, tmp_path, rough_dir):
+    jobs.extract_attendance(spark, rough_dir, work_dir=str(tmp_path / "extract"))
+    failed = spark.read.parquet(str(tmp_path / "extract" / "responses" / "kept_in=quarantine"))
+    wanted = """SELECT response_id, status FROM api_responses
+        WHERE feed = 'attendance' AND (status IS DISTINCT FROM 200 OR json_object_in(body) IS NULL)
+        AND request_key IN (SELECT showid FROM shows WHERE read_date(showdate) > '1980-01-01')"""
+    assert rows_of(failed, "response_id", "status") == rows_of(run_sql(rough_dir, standalone(wanted))) != []
+
+    scanned = jobs.scan_ndjson_tolerant(spark, rough_dir, str(tmp_path / "scan"))
+    [quarantine] = (tmp_path / "scan").rglob("*quarantine*")
+    broken = rows_of(scanned.where("bad_line IS NOT NULL"), "bad_line")
+    assert rows_of(spark.read.parquet(str(quarantine)), "bad_line") == broken != []
+
+
 def test_a_mistyped_value_costs_a_recording_nothing_else(spark):
     body = json.dumps({"tracks": [5, {"tags": [1], "position": "x", "slug": "tide"}], "date": "2012-09-15"})
     responses = raw(spark, "api_responses", {"feed": "metadata", "status": 200, "body": body})
@@ -121,10 +165,13 @@ def test_plain_files_become_typed_views(spark, tmp_path):
     assert [kind for _, kind in spark.table("prices").dtypes] == ["bigint", "double", "boolean", "date", "string"]
 
 
-def test_fields_that_differ_only_in_case_do_not_stop_the_ingest(spark, tmp_path):
-    (tmp_path / "gates.json").write_text('{"gate": 1, "Gate": 2}\nnull\n')
+def test_fields_that_differ_only_in_case_are_all_kept(spark, tmp_path):
+    (tmp_path / "gates.json").write_text('{"gate": 1, "Gate": 2}\nnull\n{"GATE": 3, "at": [{"x": 4, "X": 5}]}\n')
     [table] = load_tables(spark, [str(tmp_path)])
-    assert rows_of(table.rows.selectExpr("to_json(record)")) == [('{"Gate":2,"gate":1}',)]
+    assert rows_of(table.rows.selectExpr("to_json(struct(*))")) == [
+        ('{"GATE":3,"at":[{"X":5,"x_1":4}]}',),
+        ('{"Gate_1":2,"gate_2":1}',),
+    ]
 
 
 def test_a_landed_recording_comes_back_as_it_was(spark, tmp_path):

@@ -31,7 +31,7 @@ def test_replacing_removes_only_what_this_run_wrote(spark, tmp_path):
     table.replace(spark.range(2))
     own = Path(table.latest())
     table.replace(spark.range(3))
-    files.discard_own_folder(spark, str(tmp_path))
+    files.discard_own(spark, str(tmp_path))
     assert (earlier_run.exists(), own.exists(), table.read_latest().count()) == (True, False, 3)
 
 

@@ -10,12 +10,14 @@ from stagedoor.sources.feeds import REVIEWS, USERS
 from stagedoor.sources.responses import feed_records
 from stagedoor.sources.tables import raw_table, typed_feed, typed_feeds
 from stagedoor.storage import files
+from stagedoor.storage.commits import CommitFolder
 from stagedoor.stores.events import EventStore
 from stagedoor.stores.jobs import OVERLAPPING_CUTOFFS, lookback_event_merge
 from stagedoor.stores.keyed import KeyedStore
 from stagedoor.stores.profiles import apply_user_list, starting_profiles
+from stagedoor.stores.purge import closed_accounts, purge_fans
 from stagedoor.stores.reviews import latest_reviews, merge_reviews
-from tests.support import event_identities, rows_of
+from tests.support import event_identities, feed, rows_of
 
 
 def fetched(spark, data_dir, feed):
@@ -67,3 +69,18 @@ def test_merging_reviews_again_changes_no_version(spark, tmp_path, rough_dir):
     once = rows_of(merge_reviews(store, fetched(spark, rough_dir, REVIEWS)).drop("action"))
     twice = rows_of(merge_reviews(store, fetched(spark, rough_dir, REVIEWS)))
     assert twice == [(*review, "unchanged") for review in once]
+
+
+def test_a_purge_leaves_no_file_with_a_closed_account_and_can_be_repeated(spark, tmp_path):
+    def users(*uids):
+        return feed(spark, "users", *({"uid": uid} for uid in uids))
+
+    assert closed_accounts(users("1", "2"), users("")).isEmpty()
+    closed = closed_accounts(users("1", "2", ""), users("2", "3"))
+    store = CommitFolder(spark, str(tmp_path))
+    store.replace(feed(spark, "attendance", *({"uid": uid, "showid": "s"} for uid in ("1", "1", "2", "", None, "9"))))
+
+    assert rows_of(purge_fans(store, closed).removed) == [("s", 2, 1)]
+    assert rows_of(purge_fans(store, closed).removed) == []
+    everything = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path))
+    assert rows_of(everything, "uid") == [(None,), ("",), ("2",), ("9",)]
