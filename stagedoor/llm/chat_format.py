@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagedoor.operators.ordering import ascending, with_total_before
+from stagedoor.operators.sizing import by_group_size
 from stagedoor.storage.scratch import materialize
 
 # A turn's share of the rolling hash: 94 bits, which leaves room to add up billions of them.
@@ -58,9 +59,14 @@ def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
         "coalesce(role, 'unknown') AS role",
         "coalesce(text, '') AS text",
     ).distinct()
-    placed = with_total_before(different, "position", F.lit(1), ["conversation"], ascending("turn", "role", "text"))
-    hashed = placed.withColumn("hash", F.expr(_TURN_HASH))
-    return with_total_before(hashed, "prefix", "hash", ["conversation"], ["position"])
+
+    def roll(rows: DataFrame, large: bool) -> DataFrame:
+        order = ascending("turn", "role", "text")
+        placed = with_total_before(rows, "position", F.lit(1), ["conversation"], order, large)
+        hashed = placed.withColumn("hash", F.expr(_TURN_HASH))
+        return with_total_before(hashed, "prefix", "hash", ["conversation"], ["position"], large)
+
+    return by_group_size(materialize(different), ["conversation"], roll)
 
 
 def _maximal_conversations(hashed: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ _TERM = r"[\p{L}\p{M}\p{N}]+"
 _EACH_NIBBLE, _EACH_BYTE = 0x1111111111111111, 0x0101010101010101
 # More words than this would carry a four-bit counter into the sign bit.
 _TILE_WORDS = 7
-# With more sizes in one pass, the generated method gets too large for the JVM to compile.
-_SIZES_PER_PASS = 5
+# A pass that spans more steps of the ladder generates a method too large for the JVM to compile.
+_STEPS_PER_PASS = 5
 _REPEAT_DIGITS = 10
 
 
@@ -79,7 +79,12 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
         each = prints.select("key", "at", "room", ladder)
         return each.withColumn("size", F.lit(some)[F.col("step")]).where("size <= room").drop("step", "room")
 
-    return stack(of_sizes(list(sizes[at : at + _SIZES_PER_PASS])) for at in range(0, len(sizes), _SIZES_PER_PASS))
+    passes = []
+    for size in sizes:
+        if not passes or WINDOW_SIZES.index(size) >= WINDOW_SIZES.index(passes[-1][0]) + _STEPS_PER_PASS:
+            passes.append([])
+        passes[-1].append(size)
+    return stack(map(of_sizes, passes))
 
 
 def near_fingerprints(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:

@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one row of each group of near copies: that with the smallest id, even if ids repeat or are missing."""
     firsts = _grouped(docs, shingle_words, max_distance).select(F.col("first").alias("identity")).distinct()
     rows = docs.select(_identity().alias("identity"), F.struct(*map(column, docs.columns)).alias("row"))
-    return rows.join(firsts, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    return rows.dropDuplicates(["identity"]).join(firsts, "identity", "left_semi").select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:

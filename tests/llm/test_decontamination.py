@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stagedoor.llm.decontamination import (
+    WINDOW_SIZES,
     benchmark_matches,
     drop_contaminated,
     near_fingerprints,
@@ -17,7 +19,7 @@ from stagedoor.llm.decontamination import (
     window_fingerprints,
 )
 from tests.llm.corpora import documents, edited, prose
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 ALL_BITS = 2**64 - 1
 
@@ -44,6 +46,15 @@ def test_every_window_gets_the_majority_of_its_words_bits(spark):
     assert {(row.at, row.size): row.fingerprint & ALL_BITS for row in found.collect()} == expected
 
 
+@pytest.mark.parametrize("sizes", [WINDOW_SIZES, (1, 3, 5, 7, 63), (15, 23, 31, 63)])
+def test_the_generated_code_stays_small_enough_for_the_jvm_to_compile(spark, capsys, sizes):
+    texts = spark.range(3).selectExpr("struct(id, id AS content) AS key", "array(string(id)) AS words")
+    indexed = spark.sql("SELECT 1 AS key, 0 AS at, 0L AS fingerprint, 1 AS size")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        near_fingerprints(window_fingerprints(texts, sizes), indexed, radius=4).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize("radius", [0, 4, 8])
 def test_the_block_index_misses_no_fingerprint_within_the_radius(spark, radius):
     rng = random.Random(radius)
