@@ -53,14 +53,34 @@ def export_sized(
     The rows are computed once, by all tasks. Only the files that come out too large are then cut
     into pieces of about the target size, each an unbroken run of the file's rows.
     """
-    spark, target, file_format = rows.sparkSession, target_mib * MIB, file_format.lower()
+    spark, file_format = rows.sparkSession, file_format.lower()
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
     draft = files.new_folder(spark, files.parent_of(spark, folder), "_export")
-    _write(rows, draft, file_format)
+    try:
+        _write(rows, draft, file_format)
+        _cut_up_large_files(rows, draft, file_format, target_mib * MIB)
+        files.move(spark, draft, folder)
+    finally:
+        files.discard_own(spark, draft)
+    return [file.path for file in files.children(spark, folder)]
+
+
+def replace_export(
+    rows: DataFrame, root: str, file_format: str = "parquet", target_mib: float = TARGET_FILE_MIB
+) -> Export:
+    """Like ``export_sized``, for a recurring export: the new files take the place of the last ones at once."""
+    versions = CommitFolder(rows.sparkSession, root)
+    with versions.replacing() as folder:
+        paths = export_sized(rows, f"{folder}/{file_format}", file_format, target_mib)
+    return Export(paths, versions.superseded())
+
+
+def _cut_up_large_files(like: DataFrame, draft: str, file_format: str, target: float) -> None:
+    spark = like.sparkSession
 
     def cut_up(file: files.Entry) -> bool:
-        content, content_format = _read_back(rows, file.path, file_format)
+        content, content_format = _read_back(like, file.path, file_format)
         count = content.count()
         if count > 1:
             pieces = files.new_folder(spark, draft, "_pieces")
@@ -75,18 +95,6 @@ def export_sized(
     while large := [file for file in {*files.children(spark, draft)} - single_rows if file.size > 2 * target]:
         was_cut = side_by_side(spark, cut_up, large, at_once=spark.sparkContext.defaultParallelism)
         single_rows |= {file for file, cut in zip(large, was_cut) if not cut}
-    files.move(spark, draft, folder)
-    return [file.path for file in files.children(spark, folder)]
-
-
-def replace_export(
-    rows: DataFrame, root: str, file_format: str = "parquet", target_mib: float = TARGET_FILE_MIB
-) -> Export:
-    """Like ``export_sized``, for a recurring export: the new files take the place of the last ones at once."""
-    versions = CommitFolder(rows.sparkSession, root)
-    with versions.replacing() as folder:
-        paths = export_sized(rows, f"{folder}/{file_format}", file_format, target_mib)
-    return Export(paths, versions.superseded())
 
 
 def _read_back(like: DataFrame, path: str, file_format: str) -> tuple[DataFrame, str]:

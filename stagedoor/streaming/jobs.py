@@ -9,7 +9,7 @@ from stagedoor.streaming.catalog import STREAMS
 
 def stream_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn attendance and reviews into events as they land, storing each event once."""
-    return STREAMS["events"].replay(spark, data_dir).drop("insert_id")
+    return STREAMS["events"].replay(spark, data_dir).select("event", "distinct_id", "time", "performance_id")
 
 
 def stream_late_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
