@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="stagedoor-")
+        folder = files.new_folder(spark, tempfile.gettempdir(), "stagedoor", temporary=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
