@@ -7,7 +7,7 @@ each block, so a key that a third of all documents hold still travels only once
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from stagedoor.llm.arrays import for_spark
 from stagedoor.llm.corpus import column
-from stagedoor.storage.scratch import materialize
+from stagedoor.storage.scratch import scratch_folder
 
 BLOCK_BYTES = 6 << 20
 # What a row costs in memory beside its text.
@@ -26,14 +26,15 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store the outcome of one phase of a long job, and have Spark free the shuffle files that led to it."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    spark = rows.sparkSession
+    folder, before = scratch_folder(spark, "phase"), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        rows.write.parquet(folder, mode="append", compression="zstd")
     finally:
         if before != "true":
-            settings.set(_SHUFFLE_CLEANUP, before)
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,10 @@ class Blocks:
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
         return cls(docs.toDF(*names.values()).withColumn("block", block), count, names)
 
+    def waves(self, count: int) -> list[Blocks]:
+        """The blocks in so many even shares, for a pass whose parcels should not all be on disk at once."""
+        return [replace(self, rows=self.rows.where(F.col("block") % count == wave)) for wave in range(count)]
+
     def send(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to each block's number and rows."""
         return self._groups().applyInArrow(lambda key, rows: work(key[0].as_py(), _in_order(rows)), schema)

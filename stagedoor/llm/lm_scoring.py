@@ -33,6 +33,7 @@ from stagedoor.llm.parcels import answer, in_order_asked, pack, parcel_schema, s
 from stagedoor.llm.texts import Bytes, text_slices
 from stagedoor.llm.varints import from_varints, to_varints
 from stagedoor.llm.word_ids import END, UNKNOWN, Frequencies
+from stagedoor.operators.combine import stack
 from stagedoor.storage.scratch import scratch_folder
 
 SHARD_TOKENS = 500_000
@@ -44,6 +45,8 @@ _PROBABILITIES = np.append(10 ** (-_DECADES * np.linspace(0, 1, _ZERO) ** 2), 0)
 
 _TRIGRAMS = parcel_schema(rows="binary")
 _BYTES_PER_ID = 2
+# The trigrams to look up take three times the room of the texts, so only a share of them is under way at a time.
+_LOOKUP_WAVES = 2
 
 
 @dataclass(frozen=True)
@@ -106,10 +109,13 @@ class TrigramModel:
         scores are always finite. Rows are scored on their own, whatever their ids.
         """
         blocks = Blocks.of(encoded, _BYTES_PER_ID * self.sharding.shard_tokens, text="word_ids")
-        questions = blocks.send(partial(_ask, self.sharding), _TRIGRAMS).groupBy("recipient")
-        replies = questions.cogroup(self.shards.groupBy("shard")).applyInArrow(_look_up, _TRIGRAMS)
+        replies = stack(settle(self._replies(wave)) for wave in blocks.waves(_LOOKUP_WAVES))
         schema = "n_tokens bigint, n_known bigint, base_score double, score double"
-        return blocks.annotate(settle(replies), partial(_add_up, self.sharding), schema)
+        return blocks.annotate(replies, partial(_add_up, self.sharding), schema)
+
+    def _replies(self, blocks: Blocks) -> DataFrame:
+        questions = blocks.send(partial(_ask, self.sharding), _TRIGRAMS).groupBy("recipient")
+        return questions.cogroup(self.shards.groupBy("shard")).applyInArrow(_look_up, _TRIGRAMS)
 
 
 def _hash(*columns: np.ndarray) -> np.ndarray:
