@@ -52,11 +52,18 @@ class Blocks:
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES, text: str = "text") -> Blocks:
         """Blocks of about so many bytes of the named column, which tasks then see as ``text``."""
-        size = docs.select(F.sum(F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + _ROW_BYTES)).first()[0]
-        count = max(-(-(size or 0) // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
         names = {name: f"_{at}" for at, name in enumerate(docs.columns)} | {"doc_id": "doc_id", text: "text"}
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        return cls(docs.toDF(*names.values()).withColumn("block", block), count, names)
+        rows, content = docs.toDF(*names.values()), F.xxhash64("doc_id", "text")
+        weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES
+        alike = rows.groupBy(content).agg(F.sum(weight).alias("bytes"), F.count("*").alias("copies"))
+        size, flood = alike.selectExpr("sum(bytes)", "max(bytes) FILTER (WHERE copies > 1)").first()
+
+        count = max(-(-(size or 0) // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        if (flood or 0) <= block_bytes:
+            return cls(rows.withColumn("block", F.pmod(content, F.lit(count))), count, names)
+        # Rows that are equal even in their id can only be dealt out by position, which has to be stored to last.
+        position = F.xxhash64(F.monotonically_increasing_id())
+        return cls(settle(rows.withColumn("block", F.pmod(position, F.lit(count)))), count, names)
 
     def waves(self, count: int) -> list[Blocks]:
         """The blocks in so many even shares, for a pass whose parcels should not all be on disk at once."""

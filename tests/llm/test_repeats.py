@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from itertools import groupby
 
@@ -13,6 +14,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stagedoor.llm import substring_dedup
+from stagedoor.llm.blocks import Blocks
+from stagedoor.llm.stretches import Windows
 from stagedoor.llm.substring_dedup import remove_repeated_passages
 from stagedoor.llm.suffix_dedup import remove_repeated_bytes
 from stagedoor.llm.suffix_sort import suffix_arrays
@@ -60,6 +63,28 @@ def test_bytes_are_removed_as_by_brute_force(spark, length, block_bytes):
     assert found == Counter(removals([(doc_id, (text or "").encode()) for doc_id, text in rows], length))
 
 
+def test_a_flood_of_one_row_is_spread_over_the_blocks(spark):
+    docs = documents(spark, [(5, "a b c")] * 3000 + [(9, "a b c d")])
+    sizes = [rows for _, rows in rows_of(Blocks.of(docs, 20_000).rows.groupBy("block").count())]
+    assert max(sizes) < 400
+    removed = remove_repeated_passages(docs, 3, 20_000).groupBy("doc_id", "n_removed").count()
+    assert rows_of(removed) == [(5, 0, 3000), (9, 3, 1)]
+
+
+def test_a_phrase_in_every_document_does_not_gather_under_one_key(spark):
+    rng = random.Random(7)
+    phrase = "the one phrase that all of them share"
+    texts = [f"{rng.randbytes(20).hex()} {phrase} {rng.randbytes(20).hex()}" for _ in range(2000)]
+    blocks = Blocks.of(documents(spark, enumerate(texts)), 30_000)
+    windows = Windows(Bytes, 50, blocks.count)
+
+    def keys(_, rows, census):
+        return pa.table({"key": windows.candidates(rows, census)[0]["key"].cast(pa.string())})
+
+    sent = blocks.receive(windows.census(blocks), keys, "key string").groupBy("key").count()
+    assert sent.count() > 2000 and sent.agg(F.max("count")).first()[0] < 100
+
+
 def test_the_layout_around_a_removed_passage_stays(spark):
     docs = documents(spark, [(1, "a b c"), (2, " x\n\na  b\tc y\nz"), (3, "w a b c\n"), (4, "a b"), (5, "c")])
     assert rows_of(remove_repeated_passages(docs, 3), "doc_id", "kept_text") == [
