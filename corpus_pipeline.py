@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagedoor.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
+from stagedoor.llm.byte_bpe import Vocabulary, encode_and_decode
 from stagedoor.llm.corpus import column, corpus_table
 from stagedoor.llm.decontamination import drop_contaminated
 from stagedoor.llm.quality_classifier import QualityModel
@@ -53,9 +53,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens.
     """
-    vocabulary = Vocabulary.load()
-    decoded = decode_tokens(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    return decoded.selectExpr(
+    return encode_and_decode(docs.select("doc_id", "text"), Vocabulary.load()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "token_ids",

@@ -10,8 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -20,9 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from stagedoor.llm.arrays import GOLDEN, byte_strings, factorize, lists, numbers, offsets_of, portions, ranges
-from stagedoor.llm.texts import SPACE, Bytes, broadcast_udf, by_slices
+from stagedoor.llm.texts import SPACE, Bytes, shared_with_tasks
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -31,6 +31,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 WIDEST_ROW = 2048
 _NO_MERGE = np.iinfo(np.int32).max
 _BATCH_BYTES = 1 << 21
+_TOKEN_IDS, _DECODED = "token_ids array<int>", "decoded binary"
 
 
 class Vocabulary:
@@ -187,8 +188,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Every row
     is encoded on its own, whatever its id. Nothing is shuffled.
     """
-    encode = partial(by_slices, work=vocabulary.encode, limit=_BATCH_BYTES)
-    return docs.withColumn("token_ids", broadcast_udf(docs.sparkSession, encode, "array<int>")("text"))
+    return _with_computed(docs, "text", pc.binary_length, lambda texts: [vocabulary.encode(texts)], _TOKEN_IDS)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -196,9 +196,37 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null list or a null id gives no bytes. An id that the vocabulary lacks is an error.
     """
+    return _with_computed(rows, "token_ids", pc.list_value_length, lambda ids: [vocabulary.decode(ids)], _DECODED)
 
-    def decode(token_ids: pa.Array) -> pa.Array:
-        parts = portions(numbers(token_ids.value_lengths().fill_null(0)), _BATCH_BYTES)
-        return pa.concat_arrays([vocabulary.decode(token_ids[part]) for part in parts])
 
-    return rows.withColumn("decoded", broadcast_udf(rows.sparkSession, decode, "binary")("token_ids"))
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Both of the above in one pass, and ``packed_ids``: the ids as little-endian 32-bit integers."""
+
+    def round_trip(texts: pa.Array) -> list[pa.Array]:
+        ids = vocabulary.encode(texts)
+        packed = byte_strings(4 * numbers(ids.offsets), numbers(ids.values).astype("<i4").view(np.uint8))
+        return [ids, vocabulary.decode(ids), packed.cast(pa.binary())]
+
+    return _with_computed(docs, "text", pc.binary_length, round_trip, f"{_TOKEN_IDS}, {_DECODED}, packed_ids binary")
+
+
+def _with_computed(
+    rows: DataFrame,
+    source: str,
+    size_of: Callable[[pa.Array], pa.Array],
+    work: Callable[[pa.Array], list[pa.Array]],
+    schema: str,
+) -> DataFrame:
+    """Add what ``work`` makes of one column. Results leave the worker in slices, which bounds its memory."""
+    added = StructType.fromDDL(schema)
+    names = rows.drop(*added.names).columns
+    plain = rows.drop(*added.names).toDF(*(name if name == source else f"_{at}" for at, name in enumerate(names)))
+    result, load_work = StructType(plain.schema.fields + added.fields), shared_with_tasks(rows.sparkSession, work)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = load_work()
+        for batch in batches:
+            for part in portions(numbers(size_of(batch[source]).fill_null(0)), _BATCH_BYTES):
+                yield pa.record_batch([*batch[part].columns, *compute(batch[part][source])], names=result.names)
+
+    return plain.mapInArrow(extend, result).toDF(*names, *added.names)

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagedoor.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
+from stagedoor.llm.byte_bpe import Vocabulary, encode_and_decode
 from stagedoor.llm.chat_format import format_conversations
 from stagedoor.llm.corpus import corpus_table, in_fold, words_of
 from stagedoor.llm.decontamination import benchmark_matches
@@ -25,26 +21,24 @@ from stagedoor.llm.word_ids import WordIds
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word passages of earlier ones, with a digest of the rest."""
-    cleaned = remove_repeated_passages(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), 13)
+    cleaned = remove_repeated_passages(_texts(spark, data_dir), window_words=13)
     digest = F.sha2(F.array_join(words_of("kept_text"), " "), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
-    vocabulary = Vocabulary.load()
-    encoded = encode_texts(corpus_table(spark, data_dir, "documents"), vocabulary)
-    return decode_tokens(encoded, vocabulary).select(
+    return encode_and_decode(_texts(spark, data_dir), Vocabulary.load()).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses to 50-byte strings of earlier ones, with a digest of the rest."""
-    cleaned = remove_repeated_bytes(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), 50)
+    cleaned = remove_repeated_bytes(_texts(spark, data_dir), min_bytes=50)
     return cleaned.selectExpr(
         "doc_id", "n_bytes", "n_removed", "bigint(size(removed_spans)) n_spans", "sha2(kept_bytes, 256) kept_sha256"
     )
@@ -108,8 +102,5 @@ def _classified(
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def _id_digests(token_ids: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids as little-endian 32-bit integers."""
-    ids = token_ids.values.to_numpy().astype("<i4", copy=False)
-    bounds = pairwise(token_ids.offsets.to_pylist())
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in bounds], pa.string())
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stagedoor.llm.arrays import runs
 from stagedoor.llm.corpus import column
-from stagedoor.llm.texts import Bytes, broadcast_udf, by_slices, span_hashes
+from stagedoor.llm.texts import Bytes, by_slices, shared_with_tasks, span_hashes
 
 # Every byte of a character beyond ASCII counts as a letter.
 LETTERS = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
@@ -62,7 +62,13 @@ def hashed_terms(texts: pa.Array | pa.ChunkedArray, *kinds: bytes) -> tuple[np.n
 
 def text_score(spark: SparkSession, model: Callable[[pa.Array], np.ndarray], text: Column | str = "text") -> Column:
     """The number that a model of a bounded size gives each text."""
-    return broadcast_udf(spark, lambda texts: by_slices(texts, lambda part: pa.array(model(part))), "double")(text)
+    load_model = shared_with_tasks(spark, model)
+
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scores = load_model()
+        return (by_slices(texts, lambda part: pa.array(scores(part))) for texts in batches)
+
+    return F.arrow_udf(score, "double")(text)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from stagedoor.llm.arrays import GOLDEN, byte_strings, cut, mix, numbers, offsets_of, portions, ranges, whole
 
+Model = TypeVar("Model")
+
 # Texts are worked on in slices of about this size, which bounds a task's temporary arrays.
 SLICE_BYTES = 1 << 18
 
@@ -30,15 +32,11 @@ def by_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array], limit: int
     return pa.concat_arrays([work(texts[part]) for part in text_slices(texts, limit)])
 
 
-def broadcast_udf(spark: SparkSession, work: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
-    """An Arrow UDF whose function, with the model that it holds, goes to each executor once and not with every task."""
+def shared_with_tasks(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Broadcast a model of a bounded size, and return the function with which a task loads it."""
     # Pickled here by value, so that executors need no copy of this package.
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(work))
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(cloudpickle.loads(shared.value), batches)
-
-    return F.arrow_udf(apply, result)
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: cloudpickle.loads(shared.value)
 
 
 def is_space(data: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import struct
 import unicodedata
 from pathlib import Path
 
@@ -13,7 +14,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stagedoor.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, WIDEST_ROW, Vocabulary, decode_tokens, encode_texts
+from stagedoor.llm.byte_bpe import (
+    RANK_FILE,
+    SPLIT_PATTERN,
+    WIDEST_ROW,
+    Vocabulary,
+    decode_tokens,
+    encode_and_decode,
+    encode_texts,
+)
 from tests.llm.corpora import documents, rough_corpus
 
 
@@ -66,6 +75,13 @@ def test_rough_rows_survive_the_round_trip(spark, vocabulary, expected_ids):
     assert all(row.token_ids == expected_ids(row.text) and row.decoded == (row.text or "").encode() for row in rows)
 
 
+def test_one_pass_gives_the_ids_their_packed_form_and_the_text_again(spark, vocabulary, expected_ids):
+    docs = documents(spark, rough_corpus()).union(spark.sql("SELECT 1L, string(X'61FF62')")).withColumn("a.b", F.lit(1))
+    for row in encode_and_decode(docs, vocabulary).collect():
+        ids = expected_ids(row.text)
+        assert row[2:] == (1, ids, (row.text or "").encode(), struct.pack(f"<{len(ids)}I", *ids))
+
+
 def test_missing_ids_decode_to_nothing_and_an_empty_table_stays_empty(spark, vocabulary):
     rows = spark.createDataFrame([(None,), ([None],), ([],)], "token_ids array<int>")
     assert [row.decoded for row in decode_tokens(rows, vocabulary).collect()] == [b""] * 3
