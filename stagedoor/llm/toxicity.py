@@ -18,16 +18,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagedoor.functions import once
 from stagedoor.llm.arrays import find, numbers, owners, runs, sums
+from stagedoor.llm.corpus import words_of
 from stagedoor.llm.labelled import LETTERS, SampleBounds, hashed_terms, labelled_sample, sigmoid, text_score
 from stagedoor.llm.texts import text_slices
 from stagedoor.operators.sizing import spread
+from stagedoor.operators.survivors import first_per_key
 from stagedoor.storage.scratch import materialize
 
 TRAINING_BOUNDS = SampleBounds(rows=20_000, text_bytes=6 << 20)
 DISCOUNT = 0.75
-# Before any evidence, the odds that an expression is used differently by the two classes.
+# Before any evidence, the odds that an expression marks toxic texts.
 DISTINCTIVE_ODDS = 1e-3
+# Languages and topics alone can raise the odds that a text with some expression is toxic by this factor.
+HARMLESS_LEANING = 1.5
 
 # Contexts that are not words: the start of a text, and the mark of a word's own counts.
 _START, _ANY = 0, 1
@@ -64,11 +69,11 @@ class ClassModels:
         context, word = (find(words, numbers(doubles[name])) for name in ("context", "word"))
         real = words != _START
 
-        # By chance alone, the toxic share of an expression's texts lies between that of rare and of universal ones.
         def toxic_share(rows: np.ndarray, unit: str) -> float:
             return (numbers(singles[f"toxic_{unit}"])[rows].sum() + 1) / (numbers(singles[unit])[rows].sum() + 2)
 
-        chance = sorted([toxic_share(real, "texts"), toxic_share(~real, "texts")])
+        # By chance alone, the toxic share of an expression's texts lies between that of rare and of universal ones.
+        chance = max(toxic_share(real, "texts"), toxic_share(~real, "texts"))
         word_shares = _smoothed_shares(singles, chance, toxic_share(real, "uses"))
         pair_shares = _smoothed_shares(doubles, chance, word_shares[word])
 
@@ -117,7 +122,7 @@ class ToxicityModel:
         The curve is fitted on a third of the sample, as judged by models of the rest. Without toxic
         examples every score is 0, and with only toxic ones it is 1.
         """
-        sample = materialize(labelled_sample(docs, labels, label, bounds))
+        sample = materialize(_without_near_copies(labelled_sample(docs, labels, label, bounds)))
         turn = F.row_number().over(Window.partitionBy("label").orderBy("content"))
         sample = sample.withColumn("aside", turn % _CALIBRATION_FOLDS == 1)
         trial = ClassModels.fit(sample.where("NOT aside"))
@@ -137,6 +142,17 @@ class ToxicityModel:
         return sigmoid(self.slope * self.models.evidence(texts) + self.intercept)
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One of the texts with the same label and smallest five-word shingle: near copies are no separate evidence."""
+
+    def smallest_shingle(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
+        return F.array_min(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, 5))))
+
+    keyed = sample.withColumn("shingle", once(words_of("text"), smallest_shingle))
+    return first_per_key(keyed, ["label", "shingle"], ["content"]).drop("shingle")
+
+
 def _scored(docs: DataFrame, model: Callable[[pa.Array], np.ndarray]) -> Column:
     return text_score(docs.sparkSession, model, F.make_valid_utf8("text"))
 
@@ -169,16 +185,17 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([context[first], word[first], *counts], names=["context", "word", *_COUNTS])
 
 
-def _smoothed_shares(counts: pa.Table, chance: list[float], fallback: np.ndarray | float) -> np.ndarray:
+def _smoothed_shares(counts: pa.Table, chance: float, fallback: np.ndarray | float) -> np.ndarray:
     """The toxic share of each expression's uses: as observed if it is distinctive, else the fallback.
 
-    The two are mixed by the posterior probability that its texts are not divided as by chance.
+    The two are mixed by the posterior probability that too many of its texts are toxic for chance.
+    No expression counts as a mark of innocence, so harmless words cannot hide an insult.
     """
     uses, toxic_uses, texts, toxic = (numbers(counts[name]) for name in _COUNTS)
     log_factorial = np.append(0, np.cumsum(np.log(np.arange(1, texts.max(initial=0) + 2))))
     at_any_rate = log_factorial[toxic] + log_factorial[texts - toxic] - log_factorial[texts + 1]
-    rate = np.clip(toxic / texts, *chance)
-    by_chance = toxic * np.log(rate) + (texts - toxic) * np.log1p(-rate)
+    rate = np.minimum(toxic / texts, HARMLESS_LEANING * chance / (HARMLESS_LEANING * chance + 1 - chance))
+    by_chance = toxic * np.log(np.where(toxic, rate, 1)) + (texts - toxic) * np.log1p(-rate)
     distinctive = sigmoid(at_any_rate - by_chance + np.log(DISTINCTIVE_ODDS))
     return fallback + distinctive * ((toxic_uses + fallback) / (uses + 1) - fallback)
 
