@@ -13,13 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stagedoor.llm.arrays import GOLDEN, changes, mix, numbers, owners, sums
+from stagedoor.llm.arrays import GOLDEN, changes, mix, numbers, owners, ranges, sums
 from stagedoor.llm.labelled import LETTERS, MARKS, SampleBounds, hashed_terms, labelled_sample, sigmoid, text_score
 from stagedoor.llm.texts import text_slices
 
 FEATURE_BITS = 20
 TRAINING_BOUNDS = SampleBounds(rows=10_000, text_bytes=16 << 20)
 
+_REPEAT_STEPS = 32
 _MAX_PASSES, _TOLERANCE = 50, 0.05
 # A text on the good side's margin gets a score of 0.95.
 _STEEPNESS = 3.0
@@ -116,9 +117,20 @@ def _indicators(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     terms, offsets = hashed_terms(texts, LETTERS, MARKS, b"\n")
     text = owners(np.diff(offsets))
     paired = text[1:] == text[:-1]
-    hashes = np.concatenate([terms, mix(terms[:-1] * GOLDEN + terms[1:])[paired]])
-    keys = np.concatenate([text, text[1:][paired]]) << FEATURE_BITS | (hashes >> 64 - FEATURE_BITS).view(np.int64)
-    keys.sort()
+    pairs = _different(text[1:][paired], mix(terms[:-1] * GOLDEN + terms[1:])[paired])
+
+    # Indicators cannot see that a text repeats itself, so each step in its share of repeated pairs is one as well.
+    total, different = (np.bincount(of, minlength=len(texts)) for of in (text[1:][paired], pairs >> FEATURE_BITS))
+    steps = _REPEAT_STEPS * (total - different) // np.maximum(total, 1)
+    repeats = _different(owners(steps), mix(ranges(1, steps).view(np.uint64)))
+
+    keys = np.sort(np.concatenate([_different(text, terms), pairs, repeats]), kind="stable")
     keys = keys[changes(keys)]
     bounds = np.searchsorted(keys, np.arange(len(offsets)) << FEATURE_BITS)
     return (keys & (1 << FEATURE_BITS) - 1).astype(np.int32), bounds
+
+
+def _different(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each text's number and feature as one integer, in order and without repeats."""
+    keys = np.sort(text << FEATURE_BITS | (hashes >> 64 - FEATURE_BITS).view(np.int64))
+    return keys[changes(keys)]
