@@ -88,7 +88,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     rows = materialize(docs.select(_identity().alias("identity"), prints))
     # Equal fingerprints are one node, however many documents have them.
     nodes = materialize(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")))
-    components = connected_components(fingerprint_links(nodes, max_distance)).toDF("fingerprint", "component")
+    # Stored, so that no task needs one Python worker to find links and a second to merge them.
+    links = materialize(fingerprint_links(nodes, max_distance))
+    components = connected_components(links).toDF("fingerprint", "component")
     linked = nodes.join(components, "fingerprint")
     firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
     nodes = nodes.join(components, "fingerprint", "left_anti").unionByName(
