@@ -29,7 +29,7 @@ from stagedoor.llm import arrays
 from stagedoor.llm.arrays import byte_strings, changes, numbers, offsets_of, owners, portions, ranges, runs, sums
 from stagedoor.llm.blocks import Blocks, settle
 from stagedoor.llm.ngram_trie import NgramTrie
-from stagedoor.llm.parcels import answer, in_order_asked, pack, parcel_schema, senders, unpack
+from stagedoor.llm.parcels import answer, pack, parcel_schema, senders, unpack
 from stagedoor.llm.texts import Bytes, text_slices
 from stagedoor.llm.varints import from_varints, to_varints
 from stagedoor.llm.word_ids import END, UNKNOWN, Frequencies
@@ -51,7 +51,7 @@ _LOOKUP_WAVES = 2
 
 @dataclass(frozen=True)
 class Sharding:
-    """Which shard holds a trigram. Trigrams are given as three rows of word ids."""
+    """Which shard holds a trigram."""
 
     frequencies: Frequencies
     shard_tokens: int
@@ -73,8 +73,7 @@ class Sharding:
     def of_lane(self, first: np.ndarray, second: np.ndarray, lane: np.ndarray) -> np.ndarray:
         return ((_hash(first, second) >> 2).view(np.int64) + lane) % self.count
 
-    def of(self, trigrams: np.ndarray) -> np.ndarray:
-        first, second, third = trigrams
+    def of(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
         return self.of_lane(first, second, third % self.lanes(first, second))
 
 
@@ -133,27 +132,28 @@ def _stable_order(values: np.ndarray) -> np.ndarray:
     return np.sort(values << bits | np.arange(len(values))) & (1 << bits) - 1
 
 
-def _different_trigrams(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token between its two neighbours: the different such trigrams, and which is each token's.
+def _different_trigrams(sharding: Sharding, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token between its two neighbours: the different such trigrams by shard, their shards, and each token's.
 
     END stands on both sides of a text and after itself. In the rare case that hashes collide, a
     trigram is listed more than once, which does no harm.
     """
-    trigrams = np.stack([np.roll(ids, 1), ids, np.where(ids == END, END, np.roll(ids, -1))])
-    order = _stable_order((_hash(*trigrams) >> len(ids).bit_length() + 1).view(np.int64))
-    trigrams = trigrams.take(order, axis=1)
-    new = changes(*trigrams)
+    trigrams = np.roll(ids, 1), ids, np.where(ids == END, END, np.roll(ids, -1))
+    shards = sharding.of(*trigrams)
+    hash_bits = max(8, 63 - len(ids).bit_length() - sharding.count.bit_length())
+    order = _stable_order(shards << hash_bits | (_hash(*trigrams) >> 64 - hash_bits).view(np.int64))
+    rows = np.stack([*trigrams, shards], axis=1).take(order, axis=0)
+    new = changes(*rows.T[:3])
     which = np.empty_like(order)
     which[order] = np.cumsum(new) - 1
-    return trigrams.compress(new, axis=1), which
+    rows = rows.compress(new, axis=0)
+    return rows[:, :3], rows[:, 3], which
 
 
-def _parcels(shards: np.ndarray, sender: int, columns: np.ndarray) -> pa.Table:
-    """The records of each shard as one string of varints."""
-    order = _stable_order(shards)
-    starts, sizes = runs(shards[order])
-    rows = to_varints(columns.T.take(order, axis=0).ravel(), offsets_of(sizes) * len(columns))
-    return pack(shards[order[starts]], sender, rows=rows)
+def _parcels(shards: np.ndarray, sender: int, records: np.ndarray) -> pa.Table:
+    """Records that are in the order of their shards, as one string of varints for each shard."""
+    starts, sizes = runs(shards)
+    return pack(shards[starts], sender, rows=to_varints(records.ravel(), offsets_of(sizes) * records.shape[1]))
 
 
 def _id_slices(batches: Iterator[pa.RecordBatch], sharding: Sharding) -> Iterator[np.ndarray]:
@@ -164,8 +164,8 @@ def _id_slices(batches: Iterator[pa.RecordBatch], sharding: Sharding) -> Iterato
 
 def _send_counts(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids in _id_slices(batches, sharding):
-        trigrams, which = _different_trigrams(ids)
-        yield from _parcels(sharding.of(trigrams), 0, np.vstack([trigrams, np.bincount(which)])).to_batches()
+        trigrams, shards, which = _different_trigrams(sharding, ids)
+        yield from _parcels(shards, 0, np.column_stack([trigrams, np.bincount(which)])).to_batches()
 
 
 def _count_spread_contexts(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +183,10 @@ def _send_totals(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Itera
         lanes = sharding.lanes(first, second)
         for part in portions(lanes, sharding.shard_tokens):
             row = part.start + owners(lanes[part])
-            records = np.stack([first[row], second[row], np.full(len(row), UNKNOWN), totals[row]])
-            yield from _parcels(sharding.of_lane(*records[:2], ranges(0, lanes[part])), 0, records).to_batches()
+            shards = sharding.of_lane(first[row], second[row], ranges(0, lanes[part]))
+            row = row[_stable_order(shards)]
+            records = np.column_stack([first[row], second[row], np.full(len(row), UNKNOWN), totals[row]])
+            yield from _parcels(np.sort(shards), 0, records).to_batches()
 
 
 def _prior_weight(context_counts: np.ndarray) -> np.ndarray:
@@ -222,27 +224,30 @@ def _write_shard(frequencies: Frequencies, folder: str, shard: int, parcels: pa.
 
 
 def _ask(sharding: Sharding, block: int, rows: pa.Table) -> pa.Table:
-    trigrams, _ = _different_trigrams(from_varints(rows["text"])[0])
-    return _parcels(sharding.of(trigrams), block, trigrams)
+    trigrams, shards, _ = _different_trigrams(sharding, from_varints(rows["text"])[0])
+    return _parcels(shards, block, trigrams)
 
 
 def _look_up(key: tuple[pa.Scalar], questions: pa.Table, shard: pa.Table) -> pa.Table:
     """Three bytes for each trigram: its first two words' probability and backoff weight, and its own probability."""
     words, offsets = from_varints(unpack(questions, "rows"))
-    codes = np.tile(np.array([_ZERO, _ONE, _ZERO], np.uint8), (len(words) // 3, 1))
+    trigrams = words.reshape(-1, 3)
+    # In the order of their first words, the searches move through each level from front to back.
+    order = _stable_order(trigrams[:, 0])
+    codes = np.tile(np.array([_ZERO, _ONE, _ZERO], np.uint8), (len(trigrams), 1))
     for path in shard["path"].to_pylist():
         trie = NgramTrie.open(path)
-        nodes = trie.find(words.reshape(-1, 3).T)
-        for place, (name, depth) in enumerate([("bigram", 1), ("backoff", 1), ("trigram", 2)]):
-            codes[:, place] = np.where(nodes[depth] >= 0, trie.arrays[name][nodes[depth]], codes[:, place])
+        nodes = trie.find(trigrams.take(order, axis=0).T)
+        for column, name, level in zip(codes.T, ("bigram", "backoff", "trigram"), nodes[[1, 1, 2]]):
+            column[order[level >= 0]] = trie.arrays[name][level[level >= 0]]
     return pack(senders(questions, "rows"), key[0].as_py(), rows=byte_strings(offsets, codes.ravel()))
 
 
 def _add_up(sharding: Sharding, rows: pa.Table, replies: pa.Table) -> dict[str, np.ndarray]:
     ids, offsets = from_varints(rows["text"])
-    trigrams, which = _different_trigrams(ids)
+    *_, which = _different_trigrams(sharding, ids)
     codes = Bytes.of(unpack(replies.sort_by("sender"), "rows")).data.reshape(-1, 3)
-    bigram, backoff, trigram = _PROBABILITIES[in_order_asked(sharding.of(trigrams), codes).take(which, axis=0).T]
+    bigram, backoff, trigram = _PROBABILITIES[codes.take(which, axis=0).T]
 
     counts = sharding.frequencies.of(ids)
     weights = _prior_weight(counts)

@@ -18,6 +18,8 @@ from pyarrow import fs
 from stagedoor.llm.arrays import byte_strings, changes, offsets_of
 
 _HEADER_BYTES = 16
+# So many n-grams are searched at once, which keeps the working arrays in the processor's cache.
+_SEARCH_ROWS = 8192
 
 
 class EliasFano:
@@ -25,7 +27,7 @@ class EliasFano:
 
     def __init__(self, stored: np.ndarray) -> None:
         self._low_bits, low_bytes = stored[:_HEADER_BYTES].view("<i8").tolist()
-        self._lower = np.ndarray(low_bytes - 7, "<i8", stored[_HEADER_BYTES:], strides=(1,))
+        self._lower = stored[_HEADER_BYTES : _HEADER_BYTES + low_bytes].view("<u8")
         self._upper = stored[_HEADER_BYTES + low_bytes :]
 
     @staticmethod
@@ -42,7 +44,7 @@ class EliasFano:
         lasts = np.append(starts[1:], len(values)) - 1
         lower = np.zeros(len(starts) + 2, "<u8")
         lower[:-2] = np.bitwise_or.reduceat(lows << shift, starts)
-        lower[1:-1] |= lows[lasts] >> 1 >> 63 - shift[lasts]
+        lower[1:-1] |= lows[lasts] >> 64 - shift[lasts]
         header = np.array([low_bits, lower.nbytes], "<i8")
         return np.concatenate([header.view(np.uint8), lower.view(np.uint8), np.packbits(upper)])
 
@@ -67,7 +69,9 @@ class EliasFano:
 
     def _lows(self, index: np.ndarray) -> np.ndarray:
         bit = index * self._low_bits
-        return self._lower[bit >> 3] >> (bit & 7) & (1 << self._low_bits) - 1
+        word, shift = bit >> 6, (bit & 63).view(np.uint64)
+        lows = self._lower.take(word) >> shift | self._lower[1:].take(word) << 64 - shift
+        return lows.view(np.int64) & (1 << self._low_bits) - 1
 
     # Queries come in large batches, so both select indexes are made by one scan of the high bits, not stored.
     @cached_property
@@ -118,13 +122,13 @@ class NgramTrie:
     def find(self, grams: Sequence[np.ndarray]) -> np.ndarray:
         """For each level, the node that each n-gram reaches there, or -1."""
         found = np.full((len(grams), len(grams[0])), -1)
-        rows, nodes = np.arange(len(grams[0])), np.zeros(1, np.int64)
         for depth, wanted in enumerate(grams):
             pointers, words = (EliasFano(self.arrays[f"{name}_{depth}"]) for name in ("pointers", "words"))
-            # The sequence of words starts with a 0, so the value before a node's children is at their pointer.
-            targets = words[pointers[nodes]] + wanted[rows] + 1
-            at = np.minimum(words.successor(targets), pointers[nodes + 1])
-            hits = np.flatnonzero(words[at] == targets)
-            rows, nodes = rows[hits], at[hits] - 1
-            found[depth, rows] = nodes
+            alive = np.flatnonzero(found[depth - 1] >= 0) if depth else np.arange(len(wanted))
+            for rows in np.split(alive, range(_SEARCH_ROWS, len(alive), _SEARCH_ROWS)):
+                nodes = found[depth - 1].take(rows) if depth else np.zeros(1, np.int64)
+                # The sequence of words starts with a 0, so the value before a node's children is at their pointer.
+                targets = words[pointers[nodes]] + wanted[rows] + 1
+                at = np.minimum(words.successor(targets), pointers[nodes + 1])
+                found[depth, rows] = np.where(words[at] == targets, at - 1, -1)
         return found

@@ -10,15 +10,16 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.llm.arrays import factorize, numbers, whole
+from stagedoor.llm.arrays import byte_strings, changes, factorize, numbers, offsets_of, ranges, whole
 from stagedoor.llm.blocks import BLOCK_BYTES, Blocks, settle
-from stagedoor.llm.parcels import in_order_asked, pack, parcel_schema, senders, unpack
-from stagedoor.llm.texts import Bytes, Words, lower_ascii, span_hashes, text_slices
+from stagedoor.llm.parcels import answer, in_order_asked, pack, parcel_schema, senders, unpack
+from stagedoor.llm.texts import Bytes, is_space, lower_ascii, span_hashes, text_slices
 from stagedoor.llm.varints import to_varints
 from stagedoor.operators.ordering import with_total_before
 
@@ -52,14 +53,15 @@ class WordIds:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> WordIds:
-        counted = docs.select("text").mapInArrow(_count_words, "hash bigint, word binary, count bigint")
-        totals = counted.groupBy("hash", "word").agg(F.sum("count").alias("count"))
+        texts, size = docs.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+        count_words = partial(_count_words, size // BLOCK_BYTES + 1)
+        counted = docs.select("text").mapInArrow(count_words, parcel_schema(word="binary", count="int"))
+        totals = settle(answer(counted, _add_up_counts, "hash bigint, word binary, count bigint"))
         ranked = with_total_before(totals, "id", F.lit(1), [], [F.desc("count"), "word"], large=True)
         table = settle(ranked.withColumn("id", F.col("id") + FIRST_WORD))
 
         steps = table.groupBy("count").agg(F.min("id").alias("id"), F.count("*").alias("words")).toArrow().sort_by("id")
         counts, first_ids, words = map(numbers, steps.columns)
-        texts = docs.count()
         frequencies = Frequencies(
             np.append([UNKNOWN, END], first_ids),
             np.append([0, texts], counts),
@@ -78,18 +80,38 @@ class WordIds:
 
 
 def _vocabulary_of(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The different words and their hashes, each word's position among them, and the texts' offsets."""
-    words = Words.of(lower_ascii(texts))
-    different, positions = factorize(words.spellings())
-    raw = Bytes.of(different)
-    return different, span_hashes(raw.data, raw.offsets[:-1], raw.offsets[1:]).view(np.int64), positions, words.offsets
+    """The different words and their hashes, each word's position among them, and the texts' offsets.
 
+    Within these few megabytes words are told apart by 64-bit hashes; across the corpus, by their letters.
+    """
+    raw = Bytes.of(lower_ascii(texts), ending=b" ")
+    blank = is_space(raw.data)
+    starts, ends = np.flatnonzero(blank != np.roll(blank, 1)).reshape(-1, 2).T
+    offsets = np.searchsorted(starts, raw.offsets)
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashes_in(part: slice) -> np.ndarray:
+        base, own = raw.offsets[part.start], slice(offsets[part.start], offsets[part.stop])
+        return span_hashes(raw.data[base : raw.offsets[part.stop]], starts[own] - base, ends[own] - base)
+
+    positions, hashes = pd.factorize(np.concatenate([*map(hashes_in, text_slices(texts))]).view(np.int64), size_hint=1)
+    first_uses = changes(np.maximum.accumulate(positions))
+    starts, lengths = starts[first_uses], ends[first_uses] - starts[first_uses]
+    return byte_strings(offsets_of(lengths), raw.data[ranges(starts, lengths)]), hashes, positions, offsets
+
+
+def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"], BLOCK_BYTES):
             words, hashes, positions, _ = _vocabulary_of(batch["text"][part])
-            yield pa.record_batch({"hash": hashes, "word": words.cast(pa.binary()), "count": np.bincount(positions)})
+            yield from pack(hashes % shards, 0, word=words, count=np.bincount(positions).astype(np.int32)).to_batches()
+
+
+def _add_up_counts(shard: int, counted: pa.Table) -> pa.Table:
+    words, positions = factorize(unpack(counted, "word"))
+    counts = np.bincount(positions, numbers(unpack(counted, "count"))).astype(np.int64)
+    raw = Bytes.of(words)
+    hashes = span_hashes(raw.data, raw.offsets[:-1], raw.offsets[1:]).view(np.int64)
+    return pa.table({"hash": hashes, "word": words, "count": counts})
 
 
 def _ask_for_ids(shards: int, block: int, rows: pa.Table) -> pa.Table:
