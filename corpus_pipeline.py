@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns they were given. The operators' docstrings say how they treat
-null texts, missing or repeated ids and empty tables.
+null texts, missing or repeated ids and empty tables. The stages lower the session's size of Arrow
+batches, which changes no result.
 """
 
 from __future__ import annotations
@@ -18,14 +19,19 @@ from stagedoor.llm.simhash_dedup import drop_near_duplicates
 from stagedoor.llm.substring_dedup import remove_repeated_passages
 from stagedoor.storage.scratch import materialize
 
+# Executors and their Python workers keep the memory of the greediest stage so far, so all work in small portions.
+PORTION_BYTES = 2 << 20
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and drop all that the model rejects. Without labels none goes."""
+    _use_small_batches(spark)
     return QualityModel.fit(docs, corpus_table(spark, sf_dir, "labels")).accepted(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -34,8 +40,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. One that loses none, even an empty one, stays as it is.
     """
-    others = F.struct(*(column(name) for name in docs.columns if name != "text"))
-    cut = remove_repeated_passages(docs.select("doc_id", "text", others.alias("row")), window_words=13)
+    others = F.struct(*(column(name) for name in docs.columns if name != "text")).alias("row")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", others), window_words=13, block_bytes=PORTION_BYTES)
     changed = F.col("n_removed") > 0
     length = F.when(changed, F.length("kept_text")).otherwise(F.col("row.n_chars"))
     updated = {"text": F.col("kept_text"), "n_chars": length}
@@ -53,6 +59,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens.
     """
+    _use_small_batches(spark)
     return encode_and_decode(docs.select("doc_id", "text"), Vocabulary.load()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
@@ -76,3 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", PORTION_BYTES)
