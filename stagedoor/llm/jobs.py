@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagedoor.llm.byte_bpe import Vocabulary, encode_and_decode
+from stagedoor.llm.centroid_clustering import cluster_points, quantized
 from stagedoor.llm.chat_format import format_conversations
 from stagedoor.llm.corpus import corpus_table, in_fold, words_of
 from stagedoor.llm.decontamination import benchmark_matches
+from stagedoor.llm.exact_dedup import exact_duplicates
+from stagedoor.llm.lexical_search import LexicalIndex
 from stagedoor.llm.lm_scoring import TrigramModel
 from stagedoor.llm.quality_classifier import QualityModel
 from stagedoor.llm.quality_rules import apply_quality_rules
@@ -93,6 +96,27 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def ranked_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    index = LexicalIndex.build(_texts(spark, data_dir))
+    return index.search(corpus_table(spark, data_dir, "benchmark"), top=50, id_column="item_id")
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies, white space aside, and whether it is the one that stays."""
+    return exact_duplicates(_texts(spark, data_dir))
+
+
+def centroid_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among forty, with the spread of that cluster and of all, and its centroid's digest."""
+    points = quantized(corpus_table(spark, data_dir, "embeddings"), dimensions=64, scale=256)
+    found = cluster_points(points, clusters=40, iterations=5, seed=2)
+    digest = "sha2(array_join(cast(centroid AS array<string>), ','), 256) AS centroid_sha256"
+    clusters = found.clusters().selectExpr("cluster", "cluster_inertia", f"{sum(found.inertia)}L AS inertia", digest)
+    described = found.assignments.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def _classified(
     spark: SparkSession, data_dir: str, kind: type[QualityModel | ToxicityModel], held_out: Column, threshold: float
 ) -> DataFrame:
