@@ -6,23 +6,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
 
-from stagedoor.functions.json_text import LOSSLESS_JSON
-from stagedoor.session import side_by_side
+from stagedoor.sinks.capped_files import FORMAT_OPTIONS, TARGET_FILE_MIB, write_capped
 from stagedoor.storage import files
 from stagedoor.storage.commits import CommitFolder
 
-MIB = 1024 * 1024
-TARGET_FILE_MIB = 50
-
 _RECORDS_PER_GZIP_FILE = 1_000_000
-_FORMAT_OPTIONS = {
-    "json": LOSSLESS_JSON,
-    "csv": {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-}
-# With a mark for null that no export holds, Spark's reader tells an empty text from a missing value.
-_CSV_AS_WRITTEN = _FORMAT_OPTIONS["csv"] | {"multiLine": "true", "lineSep": "\n", "nullValue": "\x00null\x00"}
 
 
 class Export(NamedTuple):
@@ -34,7 +23,7 @@ class Export(NamedTuple):
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Add one JSON object per row to a folder, with nulls written out. Earlier files stay as they are."""
-    _write(rows, folder, "json")
+    rows.write.mode("append").options(**FORMAT_OPTIONS["json"]).json(folder)
 
 
 def write_records(records: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -50,16 +39,15 @@ def export_sized(
 ) -> list[str]:
     """Write a new folder whose files are at most twice the target size, and return their paths.
 
-    The rows are computed once, by all tasks. Only the files that come out too large are then cut
-    into pieces of about the target size, each an unbroken run of the file's rows.
+    The rows are computed and written once, in one job however many files there are (see
+    ``write_capped``). The folder appears only when it is complete.
     """
     spark, file_format = rows.sparkSession, file_format.lower()
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
     draft = files.new_folder(spark, files.parent_of(spark, folder), "_export")
     try:
-        _write(rows, draft, file_format)
-        _cut_up_large_files(rows, draft, file_format, target_mib * MIB)
+        write_capped(rows, draft, file_format, target_mib)
         files.move(spark, draft, folder)
     finally:
         files.discard_own(spark, draft)
@@ -74,40 +62,3 @@ def replace_export(
     with versions.replacing() as folder:
         paths = export_sized(rows, f"{folder}/{file_format}", file_format, target_mib)
     return Export(paths, versions.superseded())
-
-
-def _cut_up_large_files(like: DataFrame, draft: str, file_format: str, target: float) -> None:
-    spark = like.sparkSession
-
-    def cut_up(file: files.Entry) -> bool:
-        content, content_format = _read_back(like, file.path, file_format)
-        count = content.count()
-        if count > 1:
-            pieces = files.new_folder(spark, draft, "_pieces")
-            _write(content, pieces, content_format, max(1, int(count * target / file.size)))
-            for piece in files.children(spark, pieces):
-                files.move(spark, piece.path, f"{draft}/{piece.name.replace('.txt', '.json')}")
-            files.discard_own(spark, pieces)
-            files.discard_own(spark, f"{draft}/{file.name}")
-        return count > 1
-
-    single_rows = set()
-    while large := [file for file in {*files.children(spark, draft)} - single_rows if file.size > 2 * target]:
-        was_cut = side_by_side(spark, cut_up, large, at_once=spark.sparkContext.defaultParallelism)
-        single_rows |= {file for file, cut in zip(large, was_cut) if not cut}
-
-
-def _read_back(like: DataFrame, path: str, file_format: str) -> tuple[DataFrame, str]:
-    """A written file's rows and the format to write them in again. Text is never converted on the way."""
-    reader = like.sparkSession.read
-    if file_format == "json":
-        return reader.text(path, lineSep="\n"), "text"
-    if file_format == "csv":
-        as_text = StructType([StructField(name, StringType()) for name in like.columns])
-        return reader.options(**_CSV_AS_WRITTEN).csv(path, as_text), file_format
-    return reader.load(path, file_format, like.schema), file_format
-
-
-def _write(rows: DataFrame, folder: str, file_format: str, rows_per_file: int = 0) -> None:
-    options = {**_FORMAT_OPTIONS.get(file_format, {}), "maxRecordsPerFile": rows_per_file}
-    rows.write.format(file_format).mode("append").options(**options).save(folder)

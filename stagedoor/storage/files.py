@@ -45,6 +45,12 @@ def parent_of(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).getParent().toString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all its parents, as Spark's own readers take it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def uri_of(spark: SparkSession, path: str) -> str:
     """The path as a whole, escaped URI, which means the same on every machine."""
     system, location = _locate(spark, path)

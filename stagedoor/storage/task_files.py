@@ -1,16 +1,54 @@
-"""Small files written from inside a task, where Spark's own file systems are out of reach."""
+"""Files opened from inside a task, where Spark's own file systems are out of reach.
+
+All functions take a whole URI, as ``files.uri_of`` gives it.
+"""
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import Any
 
+import pyarrow as pa
 from pyarrow import fs
 
 
-def write_note_from_task(uri: str, content: Any) -> None:
-    """Save a JSON document as one line. The folder must exist; ``files.uri_of`` gives its address."""
-    system, location = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for an address that Hadoop gave, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def tasks_can_open(folder_uri: str) -> bool:
+    """Whether PyArrow knows the file system of an existing folder, and may see the folder there."""
+    try:
+        system, location = locate(folder_uri)
+        return system.get_file_info(location).type == fs.FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def make_folder_from_task(uri: str) -> None:
+    system, location = locate(uri)
+    system.create_dir(location)
+
+
+def write_lines_from_task(uri: str, lines: Iterable[str]) -> None:
+    """Save lines of text in an existing folder, compressed if the name ends like that of a compressed file."""
+    system, location = locate(uri)
     with system.open_output_stream(location) as stream:
-        stream.write(json.dumps(content).encode() + b"\n")
+        stream.write("".join(f"{line}\n" for line in lines).encode())
+
+
+def write_note_from_task(uri: str, content: Any) -> None:
+    """Save a JSON document as one line."""
+    write_lines_from_task(uri, [json.dumps(content)])
+
+
+def read_notes_from_task(folder_uri: str) -> Iterator[Any]:
+    """The documents in a folder, by descending name. One that a crash has torn counts as none."""
+    system, location = locate(folder_uri)
+    for path in sorted((file.path for file in system.get_file_info(fs.FileSelector(location))), reverse=True):
+        with system.open_input_stream(path) as stream, suppress(json.JSONDecodeError):
+            yield json.loads(stream.read())

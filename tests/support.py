@@ -71,7 +71,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, digits: i
         return Counter(tuple(f"{v + 0.0:.{digits}g}" if isinstance(v, float) else v for v in row) for row in rows)
 
     found, wanted = bag(actual), bag(expected)
-    assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], []), "(unexpected, missing)"
+    assert found == wanted, f"unexpected: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}"
 
 
 @contextmanager

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagedoor.operators.combine import small_table
-from stagedoor.sinks.exports import MIB, export_sized, replace_export, write_json_lines
+from stagedoor.sinks import capped_files
+from stagedoor.sinks.capped_files import MIB, write_capped
+from stagedoor.sinks.exports import export_sized, replace_export, write_json_lines
 from stagedoor.sinks.jobs import export_sized_files
 from stagedoor.storage import files
 from stagedoor.storage.commits import CURRENT
@@ -54,6 +56,41 @@ def test_a_selective_export_is_computed_once_by_all_tasks(spark, tmp_path):
     assert rows_of(spark.read.json(paths).groupBy("task").count()) == [(task, 100) for task in range(7)]
 
 
+@pytest.mark.parametrize("reachable", [True, False])
+def test_the_number_of_jobs_does_not_grow_with_the_files(spark, tmp_path, monkeypatch, reachable):
+    # The rows go from compressing to nothing to not compressing at all, within one task.
+    text = "if(id % 10000 < 7000, repeat('a', 200), concat(sha2(string(id), 512), sha2(string(-id), 512))) AS text"
+    rows, jobs, context = spark.range(0, 20_000, numPartitions=2).selectExpr("id", text), [], spark.sparkContext
+    monkeypatch.setattr(capped_files, "tasks_can_open", lambda uri: reachable)
+    for target_mib in (1, 0.05):
+        context.setLocalProperty("spark.jobGroup.id", f"{tmp_path}{target_mib}")
+        paths = [local(path) for path in export_sized(rows, str(tmp_path / str(target_mib)), "parquet", target_mib)]
+        context.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{tmp_path}{target_mib}")))
+        assert max(path.stat().st_size for path in paths) <= 2 * target_mib * MIB
+        assert [number for path in paths for number in pq.read_table(path)["id"].to_pylist()] == list(range(20_000))
+    assert len(paths) > 20 and jobs[0] == jobs[1] and (jobs[0] == 1 or not reachable)
+
+
+def test_every_type_and_name_survives_and_an_empty_table_keeps_its_columns(spark, tmp_path):
+    rows = spark.sql(
+        """SELECT TIMESTAMP_NTZ '0001-01-01 00:00:00.000001' AS `a.b`, TIMESTAMP '2021-11-07 01:30:00Z' AS `at 1`,
+            DATE '1500-02-28' AS day, 1.25BD AS price, 1Y AS tiny, X'00FF' AS raw, double('inf') AS far,
+            array(named_struct('x', array(1, null)), null) AS nested, map('k', 1) AS lookup, INTERVAL 3 HOUR AS pause"""
+    )
+    for name, written in (("filled", rows), ("empty", rows.where("false"))):
+        found = spark.read.parquet(*export_sized(written, str(tmp_path / name)))
+        assert found.dtypes == written.dtypes
+        assert rows_of(found.selectExpr("to_json(struct(*))")) == rows_of(written.selectExpr("to_json(struct(*))"))
+
+
+def test_the_files_of_a_lost_attempt_are_not_kept(spark, tmp_path):
+    folder = files.new_folder(spark, str(tmp_path), "draft")
+    Path(folder, "part-0000000-00000-lost.parquet").write_text("torn")
+    assert len(write_capped(spark.range(0, 10, numPartitions=2), folder)) == 2
+    assert spark.read.parquet(folder).count() == 10
+
+
 def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError, match="already exists"):
         export_sized(spark.range(3), str(tmp_path))
