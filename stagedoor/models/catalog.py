@@ -12,16 +12,15 @@ from stagedoor.models import events, profiles
 
 @dataclass(frozen=True)
 class Model:
-    """A named table computed from the typed feeds, which it is given by name.
-
-    ``reads`` lists the feeds it is known to need. ``preview`` picks the rows to show, given the
-    feeds and the model as written; without it any will do.
-    """
+    """A named table computed from the typed feeds, which it is given by name. ``reads`` lists those it needs."""
 
     name: str
     build: Callable[[Mapping[str, DataFrame]], DataFrame]
     reads: tuple[str, ...] = ()
-    preview: Callable[[Mapping[str, DataFrame], DataFrame], DataFrame] | None = None
+
+    @property
+    def outputs(self) -> tuple[str, ...]:
+        return (self.name,)
 
 
 def _built_in(function: Callable[..., DataFrame], *reads: str) -> Model:
