@@ -9,6 +9,8 @@ from stagedoor.models.event_names import ATTENDED, HEARD, REVIEWED
 # In the order of delivery: after a refresh, profiles should not have to wait for the many events.
 USER, GROUP, EVENT = RECORD_TYPES = ("user", "group", "event")
 ANNOTATION = "annotation"
+# The type of the records that name one profile to delete.
+DELETION = "deletion"
 
 
 @dataclass(frozen=True)
@@ -19,6 +21,11 @@ class Route:
     group_key: str | None = None
     event: str | None = None
 
+    @property
+    def kind(self) -> str:
+        """Of a profile: 'user', or its group key."""
+        return self.group_key or self.record_type
+
 
 ROUTES = {
     "attend_events": Route(EVENT, event=ATTENDED),

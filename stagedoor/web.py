@@ -10,7 +10,11 @@ from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
 
+from stagedoor.delivery.service import Refused
+
 PASSING_STATUSES = frozenset({429, 500, 502, 503, 504})
+# An import that ends with one of these was refused for what it holds.
+REFUSING_STATUSES = frozenset({400, 413, 422})
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,8 @@ class WebTransport:
 class WebService:
     """A service with one URL per record type: POST imports JSON lines there, DELETE clears the type.
 
-    Groups are cleared one key at a time, which the parameter ``group_key`` names.
+    Groups are cleared one key at a time, which the parameter ``group_key`` names. Single profiles
+    are deleted by records of the type 'deletion'.
     """
 
     urls: Mapping[str, str] = field(repr=False)
@@ -76,5 +81,7 @@ class WebService:
 
     def _call(self, method: str, record_type: str, body: bytes | None = None, query: str = "") -> None:
         status, text = self.client.send(method, self.urls[record_type] + query, body)
+        if method == "POST" and status in REFUSING_STATUSES:
+            raise Refused(f"status {status}: {text}")
         if status is None or not 200 <= status < 300:
             raise ConnectionError(f"{method} of {record_type} records ended with status {status}: {text}")

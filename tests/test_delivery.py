@@ -126,7 +126,7 @@ def test_the_caller_can_replace_the_edit_and_limit_the_senders(spark, tmp_path,
     assert len(received.inputFiles()) == 1
 
 
-def test_a_restart_sends_only_the_batch_that_was_refused(spark, tmp_path, models_dir):
+def test_a_restart_sends_only_the_requests_without_a_receipt(spark, tmp_path, models_dir):
     log, outage = tmp_path / "calls", tmp_path / "outage"
     service = ServiceDestination(logging_client(log, outage), records_per_request=2)
     arguments = (spark, models_dir, service, str(tmp_path / "receipts"), DeliveryOptions(send_profiles=False))
@@ -139,7 +139,7 @@ def test_a_restart_sends_only_the_batch_that_was_refused(spark, tmp_path, models
     assert deliver(*arguments)[0].sent == 12
     requests = [texts for _, texts in calls_in(log)[first_attempt:]]
     resent = [[json.loads(text)["properties"]["distinct_id"] for text in texts] for texts in requests]
-    assert resent == [["4", "5"], ["6", "7"]]
+    assert resent == [["6", "7"]]
 
 
 def test_a_sender_that_dies_keeps_the_receipts_of_its_acknowledged_batches(spark, tmp_path, models_dir):

@@ -8,6 +8,7 @@ from urllib.response import addinfourl
 
 import pytest
 
+from stagedoor.delivery.service import Refused
 from stagedoor.web import WebClient, WebService, WebTransport
 
 
@@ -49,3 +50,9 @@ def test_a_service_posts_json_lines_and_reports_a_refusal():
         service.delete_all("user")
     assert [(request.method, request.data) for request in requests] == [("POST", b'{"a":1}\n{"a":2}'), ("DELETE", None)]
     assert "made-up-token" not in repr(service)
+
+
+@pytest.mark.parametrize(("status", "error"), [(400, Refused), (413, Refused), (401, ConnectionError)])
+def test_only_an_objection_to_the_records_is_a_refusal(status, error):
+    with pytest.raises(error, match=f"status {status}: no"):
+        WebService({"user": "https://analytics.example/users"}, scripted(status)[0]).import_records("user", ["{}"])
