@@ -10,8 +10,8 @@ from stagedoor.sources.feeds import REVIEWS, USERS
 from stagedoor.sources.responses import feed_records
 from stagedoor.sources.tables import raw_table, typed_feed, typed_feeds
 from stagedoor.storage import files
-from stagedoor.storage.commits import CommitFolder
 from stagedoor.stores.events import EventStore
+from stagedoor.stores.indexed import IndexedTable
 from stagedoor.stores.jobs import OVERLAPPING_CUTOFFS, lookback_event_merge
 from stagedoor.stores.keyed import KeyedStore
 from stagedoor.stores.profiles import apply_user_list, starting_profiles
@@ -77,10 +77,10 @@ def test_a_purge_leaves_no_file_with_a_closed_account_and_can_be_repeated(spark,
 
     assert closed_accounts(users("1", "2"), users("")).isEmpty()
     closed = closed_accounts(users("1", "2", ""), users("2", "3"))
-    store = CommitFolder(spark, str(tmp_path))
+    store = IndexedTable(spark, str(tmp_path), "showdate", "uid")
     store.replace(feed(spark, "attendance", *({"uid": uid, "showid": "s"} for uid in ("1", "1", "2", "", None, "9"))))
 
     assert rows_of(purge_fans(store, closed).removed) == [("s", 2, 1)]
     assert rows_of(purge_fans(store, closed).removed) == []
-    everything = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path))
+    everything = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "data"))
     assert rows_of(everything, "uid") == [(None,), ("",), ("2",), ("9",)]
