@@ -11,7 +11,7 @@ from stagedoor.functions.json_text import is_json_object, json_kind
 from stagedoor.functions.values import is_blank
 from stagedoor.operators.combine import stack
 from stagedoor.operators.sizing import shuffle_tasks, use_all_cores
-from stagedoor.sources.csv_files import csv_fields
+from stagedoor.sources.csv_files import match_to_headers
 from stagedoor.storage import files
 from stagedoor.storage.scratch import materialize
 
@@ -49,14 +49,9 @@ def csv_lines_by_header(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
     Unlike reading the restored files, this keeps every record's folder and line number.
     """
-    headers = materialize(lines.where("line_no = 1").groupBy(*_FILE).agg(F.min("line").alias("header")))
-    width = headers.agg(F.max(F.regexp_count("header", F.lit(",")) + 1)).first()[0] or 1
-    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in wanted))
-    layouts = headers.select(*_FILE, csv_fields("header", width).alias("names")).select(*_FILE, places.alias("places"))
-
-    records = lines.where((F.col("line_no") != 1) & ~is_blank("line")).join(layouts, list(_FILE))
-    values = (F.get("fields", F.col("places")[index]).alias(name) for index, name in enumerate(wanted))
-    return records.withColumn("fields", csv_fields("line", width)).select(*_FILE, "line_no", *values)
+    headers = lines.where("line_no = 1").groupBy(*_FILE).agg(F.min("line").alias("header"), F.lit(False).alias("crlf"))
+    records = lines.where("line_no != 1").withColumnRenamed("line", "record")
+    return match_to_headers(records, headers, list(_FILE), wanted).select(*_FILE, "line_no", "values.*")
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:

@@ -24,10 +24,13 @@ from stagedoor.storage.scratch import materialize
 
 # Asks a source for a feed's name and request key (None for a whole list); returns status and body.
 Transport = Callable[[str, str | None], tuple[int | None, str | None]]
+# Answers a table of ``feed`` and ``request_key`` in waves of responses. Each wave must be written out exactly once.
+Asking = Callable[[DataFrame], Iterator[DataFrame]]
 
 # What the sources tolerate: requests in flight at once, and seconds to wait after each.
 MAX_IN_FLIGHT = 30
 PAUSE_SECONDS = 0.1
+REQUESTS_PER_WAVE = 2000
 
 _ANSWERS_PER_BATCH = 32
 _ANSWER_SCHEMA = "feed string, request_key string, fetched_at timestamp_ntz, status int, body string, crash string"
@@ -83,7 +86,7 @@ class Fetcher:
     earlier: DataFrame | None = None
     max_in_flight: int = MAX_IN_FLIGHT
     pause_seconds: float = PAUSE_SECONDS
-    requests_per_wave: int = 2000
+    requests_per_wave: int = REQUESTS_PER_WAVE
 
     def responses(self) -> DataFrame:
         logged = self.log.read_all(RESPONSE_SCHEMA).drop(COMMIT)
@@ -92,15 +95,29 @@ class Fetcher:
     def fetch_missing(self, requests: DataFrame, accepted: Column | None = None) -> DataFrame:
         """Send each request that has no final answer yet, once. Returns the states they had before."""
         states = materialize(request_states(requests.distinct(), self.responses(), accepted))
-        missing = states.where(F.col("state").isin("retry", "new"))
-        waves = math.ceil(missing.count() / self.requests_per_wave)
+        ask = PacedTransport(self.transport, self.max_in_flight, self.pause_seconds, self.requests_per_wave)
+        for answers in ask(states.where(F.col("state").isin("retry", "new"))):
+            self.log.append(answers)
+        return states
+
+
+@dataclass(frozen=True)
+class PacedTransport:
+    """An ``Asking`` that sends each request through a transport, from the executors and within the sources' limits."""
+
+    transport: Transport
+    max_in_flight: int = MAX_IN_FLIGHT
+    pause_seconds: float = PAUSE_SECONDS
+    requests_per_wave: int = REQUESTS_PER_WAVE
+
+    def __call__(self, requests: DataFrame) -> Iterator[DataFrame]:
+        waves = math.ceil(requests.count() / self.requests_per_wave)
         for wave in range(waves):
             trouble = Observation()
-            answers = self._answers(missing.where(F.pmod(F.xxhash64("feed", "request_key"), F.lit(waves)) == wave))
-            self.log.append(answers.observe(trouble, F.max("crash").alias("crash")).drop("crash"))
+            answers = self._answers(requests.where(F.pmod(F.xxhash64("feed", "request_key"), F.lit(waves)) == wave))
+            yield answers.observe(trouble, F.max("crash").alias("crash")).drop("crash")
             if trouble.get["crash"]:
                 raise TransportCrashed(trouble.get["crash"])
-        return states
 
     def _answers(self, requests: DataFrame) -> DataFrame:
         transport, pause = self.transport, self.pause_seconds

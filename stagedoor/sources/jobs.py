@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagedoor.functions.times import utc_time
-from stagedoor.functions.values import or_zero
+from stagedoor.functions.values import non_empty, or_zero
 from stagedoor.sources import archive
-from stagedoor.sources.csv_files import read_csv
+from stagedoor.sources.csv_files import read_csv, read_csv_by_header
 from stagedoor.sources.feeds import ATTENDANCE, METADATA, PERFORMANCES, REVIEWS, SHOWS, USERS, Feed
 from stagedoor.sources.json_lines import BAD_LINE, read_json_lines, scan_json_lines
 from stagedoor.sources.landing import Landing, ingest, ingest_report, landed_files
@@ -97,6 +97,18 @@ def scan_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.csv_lines_by_header(lines, list(USERS.fields)).drop("file_name")
 
 
+def merge_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the user CSV files of all landing folders, whatever their columns, into one row per account."""
+    paths = _restored(spark, data_dir, "users.csv", scratch_folder(spark, "scan"))
+    users = USERS.typed(read_csv_by_header(spark, paths, list(USERS.fields))).where(non_empty("uid"))
+    return users.groupBy("uid").agg(
+        F.count("*").alias("records"),
+        F.count_distinct("username").alias("usernames"),
+        F.min("username").alias("username"),
+        F.min("date_joined").alias("date_joined"),
+    )
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields of the landed JSON feeds come, go or change type."""
     return archive.schema_drift(raw_table(spark, data_dir, "landing_lines"))
