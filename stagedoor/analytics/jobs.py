@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagedoor.analytics import audience, estimates, fans, network, shows, songs
 from stagedoor.analytics.enrichment import enrich_events
+from stagedoor.analytics.mentions import song_mentions
 from stagedoor.models.events import EVENT_FEEDS
 from stagedoor.models.identity import distinct_events, event_spans
 from stagedoor.models.jobs import performance_profiles, show_profiles, song_profiles, user_profiles
@@ -120,6 +121,11 @@ def song_reach_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     return songs.reach_by_era(*feeds, performance_profiles(spark, data_dir), song_profiles(spark, data_dir))
 
 
+def review_song_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs that each review names, and whether they were played at the reviewed show."""
+    return song_mentions(*typed_feeds(spark, data_dir, "reviews", "songs", "performances"))
+
+
 def song_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which song leads into which, and how many fans witnessed each pairing."""
     return songs.flows(*typed_feeds(spark, data_dir, "performances", "attendance"))

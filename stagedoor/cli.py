@@ -10,6 +10,7 @@ import os
 import pkgutil
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -17,19 +18,22 @@ from pyspark.sql import SparkSession
 from stagedoor.delivery.destinations import MAX_SENDERS, Destination, FolderDestination
 from stagedoor.delivery.service import ServiceDestination
 from stagedoor.models.catalog import OPTIONAL_MODELS, STANDARD_MODELS, Model
-from stagedoor.models.sql_files import sql_models
+from stagedoor.models.sql_files import SqlFile, sql_models
 from stagedoor.plans.deliver import DeliveryOptions, deliver
 from stagedoor.plans.extract import extract
 from stagedoor.plans.runs import Run
 from stagedoor.plans.transform import PREVIEW_ROWS, transform
 from stagedoor.registry import all_jobs
 from stagedoor.session import start_session
+from stagedoor.sinks.capped_files import TARGET_FILE_MIB
 from stagedoor.sinks.exports import export_sized
-from stagedoor.sources.fetching import Fetcher
+from stagedoor.sources.answer_log import AnswerLog, Freshness
+from stagedoor.sources.fetching import Fetcher, PacedTransport
 from stagedoor.sources.hooks import FeedHooks
-from stagedoor.sources.origins import REQUIRED_LISTS, CapturedAnswers, LiveSources, Origin, StoredFeeds
+from stagedoor.sources.origins import REQUIRED_LISTS, CapturedAnswers, LiveSources, LoggedSources, Origin, StoredFeeds
 from stagedoor.sources.selection import choose_cutoff
 from stagedoor.storage.commits import CommitFolder
+from stagedoor.stores.indexed import IndexedTable
 from stagedoor.streaming.catalog import STREAMS
 from stagedoor.web import WebClient, WebService, WebTransport
 
@@ -69,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("deliver", _deliver, _delivery_options)
     load.add_argument("models_dir")
     load.add_argument("receipts_dir")
-    load.add_argument("--refresh-profiles", action="store_true", help="delete all stored profiles first")
+    load.add_argument("--refresh-profiles", action="store_true", help="delete the stored profiles that the models lack")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=list(STREAMS))
@@ -77,6 +81,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox_dir", help="has a folder of Parquet files for each arriving table")
     stream.add_argument("stream_dir", help="keeps the stream's table and progress between runs")
 
+    compact = command("compact", _compact)
+    compact.add_argument("table_dir", help="an indexed table, or a plain folder of Parquet files")
+    compact.add_argument("--time", default="time", metavar="COLUMN", help="what the files are ordered by")
+    compact.add_argument("--fan", default="distinct_id", metavar="COLUMN")
+    compact.add_argument("--target-mib", type=float, default=TARGET_FILE_MIB)
+
     job = command("job", _job)
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name")
     job.add_argument("tables_dir")
@@ -94,6 +104,8 @@ def _origin_options(parser: argparse.ArgumentParser) -> None:
     origin.add_argument("--from-web", metavar="FILE", help="JSON file with the sources' urls and headers")
     parser.add_argument("--since", metavar="DAY", help="take what follows this day or timestamp (default: a week ago)")
     parser.add_argument("--hooks", metavar="MODULE:NAME", help="a dictionary of FeedHooks by feed name")
+    parser.add_argument("--answer-log", metavar="DIR", help="with --from-web, reuse the fresh answers of earlier runs")
+    parser.add_argument("--max-age-hours", type=float, default=24, help="how long an answer in that log stays fresh")
 
 
 def _model_options(parser: argparse.ArgumentParser) -> None:
@@ -108,6 +120,7 @@ def _delivery_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--events", action=argparse.BooleanOptionalAction, default=True)
     parser.add_argument("--profiles", action=argparse.BooleanOptionalAction, default=True)
     parser.add_argument("--senders", type=int, default=MAX_SENDERS, help="how many may send at once")
+    parser.add_argument("--ledger", metavar="DIR", help="remember the profiles here, and send only their changes")
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> dict:
@@ -148,6 +161,14 @@ def _stream(spark: SparkSession, given: argparse.Namespace) -> dict:
     return {"rows": table.count()}
 
 
+def _compact(spark: SparkSession, given: argparse.Namespace) -> dict:
+    """Rewrite an event table as time-ordered, indexed files."""
+    table = IndexedTable(spark, given.table_dir, given.time, given.fan, given.target_mib)
+    table.compact()
+    totals = table.listing().selectExpr("count(*) AS files", "sum(rows) AS rows", "sum(bytes) AS bytes").first()
+    return totals.asDict() | {"superseded": table.superseded()}
+
+
 def _job(spark: SparkSession, given: argparse.Namespace) -> list:
     """Run one job over a folder of tables."""
     result = all_jobs()[given.name](spark, given.tables_dir)
@@ -166,7 +187,11 @@ def _origin(spark: SparkSession, given: argparse.Namespace, log_dir: str) -> Ori
         return StoredFeeds.in_folder(spark, given.from_tables)
     if given.from_responses:
         return CapturedAnswers(spark.read.parquet(given.from_responses), REQUIRED_LISTS)
-    return LiveSources(Fetcher(WebTransport(*_web_settings(given.from_web)), CommitFolder(spark, log_dir)))
+    transport = WebTransport(*_web_settings(given.from_web))
+    if not given.answer_log:
+        return LiveSources(Fetcher(transport, CommitFolder(spark, log_dir)))
+    freshness = Freshness(datetime.now(UTC).replace(tzinfo=None), choose_cutoff(), timedelta(hours=given.max_age_hours))
+    return LoggedSources(AnswerLog(spark, given.answer_log), PacedTransport(transport), freshness)
 
 
 def _hooks(given: argparse.Namespace) -> dict[str, FeedHooks] | None:
@@ -180,10 +205,10 @@ def _destination(spark: SparkSession, given: argparse.Namespace) -> Destination:
 
 
 def _switches(given: argparse.Namespace) -> DeliveryOptions:
-    return DeliveryOptions(send_events=given.events, send_profiles=given.profiles, max_senders=given.senders)
+    return DeliveryOptions(given.events, given.profiles, max_senders=given.senders, ledger_dir=given.ledger)
 
 
-def _models(given: argparse.Namespace) -> list[Model]:
+def _models(given: argparse.Namespace) -> list[Model | SqlFile]:
     optional = OPTIONAL_MODELS if given.optional_models else ()
     return [*STANDARD_MODELS, *optional, *(sql_models(given.sql_models) if given.sql_models else ())]
 

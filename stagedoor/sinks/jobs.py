@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from stagedoor.functions.values import read_date
 from stagedoor.models.catalog import OPTIONAL_MODELS, STANDARD_MODELS
 from stagedoor.operators.ordering import ascending, sorted_and_numbered
-from stagedoor.sinks.exports import TARGET_FILE_MIB, export_sized, replace_export, write_json_lines
+from stagedoor.sinks.capped_files import TARGET_FILE_MIB
+from stagedoor.sinks.exports import export_sized, replace_export, write_json_lines
+from stagedoor.sources.csv_files import read_csv_by_header
 from stagedoor.sources.feeds import REVIEWS
 from stagedoor.sources.json_lines import read_json_lines
 from stagedoor.sources.tables import LAST_CUTOFF, raw_table, typed_feed
@@ -54,3 +56,9 @@ def export_model_json(spark: SparkSession, data_dir: str, model: str = "review_e
     rows = chosen.build({name: typed_feed(spark, data_dir, name) for name in chosen.reads})
     paths = export_sized(rows, f"{scratch_folder(spark, 'export')}/{model}", "json")
     return read_json_lines(spark, paths, rows.schema)
+
+
+def export_feed_csv(spark: SparkSession, data_dir: str, feed: str = REVIEWS.name) -> DataFrame:
+    """Export a flat feed as large CSV files, and read it back with several tasks for each; empty texts become null."""
+    rows = raw_table(spark, data_dir, feed)
+    return read_csv_by_header(spark, export_sized(rows, f"{scratch_folder(spark, 'export')}/{feed}", "csv"))
