@@ -2,10 +2,11 @@
 
 1. At every word of every document, windows of the items' sizes get a SimHash of their words. Sizes
    are rounded down to a short ladder, and an item is indexed by each of its windows of that size.
-2. Fingerprints are cut into one block more than the radius. Two that lie within the radius agree
-   on a whole block, so an equi-join on blocks finds them all (Norouzi et al., CVPR 2012).
+2. Fingerprints are cut into more blocks than the radius. Two that lie within the radius agree on
+   all but that many blocks, so an equi-join on each choice of the others finds them all (Norouzi et
+   al., CVPR 2012). The larger the index, the more blocks are cut, which makes the keys wider.
 3. A hit tells where the item would begin. The document's window of exactly the item's length is
-   then compared with the item by the exact weighted Jaccard similarity of their shingles.
+   then compared with the item: exactly, by the weight of the item's words in the shingles they share.
 
 An item that a document holds whole, or with 85% of its words in one piece, is always a candidate.
 One with changed words inside is a candidate if any window's fingerprint stays within the radius.
@@ -13,9 +14,10 @@ One with changed words inside is a candidate if any window's fingerprint stays w
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,20 +25,24 @@ from pyspark.sql import functions as F
 from stagedoor.functions import once
 from stagedoor.llm.corpus import column, row_key, with_matched
 from stagedoor.operators.combine import stack
-from stagedoor.operators.sizing import broadcast_if_small
+from stagedoor.operators.sizing import broadcast_if_small, has_small_input
 from stagedoor.storage.scratch import materialize
 
 # Odd, so that no bit of a fingerprint is tied.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 WINDOW_SHARE = 0.85
 
-_TERM = r"[\p{L}\p{M}\p{N}]+"
+# Thai and Lao, Burmese, Khmer, kana and Han are written without spaces, so each of their characters is a word.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_IN_WORD = r"\p{L}\p{M}\p{N}"
+_TERM = rf"(?:[a-z0-9]++|[{_IN_WORD}&&[^{_UNSPACED}]])++|[{_IN_WORD}]"
 _EACH_NIBBLE, _EACH_BYTE = 0x1111111111111111, 0x0101010101010101
 # More words than this would carry a four-bit counter into the sign bit.
 _TILE_WORDS = 7
 # A pass that spans more steps of the ladder generates a method too large for the JVM to compile.
 _STEPS_PER_PASS = 5
-_REPEAT_DIGITS = 10
+# The keys of an index too large to broadcast are marked in a bitmap of at most so many 64-bit words, which is not.
+_SIEVE_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -51,9 +57,11 @@ class Matching:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``contaminated`` and ``matches``: each ``item_id`` found, with its best ``similarity`` and ``first_word``.
 
-    Case and punctuation are ignored. A null text holds nothing, and an item with fewer words than
-    one shingle matches nothing. Rows are judged by their own text, whatever their ids; items that
-    share an id are reported as one. An empty benchmark leaves all documents clean.
+    Case and punctuation are ignored. An item shorter than a shingle is one shingle, so it is found
+    wherever it stands whole; one without a word matches nothing, and a null text holds nothing. Of
+    equally similar places, the first is reported. Rows are judged by their own whole text, which
+    must fit one task, whatever their ids; items that share an id are reported as one. An empty
+    benchmark leaves all documents clean, and an empty table gives no rows.
     """
     found = with_matched(docs, row_key("text"), _verified(docs, benchmark, matching))
     hits = F.col("matches")
@@ -87,30 +95,66 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return stack(map(of_sizes, passes))
 
 
-def near_fingerprints(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """Each ``window`` with every ``indexed`` one of its size within the radius, once for each block they agree on."""
-    width = 64 // (radius + 1)
+def block_masks(radius: int, entries: int) -> list[int]:
+    """The bits of each key, such that fingerprints within the radius agree on at least one whole key.
+
+    More blocks give more keys for a window to look up, but fewer of the index's ``entries`` under each.
+    """
+
+    def rows_per_window(blocks: int) -> float:
+        return math.comb(blocks, radius) * (1 + entries / 2 ** (64 // blocks * (blocks - radius)))
+
+    blocks = min(range(radius + 1, 65), key=rows_per_window)
+    edges = [64 * block // blocks for block in range(blocks + 1)]
+    masks = map(sum, combinations([(1 << high) - (1 << low) for low, high in pairwise(edges)], blocks - radius))
+    return [mask - (mask >> 63 << 64) for mask in masks]
+
+
+def block_collisions(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
+    """Each ``window`` with every ``indexed`` one that shares a key with it, once for each such key."""
+    indexed = materialize(indexed)
+    masks = block_masks(radius, indexed.groupBy("size").count().agg(F.max("count")).first()[0] or 0)
 
     def by_block(prints: DataFrame) -> DataFrame:
-        blocks = prints.withColumn("shift", F.explode(F.lit([width * block for block in range(radius + 1)])))
-        value = f"shiftrightunsigned(fingerprint, shift) & {(1 << min(width, 48)) - 1}"
-        return blocks.withColumn("block", F.expr(f"shiftleft({value}, 12) | shiftleft(shift, 6) | size"))
+        masked = prints.withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>")))
+        # The bits outside the mask carry the size.
+        return masked.withColumn("block", F.expr(f"xxhash64(fingerprint & mask | size * {_EACH_BYTE} & ~mask)"))
 
-    index = broadcast_if_small(materialize(by_block(indexed)))
-    pairs = by_block(windows).alias("window").join(index.alias("indexed"), "block")
-    return pairs.where(f"bit_count(window.fingerprint ^ indexed.fingerprint) <= {radius}")
+    probes, index = by_block(windows), materialize(by_block(indexed))
+    if not has_small_input(index):
+        # Nearly all windows meet nothing, and are dropped before they would be shuffled.
+        word, bit = F.expr(f"shiftright(block, 6) & {_SIEVE_WORDS - 1}"), "shiftleft(1L, int(block & 63))"
+        sieve = index.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bit})").alias("bits"))
+        probes = probes.withColumn("word", word).join(F.broadcast(sieve), "word").where(f"bits & {bit} != 0")
+    return probes.alias("window").join(broadcast_if_small(index).alias("indexed"), "block")
 
 
-def weighted_similarity(left: Column, right: Column, shingle_words: int) -> Column:
-    """The weighted Jaccard similarity of two word lists. A shingle weighs its characters, each time it occurs."""
+def near_fingerprints(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
+    """Each ``window`` with every ``indexed`` one of its size within the radius, once for each key they share."""
+    near = f"bit_count(window.fingerprint ^ indexed.fingerprint) <= {radius} AND window.size - indexed.size = 0"
+    return block_collisions(windows, indexed, radius).where(near)
 
-    def weight(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + F.length(shingle) - _REPEAT_DIGITS)
 
-    return once(
-        F.array(_numbered_shingles(left, shingle_words), _numbered_shingles(right, shingle_words)),
-        lambda both: F.try_divide(weight(F.array_intersect(both[0], both[1])), weight(F.array_union(both[0], both[1]))),
-    )
+def weighted_similarity(window: Column, item: Column, shingle_words: int) -> Column:
+    """The share of an item's characters that lie in shingles which the window has too; both are lists of words.
+
+    Overlapping shingles share the weight of their words, so a changed word costs its own weight and not that of five.
+    """
+    width = F.least(F.size(item), F.lit(shingle_words))
+
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.array_join(F.slice(words, at, width), " "))
+
+    def marked(own: Column) -> Column:
+        lacking = F.array_except(own, shingles(window))
+        return once(lacking, lambda absent: F.transform(own, lambda shingle: ~F.array_contains(absent, shingle)))
+
+    def covered(shared: Column, at: Column) -> Column:
+        return F.array_contains(F.slice(shared, F.greatest(at + 2 - width, F.lit(1)), F.least(at + 1, width)), True)
+
+    found = once(once(shingles(item), marked), lambda shared: F.filter(item, lambda _, at: covered(shared, at)))
+    return F.try_divide(*(F.length(F.array_join(words, "")) for words in (found, item)))
 
 
 def _verified(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -148,10 +192,11 @@ def _terms() -> Column:
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """The different items, each with the largest window size that leaves some of its words to spare."""
+    """The different items, each with the largest window size that spares some of its words, if it can spare any."""
     items = benchmark.select(F.expr("struct(item_id, xxhash64(text) AS content) AS key"), _terms().alias("words"))
-    items = items.distinct().withColumn("length", F.size("words")).where(F.col("length") >= shingle_words)
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: (size == 1) | (size <= WINDOW_SHARE * F.col("length")))
+    items = items.distinct().withColumn("length", F.size("words")).where("length > 0")
+    room = F.greatest(WINDOW_SHARE * F.col("length"), F.least("length", F.lit(shingle_words)))
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= room)
     return materialize(items.withColumn("size", F.array_max(fitting)))
 
 
@@ -177,15 +222,3 @@ def _simhash(size: int, sizes: Sequence[int]) -> str:
         return f"shiftleft(shiftrightunsigned({counts} + {(63 - size // 2) * _EACH_BYTE}, 6) & {_EACH_BYTE}, {bit})"
 
     return " | ".join(majority(bit) for bit in range(8))
-
-
-def _numbered_shingles(words: Column, shingle_words: int) -> Column:
-    """Each shingle after the number of its earlier occurrences, so that set operations count repeats."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-    shingles = F.sort_array(F.transform(starts, lambda at: F.array_join(F.slice(words, at, shingle_words), " ")))
-
-    def numbered(ordered: Column, shingle: Column, at: Column) -> Column:
-        earlier = F.when(F.get(ordered, at - 1) == shingle, at + 1 - F.array_position(ordered, shingle)).otherwise(0)
-        return F.concat(F.lpad(earlier.cast("string"), _REPEAT_DIGITS, " "), shingle)
-
-    return once(shingles, lambda ordered: F.transform(ordered, lambda shingle, at: numbered(ordered, shingle, at)))

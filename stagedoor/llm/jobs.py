@@ -48,7 +48,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and the one that it comes closest to."""
+    """Whether each document holds benchmark items, how many, and the closest; of equally close ones the last."""
     docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     closest = F.array_max(F.transform("matches", lambda match: F.struct(match["similarity"], match["item_id"])))
     found = benchmark_matches(docs, benchmark).withColumn("closest", closest.cast("struct<value: double, id: bigint>"))

@@ -10,14 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from stagedoor.llm.corpus import corpus_table
 from stagedoor.llm.decontamination import (
     WINDOW_SIZES,
     benchmark_matches,
+    block_collisions,
+    block_masks,
     drop_contaminated,
     near_fingerprints,
     weighted_similarity,
     window_fingerprints,
 )
+from stagedoor.operators.sizing import SMALL_INPUT_SETTING
 from tests.llm.corpora import documents, edited, prose
 from tests.support import rows_of, settings
 
@@ -28,10 +32,26 @@ def items(spark, rows):
     return spark.createDataFrame(rows, "item_id bigint, text string")
 
 
-def plain_similarity(left, right):
-    ours, theirs = (Counter(" ".join(w[at : at + 5]) for at in range(max(len(w) - 4, 1))) for w in (left, right))
-    shared, either = (sum(len(text) * count for text, count in bag.items()) for bag in (ours & theirs, ours | theirs))
-    return shared / either
+def plain_similarity(window, item):
+    width = min(len(item), 5)
+    held = [window[at : at + width] for at in range(len(window))]
+    starts = [at for at in range(len(item) - width + 1) if item[at : at + width] in held]
+    return sum(len(item[at]) for at in {start + step for start in starts for step in range(width)}) / len("".join(item))
+
+
+def plain_fingerprint(words):
+    hashes = [xxh64_intdigest(word.encode(), 42) for word in words]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def plain_match(words, item):
+    """The best similarity and its first word over all places where any two windows lie within four bits."""
+    size = max(size for size in WINDOW_SIZES if size <= max(0.85 * len(item), min(len(item), 5)))
+    ours, theirs = ([plain_fingerprint(w[at : at + size]) for at in range(len(w) - size + 1)] for w in (words, item))
+    starts = {at - own for at, a in enumerate(ours) for own, b in enumerate(theirs) if (a ^ b).bit_count() <= 4}
+    places = [(plain_similarity(words[max(at, 0) : at + len(item)], item), -max(at, 0)) for at in starts]
+    similarity, first_word = max(places, default=(0, 0))
+    return (similarity, -first_word) if similarity >= 0.8 else None
 
 
 def test_every_window_gets_the_majority_of_its_words_bits(spark):
@@ -67,7 +87,7 @@ def test_the_block_index_misses_no_fingerprint_within_the_radius(spark, radius):
     assert set(map(tuple, found)) == near
 
 
-def test_similarity_weighs_shingles_by_length_and_repeats(spark):
+def test_similarity_weighs_the_words_of_shared_shingles_by_length(spark):
     rng = random.Random(1)
     pairs = [[rng.choices(["a", "bbb"], k=rng.randint(1, 40)) for _ in range(2)] for _ in range(60)]
     rows = spark.createDataFrame(pairs, "ours array<string>, theirs array<string>")
@@ -78,7 +98,7 @@ def test_similarity_weighs_shingles_by_length_and_repeats(spark):
 def test_whole_and_nearly_whole_items_are_found_and_nothing_else(spark):
     rng = random.Random(2)
     short, medium, long = prose(rng, 6), prose(rng, 30), prose(rng, 120)
-    benchmark = items(spark, [(1, short), (2, medium), (2, medium), (3, long), (4, None), (5, "ka"), (None, "")])
+    benchmark = items(spark, [(1, short), (2, medium), (2, medium), (3, long), (4, None), (5, "?!"), (None, "")])
     texts = {
         1: f"{prose(rng, 20)} {medium} {prose(rng, 20)}",
         2: f"{prose(rng, 30_000)}\n{short}",
@@ -108,3 +128,45 @@ def test_whole_and_nearly_whole_items_are_found_and_nothing_else(spark):
 def test_without_items_or_documents_nothing_is_dropped(spark):
     assert rows_of(drop_contaminated(documents(spark, [(1, "a b c d e")]), items(spark, []))) == [(1, "a b c d e")]
     assert drop_contaminated(documents(spark, []), items(spark, [(1, "a b c d e")])).collect() == []
+
+
+@pytest.mark.parametrize("small_input_bytes", [2**23, 0])
+def test_all_matches_are_those_of_comparing_every_window_with_every_item(spark, small_input_bytes):
+    rng = random.Random(3)
+    benchmark = list(enumerate(prose(rng, length).lower() for length in (1, 2, 4, 9, 14, 14, 20, 30)))
+    planted = [edited(rng, text, min(edits, text.count(" "))) for _, text in benchmark for edits in (0, 1, 1, 2, 5)]
+    rows = list(enumerate(f"{prose(rng, rng.randint(0, 12))} {text} {prose(rng, 9)}".lower() for text in planted))
+    with settings(spark, {SMALL_INPUT_SETTING: str(small_input_bytes)}):
+        found = benchmark_matches(documents(spark, rows), items(spark, benchmark)).select("doc_id", F.inline("matches"))
+    matches = {(doc, item): plain_match(text.split(), own.split()) for doc, text in rows for item, own in benchmark}
+    assert rows_of(found) == sorted((*pair, *match) for pair, match in matches.items() if match)
+
+
+def test_short_and_unspaced_items_are_found_where_they_stand_whole(spark):
+    question = "一个长方形的长是十七米宽是九米请问它的面积比周长的数值大多少平方"
+    benchmark = items(spark, [(1, "what is seventeen squared"), (2, question)])
+    texts = ["So, what is seventeen squared?", f"老师问{question}然后下课", "what is seventeen cubed", question[::-1]]
+    found = benchmark_matches(documents(spark, enumerate(texts)), benchmark)
+    assert rows_of(found.select("doc_id", "matches.item_id")) == [(0, [1]), (1, [2]), (2, []), (3, [])]
+
+
+def test_one_changed_word_rarely_hides_an_item(spark, data_root):
+    rng, benchmark = random.Random(0), corpus_table(spark, f"{data_root}/sf0.1", "benchmark")
+    stored = [" ".join(text.split()) for _, text in rows_of(benchmark)]
+    leaks = [(1, f"{prose(rng, 20)} {edited(rng, text, 1)} {prose(rng, 20)}") for text in stored * 10]
+    clean = [(0, " ".join(rng.sample(text.split(), len(text.split())))) for text in stored]
+    found = benchmark_matches(documents(spark, leaks + clean), benchmark)
+    shares = dict(rows_of(found.groupBy("doc_id").agg(F.avg(F.col("contaminated").cast("int")))))
+    assert shares[0] == 0 and shares[1] >= 0.9
+
+
+def test_keys_widen_as_the_index_grows_and_still_miss_nothing(spark):
+    def prints(count, salt):
+        return spark.range(count).selectExpr("id AS key", f"xxhash64(id, {salt}) AS fingerprint", "7 AS size")
+
+    joined = [block_collisions(prints(2000, 0), prints(entries, 1), 4).count() / 2000 for entries in (2_000, 200_000)]
+    assert joined[1] < 3 * joined[0]
+    rng = random.Random(0)
+    for masks in (block_masks(4, entries) for entries in (10**3, 10**5, 10**7, 10**9)):
+        differences = (sum(1 << bit for bit in rng.sample(range(64), 4)) for _ in range(2000))
+        assert all(any(not difference & mask for mask in masks) for difference in differences)
