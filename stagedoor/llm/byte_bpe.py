@@ -3,14 +3,19 @@
 Texts are split into pieces. The different pieces of a batch are laid out as padded matrices, one
 for each class of lengths. In every step each row merges its leftmost pair of the lowest rank, the
 two pairs that this creates are looked up in a hash table, and the matrix is compacted.
+
+A row costs the square of its width, so a very long piece is laid out as several overlapping rows.
+Tokens are a text's encoding exactly if each two neighbours are the encoding of their own bytes. So
+two rows can be joined at any token that both have in the same place, with the same result as one row.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 import os
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -27,12 +32,15 @@ from stagedoor.llm.texts import SPACE, Bytes, shared_with_tasks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# A row costs the square of its width. Longer pieces make the same merges in the same order with a heap.
-WIDEST_ROW = 2048
+WIDEST_ROW = 512
+_OVERLAP = 64
 _NO_MERGE = np.iinfo(np.int32).max
 _BATCH_BYTES = 1 << 20
 _TOKEN_IDS, _DECODED = "token_ids array<int>", "decoded binary"
 
+# Tokens in order, each as the place of its first byte and its id.
+_Placed = list[tuple[int, int]]
+
 
 class Vocabulary:
     """Tokens by rank, and an open-addressing table from each pair of tokens to the token that they make."""
@@ -40,6 +48,7 @@ class Vocabulary:
     def __init__(self, tokens: Sequence[bytes]) -> None:
         ranks = {token: rank for rank, token in enumerate(tokens)}
         self._tokens = pa.array(tokens, pa.large_binary())
+        self._lengths = numbers(pc.binary_length(self._tokens))
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         merges = {
             ranks[token[:at]] << 32 | ranks[token[at:]]: rank
@@ -92,8 +101,8 @@ class Vocabulary:
         token = numbers(pc.index_in(pieces, self._tokens).fill_null(-1))
         ids[starts[token >= 0]], counts[token >= 0] = token[token >= 0], 1
 
-        for piece in np.flatnonzero(counts > WIDEST_ROW):
-            merged = self._merge_long_piece(ids[starts[piece] : starts[piece] + counts[piece]])
+        long = np.flatnonzero(counts > WIDEST_ROW)
+        for piece, merged in zip(long, self._merge_long_pieces(ids, starts[long], starts[long] + counts[long])):
             ids[starts[piece] : starts[piece] + len(merged)], counts[piece] = merged, len(merged)
         pending = np.flatnonzero((counts > 1) & (np.diff(raw.offsets) <= WIDEST_ROW))
         # Two classes for each doubling of the length keep the padding below a third.
@@ -132,27 +141,35 @@ class Vocabulary:
                 ranks[row, left] = self._look_up(tokens[row, left], tokens[row, left + 1])
         return counts
 
-    def _merge_long_piece(self, ids: np.ndarray) -> list[int]:
-        used = self._pairs >= 0
-        merges = dict(zip(self._pairs[used].tolist(), self._merged[used].tolist()))
-        tokens = [*ids.tolist(), -1]
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 2))
-
-        def rank_at(left: int) -> int | None:
-            return merges.get(tokens[left] << 32 | tokens[after[left]]) if left >= 0 else None
-
-        queue = sorted((rank, left) for left in range(len(ids)) if (rank := rank_at(left)) is not None)
-        while queue:
-            rank, left = heapq.heappop(queue)
-            if rank_at(left) != rank:
-                continue
-            right = after[left]
-            tokens[left], tokens[right] = rank, -1
-            after[left], before[after[right]] = after[right], left
-            for changed in (before[left], left):
-                if (rank := rank_at(changed)) is not None:
-                    heapq.heappush(queue, (rank, changed))
-        return [token for token in tokens if token >= 0]
+    def _merge_long_pieces(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[list[int]]:
+        """The tokens of each of these pieces. The overlapping rows of all of them share one matrix."""
+
+        @cache
+        def merged_alone(content: bytes) -> _Placed:
+            own = np.frombuffer(content, ids.dtype)
+            return next(self._merge_spans(own, [(0, len(own))]))
+
+        layouts = [
+            [(at, min(at + WIDEST_ROW, end)) for at in range(start, end - _OVERLAP, WIDEST_ROW - _OVERLAP)]
+            for start, end in zip(starts.tolist(), ends.tolist())
+        ]
+        rows = self._merge_spans(ids, list(chain.from_iterable(layouts)))
+        for spans in layouts:
+            tokens = next(rows)
+            for (_, end), row in zip(spans[1:], rows):
+                # In periodic text a row may be out of step throughout. It is then begun anew, from ever further back.
+                back = 2
+                while not _join(tokens, row):
+                    start, back = tokens[-min(back, len(tokens))][0], 2 * back
+                    row = [(start + at, token) for at, token in merged_alone(ids[start:end].tobytes())]
+            yield [token for _, token in tokens]
+
+    def _merge_spans(self, ids: np.ndarray, spans: list[tuple[int, int]]) -> Iterator[_Placed]:
+        starts, ends = np.array(spans).T
+        rows, offsets = ids[ranges(starts, ends - starts)], offsets_of(ends - starts)[:-1]
+        for start, offset, count in zip(starts, offsets, self._merge_rows(rows, offsets, ends - starts)):
+            tokens = rows[offset : offset + count]
+            yield list(zip((start + offsets_of(self._lengths[tokens])).tolist(), tokens.tolist()))
 
     def _home_slots(self, pairs: np.ndarray) -> np.ndarray:
         return (pairs.view(np.uint64) * GOLDEN >> 64 - self._slot_bits).view(np.int64)
@@ -169,6 +186,18 @@ class Vocabulary:
         return self._merged[slots]
 
 
+def _join(tokens: _Placed, row: _Placed) -> bool:
+    """Let a row continue a piece's tokens from the first one that they share. False if they share none."""
+    if row[0][0] == tokens[0][0]:
+        tokens[:] = row
+        return True
+    places = {tokens[at]: at for at in range(bisect_left(tokens, row[0][:1]), len(tokens))}
+    shared = next((at for at, token in enumerate(row) if token in places), None)
+    if shared is not None:
+        tokens[places[row[shared]] :] = row[shared:]
+    return shared is not None
+
+
 def _phrases(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before every space that follows a printable ASCII character, and each text's offset among the cuts.
 
@@ -186,7 +215,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``. There are no special tokens.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Every row
-    is encoded on its own, whatever its id. Nothing is shuffled.
+    is encoded on its own, whatever its id, and its text must fit one task. An empty table gives no
+    rows. Nothing is shuffled.
     """
     return _with_computed(docs, "text", pc.binary_length, lambda texts: [vocabulary.encode(texts)], _TOKEN_IDS)
 

@@ -63,6 +63,26 @@ def test_pieces_on_both_sides_of_the_widest_row(vocabulary, expected_ids):
     assert_round_trip(vocabulary, expected_ids, [*texts, "<|endoftext|>"])
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.lists(st.tuples(st.text("abet", min_size=1, max_size=5), st.integers(1, 700)), max_size=4), st.booleans())
+def test_long_periodic_pieces_are_joined_from_their_rows(vocabulary, expected_ids, runs, marks):
+    text = "".join(unit * times for unit, times in runs)
+    assert_round_trip(vocabulary, expected_ids, [text.translate(str.maketrans("abet", "=-.*")) if marks else text])
+
+
+def test_a_merge_at_the_end_of_a_long_piece_can_change_all_before_it():
+    letters = [chr(0x4E00 + number).encode() for number in range(WIDEST_ROW + 1)]
+    pairs = [left + right for left, right in zip(letters, letters[1:])]
+    tokens = [*(bytes([value]) for value in range(256)), *sorted({own[:2] for own in letters}), *letters, *pairs[::-1]]
+    [ids] = Vocabulary(tokens).encode(pa.array([b"".join(letters).decode()])).to_pylist()
+    assert [tokens[token] for token in ids] == [letters[0], *pairs[1::2]]
+
+
+def test_an_unknown_id_is_an_error(vocabulary):
+    with pytest.raises(IndexError):
+        vocabulary.decode(pa.array([[10**6]]))
+
+
 def test_ties_merge_from_the_left_and_whole_tokens_win():
     small = Vocabulary([*(bytes([value]) for value in range(256)), b"aa", b"xyz"])
     assert small.encode(pa.array(["aaa", "xyz", "xyzx"])).to_pylist() == [[256, 97], [257], [120, 121, 122, 120]]
