@@ -71,7 +71,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1; from 0.5 on a text counts as good.
 
-        It depends on the row's whole ``text`` alone, and a null text is scored as an empty one.
+        It depends on the row's whole ``text`` alone, and a null text is scored as an empty one. A text
+        of any length must fit one task, and an empty table gives no rows.
         """
         return docs.withColumn("score", text_score(docs.sparkSession, self._scores))
 

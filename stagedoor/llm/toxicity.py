@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagedoor.functions import once
@@ -23,12 +23,14 @@ from stagedoor.llm.arrays import find, numbers, owners, runs, sums
 from stagedoor.llm.corpus import words_of
 from stagedoor.llm.labelled import LETTERS, SampleBounds, hashed_terms, labelled_sample, sigmoid, text_score
 from stagedoor.llm.texts import text_slices
+from stagedoor.operators.ordering import with_total_before
 from stagedoor.operators.sizing import spread
-from stagedoor.operators.survivors import first_per_key
 from stagedoor.storage.scratch import materialize
 
 TRAINING_BOUNDS = SampleBounds(rows=20_000, text_bytes=6 << 20)
 DISCOUNT = 0.75
+# From this Jaccard similarity of their five-word shingles on, two texts are near copies.
+COPY_SIMILARITY = 0.8
 # Before any evidence, the odds that an expression marks toxic texts.
 DISTINCTIVE_ODDS = 1e-3
 # Languages and topics alone can raise the odds that a text with some expression is toxic by this factor.
@@ -115,16 +117,21 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, label: str = "toxic", bounds: SampleBounds = TRAINING_BOUNDS
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        label: str = "toxic",
+        bounds: SampleBounds = TRAINING_BOUNDS,
+        copy_similarity: float = COPY_SIMILARITY,
     ) -> ToxicityModel:
-        """Learn from a bounded sample (see ``labelled_sample``).
+        """Learn from a bounded sample (see ``labelled_sample``), in which verified near copies count once.
 
         The curve is fitted on a third of the sample, as judged by models of the rest. Without toxic
         examples every score is 0, and with only toxic ones it is 1.
         """
-        sample = materialize(_without_near_copies(labelled_sample(docs, labels, label, bounds)))
-        turn = F.row_number().over(Window.partitionBy("label").orderBy("content"))
-        sample = sample.withColumn("aside", turn % _CALIBRATION_FOLDS == 1)
+        sample = materialize(without_near_copies(labelled_sample(docs, labels, label, bounds), copy_similarity))
+        turns = with_total_before(sample, "turn", F.lit(1), ["label"], ["content"], large=True)
+        sample = materialize(turns.withColumn("aside", F.col("turn") % _CALIBRATION_FOLDS == 0))
         trial = ClassModels.fit(sample.where("NOT aside"))
         aside = sample.where("aside").select("content", "label", _scored(sample, trial.evidence).alias("evidence"))
         judged = aside.toArrow().sort_by("content")
@@ -134,7 +141,8 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1: how likely the text is toxic.
 
         It depends on the row's whole ``text`` alone, without case and punctuation. A null text is
-        scored as an empty one, which gives no evidence either way.
+        scored as an empty one, which gives no evidence either way. A text of any length must fit one
+        task, and an empty table gives no rows.
         """
         return docs.withColumn("score", _scored(docs, self._scores))
 
@@ -142,15 +150,23 @@ class ToxicityModel:
         return sigmoid(self.slope * self.models.evidence(texts) + self.intercept)
 
 
-def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """One of the texts with the same label and smallest five-word shingle: near copies are no separate evidence."""
+def without_near_copies(sample: DataFrame, similarity: float) -> DataFrame:
+    """A bounded sample less the texts that are near copies of one that stays; those are no separate evidence.
 
-    def smallest_shingle(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
-        return F.array_min(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, 5))))
+    A text is compared with the first of those that have its label and its smallest shingle.
+    """
 
-    keyed = sample.withColumn("shingle", once(words_of("text"), smallest_shingle))
-    return first_per_key(keyed, ["label", "shingle"], ["content"]).drop("shingle")
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, 5))))
+
+    keys, shingled = ["label", "smallest"], sample.withColumn("shingles", once(words_of("text"), shingles))
+    keyed = materialize(shingled.withColumn("smallest", F.array_min("shingles")))
+    groups = keyed.groupBy(*keys).agg(F.min("content").alias("content"), F.count("*").alias("texts")).where("texts > 1")
+    leaders = keyed.join(groups, [*keys, "content"]).selectExpr(*keys, "content AS leader", "shingles AS theirs")
+    overlap = F.size(F.array_intersect("shingles", "theirs")) / F.size(F.array_union("shingles", "theirs"))
+    is_copy = ((F.col("content") != F.col("leader")) & (overlap >= similarity)).eqNullSafe(True)
+    return keyed.join(F.broadcast(leaders), keys, "left").where(~is_copy).select(sample.columns)
 
 
 def _scored(docs: DataFrame, model: Callable[[pa.Array], np.ndarray]) -> Column:

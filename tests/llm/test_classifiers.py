@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagedoor.llm import jobs
-from stagedoor.llm.corpus import corpus_table
+from stagedoor.llm.corpus import corpus_table, in_fold
 from stagedoor.llm.labelled import SampleBounds, labelled_sample
 from stagedoor.llm.quality_classifier import QualityModel, fit_hinge_loss
-from stagedoor.llm.toxicity import ClassModels, ToxicityModel
-from tests.llm.corpora import documents, prose, rough_corpus
+from stagedoor.llm.toxicity import ClassModels, ToxicityModel, without_near_copies
+from tests.llm.corpora import documents, edited, prose, rough_corpus
 from tests.support import rows_of
 
 
@@ -94,3 +94,22 @@ def test_both_language_models_are_distributions_after_every_context(spark):
     words = np.arange(-1, len(models.words))
     totals = [models.probabilities(np.full(len(words), context), words).sum(axis=0) for context in words]
     np.testing.assert_allclose(totals, 1, atol=1e-3)
+
+
+def test_only_verified_near_copies_leave_the_sample(spark):
+    rng = random.Random(7)
+    footer, original = prose(rng, 40), prose(rng, 400)
+    texts = [*(f"{prose(rng, 30)} {footer}" for _ in range(200)), *(edited(rng, original, 1) for _ in range(50))]
+    rows = [*((content, text, 0) for content, text in enumerate(texts)), (999, original, 1)]
+    sample = spark.createDataFrame(rows, "content bigint, text string, label int")
+    kept = [content for (content,) in rows_of(without_near_copies(sample, 0.8), "content")]
+    assert kept[:201] == list(range(201)) and kept[-1] == 999 and len(kept) < 206
+
+
+@pytest.mark.parametrize(("job", "fold", "folds"), [(jobs.quality_classifier, 1, 3), (jobs.toxicity, 2, 4)])
+def test_held_out_labels_move_no_score(spark, data_root, tmp_path, job, fold, folds):
+    data_dir = f"{data_root}/sf0.001"
+    corpus_table(spark, data_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    flipped = {name: F.col(name).bitwiseXOR(in_fold(fold, folds).cast("int")) for name in ("quality", "toxic")}
+    corpus_table(spark, data_dir, "labels").withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    assert rows_of(job(spark, str(tmp_path))) == rows_of(job(spark, data_dir))
