@@ -34,6 +34,7 @@ from stagedoor.llm.texts import Bytes, text_slices
 from stagedoor.llm.varints import from_varints, to_varints
 from stagedoor.llm.word_ids import END, UNKNOWN, Frequencies
 from stagedoor.operators.combine import stack
+from stagedoor.storage import files
 from stagedoor.storage.scratch import scratch_folder
 
 SHARD_TOKENS = 500_000
@@ -98,14 +99,16 @@ class TrigramModel:
         counts = texts.mapInArrow(partial(_send_counts, sharding), _TRIGRAMS).union(
             totals.mapInArrow(partial(_send_totals, sharding), _TRIGRAMS)
         )
-        write = partial(_write_shard, frequencies, folder or scratch_folder(encoded.sparkSession, "trigrams"))
+        spark = encoded.sparkSession
+        write = partial(_write_shard, frequencies, files.uri_of(spark, folder or scratch_folder(spark, "trigrams")))
         return cls(sharding, settle(answer(counts, write, "shard bigint, path string")))
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add ``n_tokens``, ``n_known`` and two log10 probabilities: ``base_score`` by unigrams alone, and ``score``.
 
         A null or empty text is just its end token. Unknown words share one small probability, so
-        scores are always finite. Rows are scored on their own, whatever their ids.
+        scores are always finite. Rows are scored on their own, whatever their ids; a text of any length
+        must fit one task. An empty table gives no rows.
         """
         blocks = Blocks.of(encoded, _BYTES_PER_ID * self.sharding.shard_tokens, text="word_ids")
         replies = stack(settle(self._replies(wave)) for wave in blocks.waves(_LOOKUP_WAVES))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from stagedoor.llm.arrays import byte_strings, changes, offsets_of
+from stagedoor.storage.task_files import locate
 
 _HEADER_BYTES = 16
 # So many n-grams are searched at once, which keeps the working arrays in the processor's cache.
@@ -107,7 +108,7 @@ class NgramTrie:
     @classmethod
     def open(cls, path: str) -> NgramTrie:
         """Map a saved trie into memory. One that is not on a mounted file system is read instead."""
-        system, location = fs.FileSystem.from_uri(path)
+        system, location = locate(path)
         mounted = isinstance(system, fs.LocalFileSystem)
         with pa.memory_map(location) if mounted else system.open_input_file(location) as file:
             row = pa.ipc.open_file(file).get_batch(0)
@@ -115,7 +116,7 @@ class NgramTrie:
 
     def save(self, path: str) -> None:
         row = pa.record_batch({name: byte_strings(offsets_of([len(data)]), data) for name, data in self.arrays.items()})
-        system, location = fs.FileSystem.from_uri(path)
+        system, location = locate(path)
         with system.open_output_stream(location) as file, pa.ipc.new_file(file, row.schema) as writer:
             writer.write(row)
 

@@ -50,3 +50,24 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
 def test_a_run_over_few_or_no_documents_without_labels(spark, tmp_path, texts, expected):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, [], []))
     assert sorted((row.doc_id, row.n_tokens) for row in result.collect()) == expected
+
+
+def test_a_restart_skips_the_finished_stages_and_no_setting_changes(spark, tmp_path, monkeypatch):
+    def power_cut(*_):
+        raise InterruptedError
+
+    def without(broken):
+        return [(name, power_cut if number in broken else stage) for number, (name, stage) in enumerate(stages)]
+
+    stages, before = corpus_pipeline.STAGES, spark.conf.getAll
+    texts = [(1, prose(RNG, 60_000)), (2, CLEAN[0]), (3, CLEAN[0])]
+    arguments = (spark, write_corpus(spark, tmp_path, texts, [], [(1, ITEM)]), str(tmp_path / "work"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", without({3}))
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(*arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", without({0, 1, 2}))
+
+    result = sorted((row.doc_id, row.n_tokens > 60_000) for row in corpus_pipeline.run(*arguments).collect())
+    assert result == [(1, True), (2, False)]
+    assert {path.parents[1].name for path in (tmp_path / "work").rglob("*.parquet")} == {"byte_bpe"}
+    assert spark.conf.getAll == before
