@@ -1,13 +1,16 @@
-"""Starting a Spark session and running independent jobs in it side by side."""
+"""Starting Spark sessions, and running independent jobs side by side."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -43,6 +46,25 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on the same cluster that starts with the caller's settings, but shares neither them nor its views."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **(settings or {})}.items() - session.conf.getAll.items():
+        # Spark refuses the settings that are fixed for the whole application, and those hold here anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    return session
+
+
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same plan, to be run by another session of this application. Nothing is computed or copied."""
+    handover = f"stagedoor_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(handover)
+    moved = session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{handover}")
+    session.catalog.dropGlobalTempView(handover)
+    return moved
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_PARALLEL_JOBS
 ) -> list[Result]:

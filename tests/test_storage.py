@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from stagedoor.storage import files
+from stagedoor.storage import files, task_files
 from stagedoor.storage.commits import CommitFolder
 from stagedoor.storage.scratch import scratch_folder, shared_folder
+from stagedoor.storage.task_files import locate, tasks_can_open
 from tests.support import rows_of
 
 
@@ -55,3 +57,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_tasks_find_relative_and_oddly_named_folders_and_know_what_they_cannot_open(spark, tmp_path, monkeypatch):
+    folder = files.new_folder(spark, os.path.relpath(tmp_path), "a b%#")
+    assert Path(locate(files.uri_of(spark, folder))[1]).samefile(folder)
+    assert tasks_can_open(files.uri_of(spark, folder)) and not tasks_can_open("elsewhere:/folder")
+    monkeypatch.setattr(task_files, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=str)))
+    assert locate("s3a://bucket.example/folder") == "s3://bucket.example/folder"
