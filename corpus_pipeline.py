@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns they were given. The operators' docstrings say how they treat
-null texts, missing or repeated ids and empty tables. The stages lower the session's size of Arrow
-batches, which changes no result.
+null and very long texts, missing or repeated ids and empty tables. Extra columns pass through
+whatever their names, and no stage changes a setting of the session.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ from stagedoor.llm.decontamination import drop_contaminated
 from stagedoor.llm.quality_classifier import QualityModel
 from stagedoor.llm.simhash_dedup import drop_near_duplicates
 from stagedoor.llm.substring_dedup import remove_repeated_passages
-from stagedoor.storage.scratch import materialize
+from stagedoor.session import moved_to, private_session
+from stagedoor.storage import files
+from stagedoor.storage.commits import CommitFolder
+from stagedoor.storage.scratch import scratch_folder
 
 # Executors and their Python workers keep the memory of the greediest stage so far, so all work in small portions.
 PORTION_BYTES = 2 << 20
@@ -25,14 +28,13 @@ PORTION_BYTES = 2 << 20
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and drop all that the model rejects. Without labels none goes."""
-    _use_small_batches(spark)
+    docs = _in_small_batches(docs)
     return QualityModel.fit(docs, corpus_table(spark, sf_dir, "labels")).accepted(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of copies and near copies."""
-    _use_small_batches(spark)
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    return drop_near_duplicates(_in_small_batches(docs), shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,6 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. One that loses none, even an empty one, stays as it is.
     """
+    docs = _in_small_batches(docs)
     others = F.struct(*(column(name) for name in docs.columns if name != "text")).alias("row")
     cut = remove_repeated_passages(docs.select("doc_id", "text", others), window_words=13, block_bytes=PORTION_BYTES)
     changed = F.col("n_removed") > 0
@@ -59,8 +62,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens.
     """
-    _use_small_batches(spark)
-    return encode_and_decode(docs.select("doc_id", "text"), Vocabulary.load()).selectExpr(
+    return encode_and_decode(_in_small_batches(docs.select("doc_id", "text")), Vocabulary.load()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "token_ids",
@@ -77,13 +79,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents. Each one's outcome is written to the shared folder and read back."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the stored documents. Each one's outcome is committed as Parquet and read back.
 
-
-def _use_small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", PORTION_BYTES)
+    Started again with the same ``work_dir``, a run goes on after the last stage that was committed.
+    An outcome that this run wrote is removed as soon as the next one is safe.
+    """
+    work_dir = work_dir or scratch_folder(spark, "pipeline")
+    outcomes = [CommitFolder(spark, f"{work_dir}/{name}") for name, _ in STAGES]
+    done = max((number for number, outcome in enumerate(outcomes, 1) if outcome.latest()), default=0)
+    for number in range(done, len(STAGES)):
+        docs = outcomes[number - 1].read_latest() if number else corpus_table(spark, sf_dir, "documents")
+        outcomes[number].replace(STAGES[number][1](spark, docs, sf_dir))
+        if number:
+            files.discard_own(spark, outcomes[number - 1].latest())
+    return outcomes[-1].read_latest()
+
+
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(PORTION_BYTES)}
+    return moved_to(private_session(docs.sparkSession, settings), docs)
