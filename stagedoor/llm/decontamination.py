@@ -35,13 +35,14 @@ WINDOW_SHARE = 0.85
 # Thai and Lao, Burmese, Khmer, kana and Han are written without spaces, so each of their characters is a word.
 _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 _IN_WORD = r"\p{L}\p{M}\p{N}"
-_TERM = rf"(?:[a-z0-9]++|[{_IN_WORD}&&[^{_UNSPACED}]])++|[{_IN_WORD}]"
+# The plain ranges that open each class settle most characters without a look at their category.
+_TERM = rf"[a-z[{_IN_WORD}&&[^{_UNSPACED}]]]+|[\u0E00-\x{{3FFFF}}&&[{_IN_WORD}]]"
 _EACH_NIBBLE, _EACH_BYTE = 0x1111111111111111, 0x0101010101010101
 # More words than this would carry a four-bit counter into the sign bit.
 _TILE_WORDS = 7
 # A pass that spans more steps of the ladder generates a method too large for the JVM to compile.
 _STEPS_PER_PASS = 5
-# The keys of an index too large to broadcast are marked in a bitmap of at most so many 64-bit words, which is not.
+# In place of an index that is too large, a bitmap of its keys is broadcast: at most so many 64-bit words.
 _SIEVE_WORDS = 1 << 20
 
 
