@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagedoor.functions.values import non_empty
-from stagedoor.models.visits import FAN, fan_shows
+from stagedoor.models.visits import FAN, different_seats
 from stagedoor.operators.combine import stack
-from stagedoor.operators.cooccurrence import cooccurrence
+from stagedoor.operators.cooccurrence import entry_cooccurrence
 from stagedoor.operators.distribution import histogram, median, with_rank
 from stagedoor.operators.graphs import follow_links
 from stagedoor.operators.survivors import top_per_key
@@ -64,9 +64,9 @@ def top_reviews(reviews: DataFrame, limit: int = 3) -> DataFrame:
 
 def audience_overlap(attendance: DataFrame, limit: int = 5) -> DataFrame:
     """For each show, the other shows that share most of its audience, counted exactly."""
-    histories = fan_shows(attendance)
-    closest = top_per_key(cooccurrence(histories, "shows"), ["item"], [F.desc("shared"), "other"], limit)
-    audiences = histories.select(F.explode("shows").alias("show")).groupBy("show").count()
+    present = different_seats(attendance)
+    closest = top_per_key(entry_cooccurrence(present), ["item"], [F.desc("shared"), "other"], limit)
+    audiences = present.groupBy("show_id").count()
     for side in ("item", "other"):
         closest = closest.join(audiences.toDF(side, f"{side}_fans"), side)
     return closest.selectExpr(

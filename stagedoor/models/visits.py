@@ -35,8 +35,13 @@ def visits(attendance: DataFrame) -> DataFrame:
 
 def seats(attendance: DataFrame) -> DataFrame:
     """One row per fan and ``show_id``, partitioned by fan."""
+    return spread(different_seats(attendance), FAN)
+
+
+def different_seats(attendance: DataFrame) -> DataFrame:
+    """One row per fan and ``show_id``, with even one fan's rows spread over all tasks."""
     claims = attendance.where(non_empty("uid") & F.col("showid").isNotNull()).select("uid", "showid")
-    return spread(claims.toDF(FAN, "show_id").distinct(), FAN)
+    return claims.toDF(FAN, "show_id").distinct()
 
 
 def signups(users: DataFrame) -> DataFrame:

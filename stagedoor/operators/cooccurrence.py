@@ -13,6 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagedoor.operators.sizing import spread
+
+PIECE_ITEMS = 2_000
+
 _ENTRIES_PER_BLOCK = 2_000_000
 _COUNTS_PER_BATCH = 100_000
 
@@ -20,43 +24,74 @@ _COUNTS_PER_BATCH = 100_000
 def cooccurrence(baskets: DataFrame, items: str) -> DataFrame:
     """``item``, ``other`` and the exact number of baskets ``shared``, in both directions.
 
-    ``items`` is an array column without nulls or repeats.
+    ``items`` is an array column without nulls or repeats. For baskets of no known bound see ``entry_cooccurrence``.
     """
-    item_type = baskets.schema[items].dataType.elementType.simpleString()
-    several = baskets.select(items).where(F.array_size(items) > 1)
-    partial = several.mapInArrow(_count_by_block, f"item {item_type}, other {item_type}, shared bigint")
-    return partial.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
+    return _counted(_whole_tiles(baskets, items))
+
+
+def entry_cooccurrence(entries: DataFrame, piece_items: int = PIECE_ITEMS) -> DataFrame:
+    """The same counts from different, non-null pairs of a basket and an item. Baskets may have any size."""
+    return _counted(basket_tiles(entries, piece_items))
+
+
+def basket_tiles(entries: DataFrame, piece_items: int) -> DataFrame:
+    """Arrays of ``items`` and ``others`` in which each ordered pair of a basket's items meets exactly once.
+
+    A large basket is cut into pieces of about ``piece_items`` before anything is gathered, and its
+    pairs of pieces are dealt out to all tasks.
+    """
+    entries = entries.toDF("basket", "item")
+    sizes = entries.groupBy("basket").agg(F.ceil(F.count("*") / piece_items).alias("pieces"))
+    large = sizes.where("pieces > 1")
+    items = F.collect_list("item").alias("items")
+    whole = _whole_tiles(entries.join(large, "basket", "left_anti").groupBy("basket").agg(items), "items")
+
+    piece = F.pmod(F.xxhash64("item"), F.col("pieces")).alias("piece")
+    pieces = entries.join(large, "basket").groupBy("basket", "pieces", piece).agg(items)
+    offered = pieces.select("basket", "items", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+    met = offered.join(pieces.selectExpr("basket", "piece", "items AS others"), ["basket", "piece"])
+    return whole.union(spread(met.select("items", "others")))
+
+
+def _whole_tiles(baskets: DataFrame, items: str) -> DataFrame:
+    return baskets.where(F.array_size(items) > 1).select(items, items).toDF("items", "others")
+
+
+def _counted(tiles: DataFrame) -> DataFrame:
+    item_type = tiles.schema["items"].dataType.elementType.simpleString()
+    partial = tiles.mapInArrow(_count_by_block, f"item {item_type}, other {item_type}, shared bigint")
+    return partial.where("item != other").groupBy("item", "other").agg(F.sum("shared").alias("shared"))
 
 
 def _count_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block, entries = [], 0
     for batch in batches:
-        block.append(batch.column(0))
-        entries += len(batch.column(0).values)
+        block.append(batch)
+        entries += len(batch["others"].values)
         if entries >= _ENTRIES_PER_BLOCK:
-            yield from _count_block(pa.concat_arrays(block))
+            yield from _count_block(pa.concat_batches(block))
             block, entries = [], 0
     if entries:
-        yield from _count_block(pa.concat_arrays(block))
+        yield from _count_block(pa.concat_batches(block))
 
 
-def _count_block(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
-    """One row of the product at a time: the contents of all baskets that hold an item, counted."""
-    encoded = baskets.flatten().dictionary_encode()
-    codes, labels = encoded.indices.to_numpy(), encoded.dictionary
-    sizes = baskets.value_lengths().to_numpy().astype(np.int64)
+def _count_block(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """One row of the product at a time: the others of all tiles that hold an item, counted."""
+    items, others = (tiles[name].flatten().dictionary_encode() for name in ("items", "others"))
+    item_codes, other_codes = items.indices.to_numpy(), others.indices.to_numpy()
+    sizes = tiles["others"].value_lengths().to_numpy().astype(np.int64)
     ends = np.cumsum(sizes)
-    basket_of_entry = np.repeat(np.arange(len(sizes)), sizes)
-    holders = np.split(basket_of_entry[np.argsort(codes, kind="stable")], np.cumsum(np.bincount(codes))[:-1])
+    tile_of_entry = np.repeat(np.arange(len(sizes)), tiles["items"].value_lengths().to_numpy())
+    holders = np.split(tile_of_entry[np.argsort(item_codes, kind="stable")], np.cumsum(np.bincount(item_codes))[:-1])
 
     found, held = [], 0
     for item, own in enumerate(holders):
         entries = np.repeat(ends[own] - np.cumsum(sizes[own]), sizes[own]) + np.arange(sizes[own].sum())
-        neighbours = codes[entries]
-        others, shared = np.unique(neighbours[neighbours != item], return_counts=True)
-        found.append((np.full(len(others), item), others, shared))
-        held += len(others)
+        neighbours, shared = np.unique(other_codes[entries], return_counts=True)
+        found.append((np.full(len(neighbours), item), neighbours, shared))
+        held += len(neighbours)
         if held >= _COUNTS_PER_BATCH or item == len(holders) - 1:
             left, right, counts = map(np.concatenate, zip(*found))
-            yield pa.record_batch({"item": labels.take(left), "other": labels.take(right), "shared": counts})
+            pairs = {"item": items.dictionary.take(left), "other": others.dictionary.take(right)}
+            yield pa.record_batch(pairs | {"shared": counts})
             found, held = [], 0
