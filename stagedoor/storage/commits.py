@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -72,9 +72,15 @@ class CommitFolder:
         with self.replacing() as folder:
             rows.write.mode("append").parquet(folder)
 
-    def read_all(self, schema: str | None = None, since: int = 0) -> DataFrame:
-        """The rows of all commits from a number on, with the ``commit`` column. An unwritten table needs a schema."""
-        folders = [folder for number, folder in self.commits().items() if number >= since]
+    def read_all(self, schema: str | None = None) -> DataFrame:
+        """The rows of all commits, with the ``commit`` column. An unwritten table needs a schema."""
+        return self._read(list(self.commits().values()), schema)
+
+    def read_some(self, numbers: Container[int], schema: str | None = None) -> DataFrame:
+        """Like ``read_all``, for the commits with these numbers."""
+        return self._read([folder for number, folder in self.commits().items() if number in numbers], schema)
+
+    def _read(self, folders: list[str], schema: str | None) -> DataFrame:
         reader = self.spark.read.format("parquet")
         if folders:
             reader = reader.option("basePath", self.root)

@@ -16,6 +16,7 @@ from stagedoor.operators.combine import stack
 from stagedoor.operators.ordering import ascending
 from stagedoor.operators.sizing import broadcast_if_small
 from stagedoor.operators.survivors import first_per_key
+from stagedoor.storage.buckets import BUCKET_ROWS
 from stagedoor.storage.scratch import materialize
 from stagedoor.streaming.tables import StreamTable, catch_up, first_arrivals
 
@@ -69,12 +70,12 @@ class LateRecordings:
     lie in a table, which is only searched for the dates that a batch records for the first time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, shows: DataFrame, buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str, shows: DataFrame, bucket_rows: int = BUCKET_ROWS):
         self._root, self._shows = root, shows
         self._recordings = StreamTable(spark, f"{root}/recordings", "show_date date, duration_ms bigint, batch bigint")
         claims = "distinct_id string, show_date date, state string"
         self._claims = StreamTable(
-            spark, f"{root}/claims", claims, partition_by=["state"], bucket_by="show_date", buckets=buckets
+            spark, f"{root}/claims", claims, partition_by=["state"], bucket_by="show_date", bucket_rows=bucket_rows
         )
 
     def catch_up(self, attendance: DataFrame, metadata: DataFrame) -> None:

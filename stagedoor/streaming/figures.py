@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from stagedoor.functions.times import days_between
 from stagedoor.functions.values import non_empty
 from stagedoor.models.visits import FAN, fan_dates
-from stagedoor.operators.sizing import broadcast_if_small
 from stagedoor.sources.feeds import ATTENDANCE
 from stagedoor.sources.responses import NOT_FOUND, THROTTLED, feed_records, is_usable
+from stagedoor.storage.buckets import BUCKET_ROWS
 from stagedoor.storage.scratch import materialize
+from stagedoor.stores.key_sets import KeySet
 from stagedoor.streaming.tables import StreamTable, catch_up
 
 
 class NewClaims:
-    """The claims in raw answers that the landed attendance lacks, with when and how often each was seen."""
+    """The claims in raw answers that the landed attendance lacks, with when and how often each was seen.
+
+    The landed claims are filed by show once. An answer is about one show, so a batch opens few of their buckets.
+    """
 
     SCHEMA = f"{FAN} string, show_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, times_seen bigint"
 
-    def __init__(self, spark: SparkSession, root: str, attendance: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, attendance: DataFrame, bucket_rows: int = BUCKET_ROWS):
         self._table = StreamTable(spark, root, self.SCHEMA, key=[FAN, "show_id"])
-        self._landed = attendance.select(*ATTENDANCE.key)
+        self._landed = KeySet(attendance.select(*ATTENDANCE.key), f"{root}/landed", "showid", bucket_rows)
 
     def catch_up(self, responses: DataFrame) -> None:
         claims = feed_records(responses, ATTENDANCE).where(non_empty("uid") & non_empty("showid"))
@@ -37,10 +41,7 @@ class NewClaims:
         return self._table.rows()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        """The landed attendance is cut down to the batch's claims as it is read, and only those are shuffled."""
-        seen, key = materialize(batch), list(ATTENDANCE.key)
-        known = self._landed.join(broadcast_if_small(seen.select(*key)), key, "left_semi").distinct()
-        unknown = seen.join(known, key, "left_anti")
+        unknown = self._landed.lacks(materialize(batch))
         self._table.write(unknown.withColumnsRenamed({"uid": FAN, "showid": "show_id"}), batch_id)
 
 

@@ -10,6 +10,7 @@ from stagedoor.operators.ordering import with_previous, with_total_before
 from stagedoor.operators.sizing import by_group_size
 from stagedoor.sources.feeds import USERS
 from stagedoor.sources.responses import FETCH_ORDER, feed_records
+from stagedoor.storage.buckets import BUCKET_ROWS
 from stagedoor.storage.scratch import materialize
 from stagedoor.streaming.tables import StreamTable, catch_up
 
@@ -20,13 +21,14 @@ _VERSIONS = "distinct_id string, version bigint, name string, valid_from timesta
 class ProfileHistory:
     """Keeps every sighting, and rewrites the versions of the fans that a batch has seen.
 
-    Sightings are filed in ``buckets`` by fan, and a batch reads only those of its own fans.
+    A late sighting may fall between any two, so a fan's sightings have no bound and cannot be one row
+    of stream state. They are filed by fan in buckets of about ``bucket_rows``; a batch opens only its own.
     A late sighting can split a version but never joins two, so rewriting by version number leaves none stale.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
+    def __init__(self, spark: SparkSession, root: str, bucket_rows: int = BUCKET_ROWS):
         self._root = root
-        self._sightings = StreamTable(spark, f"{root}/sightings", _SIGHTINGS, bucket_by="uid", buckets=buckets)
+        self._sightings = StreamTable(spark, f"{root}/sightings", _SIGHTINGS, bucket_by="uid", bucket_rows=bucket_rows)
         self._versions = StreamTable(spark, f"{root}/versions", _VERSIONS, key=["distinct_id", "version"])
 
     def catch_up(self, responses: DataFrame) -> None:
@@ -37,8 +39,9 @@ class ProfileHistory:
         return self._versions.rows()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._sightings.write(batch, batch_id)
-        seen = materialize(self._sightings.rows_of(batch_id).select("uid").distinct())
+        arrived = materialize(batch)
+        self._sightings.write(arrived, batch_id)
+        seen = arrived.select("uid").distinct()
         self._versions.write(name_versions(self._sightings.rows_matching(seen)), batch_id)
 
 

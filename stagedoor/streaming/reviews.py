@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagedoor.storage.buckets import BUCKET_ROWS
 from stagedoor.storage.scratch import materialize
 from stagedoor.streaming.tables import StreamTable, catch_up, first_arrivals
 
@@ -16,8 +17,8 @@ _SCHEMA = "show_id string, week_start date, postings bigint, rated bigint, ratin
 class ReviewWeeks:
     """Postings and their mean rating per show and week from Monday. A copy counts once, an edit again."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        self._weeks = StreamTable(spark, root, _SCHEMA, key=_WEEK, bucket_by="week_start", buckets=buckets)
+    def __init__(self, spark: SparkSession, root: str, bucket_rows: int = BUCKET_ROWS):
+        self._weeks = StreamTable(spark, root, _SCHEMA, key=_WEEK, bucket_by="week_start", bucket_rows=bucket_rows)
 
     def catch_up(self, reviews: DataFrame) -> None:
         postings = reviews.select("reviewid", "showid", "posted_at", "score").where("posted_at IS NOT NULL")

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stagedoor.operators.combine import join_matching_nulls
+from stagedoor.operators.combine import join_matching_nulls, stack
 from stagedoor.operators.sizing import broadcast_if_small
 from stagedoor.operators.survivors import last_per_key, nulls_last
+from stagedoor.storage.buckets import BUCKET_ROWS, BucketedFolder
 from stagedoor.storage.commits import COMMIT, CommitFolder
 from stagedoor.storage.scratch import materialize
 
-_BUCKET = "bucket"
-
 
 def catch_up(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand over the rows that are new or changed since the progress saved under ``root``, then stop."""
@@ -43,8 +44,11 @@ class StreamTable:
     """A table with one commit per batch.
 
     With a ``key``, a batch writes only the rows it changes, and readers see the latest row of each key.
-    With ``bucket_by``, rows are filed by a hash of that column, so that a lookup reads only some of the files.
-    In both cases the whole table is written every ``compact_every`` batches, and readers look back no further.
+    With ``bucket_by``, each commit is filed in buckets of about ``bucket_rows``, and a lookup opens only its own.
+
+    In both cases commits are merged in tiers: every ``compact_every`` commits of one tier become one of
+    the next. So the times a row is rewritten, and the commits a reader opens, grow only with the
+    logarithm of the number of batches. A table must keep the ``compact_every`` that it started with.
     """
 
     spark: SparkSession
@@ -52,55 +56,70 @@ class StreamTable:
     schema: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    compact_every: int = 32
+    compact_every: int = 16
     bucket_by: str | None = None
-    buckets: int = 32
+    bucket_rows: int = BUCKET_ROWS
+
+    def __post_init__(self) -> None:
+        if self.compact_every < 2:
+            raise ValueError("merging takes at least two commits")
 
     def follow(self, stream: DataFrame) -> None:
         """Catch up with a stream of new rows or, for a keyed table, of changed rows."""
         catch_up(stream, self.root, self.write)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch once. A bucketed table also counts the rows, so they should come from stored tables."""
         if batch_id in self._folder.commits():
             # Stored just before a crash. The batch must still run, for Spark to save the stream's state.
             batch.write.format("noop").mode("append").save()
             return
-        if self._is_compacted and batch_id and batch_id % self.compact_every == 0:
-            changed, before = materialize(batch), self.rows()
+        if merged := [number for number in self._live() if number >= self._first_held_by(batch_id)]:
+            changed, before = materialize(batch), self._current(self._folder.read_some(merged, self.schema))
             if self.key:
                 before = join_matching_nulls(before, changed.select(*self.key), self.key, "left_anti")
             batch = changed.select(*before.columns).union(before)
         if self.bucket_by:
-            batch = batch.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
-        self._folder.append(batch, batch_id, [*self.partition_by, _BUCKET] if self.bucket_by else self.partition_by)
+            with self._folder.adding(batch_id) as folder:
+                self._bucketed(folder).write(batch, self.bucket_rows, self.partition_by)
+        else:
+            self._folder.append(batch, batch_id, self.partition_by)
 
     def rows(self) -> DataFrame:
-        return self._current(self._written())
+        return self._current(self._folder.read_some(self._live(), self.schema))
 
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows of a bucketed table that equal a row of ``wanted`` in its columns, which include ``bucket_by``."""
-        buckets = [bucket for (bucket,) in wanted.select(self._bucket).distinct().collect()]
-        near = self._written().where(F.col(_BUCKET).isin(buckets))
-        return self._current(near.join(broadcast_if_small(wanted), wanted.columns, "left_semi"))
+        live = self._live().items()
+        near = [self._bucketed(folder).near(wanted).withColumn(COMMIT, F.lit(number)) for number, folder in live]
+        if not near:
+            return self.rows()
+        return self._current(stack(near).join(broadcast_if_small(wanted), wanted.columns, "left_semi"))
 
     def rows_of(self, batch_id: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._folder.commits()[batch_id])
 
-    def _written(self) -> DataFrame:
-        latest = max(self._folder.commits(), default=0) if self._is_compacted else 0
-        schema = f"{self.schema}, {_BUCKET} int" if self.bucket_by else self.schema
-        return self._folder.read_all(schema, since=latest - latest % self.compact_every)
+    def _live(self) -> dict[int, str]:
+        """The commits that no later one has taken in."""
+        live, held_from = {}, math.inf
+        for number, folder in reversed(self._folder.commits().items()):
+            if number < held_from:
+                live[number], held_from = folder, self._first_held_by(number)
+        return live
+
+    def _first_held_by(self, batch_id: int) -> int:
+        """The earliest batch whose rows this batch's commit holds."""
+        span = 1
+        while (self.key or self.bucket_by) and (batch_id + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return batch_id + 1 - span
 
     def _current(self, written: DataFrame) -> DataFrame:
-        return (last_per_key(written, self.key, [COMMIT]) if self.key else written).drop(COMMIT, _BUCKET)
+        latest = last_per_key(written, self.key, [COMMIT]) if self.key else written
+        return latest.select(StructType.fromDDL(self.schema).names) if self.bucket_by else latest.drop(COMMIT)
 
-    @property
-    def _is_compacted(self) -> bool:
-        return bool(self.key or self.bucket_by)
-
-    @property
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets)).cast("int")
+    def _bucketed(self, folder: str) -> BucketedFolder:
+        return BucketedFolder(self.spark, folder, self.schema, self.bucket_by)
 
     @property
     def _folder(self) -> CommitFolder:
