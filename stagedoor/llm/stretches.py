@@ -36,6 +36,8 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 # An anchor is held as its shard's number, 32 more bits of its hash and a tag, in one signed 64-bit integer.
 _MAX_SHARDS = 1 << 23
 
+Sift = Callable[[pa.Table], tuple[pa.Table, pa.Table]]
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -64,15 +66,17 @@ class Windows:
         anchors = blocks.send(self._report_anchors, parcel_schema(anchor="int", tag="tinyint"))
         return settle(answer(anchors, _recurring_anchors, parcel_schema(anchor="int", crowded="boolean")))
 
-    def candidates(self, rows: pa.Table, census: pa.Table) -> tuple[pa.Table, pa.Table]:
+    def candidates(self, rows: pa.Table, census: pa.Table, sift: Sift | None = None) -> tuple[pa.Table, pa.Table]:
         """A block's stretches that may hold a repeat: those to be sent, and their copies in its later documents.
 
         Both have a ``text``, the ``key`` that equal windows share, a ``start`` and ``end`` among the
         block's units, the ``doc_id``, and the ``last_id`` of the block that holds the same text.
+        A caller's own ``sift`` chooses the stretches that go on instead, and what is returned about the others.
         """
-        stretches, copies = _split_off_copies(pa.concat_tables(self._recurring_stretches(rows, census)))
+        sift = sift or _split_off_copies
+        stretches, copies = sift(pa.concat_tables(self._recurring_stretches(rows, census)))
         crowded = numbers(stretches["crowded"])
-        windows, window_copies = _split_off_copies(pa.concat_tables(self._single_windows(stretches.filter(crowded))))
+        windows, window_copies = sift(pa.concat_tables(self._single_windows(stretches.filter(crowded))))
         return pa.concat_tables([stretches.filter(~crowded), windows]), pa.concat_tables([copies, window_copies])
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:

@@ -1,29 +1,41 @@
 """Removes repeated byte strings with suffix arrays (after Lee et al., ACL 2022).
 
-One suffix array over the corpus would not fit any task. Instead, all stretches that could share a
-string meet under one key (see ``stretches``), and each key gets a suffix array over its stretches.
-Suffixes that begin with the same string are neighbours there, which shows its first document.
+One suffix array over the corpus would not fit any task, so pieces of text meet under keys and each
+key gets its own (see ``suffix_search``). Keys only choose which pieces share an array: every
+removed byte is read off one. A *window* is a string of the least length, and there are two passes:
+
+1. Texts are cut into *chunks* that hardly overlap, and chunks that begin alike meet. This finds most
+   of a long repeat while sorting each of its bytes about once, but may miss any window.
+2. The windows that are still open travel as ``stretches``, which overlap much more and miss none.
+   A window's first holder is never found to be a repeat, so it always takes part in this pass.
+
+In both, a block first searches its own pieces, so that a flood of copies leaves it only once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stagedoor.llm.arrays import merge_spans, numbers, offsets_of, portions, ranges, runs, whole
-from stagedoor.llm.blocks import BLOCK_BYTES, Blocks
+from stagedoor.llm.arrays import GOLDEN, factorize, merge_spans, mix, numbers, ranges, whole
+from stagedoor.llm.blocks import BLOCK_BYTES, Blocks, settle
 from stagedoor.llm.parcels import TEXTS, answer, pack, pack_texts, parcel_schema, senders, unpack, unpack_texts
-from stagedoor.llm.stretches import SPANS, Windows, spans_by_text
-from stagedoor.llm.suffix_sort import suffix_arrays
-from stagedoor.llm.texts import Bytes
+from stagedoor.llm.stretches import SPANS, Windows, ordered_ids, spans_by_text
+from stagedoor.llm.suffix_search import earliest, repeated_windows
+from stagedoor.llm.texts import Bytes, eight_bytes, span_hashes, text_slices
 
-# About this many bytes are suffix-sorted side by side.
-_SORT_BYTES = 1 << 19
+# A chunk begins at one place in 2 ** _CHUNK_BITS, chosen by the bytes there, and within these distances of the last.
+_CHUNK_BITS, _MIN_CHUNK, _MAX_CHUNK = 7, 24, 384
+# Chunks meet only those of this many blocks, so even one that every block holds cannot flood a shard.
+MEETING_BLOCKS = 4096
 
-_STRETCHES = parcel_schema(**TEXTS, key="int", doc_id="bigint", start="int", copy_start="int", copy_end="int")
+_PIECES = parcel_schema(**TEXTS, key="int", doc_id="bigint", start="int", found_start="int", found_end="int")
+# Half-open runs of the places in a block at which a repeated window begins.
 _REPEATS = parcel_schema(start="int", end="int")
 
 
@@ -31,89 +43,140 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, block_bytes: int
     """Cut out every string of ``min_bytes`` UTF-8 bytes that a document with a smaller ``doc_id`` also holds.
 
     Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal half-open byte ranges) and
-    ``kept_bytes``, which is binary because a cut may fall inside a character. Strings are judged on
-    the input and never cross documents.
+    ``kept_bytes``, which is binary because a cut may fall inside a character. They replace columns
+    of those names, and all others pass through. Strings are judged on the input and never cross documents.
 
-    A null text is empty. Rows that share an id take nothing from each other. A row without an id
-    counts as later than all that have one. An empty table gives no rows.
+    A null text is empty, and a text of any length must fit one task. Rows that share an id take nothing
+    from each other. A row without an id counts as later than all that have one. An empty table gives no rows.
     """
     blocks = Blocks.of(docs, block_bytes)
     windows = Windows(Bytes, min_bytes, blocks.count)
-    stretches = blocks.receive(windows.census(blocks), partial(_send_stretches, windows), _STRETCHES)
-    repeats = answer(stretches, partial(_find_repeats, windows), _REPEATS)
+    chunks = blocks.send(partial(_send_chunks, windows), _PIECES)
+    coarse = settle(answer(chunks, partial(_find_repeats, min_bytes, _first_of_each_key), _REPEATS))
+
+    census = windows.census(_OpenBlocks(blocks.rows, blocks.count, blocks.names, coarse, min_bytes))
+    known = census.unionByName(coarse, allowMissingColumns=True)
+    stretches = blocks.receive(known, partial(_send_stretches, windows), _PIECES)
+    fine = answer(stretches, partial(_find_repeats, min_bytes, _first_of_each_text), _REPEATS)
     schema = f"n_bytes bigint, n_removed bigint, removed_spans {SPANS}, kept_bytes binary"
-    return blocks.annotate(repeats, _remove_repeats, schema)
+    return blocks.annotate(coarse.union(fine), partial(_remove_repeats, min_bytes), schema)
+
+
+@dataclass(frozen=True)
+class _OpenBlocks(Blocks):
+    """Blocks that send only about the text whose windows are not among the ``repeats`` found so far."""
+
+    repeats: DataFrame
+    length: int
+
+    def send(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
+        open_text = partial(_open_text, self.length)
+        return self.receive(self.repeats, lambda block, rows, repeats: work(block, open_text(rows, repeats)), schema)
+
+
+def _send_chunks(windows: Windows, block: int, rows: pa.Table) -> pa.Table:
+    chunks = pa.concat_tables(_chunks(rows, windows.length, salt=block // MEETING_BLOCKS))
+    first = _first_of_each_key(chunks)
+    return _parcels(windows, block, chunks.filter(first), repeated_windows(chunks, first, windows.length))
+
+
+def _chunks(rows: pa.Table, length: int, salt: int) -> Iterator[pa.Table]:
+    """Pieces that hold each window of a block once, with a hash of their first window as the key."""
+    doc_ids, base = ordered_ids(rows), 0
+    for part in text_slices(rows["text"]):
+        texts = Bytes.of(rows["text"][part])
+        marks = np.flatnonzero(eight_bytes(texts.data) * GOLDEN >> 64 - _CHUNK_BITS == 0)
+        cuts = np.union1d(marks[np.diff(marks, prepend=0) >= _MIN_CHUNK], texts.offsets)
+        counts = -(-np.diff(cuts) // _MAX_CHUNK)
+        starts = np.repeat(cuts[:-1], counts) + ranges(0, counts) * _MAX_CHUNK
+        text = np.searchsorted(texts.offsets, starts, "right") - 1
+        ends = np.minimum(np.append(starts, len(texts.data))[1:] + length - 1, texts.offsets[text + 1])
+        text, starts, ends = [values[ends - starts >= length] for values in (text, starts, ends)]
+        keys = mix(span_hashes(texts.data, starts, starts + length) + np.uint64(salt))
+        columns = [texts.cut(starts, ends), keys, doc_ids[part][text], base + starts]
+        yield pa.table(columns, names=["text", "key", "doc_id", "start"])
+        base += texts.offsets[-1]
+
+
+def _open_text(length: int, rows: pa.Table, repeats: pa.Table) -> pa.Table:
+    """Each run of windows that are not known to be repeats: its ``doc_id``, ``text`` and ``origin`` in the block."""
+    texts = Bytes.of(rows["text"])
+    starts, ends = merge_spans(*_runs_in(repeats), texts.offsets)
+    firsts = np.sort(np.concatenate([texts.offsets[:-1], ends]))
+    lasts = np.sort(np.concatenate([starts + length - 1, texts.offsets[1:]]))
+    firsts, lasts = [values[lasts - firsts >= length] for values in (firsts, lasts)]
+    doc_ids = ordered_ids(rows)[np.searchsorted(texts.offsets, firsts, "right") - 1]
+    return pa.table({"doc_id": doc_ids, "text": texts.cut(firsts, lasts), "origin": firsts})
+
 
+def _send_stretches(windows: Windows, block: int, rows: pa.Table, known: pa.Table) -> pa.Table:
+    remainder = _open_text(windows.length, rows, known)
+    offsets = Bytes.of(remainder["text"]).offsets
+    shifts = numbers(remainder["origin"]) - offsets[:-1]
 
-def _send_stretches(windows: Windows, block: int, rows: pa.Table, census: pa.Table) -> pa.Table:
-    """Send out a block's stretches. Their later copies within the block need no search, so only their spans travel."""
-    stretches, copies = windows.candidates(rows, census)
-    keys = numbers(stretches["key"])
+    def in_block(table: pa.Table) -> pa.Table:
+        shift = shifts[np.searchsorted(offsets, numbers(table["start"]), "right") - 1]
+        moved = {name: numbers(table[name]) + shift for name in ("start", "end")}
+        return pa.table({name: moved.get(name, table[name]) for name in table.column_names})
+
+    stretches, found = windows.candidates(remainder, known, partial(_search_copies, windows.length))
+    return _parcels(windows, block, in_block(stretches), in_block(found))
+
+
+def _search_copies(length: int, stretches: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Sort a block's equal stretches together. Returns those that still have an open window, and the repeats."""
+    _, kinds = factorize(stretches["text"])
+    alike = stretches.drop_columns("key").append_column("key", pa.array(kinds))
+    found = repeated_windows(alike, _first_of_each_key(alike), length)
+    repeated = np.bincount(numbers(found["piece"]), numbers(found["end"]) - numbers(found["start"]), len(kinds))
+    return stretches.filter(repeated <= numbers(stretches["end"]) - numbers(stretches["start"]) - length), found
+
+
+def _parcels(windows: Windows, block: int, pieces: pa.Table, found: pa.Table) -> pa.Table:
+    """Pieces for the shards of their keys, and the repeats found within the block, which only pass through one."""
+    keys = numbers(pieces["key"])
     searched = pack_texts(
         windows.shard_of(keys),
         block,
-        whole(stretches["text"]),
+        whole(pieces["text"]),
         key=keys.astype(np.int32),
-        doc_id=numbers(stretches["doc_id"]),
-        start=numbers(stretches["start"]).astype(np.int32),
+        doc_id=numbers(pieces["doc_id"]),
+        start=numbers(pieces["start"]).astype(np.int32),
     )
-    spans = merge_spans(numbers(copies["start"]), numbers(copies["end"]), Bytes.of(rows["text"]).offsets)
-    starts, ends = (values.astype(np.int32) for values in spans)
-    settled = pack(np.full(len(starts), block), block, copy_start=starts, copy_end=ends)
+    starts, ends = (numbers(found[name]).astype(np.int32) for name in ("start", "end"))
+    settled = pack(np.full(len(starts), block), block, found_start=starts, found_end=ends)
     return pa.concat_tables([searched, settled], promote_options="default")
 
 
-def _find_repeats(windows: Windows, shard: int, stretches: pa.Table) -> pa.Table:
-    """Tell each block the spans of its bytes that an earlier document holds."""
-    keys, doc_ids, origins, copy_starts, copy_ends = (
-        numbers(unpack(stretches, name)) for name in ("key", "doc_id", "start", "copy_start", "copy_end")
-    )
-    found = windows.passages(
-        unpack_texts(stretches),
-        doc_ids,
-        doc_ids,
-        lambda texts, received, starts: _leading_suffixes(texts, keys[received], starts, windows.length),
-    )
-    starts = origins[found.stretch] + found.offset
-    return pack(
-        np.concatenate([senders(stretches, "key")[found.stretch], senders(stretches, "copy_start")]),
-        shard,
-        start=np.concatenate([starts, copy_starts]).astype(np.int32),
-        end=np.concatenate([starts + found.length, copy_ends]).astype(np.int32),
-    )
+def _find_repeats(length: int, sources: Callable[[pa.Table], np.ndarray], shard: int, parcels: pa.Table) -> pa.Table:
+    """Tell each block which of its windows an earlier document holds."""
+    facts = {name: unpack(parcels, name) for name in ("key", "doc_id", "start")}
+    pieces = pa.table({"text": unpack_texts(parcels), **facts})
+    found = repeated_windows(pieces, sources(pieces), length)
+    blocks = np.concatenate([senders(parcels, "key")[numbers(found["piece"])], senders(parcels, "found_start")])
+    places = {
+        name: np.concatenate([numbers(found[name]), numbers(unpack(parcels, f"found_{name}"))]).astype(np.int32)
+        for name in ("start", "end")
+    }
+    return pack(blocks, shard, **places)
+
+
+def _first_of_each_key(pieces: pa.Table) -> np.ndarray:
+    return earliest(numbers(pieces["key"]), numbers(pieces["doc_id"]))
+
+
+def _first_of_each_text(pieces: pa.Table) -> np.ndarray:
+    return earliest(factorize(pieces["text"])[1], numbers(pieces["doc_id"]))
+
+
+def _runs_in(repeats: pa.Table) -> list[np.ndarray]:
+    return [numbers(unpack(repeats, name)).astype(np.int64) for name in ("start", "end")]
 
 
-def _leading_suffixes(texts: Bytes, keys: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """For the string of ``length`` bytes at each start, the first suffix in its key's array that begins with it."""
-    sizes = np.diff(texts.offsets)
-    _, key, texts_of_key = np.unique(keys, return_inverse=True, return_counts=True)
-    # Keys with about as much text are sorted together, so that they finish after about as many steps.
-    order = np.lexsort([key, np.bincount(key, sizes)[key]])
-    # Where all of a key's stretches are copies of one text, there is no other text to compare it with.
-    order = order[texts_of_key[key[order]] > 1]
-    if not len(order):
-        return starts
-    first_text = offsets_of(runs(key[order])[1])
-    bounds = offsets_of(sizes[order])[first_text]
-
-    strings = np.ndarray(len(texts.data) - length + 1, f"S{length}", texts.data, strides=(1,))
-    leader = np.full(len(texts.data), -1)
-    leader[starts] = starts
-    for part in portions(np.diff(bounds), _SORT_BYTES):
-        chosen = order[first_text[part.start] : first_text[part.stop]]
-        positions = ranges(texts.offsets[chosen], sizes[chosen])
-        own_bounds = bounds[part.start : part.stop + 1] - bounds[part.start]
-        suffixes = positions[suffix_arrays(texts.data[positions], own_bounds)]
-        suffixes = suffixes[leader[suffixes] >= 0]
-        first, count = runs(strings[suffixes])
-        leader[suffixes] = np.repeat(suffixes[first], count)
-    return leader[starts]
-
-
-def _remove_repeats(rows: pa.Table, repeats: pa.Table) -> dict[str, pa.Array | np.ndarray]:
+def _remove_repeats(length: int, rows: pa.Table, repeats: pa.Table) -> dict[str, pa.Array | np.ndarray]:
     texts = Bytes.of(rows["text"])
-    starts, ends = (numbers(unpack(repeats, name)).astype(np.int64) for name in ("start", "end"))
-    starts, ends = merge_spans(starts, ends, texts.offsets)
+    starts, ends = _runs_in(repeats)
+    starts, ends = merge_spans(starts, ends + length - 1, texts.offsets)
     spans, n_removed = spans_by_text(starts, ends, texts.offsets)
     kept = texts.without(starts, ends)
     return {"n_bytes": np.diff(texts.offsets), "n_removed": n_removed, "removed_spans": spans, "kept_bytes": kept}

@@ -7,13 +7,14 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stagedoor.llm import substring_dedup
+from stagedoor.llm import substring_dedup, suffix_dedup, suffix_search
 from stagedoor.llm.blocks import Blocks
 from stagedoor.llm.stretches import Windows
 from stagedoor.llm.substring_dedup import remove_repeated_passages
@@ -63,6 +64,35 @@ def test_bytes_are_removed_as_by_brute_force(spark, length, block_bytes):
     assert found == Counter(removals([(doc_id, (text or "").encode()) for doc_id, text in rows], length))
 
 
+def test_without_suffix_arrays_no_byte_is_removed(spark, monkeypatch):
+    monkeypatch.setattr(suffix_search, "suffix_arrays", lambda data, offsets: offsets[:0])
+    result = remove_repeated_bytes(documents(spark, rough_corpus(1)), block_bytes=100_000)
+    assert rows_of(result.select("n_removed").distinct()) == [(0,)]
+
+
+def test_repeats_between_blocks_whose_chunks_never_meet_are_found(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MEETING_BLOCKS", 2)
+    rows = rough_corpus(2)
+    result = remove_repeated_bytes(documents(spark, rows), block_bytes=50_000).collect()
+    found = Counter((r.doc_id, r.n_bytes, r.n_removed, spans(r), tuple(r.kept_bytes)) for r in result)
+    assert found == Counter(removals([(doc_id, (text or "").encode()) for doc_id, text in rows], 50))
+
+
+def test_many_copies_make_more_suffix_arrays_and_not_longer_ones(monkeypatch):
+    lengths = []
+
+    def measured(data, offsets):
+        lengths.extend(np.diff(offsets))
+        return suffix_arrays(data, offsets)
+
+    monkeypatch.setattr(suffix_search, "suffix_arrays", measured)
+    ids = np.arange(2000)
+    pieces = pa.table({"text": [bytes(range(60))] * 2000, "key": ids * 0, "doc_id": ids, "start": ids * 60})
+    found = suffix_search.repeated_windows(pieces, ids == 0, 50)
+    assert rows_of(found) == [(row, row * 60, row * 60 + 11) for row in range(1, 2000)]
+    assert max(lengths) < 1000
+
+
 def test_a_flood_of_one_row_is_spread_over_the_blocks(spark):
     docs = documents(spark, [(5, "a b c")] * 3000 + [(9, "a b c d")])
     sizes = [rows for _, rows in rows_of(Blocks.of(docs, 20_000).rows.groupBy("block").count())]
