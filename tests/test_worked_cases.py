@@ -7,9 +7,10 @@ The third show was not recorded, and the sources spell one song of the second di
 
 from __future__ import annotations
 
+import json
 import math
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -172,6 +173,60 @@ def test_job_gives_the_rows_worked_out_by_hand(results, name):
     assert [row[: len(EXPECTED[name][0])] for row in rows_of(results[name].result())] == EXPECTED[name]
 
 
+def test_each_event_is_enriched_once_through_its_profiles(spark, tmp_path):
+    def after(day: date, **span: int) -> datetime:
+        return datetime(day.year, day.month, day.day) + timedelta(**span)
+
+    joined = {"a": datetime(1999, 12, 22, 23), "b": datetime(2001, 1, 5), "c": datetime(1999, 6, 1)}
+    tide, moss, no_song = ("Tide", 9, "segue (>)"), ("Moss", 10, "closer (.)"), (None, None, None)
+    # Only the first show has a note, and so a profile. The double claim makes a hear each of its songs twice.
+    first_night = [("a", 1, tide), ("a", 2, tide), ("a", 3, moss), ("a", 4, moss), ("b", 1, tide), ("b", 2, moss)]
+    expected = [
+        *((ATTENDED, fan, after(D1), "upcoming", *no_song) for fan in "ab"),
+        (ATTENDED, "a", after(D2), None, *no_song),
+        *((HEARD, fan, after(D1, seconds=260 * number), "upcoming", *song) for fan, number, song in first_night),
+        (HEARD, "a", after(D2, seconds=260), None, "Tide", 1, "pause (,)"),
+        (HEARD, "a", after(D2, seconds=520), None, *no_song),
+        *((REVIEWED, fan, after(D1, days=1), "upcoming", *no_song) for fan in "ac"),
+        (REVIEWED, "b", after(D3, days=1), None, *no_song),
+    ]
+    wide = all_jobs()["enriched_events"](spark, write_tables(tmp_path, HISTORY)).toArrow()
+    found = rows_of(wide, "event", "distinct_id", "time", "show_name", "song_name", "gap", "transition")
+    assert found == sorted(expected)
+    assert set(rows_of(wide, "distinct_id", "fan_created")) == set(joined.items())
+
+
+def test_a_purge_takes_only_the_fan_whom_the_new_list_lacks(spark, tmp_path):
+    body = json.dumps({"data": [{"uid": "a"}, {"uid": "c"}]})
+    answer = {"response_id": 1, "feed": "users", "fetched_at": datetime(2025, 1, 8), "status": 200, "body": body}
+    folder = write_tables(tmp_path, HISTORY | {"api_responses": [answer]})
+    assert rows_of(all_jobs()["closed_account_purge"](spark, folder)) == [
+        *[("attend_events", "s1", 1, 1, 2, 1), ("attend_events", "s2", 0, 0, 1, 1)],
+        *[("attendance", "s1", 1, 1, 2, 1), ("attendance", "s2", 1, 1, 1, 1)],
+        *[("attendance", "s3", 1, 1, 1, 1), ("attendance", "s9", 0, 0, 1, 1)],
+        *[("heard_song_events", "s1", 2, 1, 4, 1), ("heard_song_events", "s2", 0, 0, 2, 1)],
+        *[("review_events", "s1", 0, 0, 3, 2), ("review_events", "s3", 1, 1, 0, 0)],
+        *[("reviews", "s1", 0, 0, 3, 2), ("reviews", "s3", 1, 1, 0, 0)],
+        ("users", None, 1, 1, 2, 2),
+    ]
+
+
+def test_milestones_are_the_first_and_every_tenth_visit(spark, tmp_path):
+    histories = {"a": range(1, 22), "b": [*range(6, 16), 6], "c": range(3, 12)}
+    claims = [{"uid": fan, "showdate": f"2000-1-{day}"} for fan, days in histories.items() for day in days]
+    a1, a10, a20, b1, b10, c1 = ("a", 1, 1), ("a", 10, 10), ("a", 20, 20), ("b", 1, 6), ("b", 10, 15), ("c", 1, 3)
+    expected = {
+        ("milestone_events", "export"): [a1, a10, a20, b1, b10, c1],
+        ("milestone_events", "preview"): [a10, a20, b10],
+        ("milestone_profiles", "export"): [a20, b10, c1],
+        ("milestone_profiles", "preview"): [a20, b10],
+    }
+    built = all_jobs()["view_model_files"](spark, write_tables(tmp_path, {"attendance": claims}))
+    assert rows_of(built) == [
+        (*part, fan, number, date(2000, 1, day)) for part, visits in expected.items() for fan, number, day in visits
+    ]
+
+
 def test_a_circle_follows_a_chain_of_companions(spark):
     # Neighbours share 9 of 11 shows, a and c only 8 of 12, and d too few with anyone.
     histories = {"a": range(10), "b": range(1, 11), "c": range(2, 12), "d": range(7)}
