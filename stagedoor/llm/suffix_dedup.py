@@ -5,7 +5,7 @@ key gets its own (see ``suffix_search``). Keys only choose which pieces share an
 removed byte is read off one. A *window* is a string of the least length, and there are two passes:
 
 1. Texts are cut into *chunks* that hardly overlap, and chunks that begin alike meet. This finds most
-   of a long repeat while sorting each of its bytes about once, but may miss any window.
+   of a long repeat by sorting it about once, eight bytes to a symbol, but may miss any window.
 2. The windows that are still open travel as ``stretches``, which overlap much more and miss none.
    A window's first holder is never found to be a repeat, so it always takes part in this pass.
 
@@ -26,7 +26,7 @@ from stagedoor.llm.arrays import GOLDEN, factorize, merge_spans, mix, numbers, r
 from stagedoor.llm.blocks import BLOCK_BYTES, Blocks, settle
 from stagedoor.llm.parcels import TEXTS, answer, pack, pack_texts, parcel_schema, senders, unpack, unpack_texts
 from stagedoor.llm.stretches import SPANS, Windows, ordered_ids, spans_by_text
-from stagedoor.llm.suffix_search import earliest, repeated_windows
+from stagedoor.llm.suffix_search import WIDE, earliest, repeated_windows, trimmed
 from stagedoor.llm.texts import Bytes, eight_bytes, span_hashes, text_slices
 
 # A chunk begins at one place in 2 ** _CHUNK_BITS, chosen by the bytes there, and within these distances of the last.
@@ -37,6 +37,8 @@ MEETING_BLOCKS = 4096
 _PIECES = parcel_schema(**TEXTS, key="int", doc_id="bigint", start="int", found_start="int", found_end="int")
 # Half-open runs of the places in a block at which a repeated window begins.
 _REPEATS = parcel_schema(start="int", end="int")
+# Gives tables of pieces, each with the repeated windows that were found in it.
+_Search = Callable[[int, pa.Table], Iterator[tuple[pa.Table, pa.Table]]]
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -52,12 +54,12 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, block_bytes: int
     blocks = Blocks.of(docs, block_bytes)
     windows = Windows(Bytes, min_bytes, blocks.count)
     chunks = blocks.send(partial(_send_chunks, windows), _PIECES)
-    coarse = settle(answer(chunks, partial(_find_repeats, min_bytes, _first_of_each_key), _REPEATS))
+    coarse = settle(answer(chunks, partial(_find_repeats, _search_chunks, min_bytes), _REPEATS))
 
     census = windows.census(_OpenBlocks(blocks.rows, blocks.count, blocks.names, coarse, min_bytes))
     known = census.unionByName(coarse, allowMissingColumns=True)
     stretches = blocks.receive(known, partial(_send_stretches, windows), _PIECES)
-    fine = answer(stretches, partial(_find_repeats, min_bytes, _first_of_each_text), _REPEATS)
+    fine = answer(stretches, partial(_find_repeats, _search_stretches, min_bytes), _REPEATS)
     schema = f"n_bytes bigint, n_removed bigint, removed_spans {SPANS}, kept_bytes binary"
     return blocks.annotate(coarse.union(fine), partial(_remove_repeats, min_bytes), schema)
 
@@ -77,7 +79,7 @@ class _OpenBlocks(Blocks):
 def _send_chunks(windows: Windows, block: int, rows: pa.Table) -> pa.Table:
     chunks = pa.concat_tables(_chunks(rows, windows.length, salt=block // MEETING_BLOCKS))
     first = _first_of_each_key(chunks)
-    return _parcels(windows, block, chunks.filter(first), repeated_windows(chunks, first, windows.length))
+    return _parcels(windows, block, chunks.filter(first), repeated_windows(chunks, first, windows.length, WIDE))
 
 
 def _chunks(rows: pa.Table, length: int, salt: int) -> Iterator[pa.Table]:
@@ -124,12 +126,12 @@ def _send_stretches(windows: Windows, block: int, rows: pa.Table, known: pa.Tabl
 
 
 def _search_copies(length: int, stretches: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """Sort a block's equal stretches together. Returns those that still have an open window, and the repeats."""
+    """Sort equal stretches together. Returns those that still have an open window, and the repeats."""
     _, kinds = factorize(stretches["text"])
     alike = stretches.drop_columns("key").append_column("key", pa.array(kinds))
-    found = repeated_windows(alike, _first_of_each_key(alike), length)
+    found = repeated_windows(alike, _first_of_each_key(alike), length, WIDE)
     repeated = np.bincount(numbers(found["piece"]), numbers(found["end"]) - numbers(found["start"]), len(kinds))
-    return stretches.filter(repeated <= numbers(stretches["end"]) - numbers(stretches["start"]) - length), found
+    return stretches.filter(repeated <= np.diff(Bytes.of(stretches["text"]).offsets) - length), found
 
 
 def _parcels(windows: Windows, block: int, pieces: pa.Table, found: pa.Table) -> pa.Table:
@@ -148,29 +150,36 @@ def _parcels(windows: Windows, block: int, pieces: pa.Table, found: pa.Table) ->
     return pa.concat_tables([searched, settled], promote_options="default")
 
 
-def _find_repeats(length: int, sources: Callable[[pa.Table], np.ndarray], shard: int, parcels: pa.Table) -> pa.Table:
+def _find_repeats(search: _Search, length: int, shard: int, parcels: pa.Table) -> pa.Table:
     """Tell each block which of its windows an earlier document holds."""
     facts = {name: unpack(parcels, name) for name in ("key", "doc_id", "start")}
-    pieces = pa.table({"text": unpack_texts(parcels), **facts})
-    found = repeated_windows(pieces, sources(pieces), length)
-    blocks = np.concatenate([senders(parcels, "key")[numbers(found["piece"])], senders(parcels, "found_start")])
-    places = {
-        name: np.concatenate([numbers(found[name]), numbers(unpack(parcels, f"found_{name}"))]).astype(np.int32)
-        for name in ("start", "end")
-    }
-    return pack(blocks, shard, **places)
+    received = pa.table({"text": unpack_texts(parcels), "block": senders(parcels, "key"), **facts})
+    told = [(senders(parcels, "found_start"), *_runs_in(parcels, "found_"))]
+    for pieces, found in search(length, received):
+        told.append((numbers(pieces["block"].take(found["piece"])), numbers(found["start"]), numbers(found["end"])))
+    blocks, starts, ends = map(np.concatenate, zip(*told))
+    return pack(blocks, shard, start=starts.astype(np.int32), end=ends.astype(np.int32))
 
 
-def _first_of_each_key(pieces: pa.Table) -> np.ndarray:
-    return earliest(numbers(pieces["key"]), numbers(pieces["doc_id"]))
+def _search_chunks(length: int, chunks: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+    yield chunks, repeated_windows(chunks, _first_of_each_key(chunks), length, WIDE)
+
 
+def _search_stretches(length: int, stretches: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Copies are sorted the cheap way first. What they leave open is sorted byte by byte, which misses nothing."""
+    stretches = trimmed(stretches, length)
+    rest, found = _search_copies(length, stretches)
+    yield stretches, found
+    rest = trimmed(rest, length)
+    yield rest, repeated_windows(rest, earliest(factorize(rest["text"])[1], numbers(rest["doc_id"])), length)
 
-def _first_of_each_text(pieces: pa.Table) -> np.ndarray:
-    return earliest(factorize(pieces["text"])[1], numbers(pieces["doc_id"]))
+
+def _first_of_each_key(pieces: pa.Table) -> np.ndarray:
+    return earliest(numbers(pieces["key"]), numbers(pieces["doc_id"]))
 
 
-def _runs_in(repeats: pa.Table) -> list[np.ndarray]:
-    return [numbers(unpack(repeats, name)).astype(np.int64) for name in ("start", "end")]
+def _runs_in(parcels: pa.Table, prefix: str = "") -> list[np.ndarray]:
+    return [numbers(unpack(parcels, prefix + name)).astype(np.int64) for name in ("start", "end")]
 
 
 def _remove_repeats(length: int, rows: pa.Table, repeats: pa.Table) -> dict[str, pa.Array | np.ndarray]:

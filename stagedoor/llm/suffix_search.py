@@ -9,14 +9,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from stagedoor.llm.arrays import changes, group_minimum, numbers, offsets_of, owners, portions, ranges, runs
+from stagedoor.llm.arrays import changes, factorize, numbers, offsets_of, owners, portions, ranges, runs
 from stagedoor.llm.suffix_sort import suffix_arrays
-from stagedoor.llm.texts import Bytes
+from stagedoor.llm.texts import SLICE_BYTES, Bytes, eight_bytes
 
-# About this many bytes are suffix-sorted side by side.
-_SORT_BYTES = 1 << 19
-# Beside a key's sources, one array takes about this many bytes of its other pieces, or as many as the sources have.
-_GROUP_BYTES = 768
+WIDE = 8
+
+_FIRST_BYTES = np.array([256**count - 1 for count in range(WIDE + 1)], np.uint64)
+# About this many symbols are suffix-sorted side by side.
+_SORT_SYMBOLS = 1 << 18
+# Beside a key's sources, one array takes about this many symbols of its other pieces, or as many as the sources have.
+_GROUP_SYMBOLS = 256
 
 
 def earliest(kinds: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -26,52 +29,97 @@ def earliest(kinds: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return marks
 
 
-def repeated_windows(pieces: pa.Table, sources: np.ndarray, length: int) -> pa.Table:
+def trimmed(pieces: pa.Table, length: int) -> pa.Table:
+    """The pieces cut down to the span of their windows whose hash occurs under another id too; those without any go.
+
+    Sorting costs far more than hashing, and a window with a hash of its own is neither a repeat nor its source.
+    """
+    keys = numbers(pieces["key"])
+    rows = np.flatnonzero(_held_by_several(keys, numbers(pieces["doc_id"])))
+    rows = rows[np.argsort(keys[rows])]
+    pieces, first_row = pieces.take(rows), offsets_of(runs(keys[rows])[1])
+    parts = portions(np.diff(Bytes.of(pieces["text"]).offsets[first_row]), SLICE_BYTES)
+    return pa.concat_tables(_trim(pieces[first_row[part.start] : first_row[part.stop]], length) for part in parts)
+
+
+def repeated_windows(pieces: pa.Table, sources: np.ndarray, length: int, step: int = 1) -> pa.Table:
     """Runs of repeated windows: the row of their ``piece``, and where they begin, from ``start`` up to ``end``.
 
     A piece has a ``text`` of at least ``length`` bytes, a ``key``, a ``doc_id`` and a ``start``. Every
     window is found that one of its key's ``sources`` holds under a smaller id. A key's other pieces
     are dealt out to several arrays, so none grows with their number.
+
+    With a ``step`` of up to ``WIDE``, so many bytes are one symbol. That is as many times cheaper and
+    finds nothing wrong, but only repeats that line up from the starts of their pieces.
     """
     texts, doc_ids, origins = Bytes.of(pieces["text"]), numbers(pieces["doc_id"]), numbers(pieces["start"])
-    sizes = np.diff(texts.offsets)
+    grams, n_windows = eight_bytes(texts.data), np.diff(texts.offsets) - length + 1
+    # So many symbols hold all the windows that begin in the first of them. Zeros fill up a piece's last ones.
+    width = -(-(length + step - 1) // step)
+    sizes = (n_windows - 1) // step + width
     members, counts = _sorting_groups(numbers(pieces["key"]), doc_ids, sizes, sources)
     first_member = offsets_of(counts)
     bounds = offsets_of(sizes[members])[first_member]
 
     found = [np.zeros((3, 0), np.int64)]
-    for part in portions(np.diff(bounds), _SORT_BYTES) if len(members) else ():
+    for part in portions(np.diff(bounds), _SORT_SYMBOLS) if len(members) else ():
         chosen = members[first_member[part.start] : first_member[part.stop]]
-        member, place = owners(sizes[chosen]), ranges(0, sizes[chosen])
+        member, place = owners(sizes[chosen]), ranges(0, sizes[chosen]) * step
         piece = chosen[member]
-        data = texts.data[texts.offsets[piece] + place]
-        suffixes = suffix_arrays(data, bounds[part.start : part.stop + 1] - bounds[part.start])
-        suffixes = suffixes[(place + length <= sizes[piece])[suffixes]]
-
-        windows = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))
-        first, equal = runs(windows[suffixes])
-        holders, repeated = doc_ids[piece[suffixes]], np.zeros(len(data), bool)
+        symbols = _symbols(grams, texts.offsets[piece] + place, texts.offsets[piece + 1], step)
+        suffixes = suffix_arrays(symbols, bounds[part.start : part.stop + 1] - bounds[part.start])
+        begun = np.clip(n_windows[piece] - place, 0, step)
+        suffixes = suffixes[begun[suffixes] > 0]
+
+        prefixes = np.ndarray(len(symbols) - width + 1, f"S{width * symbols.itemsize}", symbols, 0, symbols.strides)
+        first, equal = runs(prefixes[suffixes], begun[suffixes])
+        holders, repeated = doc_ids[piece[suffixes]], np.zeros(len(symbols), bool)
         repeated[suffixes] = holders > np.repeat(np.minimum.reduceat(holders, first), equal)
 
         at, count = runs(repeated, member)
-        at, count = at[repeated[at]], count[repeated[at]]
-        starts = origins[piece[at]] + place[at]
-        found.append(np.stack([piece[at], starts, starts + count]))
+        at, last = at[repeated[at]], (at + count - 1)[repeated[at]]
+        origin = origins[piece[at]]
+        found.append(np.stack([piece[at], origin + place[at], origin + place[last] + begun[last]]))
     return pa.table(list(np.concatenate(found, axis=1)), names=["piece", "start", "end"])
 
 
+def _symbols(grams: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int) -> np.ndarray:
+    """A small number for each different run of ``step`` bytes; those from a piece's end on count as zero."""
+    values = grams[np.minimum(starts, ends - 1)] & _FIRST_BYTES[np.clip(ends - starts, 0, step)]
+    return values.astype(np.uint8) if step == 1 else factorize(pa.array(values))[1].astype(np.int32)
+
+
+def _trim(pieces: pa.Table, length: int) -> pa.Table:
+    texts = Bytes.of(pieces["text"])
+    counts = np.diff(texts.offsets) - length + 1
+    piece, starts = owners(counts), ranges(texts.offsets[:-1], counts)
+    shared = _held_by_several(texts.gram_hashes(length)[starts], numbers(pieces["doc_id"])[piece])
+    piece, starts = piece[shared], starts[shared]
+    first, count = runs(piece)
+    piece, starts, ends = piece[first], starts[first], starts[first + count - 1] + length
+    cut = {"text": texts.cut(starts, ends), "start": numbers(pieces["start"])[piece] + starts - texts.offsets[piece]}
+    return pa.table({name: numbers(pieces[name])[piece] for name in pieces.column_names if name not in cut} | cut)
+
+
+def _held_by_several(values: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Marks the rows whose value also occurs under another id."""
+    order, marks = np.argsort(values), np.zeros(len(values), bool)
+    (first, count), holders = runs(values[order]), doc_ids[order]
+    marks[order] = np.repeat(np.minimum.reduceat(holders, first) != np.maximum.reduceat(holders, first), count)
+    return marks
+
+
 def _sorting_groups(
     keys: np.ndarray, doc_ids: np.ndarray, sizes: np.ndarray, sources: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pieces of each suffix array, end to end, and how many each has. A key with a single id needs no array."""
     different, key = np.unique(keys, return_inverse=True)
-    shared = group_minimum(key, doc_ids) != ~group_minimum(key, ~doc_ids)
-    rows = np.flatnonzero(shared[key])
+    rows = np.flatnonzero(_held_by_several(key, doc_ids))
     rows = rows[np.argsort(key[rows], kind="stable")]
     heads, others = rows[sources[rows]], rows[~sources[rows]]
 
-    head_bytes, other_bytes = (np.bincount(key[some], sizes[some], len(different)) for some in (heads, others))
-    arrays = np.maximum(np.ceil(other_bytes / np.maximum(head_bytes, _GROUP_BYTES)), 1).astype(np.int64)
+    head_size, other_size = (np.bincount(key[some], sizes[some], len(different)) for some in (heads, others))
+    arrays = np.maximum(np.ceil(other_size / np.maximum(head_size, _GROUP_SYMBOLS)), 1).astype(np.int64)
     first_array, turn = offsets_of(arrays), ranges(0, np.bincount(key[others]))
     piece = np.concatenate([np.repeat(heads, arrays[key[heads]]), others])
     array = np.concatenate(

@@ -12,12 +12,15 @@ from stagedoor.llm.arrays import owners, ranges, runs, runs_from
 
 
 def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The suffix array of each text ``data[offsets[t]:offsets[t + 1]]``, end to end, as positions in ``data``."""
-    # Every text is closed by a sentinel that is smaller than any byte.
+    """The suffix array of each text ``data[offsets[t]:offsets[t + 1]]``, end to end, as positions in ``data``.
+
+    Symbols are bytes, or any other integers from 0 up to ``2 ** 31``.
+    """
+    # Every text is closed by a sentinel that is smaller than any symbol.
     symbols = np.insert(data.astype(np.int64) + 1, offsets[1:], 0)
     bounds = offsets + np.arange(len(offsets))
     text, sentinel = owners(np.diff(bounds)), symbols == 0
-    groups = _Groups(text << 9 | symbols)
+    groups = _Groups(text << 32 | symbols)
     previous_smaller = _group_by_lyndon_prefix(groups, bounds, sentinel)
     suffixes = _emit_in_order(groups.first_slot, previous_smaller, bounds, sentinel)
     return (suffixes - text)[~sentinel[suffixes]]

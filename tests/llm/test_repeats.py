@@ -93,6 +93,13 @@ def test_many_copies_make_more_suffix_arrays_and_not_longer_ones(monkeypatch):
     assert max(lengths) < 1000
 
 
+def test_the_filling_of_a_wide_symbol_is_not_taken_for_text():
+    texts = [b"abcde", b"abcde\0\0", b"abcde"]
+    pieces = pa.table({"text": texts, "key": [0] * 3, "doc_id": [1, 2, 3], "start": [0] * 3})
+    found = suffix_search.repeated_windows(pieces, np.array([True, False, False]), 4, suffix_search.WIDE)
+    assert set(rows_of(found)) <= {(1, 0, 2), (2, 0, 2)}
+
+
 def test_a_flood_of_one_row_is_spread_over_the_blocks(spark):
     docs = documents(spark, [(5, "a b c")] * 3000 + [(9, "a b c d")])
     sizes = [rows for _, rows in rows_of(Blocks.of(docs, 20_000).rows.groupBy("block").count())]
