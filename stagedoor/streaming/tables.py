@@ -13,10 +13,14 @@ from pyspark.sql.types import StructType
 from stagedoor.operators.combine import join_matching_nulls, stack
 from stagedoor.operators.sizing import broadcast_if_small
 from stagedoor.operators.survivors import last_per_key, nulls_last
+from stagedoor.storage import files
 from stagedoor.storage.buckets import BUCKET_ROWS, BucketedFolder
 from stagedoor.storage.commits import COMMIT, CommitFolder
 from stagedoor.storage.scratch import materialize
 
+# In a merged commit: the number of the earliest batch whose rows it holds.
+_MERGE_NOTE = "_merged_from.json"
+
 
 def catch_up(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand over the rows that are new or changed since the progress saved under ``root``, then stop."""
@@ -48,7 +52,7 @@ class StreamTable:
 
     In both cases commits are merged in tiers: every ``compact_every`` commits of one tier become one of
     the next. So the times a row is rewritten, and the commits a reader opens, grow only with the
-    logarithm of the number of batches. A table must keep the ``compact_every`` that it started with.
+    logarithm of the number of batches.
     """
 
     spark: SparkSession
@@ -74,16 +78,19 @@ class StreamTable:
             # Stored just before a crash. The batch must still run, for Spark to save the stream's state.
             batch.write.format("noop").mode("append").save()
             return
-        if merged := [number for number in self._live() if number >= self._first_held_by(batch_id)]:
+        first = self._tier_start(batch_id)
+        if merged := {number: folder for number, folder in self._live().items() if number >= first}:
             changed, before = materialize(batch), self._current(self._folder.read_some(merged, self.schema))
             if self.key:
                 before = join_matching_nulls(before, changed.select(*self.key), self.key, "left_anti")
             batch = changed.select(*before.columns).union(before)
-        if self.bucket_by:
-            with self._folder.adding(batch_id) as folder:
+        with self._folder.adding(batch_id) as folder:
+            if self.bucket_by:
                 self._bucketed(folder).write(batch, self.bucket_rows, self.partition_by)
-        else:
-            self._folder.append(batch, batch_id, self.partition_by)
+            else:
+                batch.write.mode("append").partitionBy(*self.partition_by).parquet(folder)
+            if merged:
+                files.write_note(self.spark, f"{folder}/{_MERGE_NOTE}", self._held_from(*min(merged.items())))
 
     def rows(self) -> DataFrame:
         return self._current(self._folder.read_some(self._live(), self.schema))
@@ -104,11 +111,15 @@ class StreamTable:
         live, held_from = {}, math.inf
         for number, folder in reversed(self._folder.commits().items()):
             if number < held_from:
-                live[number], held_from = folder, self._first_held_by(number)
+                live[number], held_from = folder, self._held_from(number, folder)
         return live
 
-    def _first_held_by(self, batch_id: int) -> int:
-        """The earliest batch whose rows this batch's commit holds."""
+    def _held_from(self, number: int, folder: str) -> int:
+        noted = files.read_note(self.spark, f"{folder}/{_MERGE_NOTE}")
+        return number if noted is None else noted
+
+    def _tier_start(self, batch_id: int) -> int:
+        """The earliest batch whose commit this batch takes in."""
         span = 1
         while (self.key or self.bucket_by) and (batch_id + 1) % (span * self.compact_every) == 0:
             span *= self.compact_every
