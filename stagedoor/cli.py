@@ -10,12 +10,14 @@ import os
 import pkgutil
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from stagedoor.delivery.destinations import MAX_SENDERS, Destination, FolderDestination
+from stagedoor.delivery.ledger import ProfileLedger
+from stagedoor.delivery.routes import ROUTES, USER
 from stagedoor.delivery.service import ServiceDestination
 from stagedoor.models.catalog import OPTIONAL_MODELS, STANDARD_MODELS, Model
 from stagedoor.models.sql_files import SqlFile, sql_models
@@ -86,6 +88,16 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--time", default="time", metavar="COLUMN", help="what the files are ordered by")
     compact.add_argument("--fan", default="distinct_id", metavar="COLUMN")
     compact.add_argument("--target-mib", type=float, default=TARGET_FILE_MIB)
+    compact.add_argument("--small-only", action="store_true", help="merge just the small files of an indexed table")
+    compact.add_argument("--keep-from", type=date.fromisoformat, metavar="DAY", help="drop the rows before this day")
+
+    audit = command("audit", _audit)
+    audit.add_argument("ledger_dir")
+    held = audit.add_mutually_exclusive_group(required=True)
+    held.add_argument("--folder", metavar="DIR", help="a folder destination")
+    held.add_argument("--export", metavar="PATH", help="Parquet table of a service's group_key, distinct_id and record")
+    kinds = [USER, *(route.group_key for route in ROUTES.values() if route.group_key)]
+    audit.add_argument("--kinds", nargs="+", default=kinds, help="'user' and the group keys to compare")
 
     job = command("job", _job)
     job.add_argument("name", choices=sorted(all_jobs()), metavar="name")
@@ -164,11 +176,23 @@ def _stream(spark: SparkSession, given: argparse.Namespace) -> dict:
 def _compact(spark: SparkSession, given: argparse.Namespace) -> dict:
     """Rewrite an event table as time-ordered, indexed files."""
     table = IndexedTable(spark, given.table_dir, given.time, given.fan, given.target_mib)
-    table.compact()
+    if given.small_only and table.exists():
+        table.pack()
+    else:
+        table.compact()
+    if given.keep_from:
+        table.expire(given.keep_from)
     totals = table.listing().selectExpr("count(*) AS files", "sum(rows) AS rows", "sum(bytes) AS bytes").first()
     return totals.asDict() | {"superseded": table.superseded()}
 
 
+def _audit(spark: SparkSession, given: argparse.Namespace) -> list[dict]:
+    """Set a profile ledger right by what the destination really holds."""
+    held = spark.read.parquet(given.export) if given.export else FolderDestination(spark, given.folder).profiles()
+    findings = ProfileLedger(spark, given.ledger_dir).audit(held, given.kinds)
+    return [row.asDict() for row in sorted(findings.groupBy("kind", "finding").count().collect())]
+
+
 def _job(spark: SparkSession, given: argparse.Namespace) -> list:
     """Run one job over a folder of tables."""
     result = all_jobs()[given.name](spark, given.tables_dir)
