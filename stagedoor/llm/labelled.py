@@ -8,12 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagedoor.llm.arrays import runs
 from stagedoor.llm.corpus import column
 from stagedoor.llm.texts import Bytes, by_slices, shared_with_tasks, span_hashes
+from stagedoor.operators.ordering import with_total_before
 
 # Every byte of a character beyond ASCII counts as a letter.
 LETTERS = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
@@ -43,8 +44,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bounds: Samp
 
     fitting = different.where(F.col("size") <= bounds.text_bytes)
     first, second = (fitting.where(F.col("label") == value).orderBy("content").limit(bounds.rows) for value in (0, 1))
-    drawn = first.union(second).withColumn("total", F.sum("size").over(Window.partitionBy("label").orderBy("content")))
-    chosen = drawn.where(F.col("total") <= bounds.text_bytes)
+    drawn = with_total_before(first.union(second), "before", "size", ["label"], ["content"], large=True)
+    chosen = drawn.where(F.col("before") + F.col("size") <= bounds.text_bytes)
     return texts.join(F.broadcast(chosen), ["doc_id", "content"]).select("content", "text", "label").distinct()
 
 
