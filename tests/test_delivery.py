@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stagedoor.delivery import jobs, records
 from stagedoor.delivery.annotations import replace_annotations
-from stagedoor.delivery.destinations import FolderDestination
+from stagedoor.delivery.destinations import Dispatch, FolderDestination
 from stagedoor.delivery.receipts import DeliveryFailed
 from stagedoor.delivery.service import ServiceDestination
 from stagedoor.delivery.validation import hold_back_reason
@@ -251,3 +251,12 @@ def test_annotations_are_replaced_and_impossible_days_set_aside(spark, tmp_path,
     service = ServiceDestination(logging_client(tmp_path / "calls", tmp_path / "outage"))
     replace_annotations(timeline, service, quarantine)
     assert calls_in(tmp_path / "calls") == [["delete", ["annotation"]], ["annotation", [record]]]
+
+
+def test_more_batches_than_senders_reach_a_folder_without_being_dealt_out(spark, folder):
+    batches = spark.range(0, 60, numPartitions=6).selectExpr("string(id DIV 10) AS batch", "string(id) AS record")
+    answers = folder.send("event", batches, Dispatch(batches=6, senders=2))
+    assert rows_of(answers, "batch", "sent") == [(str(batch), 10) for batch in range(6)]
+    written = folder.received_events().inputFiles()
+    assert len(written) == 2
+    assert spark.read.parquet(*written).select("batch", "_metadata.file_name").distinct().count() == 6
