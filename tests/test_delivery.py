@@ -260,3 +260,14 @@ def test_more_batches_than_senders_reach_a_folder_without_being_dealt_out(spark,
     written = folder.received_events().inputFiles()
     assert len(written) == 2
     assert spark.read.parquet(*written).select("batch", "_metadata.file_name").distinct().count() == 6
+
+
+def test_resent_events_are_merged_day_by_day_however_large_a_day_is(spark, folder, as_if_large, capsys):
+    times = (FLOOR, datetime(2012, 9, 15), None)
+    events = [("heard song", fan, time, "id") for fan in (None, *"0123456789") for time in times]
+    once = small_table(spark, events, EVENT_SCHEMA)
+    for _ in range(2):
+        folder.send("event", once.selectExpr("'b' AS batch", "*", "'{}' AS record"))
+    assert rows_of(folder.events()) == rows_of(once)
+    folder.events().explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "insert_id" in line]
