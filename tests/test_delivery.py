@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -271,3 +272,13 @@ def test_resent_events_are_merged_day_by_day_however_large_a_day_is(spark, folde
     assert rows_of(folder.events()) == rows_of(once)
     folder.events().explain()
     assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "insert_id" in line]
+
+
+def test_the_events_of_several_files_go_to_one_sender_without_a_shuffle(spark, tmp_path, models_dir, folder):
+    def numbered(rows):
+        return rows.withColumn("task", F.udf(lambda: TaskContext.get().taskAttemptId(), "bigint")())
+
+    options = DeliveryOptions(send_profiles=False, edit=numbered, max_senders=1)
+    deliver(spark, models_dir, folder, str(tmp_path / "receipts"), options)
+    encoders = folder.received_events().groupBy(F.get_json_object("record", "$.properties.task")).count()
+    assert (rows_of(encoders, "count"), folder.events().count()) == ([(12,)], 12)
