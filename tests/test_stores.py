@@ -6,6 +6,7 @@ import pytest
 
 from stagedoor.models.event_names import EVENT_IDENTITY, EVENT_NAMES
 from stagedoor.models.events import EVENT_FEEDS, event_log
+from stagedoor.operators.sizing import SMALL_INPUT_SETTING
 from stagedoor.sources.feeds import REVIEWS, USERS
 from stagedoor.sources.responses import feed_records
 from stagedoor.sources.tables import raw_table, typed_feed, typed_feeds
@@ -17,7 +18,7 @@ from stagedoor.stores.keyed import KeyedStore
 from stagedoor.stores.profiles import apply_user_list, starting_profiles
 from stagedoor.stores.purge import closed_accounts, purge_fans
 from stagedoor.stores.reviews import latest_reviews, merge_reviews
-from tests.support import event_identities, feed, rows_of
+from tests.support import event_identities, feed, rows_of, settings
 
 
 def fetched(spark, data_dir, feed):
@@ -84,3 +85,13 @@ def test_a_purge_leaves_no_file_with_a_closed_account_and_can_be_repeated(spark,
     assert rows_of(purge_fans(store, closed).removed) == []
     everything = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "data"))
     assert rows_of(everything, "uid") == [(None,), ("",), ("2",), ("9",)]
+
+
+def test_stored_events_beyond_the_limit_are_not_broadcast(spark, tmp_path, rough_dir, monkeypatch, capsys):
+    store, feeds = EventStore(spark, str(tmp_path)), typed_feeds(spark, rough_dir, *EVENT_FEEDS)
+    store.merge(*feeds)
+    monkeypatch.setattr(IndexedTable, "append", lambda table, rows: rows.explain())
+    with settings(spark, {SMALL_INPUT_SETTING: "0"}):
+        store.merge(*feeds)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftAnti" in line and "insert_id" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
