@@ -11,6 +11,7 @@ from stagedoor.delivery.destinations import FolderDestination
 from stagedoor.delivery.records import one_profile_per_id
 from stagedoor.models.catalog import LEAN_PROFILE_MODELS, PROFILE_MODELS
 from stagedoor.plans import runs
+from stagedoor.sources.origins import CapturedAnswers
 from stagedoor.sources.tables import raw_table
 from tests.support import feed, rows_of
 
@@ -47,3 +48,11 @@ def test_answers_that_come_again_do_not_multiply_in_a_reload(spark, tmp_path, ro
     summary = runs.reload_profiles(answers.crossJoin(spark.range(4)).drop("id"), destination, f"{tmp_path}/run")
     built = {line.model: line.built for line in summary.deliveries}
     assert 0 < built["show_profiles"] < 4 * destination.profiles().where("group_key = 'show_id'").count()
+
+
+def test_answers_that_come_again_do_not_multiply_in_a_sync(spark, tmp_path, rough_dir):
+    answers, destination = raw_table(spark, rough_dir, "api_responses"), FolderDestination(spark, f"{tmp_path}/to")
+    origin = CapturedAnswers(answers.crossJoin(spark.range(4)).drop("id"))
+    summary = runs.sync_profiles(spark, origin, destination, f"{tmp_path}/ledger", f"{tmp_path}/run")
+    [shows] = [line for line in summary.deliveries if line.model == "show_profiles"]
+    assert 0 < shows.built < 4 * shows.sent
