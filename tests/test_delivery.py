@@ -282,3 +282,18 @@ def test_the_events_of_several_files_go_to_one_sender_without_a_shuffle(spark, t
     deliver(spark, models_dir, folder, str(tmp_path / "receipts"), options)
     encoders = folder.received_events().groupBy(F.get_json_object("record", "$.properties.task")).count()
     assert (rows_of(encoders, "count"), folder.events().count()) == ([(12,)], 12)
+
+
+def test_a_service_gets_each_event_from_the_task_that_encoded_it_even_after_a_restart(spark, tmp_path, models_dir):
+    def numbered(rows):
+        return rows.withColumn("task", F.udf(lambda: TaskContext.get().taskAttemptId(), "bigint")())
+
+    def import_records(record_type, texts):
+        if {json.loads(text)["properties"]["task"] for text in texts} != {TaskContext.get().taskAttemptId()}:
+            raise ConnectionError("encoded elsewhere")
+
+    service = ServiceDestination(SimpleNamespace(import_records=import_records))
+    for stop_after in (2, None):
+        options = DeliveryOptions(send_profiles=False, edit=numbered, stop_after=stop_after)
+        report = deliver(spark, models_dir, service, str(tmp_path / "receipts"), options)
+    assert (report[0].status, report[0].sent) == ("delivered", 12)
