@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from stagedoor.functions.geo import great_circle_km
 from stagedoor.functions.values import non_empty, or_zero
+from stagedoor.models.hearings import USUAL_SONGS_PER_SHOW
 from stagedoor.models.recordings import distinct_tracks, places_by_date, songs_by_date
 from stagedoor.models.visits import FAN, seats, visits
 from stagedoor.operators.ordering import with_total_before
-from stagedoor.operators.sizing import broadcast_if_small
+from stagedoor.operators.sizing import broadcast_if_small, spread
 from stagedoor.operators.survivors import nulls_last, top_per_key
 from stagedoor.storage.scratch import materialize
 
@@ -88,7 +89,8 @@ def song_debuts(attendance: DataFrame, metadata: DataFrame) -> DataFrame:
     debuts = firsts.groupBy(FAN, "show_date").agg(F.count("*").alias("new_songs"))
     nights = played.groupBy("show_date").agg(F.count("*").alias("songs"))
 
-    every_visit = visited.withColumn("new_songs", F.lit(0)).unionByName(debuts).repartition(FAN)
+    every_visit = visited.withColumn("new_songs", F.lit(0)).unionByName(debuts)
+    every_visit = spread(every_visit, FAN, growth=USUAL_SONGS_PER_SHOW)
     counted = every_visit.groupBy(FAN, "show_date").agg(F.sum("new_songs").alias("new_songs"))
     so_far = Window.partitionBy(FAN).orderBy("show_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = counted.withColumns({"visit_no": F.count("*").over(so_far), "collected": F.sum("new_songs").over(so_far)})
