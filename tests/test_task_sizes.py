@@ -32,3 +32,7 @@ def tasks_by(spark, rough_dir, monkeypatch, capsys):
 
 def test_song_debuts_are_found_in_tasks_sized_for_songs(tasks_by):
     assert min(tasks_by("fan_song_debuts", "distinct_id")) >= 15
+
+
+def test_top_songs_are_counted_in_tasks_sized_for_songs(tasks_by):
+    assert min(tasks_by("fan_top_songs", "distinct_id")) >= 15
