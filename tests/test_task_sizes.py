@@ -36,3 +36,7 @@ def test_song_debuts_are_found_in_tasks_sized_for_songs(tasks_by):
 
 def test_top_songs_are_counted_in_tasks_sized_for_songs(tasks_by):
     assert min(tasks_by("fan_top_songs", "distinct_id")) >= 15
+
+
+def test_the_reach_of_songs_is_counted_in_tasks_sized_for_songs(tasks_by):
+    assert max(tasks_by("song_reach_by_era", "distinct_id")) >= 15
