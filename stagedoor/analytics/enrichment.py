@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stagedoor.delivery.records import one_profile_per_id
 from stagedoor.functions.values import non_empty
-from stagedoor.operators.sizing import broadcast_if_small
+from stagedoor.operators.sizing import has_small_input
 from stagedoor.session import side_by_side
 from stagedoor.storage.scratch import materialize
 
@@ -20,6 +20,7 @@ def enrich_events(
     """Each event that has a fan and a time, with columns from the four profile models; null where it has no profile.
 
     Songs are joined to performances first and every lookup is stored, so its real size decides on a broadcast.
+    A larger one is hashed partition by partition, so that the events need not be sorted.
     """
 
     def lookup(profiles: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -34,5 +35,6 @@ def enrich_events(
     ]
     wide = events.where(non_empty("distinct_id") & F.col("time").isNotNull()).select(*_EVENT_COLUMNS)
     for stored in side_by_side(events.sparkSession, materialize, lookups):
-        wide = wide.join(broadcast_if_small(stored), stored.columns[0], "left")
+        method = "broadcast" if has_small_input(stored) else "shuffle_hash"
+        wide = wide.join(stored.hint(method), stored.columns[0], "left")
     return wide.select(*_EVENT_COLUMNS, *(name for table in lookups for name in table.columns[1:]))
