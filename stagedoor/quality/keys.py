@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stagedoor.functions.values import non_empty
 from stagedoor.operators.combine import small_table, stack
-from stagedoor.operators.sizing import broadcast_if_small
+from stagedoor.operators.sizing import broadcast_if_small, by_group_size, spread
 from stagedoor.sources.feeds import FEEDS
 from stagedoor.storage.scratch import materialize
 
@@ -32,21 +32,27 @@ def key_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
     Only keys are shuffled at first. The rows of repeated keys are then compared value by value.
     """
+
+    def counted(keys: DataFrame, large: bool) -> DataFrame:
+        # Most keys come once, so counting them before the shuffle would only fill the memory of the scanning tasks.
+        keys = keys if large else spread(keys, "feed", "key", growth=2)
+        return keys.groupBy("feed", "key").agg(F.count("*").alias("rows"))
+
     keyed = stack(_keyed_rows(name, rows) for name, rows in feeds.items())
-    counts = keyed.groupBy("feed", "key").agg(F.count("*").alias("rows"))
+    counts = by_group_size(keyed.select("feed", "key"), ["feed", "key"], counted)
     repeated = broadcast_if_small(materialize(counts.where("rows > 1 AND key IS NOT NULL")))
     versions = keyed.join(repeated, ["feed", "key"], "left_semi").distinct()
     compared = versions.groupBy("feed", "key").agg((F.count("*") > 1).alias("differ"))
-    per_key = counts.join(compared, ["feed", "key"], "left")
+    conflicts = compared.groupBy("feed").agg(F.count_if("differ").alias("conflicting_keys"))
     has_key = F.col("key").isNotNull()
-    audit = per_key.groupBy("feed").agg(
+    audit = counts.groupBy("feed").agg(
         F.sum("rows").alias("row_count"),
         F.sum(F.when(~has_key, F.col("rows"))).alias("keyless"),
         F.count("key").alias("distinct_keys"),
         F.count_if(has_key & (F.col("rows") > 1)).alias("repeated_keys"),
-        F.count_if(has_key & F.col("differ")).alias("conflicting_keys"),
     )
-    return small_table(keyed.sparkSession, zip(feeds), "feed string").join(audit, "feed", "left").fillna(0)
+    names = small_table(keyed.sparkSession, zip(feeds), "feed string")
+    return names.join(audit, "feed", "left").join(conflicts, "feed", "left").fillna(0)
 
 
 def broken_links(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -40,3 +40,11 @@ def test_top_songs_are_counted_in_tasks_sized_for_songs(tasks_by):
 
 def test_the_reach_of_songs_is_counted_in_tasks_sized_for_songs(tasks_by):
     assert max(tasks_by("song_reach_by_era", "distinct_id")) >= 15
+
+
+def test_keys_are_counted_in_tasks_sized_for_the_feeds(tasks_by):
+    assert max(tasks_by("feed_key_audit", "feed", "key")) > 2
+
+
+def test_frequent_and_missing_keys_are_counted_apart_with_the_same_result(spark, rough_dir, as_if_large):
+    assert_same_rows(all_jobs()["feed_key_audit"](spark, rough_dir), run_sql(rough_dir, spec_sql("feed_key_audit")))
