@@ -18,7 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagedoor.operators.sizing import spread
@@ -33,6 +33,8 @@ _RARITY_PER_ITEM = 30
 _RARITY_PER_MINIMUM = 6
 # Overlaps of up to this many bits use one colour; each further bit doubles the colours.
 _ONE_COLOUR_BITS = 4
+# About so many signatures are made of a set. This only sizes the tasks that sort them.
+_SIGNATURES_PER_SET = 50
 _ITEM_BIT = "shiftleft(1L, pmod(hash(item), 64))"
 
 
@@ -174,10 +176,12 @@ def _candidates(signatures: DataFrame, min_jaccard: Fraction) -> DataFrame:
 
     A popular signature is split into lanes, and a set only meets those whose band of sizes is within its reach.
     """
-    signatures = materialize(signatures)
-    usage = signatures.groupBy("signature").agg(F.count("*").alias("signers"), F.max("as_smaller").alias("usable"))
-    useful = usage.where("signers > 1 AND usable").select("signature", _lanes("signers").alias("lanes"))
-    common = materialize(signatures.join(useful, "signature"))
+    # Most signatures have one signer. They are shuffled once and never stored.
+    alike = Window.partitionBy("signature")
+    usage = {"signers": F.count("*").over(alike), "usable": F.max("as_smaller").over(alike)}
+    used = spread(signatures, "signature", growth=_SIGNATURES_PER_SET).withColumns(usage)
+    useful = used.where("signers > 1 AND usable")
+    common = materialize(useful.select(*signatures.columns, _lanes("signers").alias("lanes")))
     keys, size = ["signature", "lane", "band"], F.col("signer.size")
     larger = common.withColumns({"lane": _lane_of("signer"), "band": _size_band(size)})
     reach = F.floor(size * min_jaccard.denominator / min_jaccard.numerator)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
+from fractions import Fraction
 
 import pytest
 
-from stagedoor.operators import sizing
+from stagedoor.operators import similarity, sizing
 from stagedoor.registry import all_jobs
 from stagedoor.sources.tables import raw_table
 from stagedoor.sql_specs import spec_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -48,3 +49,13 @@ def test_keys_are_counted_in_tasks_sized_for_the_feeds(tasks_by):
 
 def test_frequent_and_missing_keys_are_counted_apart_with_the_same_result(spark, rough_dir, as_if_large):
     assert_same_rows(all_jobs()["feed_key_audit"](spark, rough_dir), run_sql(rough_dir, spec_sql("feed_key_audit")))
+
+
+def test_signatures_of_a_single_set_are_never_stored(spark, monkeypatch):
+    stored, store = [], similarity.materialize
+    monkeypatch.setattr(similarity, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    sets = spark.range(30).selectExpr("id AS owner", "if(id = 1, 1, id * 100) AS first")
+    sets = sets.selectExpr("owner", "sequence(first, first + 19) AS items")
+    assert rows_of(similarity.most_similar_sets(sets, 5, Fraction(7, 10)).links) == [(0, 1, 19, 21)]
+    signed = [table.select("signer.group").distinct() for table in stored if "signature" in table.columns]
+    assert [rows_of(table) for table in signed] == [[(0,), (1,)]]
