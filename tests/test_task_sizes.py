@@ -31,6 +31,11 @@ def tasks_by(spark, rough_dir, monkeypatch, capsys):
     return run
 
 
+def test_claims_become_songs_in_tasks_sized_for_the_claims(tasks_by, monkeypatch):
+    monkeypatch.setattr(sizing, "_HELD_BYTES", sizing._HELD_BYTES // 4)
+    assert min(tasks_by("heard_song_events", "showid", "uid")) >= 8
+
+
 def test_song_debuts_are_found_in_tasks_sized_for_songs(tasks_by):
     assert min(tasks_by("fan_song_debuts", "distinct_id")) >= 15
 
