@@ -14,7 +14,8 @@ from stagedoor.models.catalog import PROFILE_MODELS
 from stagedoor.models.events import EVENT_FEEDS, event_log, event_models
 from stagedoor.models.profiles import user_profiles
 from stagedoor.operators.combine import stack
-from stagedoor.sinks.exports import write_records
+from stagedoor.sinks.exports import write_many_records, write_records
+from stagedoor.storage import files
 from stagedoor.sources.tables import raw_table, typed_feed, typed_feeds
 from stagedoor.storage.scratch import materialize, saved, scratch_folder
 
@@ -25,21 +26,21 @@ def event_records(
     """Write every deliverable event as an import record, and describe each record as read back."""
     models = event_models(*typed_feeds(spark, data_dir, *EVENT_FEEDS))
     folder = output_dir or scratch_folder(spark, "event-records")
-    encoded = (records.event_records(edit(deliverable(model, EVENT))).select("record") for model in models)
-    write_records(stack(encoded), folder)
+    edited = [edit(deliverable(model, EVENT)) for model in models]
+    names = {"distinct_id", "time", "$latitude", "$longitude"}
+    names.update(*(records.property_columns(rows, "event") for rows in edited))
+    # Records that are there already may have any properties.
+    known_names = None if files.children(spark, folder) else names
+    write_many_records(stack(records.event_records(rows).select("record") for rows in edited), folder)
 
     properties = F.col("properties")
-    return (
-        spark.read.schema("event string, properties map<string, string>")
-        .json(folder)
-        .select(
-            "event",
-            properties["distinct_id"].alias("distinct_id"),
-            properties["time"].cast("bigint").alias("time_ms"),
-            properties["$latitude"].cast("double").alias("geo_latitude"),
-            properties["$longitude"].cast("double").alias("geo_longitude"),
-            F.concat_ws(",", F.sort_array(F.map_keys(properties))).alias("property_names"),
-        )
+    return records.read_event_records(spark, folder, known_names).select(
+        "event",
+        properties["distinct_id"].alias("distinct_id"),
+        properties["time"].cast("bigint").alias("time_ms"),
+        properties["$latitude"].cast("double").alias("geo_latitude"),
+        properties["$longitude"].cast("double").alias("geo_longitude"),
+        "property_names",
     )
 
 

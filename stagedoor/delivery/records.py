@@ -1,16 +1,17 @@
 """The JSON records that the destination imports.
 
-Each function adds the column ``record``. Null properties are left out, and so are columns whose
+Encoding adds the column ``record``. Null properties are left out, and so are columns whose
 name starts with '_', which only travel with the row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagedoor.functions import quoted
 from stagedoor.functions.json_text import json_without_nulls
 from stagedoor.functions.times import epoch_millis
 from stagedoor.functions.values import non_empty
@@ -40,6 +41,22 @@ def event_records(events: DataFrame) -> DataFrame:
     return events.withColumn("record", json_without_nulls("event", properties.alias("properties")))
 
 
+def read_event_records(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
+    """Each written record's ``event``, its ``properties`` as text, and their sorted ``property_names``.
+
+    Given all ``names`` that can occur, no record's own names have to be decoded and sorted.
+    """
+    properties = F.col("properties")
+    # Spark cannot read fields whose names differ in case alone.
+    if names and len(set(map(str.lower, names))) == len(names):
+        fields = ", ".join(f"{quoted(name)} string" for name in sorted(names))
+        kind, held = f"struct<{fields}>", [F.when(properties[name].isNotNull(), name) for name in sorted(names)]
+    else:
+        kind, held = "map<string, string>", [F.sort_array(F.map_keys(properties))]
+    written = spark.read.schema(f"event string, properties {kind}").json(folder)
+    return written.withColumn("property_names", F.concat_ws(",", *held))
+
+
 def profile_records(profiles: DataFrame, group_key: str | None = None) -> DataFrame:
     """``{"distinct_id": ..., "properties": {...}}``; a group's records also name its ``group_key``."""
     properties = F.struct(*property_columns(profiles, "distinct_id")).alias("properties")

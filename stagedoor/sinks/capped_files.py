@@ -39,6 +39,8 @@ FORMAT_OPTIONS = {
 
 # The most uncompressed bytes that a task holds back for one row group or one write.
 _PORTION_BYTES = 32 * MIB
+# A compressed file is read by one task, hence the bound on its text.
+_ZSTD_TEXT_BYTES = 256 * MIB
 # A file counts as full at this share of the target. Of the room up to the cap, this share may be risked at once.
 _FULL, _RISKED = 0.9, 0.8
 # About what a row group adds to a Parquet footer for each column.
@@ -67,16 +69,16 @@ def write_capped(
         return files.children(spark, folder)
 
     encoded, fill = _encoding(rows, file_format, codec)
-    written = encoded.mapInArrow(partial(_write_partition, uri, file_format, fill, target), "name string")
-    names = {row.name for row in written.collect()}
-    found = files.children(spark, folder)
-    # Each attempt at a task uses names of its own, so all other files are those of attempts that were lost.
-    for stray in (file for file in found if file.name not in names):
-        files.discard_own(spark, f"{folder}/{stray.name}")
-    if not names:
-        _write_by_spark(rows.limit(0), folder, file_format)
-        return files.children(spark, folder)
-    return [file for file in found if file.name in names]
+    if written := _write_by_tasks(encoded, folder, file_format, fill, target):
+        return written
+    _write_by_spark(rows.limit(0), folder, file_format)
+    return files.children(spark, folder)
+
+
+def write_zstd_lines(rows: DataFrame, text: str, folder: str) -> list[files.Entry]:
+    """Fill a folder that ``files.new_folder`` has just made, and that tasks can open, with a column of JSON text."""
+    lines = rows.select(F.coalesce(text, F.lit("")).cast("binary").alias("line"))
+    return _write_by_tasks(lines, folder, "json.zst", partial(_fill_text, b""), _ZSTD_TEXT_BYTES)
 
 
 class _Backlog:
@@ -133,6 +135,17 @@ def _line(file_format: str) -> Column:
     return {"json": F.to_json, "csv": F.to_csv}[file_format](F.struct("*"), FORMAT_OPTIONS[file_format])
 
 
+def _write_by_tasks(encoded: DataFrame, folder: str, suffix: str, fill: _Fill, target: float) -> list[files.Entry]:
+    spark = encoded.sparkSession
+    write = partial(_write_partition, files.uri_of(spark, folder), suffix, fill, target)
+    names = {row.name for row in encoded.mapInArrow(write, "name string").collect()}
+    found = files.children(spark, folder)
+    # Each attempt at a task uses names of its own, so all other files are those of attempts that were lost.
+    for stray in (file for file in found if file.name not in names):
+        files.discard_own(spark, f"{folder}/{stray.name}")
+    return [file for file in found if file.name in names]
+
+
 def _write_partition(
     uri: str, suffix: str, fill: _Fill, target: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -7,9 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stagedoor.sinks.capped_files import FORMAT_OPTIONS, TARGET_FILE_MIB, write_capped
+from stagedoor.sinks.capped_files import FORMAT_OPTIONS, TARGET_FILE_MIB, write_capped, write_zstd_lines
 from stagedoor.storage import files
 from stagedoor.storage.commits import CommitFolder
+from stagedoor.storage.task_files import tasks_can_open
 
 # A gzipped file is read by one task, hence the bound on its length.
 _GZIP_FILES = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 1_000_000}
@@ -33,6 +34,23 @@ def write_records(records: DataFrame, folder: str, partition_by: Sequence[str] =
     writer.partitionBy(*partition_by).text(folder)
 
 
+def write_many_records(records: DataFrame, folder: str) -> None:
+    """Like ``write_records``, but with the much faster zstd wherever the tasks can open the folder.
+
+    Spark reads such lines, but writes them only with Hadoop's native library.
+    """
+    spark = records.sparkSession
+    draft = files.new_folder(spark, folder, "_incoming")
+    try:
+        if tasks_can_open(files.uri_of(spark, draft)):
+            for file in write_zstd_lines(records, "record", draft):
+                files.move(spark, file.path, f"{folder}/{file.name}")
+        else:
+            write_records(records, folder)
+    finally:
+        files.discard_own(spark, draft)
+
+
 def export_sized(
     rows: DataFrame, folder: str, file_format: str = "parquet", target_mib: float = TARGET_FILE_MIB
 ) -> list[str]:
