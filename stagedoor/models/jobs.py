@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagedoor.functions import quoted
 from stagedoor.models import events, profiles
+from stagedoor.models.event_names import EVENT_FILES
 from stagedoor.models.identity import distinct_events
 from stagedoor.operators.joins import join_all_columns
 from stagedoor.sources.tables import raw_table, typed_feed, typed_feeds
@@ -32,7 +33,7 @@ def event_log(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Write the three event models as one table, and return its main columns."""
     log = events.event_log(*typed_feeds(spark, data_dir, *events.EVENT_FEEDS))
     links = ["show_id", "venue_id", "performance_id", "song_number", "review_id"]
-    table = saved(log, output_dir or scratch_folder(spark, "event-log"))
+    table = saved(log, output_dir or scratch_folder(spark, "event-log"), **EVENT_FILES)
     return table.select("event", "distinct_id", "time", *links, "rating", "duration_mins", "era")
 
 
