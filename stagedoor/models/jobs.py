@@ -9,6 +9,7 @@ from stagedoor.models import events, profiles
 from stagedoor.models.event_names import EVENT_FILES
 from stagedoor.models.identity import distinct_events
 from stagedoor.operators.joins import join_all_columns
+from stagedoor.operators.sizing import large_group_rows
 from stagedoor.sources.tables import raw_table, typed_feed, typed_feeds
 from stagedoor.storage.commits import CommitFolder
 from stagedoor.storage.scratch import saved, scratch_folder
@@ -86,7 +87,9 @@ def join_tables(
     if not all((left, right, on, name)):
         raise ValueError("a join needs both tables, the shared column and a name for the result")
     table = CommitFolder(spark, f"{output_dir}/{name}")
-    table.replace(join_all_columns(raw_table(spark, data_dir, left), raw_table(spark, data_dir, right), on))
+    pairs = join_all_columns(raw_table(spark, data_dir, left), raw_table(spark, data_dir, right), on)
+    # The pairs of a crowded key take next to no bytes. In a few long files, a single task would read them all.
+    table.replace(pairs, maxRecordsPerFile=large_group_rows(pairs))
     joined = table.read_latest()
     joined.createOrReplaceTempView(quoted(name))
     return joined
