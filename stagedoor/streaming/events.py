@@ -9,16 +9,18 @@ from pyspark.sql.types import StructType
 from stagedoor.functions.labels import era
 from stagedoor.functions.times import start_of
 from stagedoor.functions.values import non_empty
-from stagedoor.models.event_names import ATTENDED, HEARD, REVIEWED, review_time, song_time, visit_id
+from stagedoor.models.event_names import ATTENDED, EVENT_FILES, HEARD, REVIEWED, review_time, song_time, visit_id
 from stagedoor.models.events import recorded_shows
 from stagedoor.models.hearings import heard_tracks
 from stagedoor.operators.combine import stack
 from stagedoor.operators.ordering import ascending
 from stagedoor.operators.sizing import broadcast_if_small
 from stagedoor.operators.survivors import first_per_key
+from stagedoor.storage import files
 from stagedoor.storage.buckets import BUCKET_ROWS
-from stagedoor.storage.scratch import materialize
-from stagedoor.streaming.tables import StreamTable, catch_up, first_arrivals
+from stagedoor.storage.scratch import materialize, scratch_folder
+from stagedoor.storage.whole_files import read_whole_files
+from stagedoor.streaming.tables import StreamTable, catch_up, first_arrivals, with_state_on_disk
 
 
 class EventStream:
@@ -46,7 +48,26 @@ class EventStream:
         opinion = ["reviewid AS review_id", "username", "score AS rating", "review_text AS review"]
         visits = claims(attendance, ATTENDED, "venueid AS venue_id", "username")
         both = stack([claims(reviews, REVIEWED, "show_venue AS venue_id", *opinion), visits])
-        joined = first_arrivals(both, ["claim", "uid", "showdate"]).join(self._programme, ["claim", "showdate"], "left")
+        new_claims = first_arrivals(both, ["claim", "uid", "showdate"])
+        catch_up(with_state_on_disk(new_claims), self._table.root, self._handle)
+
+    def rows(self) -> DataFrame:
+        return self._table.rows()
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the events date by date, so that neighbours repeat each other and are cheap to encode."""
+        spark = self._table.spark
+        folder = scratch_folder(spark, "claims")
+        try:
+            # Stored, because Spark drops a sort that only feeds a join.
+            batch.sortWithinPartitions("showdate").write.mode("append").parquet(folder)
+            claims = read_whole_files(spark, lambda session: session.read.schema(batch.schema).parquet(folder))
+            self._table.write(self._events_of(claims), batch_id, **EVENT_FILES)
+        finally:
+            files.discard_own(spark, folder)
+
+    def _events_of(self, claims: DataFrame) -> DataFrame:
+        joined = claims.join(self._programme, ["claim", "showdate"], "left")
         # A review needs no recording.
         events = joined.where((F.col("claim") == REVIEWED) | F.col("event").isNotNull()).withColumns(
             {
@@ -57,10 +78,7 @@ class EventStream:
                 "era": era("showdate"),
             }
         )
-        self._table.follow(events.select(*StructType.fromDDL(self.SCHEMA).names))
-
-    def rows(self) -> DataFrame:
-        return self._table.rows()
+        return events.select(*StructType.fromDDL(self.SCHEMA).names)
 
 
 class LateRecordings:

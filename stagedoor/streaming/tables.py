@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from stagedoor.operators.combine import join_matching_nulls, stack
 from stagedoor.operators.sizing import broadcast_if_small
 from stagedoor.operators.survivors import last_per_key, nulls_last
+from stagedoor.session import SESSION_DEFAULTS, STATE_STORE_SETTING, moved_to, private_session
 from stagedoor.storage import files
 from stagedoor.storage.buckets import BUCKET_ROWS, BucketedFolder
 from stagedoor.storage.commits import COMMIT, CommitFolder
@@ -28,6 +29,19 @@ def catch_up(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], No
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 
+def with_state_on_disk(stream: DataFrame) -> DataFrame:
+    """Keep a stream's state off the executors' heaps, where Spark puts it unless the session names a store."""
+    spark = stream.sparkSession
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        return stream
+    settings = {
+        STATE_STORE_SETTING: SESSION_DEFAULTS[STATE_STORE_SETTING],
+        # Counting the keys would cost one more lookup for each.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    return moved_to(private_session(spark, settings), stream)
+
+
 def first_arrivals(stream: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """One row for each key, by default each different row, in the batch that first brings it.
 
@@ -72,8 +86,11 @@ class StreamTable:
         """Catch up with a stream of new rows or, for a keyed table, of changed rows."""
         catch_up(stream, self.root, self.write)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch once. A bucketed table also counts the rows, so they should come from stored tables."""
+    def write(self, batch: DataFrame, batch_id: int, **options: str) -> None:
+        """Store a batch once. A bucketed table also counts the rows, so they should come from stored tables.
+
+        Any other table passes the options on to Spark's Parquet writer.
+        """
         if batch_id in self._folder.commits():
             # Stored just before a crash. The batch must still run, for Spark to save the stream's state.
             batch.write.format("noop").mode("append").save()
@@ -88,7 +105,7 @@ class StreamTable:
             if self.bucket_by:
                 self._bucketed(folder).write(batch, self.bucket_rows, self.partition_by)
             else:
-                batch.write.mode("append").partitionBy(*self.partition_by).parquet(folder)
+                batch.write.mode("append").options(**options).partitionBy(*self.partition_by).parquet(folder)
             if merged:
                 files.write_note(self.spark, f"{folder}/{_MERGE_NOTE}", self._held_from(*min(merged.items())))
 
