@@ -12,10 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stagedoor.llm.arrays import GOLDEN, changes, mix, numbers, owners, ranges, sums
 from stagedoor.llm.labelled import LETTERS, MARKS, SampleBounds, hashed_terms, labelled_sample, sigmoid, text_score
-from stagedoor.llm.texts import text_slices
+from stagedoor.llm.texts import by_slices
 
 FEATURE_BITS = 20
 TRAINING_BOUNDS = SampleBounds(rows=10_000, text_bytes=16 << 20)
@@ -47,16 +48,24 @@ class QualityModel:
 
         Without any labelled text every score is 0.5. With only one label, all scores are on its side.
         """
-        sample = labelled_sample(docs, labels, label, bounds).toArrow().sort_by("content")
-        classes = numbers(sample["label"])
+        features = F.arrow_udf(_feature_lists, "array<int>")("text").alias("features")
+        sample = labelled_sample(docs, labels, label, bounds).select("content", "label", features)
+        model = cls._fit_features(sample.toArrow(), cost)
+        # The allocators would keep the sample's memory for the rest of the application, and so from all later jobs.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return model
+
+    @classmethod
+    def _fit_features(cls, sample: pa.Table, cost: float) -> QualityModel:
+        order = np.argsort(numbers(sample["content"]), kind="stable")
+        classes = numbers(sample["label"])[order]
         counts = np.ones((2, 1 << FEATURE_BITS))
         if len(set(classes)) < 2:
             return cls(*np.zeros_like(counts, np.float32), float(np.sign(np.sum(2 * classes - 1))))
 
-        rows = []
-        for part in text_slices(sample["text"]):
-            features, offsets = _indicators(sample["text"][part])
-            rows += np.split(features, offsets[1:-1])
+        arrived = [features.values.to_numpy() for features in sample["features"]]
+        rows = [arrived[at] for at in order]
         for features, value in zip(rows, classes):
             counts[value, features] += 1
         # Features that no labelled text holds say nothing, whatever the sizes of the two classes.
@@ -113,6 +122,14 @@ def fit_hinge_loss(
     return weights, float(bias)
 
 
+def _feature_lists(texts: pa.Array) -> pa.Array:
+    def listed(some: pa.Array) -> pa.Array:
+        features, offsets = _indicators(some)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), features)
+
+    return by_slices(texts, listed)
+
+
 def _indicators(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The different features of each text, and each text's offset among them. Case, marks and line ends count."""
     terms, offsets = hashed_terms(texts, LETTERS, MARKS, b"\n")
