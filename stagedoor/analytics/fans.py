@@ -9,7 +9,7 @@ from stagedoor.functions.geo import great_circle_km
 from stagedoor.functions.values import non_empty, or_zero
 from stagedoor.models.hearings import USUAL_SONGS_PER_SHOW
 from stagedoor.models.recordings import distinct_tracks, places_by_date, songs_by_date
-from stagedoor.models.visits import FAN, seats, visits
+from stagedoor.models.visits import FAN, seats, visits, with_occurrences
 from stagedoor.operators.ordering import with_total_before
 from stagedoor.operators.sizing import broadcast_if_small, spread
 from stagedoor.operators.survivors import nulls_last, top_per_key
@@ -48,8 +48,7 @@ def lifetime_stats(users: DataFrame, attendance: DataFrame, metadata: DataFrame,
 def top_songs(attendance: DataFrame, metadata: DataFrame, limit: int = 3) -> DataFrame:
     """The songs each fan has heard on most dates."""
     heard = (
-        visits(attendance)
-        .join(broadcast_if_small(songs_by_date(metadata)), "show_date")
+        with_occurrences(visits(attendance), songs_by_date(metadata))
         .groupBy(FAN, "track_slug")
         .agg(
             F.count("*").alias("times_heard"),
@@ -84,7 +83,7 @@ def unheard_songs(attendance: DataFrame, metadata: DataFrame, limit: int = 3) ->
 def song_debuts(attendance: DataFrame, metadata: DataFrame) -> DataFrame:
     """For each visit, how many of its songs were new to the fan and how many they had collected by then."""
     visited, played = visits(attendance), songs_by_date(metadata)
-    heard = visited.join(broadcast_if_small(played), "show_date")
+    heard = with_occurrences(visited, played)
     firsts = heard.groupBy(FAN, "track_slug").agg(F.min("show_date").alias("show_date"))
     debuts = firsts.groupBy(FAN, "show_date").agg(F.count("*").alias("new_songs"))
     nights = played.groupBy("show_date").agg(F.count("*").alias("songs"))

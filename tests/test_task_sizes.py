@@ -11,7 +11,7 @@ from stagedoor.operators import similarity, sizing
 from stagedoor.registry import all_jobs
 from stagedoor.sources.tables import raw_table
 from stagedoor.sql_specs import spec_sql
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 
 @pytest.fixture
@@ -31,6 +31,14 @@ def tasks_by(spark, rough_dir, monkeypatch, capsys):
     return run
 
 
+@pytest.fixture(params=["recordings", "their songs too"])
+def too_large_to_broadcast(request, spark, rough_dir):
+    recordings = sizing.input_bytes(raw_table(spark, rough_dir, "metadata"))
+    small = recordings - 1 if request.param == "recordings" else 0
+    with settings(spark, {sizing.SMALL_INPUT_SETTING: str(small), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 def test_claims_become_songs_in_tasks_sized_for_the_claims(tasks_by, monkeypatch):
     monkeypatch.setattr(sizing, "_HELD_BYTES", sizing._HELD_BYTES // 4)
     assert min(tasks_by("heard_song_events", "showid", "uid")) >= 8
@@ -44,6 +52,11 @@ def test_top_songs_are_counted_in_tasks_sized_for_songs(tasks_by):
     assert min(tasks_by("fan_top_songs", "distinct_id")) >= 15
 
 
+@pytest.mark.parametrize("name", ["fan_top_songs", "fan_song_debuts"])
+def test_a_fans_songs_are_not_shuffled_however_large_the_recordings(tasks_by, too_large_to_broadcast, name):
+    assert tasks_by(name, "distinct_id", "track_slug") == set()
+
+
 def test_the_reach_of_songs_is_counted_in_tasks_sized_for_songs(tasks_by):
     assert max(tasks_by("song_reach_by_era", "distinct_id")) >= 15
 
