@@ -23,7 +23,7 @@ def tasks_by(spark, rough_dir, monkeypatch, capsys):
     def run(name: str, *key: str) -> set[int]:
         result = all_jobs()[name](spark, rough_dir)
         result.explain()
-        columns = "".join(rf"{column}#\d+, " for column in key)
+        columns = "".join(rf"{column}#\d+L?, " for column in key)
         found = re.findall(rf"hashpartitioning\({columns}(\d+)\)", capsys.readouterr().out)
         assert_same_rows(result, run_sql(rough_dir, spec_sql(name)))
         return set(map(int, found))
@@ -61,6 +61,18 @@ def test_the_reach_of_songs_is_counted_in_tasks_sized_for_songs(tasks_by):
     assert max(tasks_by("song_reach_by_era", "distinct_id")) >= 15
 
 
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [
+        ("song_reach_by_era", ["song_id", "era"]),
+        ("track_tag_exposure", ["tag", "show_year"]),
+        ("song_flows", ["from_song_id", "to_song_id", "transition"]),
+    ],
+)
+def test_reach_is_summed_over_fans_before_it_is_shuffled(tasks_by, too_large_to_broadcast, name, keys):
+    assert tasks_by(name, "distinct_id", *keys) == set()
+
+
 def test_keys_are_counted_in_tasks_sized_for_the_feeds(tasks_by):
     assert max(tasks_by("feed_key_audit", "feed", "key")) > 2
 
